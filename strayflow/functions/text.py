@@ -1,8 +1,4 @@
-"""Reading and writing the text of record lines.
-
-The functions that end in ``_sql`` take and return SQL text. They are applied to dozens of fields at a
-time, and one parsed string is much quicker to build than hundreds of ``Column`` calls.
-"""
+"""Reading the text of lines, and writing vectors as text."""
 
 from __future__ import annotations
 
@@ -26,14 +22,4 @@ def to_number(text: Column) -> Column:
 
 def vector_line(vector: Column) -> Column:
     """A dense vector line, ``[v,v,...]``, whose numbers read back as exactly the same doubles."""
-    return F.concat(F.lit("["), F.array_join(vector.cast("array<string>"), ","), F.lit("]"))
-
-
-def two_decimals_sql(value: str) -> str:
-    """A finite double with two decimals, its shortest form rounded half away from zero; zero is unsigned."""
-    return f"coalesce(string(try_cast({value} AS decimal(18, 2))), format_string('%.2f', {value}))"
-
-
-def whole_digits_sql(value: str) -> str:
-    """The whole part of a finite double that is not negative, in plain digits however large it is."""
-    return f"if({value} < 9e18D, string(bigint({value})), format_string('%.0f', {value}))"
+    return F.to_json(vector)

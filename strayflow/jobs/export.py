@@ -13,6 +13,7 @@ from strayflow.functions.text import vector_line
 from strayflow.operators.augment import augment_lines, format_records
 from strayflow.operators.features import is_complete, with_features
 from strayflow.operators.parsing import RECORD_FAULT_COLUMNS
+from strayflow.operators.partitions import spread
 from strayflow.operators.sampling import resample
 from strayflow.sinks.screened import Screened, write_screened
 from strayflow.sinks.text import DEFAULT_CHUNK_LINES, export_chunks
@@ -56,7 +57,8 @@ def export_augmented(
 ) -> Export:
     """Export ``factor`` perturbed copies of each well-formed record ``line``, which ``line_id`` identifies."""
     accepted, quarantined = ["line_id", "copy_no", "line"], ["line_id", *RECORD_FAULT_COLUMNS]
-    screened = write_screened(augment_lines(lines, factor, seed), f"{location}/lines", accepted, quarantined)
+    copies = augment_lines(spread(lines), factor, seed)
+    screened = write_screened(copies, f"{location}/lines", accepted, quarantined)
     return _export(screened, location, chunk_lines)
 
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strayflow import layout
-from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, VECTOR_FAULT_COLUMNS, screen_records, screen_vectors
+from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, VECTOR_FAULT_COLUMNS, diagnose_records, diagnose_vectors, screen_records, screen_vectors
 from strayflow.sinks.screened import Screened, fail_on_malformed, write_screened
 from strayflow.storage.tables import replace_table
 
@@ -15,7 +14,8 @@ def load_connections(lines: DataFrame, location: str, strict: bool = False) -> S
     """Turn the ``line`` of capture files into typed connections. Its other columns stay with each row."""
     origin = [name for name in lines.columns if name != "line"]
     accepted, quarantined = [*origin, *layout.LABELLED_FIELDS], [*origin, *RECORD_FAULT_COLUMNS]
-    return write_screened(screen_records(lines, "line"), location, accepted, quarantined, strict)
+    screened = diagnose_records(screen_records(lines, "line"))
+    return write_screened(screened, location, accepted, quarantined, strict)
 
 
 def load_vectors(
@@ -24,7 +24,8 @@ def load_vectors(
     """Turn each dense or sparse vector ``line`` into dense ``features``. Its other columns stay with each row."""
     origin = [name for name in lines.columns if name != "line"]
     accepted, quarantined = [*origin, "features"], [*origin, *VECTOR_FAULT_COLUMNS]
-    return write_screened(screen_vectors(lines, "line", dimensions), location, accepted, quarantined, strict)
+    screened = diagnose_vectors(screen_vectors(lines, "line", dimensions), dimensions)
+    return write_screened(screened, location, accepted, quarantined, strict)
 
 
 def quarantine_records(messages: DataFrame, lines: DataFrame, location: str, strict: bool = False) -> DataFrame:
@@ -32,8 +33,7 @@ def quarantine_records(messages: DataFrame, lines: DataFrame, location: str, str
     texts = messages.selectExpr("'stream' AS source", "message_id AS source_id", "payload AS text").union(
         lines.selectExpr("'file'", "line_id", "line")
     )
-    screened = screen_records(texts, "text", fields=())
+    rejected = diagnose_records(screen_records(texts, "text", fields=()).where("NOT well_formed"))
     if strict:
-        fail_on_malformed(screened)
-    rejected = screened.where("NOT well_formed").select("source", "source_id", *RECORD_FAULT_COLUMNS)
-    return replace_table(rejected.distinct(), location)
+        fail_on_malformed(rejected)
+    return replace_table(rejected.select("source", "source_id", *RECORD_FAULT_COLUMNS).distinct(), location)

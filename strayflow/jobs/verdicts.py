@@ -9,7 +9,7 @@ from strayflow import layout
 from strayflow.functions import verdicts
 from strayflow.model import ClusterModel
 from strayflow.operators.measures import nearest_center
-from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, parse_records, screen_records
+from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, diagnose_records, parse_records, screen_records
 from strayflow.operators.scoring import classify, once_per_message
 from strayflow.sinks.screened import Screened, write_screened
 from strayflow.storage.model_store import ModelVersion
@@ -22,7 +22,7 @@ def classify_lines(
 ) -> Screened:
     """Judge each stored record ``line``, and replace the table at ``location`` by the verdicts and rejects."""
     screened = screen_records(lines, "line", layout.ROUTING_FIELDS, nearest_center(model))
-    judged = classify(screened, multiplier).select("*", verdicts.channel())
+    judged = classify(diagnose_records(screened), multiplier).select("*", verdicts.channel())
     origin = [name for name in lines.columns if name != "line"]
     accepted = [*origin, "channel", "cluster_id", "distance", "threshold", "verdict"]
     return write_screened(judged, location, accepted, [*origin, *RECORD_FAULT_COLUMNS], strict)

@@ -76,13 +76,22 @@ class DistanceStats:
 
     @classmethod
     @ieee_arithmetic
-    def of(cls, positions: np.ndarray, distances: np.ndarray, size: int) -> DistanceStats:
-        """The statistics of distances that each belong to the cluster at the given position."""
-        count = np.bincount(positions, minlength=size).astype(np.float64)
-        rough = np.bincount(positions, distances, size) / count
-        mean = rough + np.nan_to_num(np.bincount(positions, distances - rough[positions], size) / count)
-        variance = np.bincount(positions, (distances - mean[positions]) ** 2, size) / count
-        return cls(count, mean, np.sqrt(variance))
+    def of(
+        cls, positions: np.ndarray, distances: np.ndarray, size: int, counts: ArrayLike = 1, stddevs: ArrayLike = 0
+    ) -> DistanceStats:
+        """The statistics of distances that each belong to the cluster at the given position.
+
+        With ``counts`` and ``stddevs``, each distance is the mean of a group of that size and spread.
+        """
+        weights = np.full(len(positions), counts, np.float64)
+        count = np.bincount(positions, weights, size).astype(np.float64)
+
+        def average(values: np.ndarray) -> np.ndarray:
+            return np.bincount(positions, weights * values, size) / count
+
+        rough = average(distances)
+        mean = rough + np.nan_to_num(average(distances - rough[positions]))
+        return cls(count, mean, np.sqrt(average((distances - mean[positions]) ** 2 + np.square(stddevs))))
 
     @ieee_arithmetic
     def merge(self, newer: DistanceStats, discount: float = 1.0) -> DistanceStats:
@@ -136,6 +145,11 @@ class ClusterTotals:
     sums: np.ndarray
     newcomers: np.ndarray
 
+    @classmethod
+    def zero(cls, model: ClusterModel) -> ClusterTotals:
+        none = np.zeros(model.size, np.int64)
+        return cls(DistanceStats.unknown(model.size), none, none, np.zeros_like(model.centers), none)
+
     @property
     def records(self) -> np.ndarray:
         return self.distances.count.astype(np.int64)

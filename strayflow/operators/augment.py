@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from strayflow import layout
+from strayflow.functions import fields
 from strayflow.functions.draws import keyed_hash
 from strayflow.functions.numeric import quoted
-from strayflow.functions.text import strip, two_decimals_sql, whole_digits_sql
+from strayflow.functions.text import strip
 from strayflow.operators.features import is_complete
-from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, screen_records
+from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, diagnose_records, screen_records
 
-# A nudge moves a count by a tenth of itself, rounded down, and a rate by a hundredth.
-COUNT_DIVISOR = 10
-RATE_STEP = 0.01
-
-_LARGEST_COUNT = 2**63 - 1
+_DRAW = fields.in_wide_projection("_draw")
 
 
 def replicate(rows: DataFrame, factor: int) -> DataFrame:
@@ -36,12 +33,12 @@ def perturb(
     counts: Sequence[str] = layout.COUNT_FIELDS,
     rates: Sequence[str] = layout.RATE_FIELDS,
 ) -> DataFrame:
-    """Nudge each count and rate down, up or not at all, by a draw that follows from ``seed`` and the row's ``keys``.
+    """Nudge each count and rate down, up or not at all, by a draw from ``seed`` and the row's ``keys``.
 
-    Counts never fall below 0 and rates are clamped to [0, 1]. Null, NaN, infinities and all other columns stay.
+    Counts never fall below 0 and rates are clamped to [0, 1]. Null, NaN, infinities and other columns stay.
     """
     drawn = rows.withColumn("_draw", keyed_hash(seed, *keys))
-    return _nudge(drawn, lambda place: f"(pmod(xxhash64(_draw, {place}), 3) - 1)", counts, rates).drop("_draw")
+    return _nudge(drawn, lambda place: fields.random_step(_DRAW, place), counts, rates).drop("_draw")
 
 
 def shift(
@@ -50,8 +47,8 @@ def shift(
     counts: Sequence[str] = layout.COUNT_FIELDS,
     rates: Sequence[str] = layout.RATE_FIELDS,
 ) -> DataFrame:
-    """The extremes of ``perturb``: nudge all of a row's values the way its column ``direction``, -1 or 1, says."""
-    return _nudge(rows, lambda _: quoted(direction), counts, rates)
+    """The extremes of ``perturb``: nudge all of a row's values as its column ``direction``, -1 or 1, says."""
+    return _nudge(rows, lambda _: fields.in_wide_projection(quoted(direction)), counts, rates)
 
 
 def format_records(rows: DataFrame) -> DataFrame:
@@ -60,71 +57,55 @@ def format_records(rows: DataFrame) -> DataFrame:
     A row is ``well_formed`` unless a feature is missing (``incomplete``), or a text would not read back
     (``bad_text``): null, empty, or holding a comma or a line break. A null label is left out.
     """
-    text_fits = " AND ".join(rf"{name} RLIKE r'\A[^,\r\n]+\z'" for name in layout.TEXT_FIELDS)
-    label_fits = rf"({layout.LABEL} IS NULL OR {layout.LABEL} RLIKE r'\A[^,\r\n]+\z')"
-    reason = F.when(~is_complete(rows), "incomplete").when(
-        F.expr(f"({text_fits} AND {label_fits}) IS NOT TRUE"), "bad_text"
+    texts = [*layout.TEXT_FIELDS, f"coalesce({layout.LABEL}, 'none')"]
+    texts_fit = " AND ".join(rf"{text} RLIKE r'\A[^,\r\n]+\z'" for text in texts)
+    reason = F.when(~is_complete(rows), "incomplete").when(F.expr(f"({texts_fit}) IS NOT TRUE"), "bad_text")
+    printed = (
+        fields.two_decimals(name) if name in layout.RATE_FIELDS else name for name in layout.LABELLED_FIELDS
     )
-    fields = (two_decimals_sql(name) if name in layout.RATE_FIELDS else name for name in layout.LABELLED_FIELDS)
+    writable = fields.in_wide_projection("well_formed")
     return (
         rows.withColumn("reason", reason)
         .withColumn("well_formed", F.col("reason").isNull())
-        .withColumn("line", F.expr(f"if(well_formed, concat_ws(',', {', '.join(fields)}), NULL)"))
+        .withColumn("line", F.expr(f"if({writable}, concat_ws(',', {', '.join(printed)}), NULL)"))
     )
 
 
 def augment_lines(lines: DataFrame, factor: int, seed: int, key: str = "line_id") -> DataFrame:
-    """``factor`` perturbed copies of each well-formed record ``line``, with its ``key`` and their ``copy_no``.
+    """``factor`` perturbed copies of each well-formed record ``line``, with its ``key`` and a ``copy_no``.
 
-    Text fields, switches and the label keep their spelling. A malformed line stays as one row, diagnosed
-    as by ``screen_records``.
+    Text fields, switches and the label keep their spelling. A malformed line stays as one row, with
+    its diagnosis.
     """
-    nudged = layout.COUNT_FIELDS + layout.RATE_FIELDS
-    screened = screen_records(lines.select(key, "line"), "line", nudged)
-    spelled = screened.withColumn("_spelling", F.split(strip("line"), ","))
-    copies = replicate(spelled, factor).where("well_formed OR copy_no = 0")
 
-    def rendered(place: int, name: str) -> str:
-        if name in layout.COUNT_FIELDS:
-            return whole_digits_sql(name)
-        return two_decimals_sql(name) if name in layout.RATE_FIELDS else f"get(_spelling, {place})"
+    def printed(place: int, name: str) -> str:
+        if name not in layout.COUNT_FIELDS + layout.RATE_FIELDS:
+            return f"get(_spelling, {place})"
+        value, step = f"get(features, {layout.FEATURES.index(name)})", fields.random_step(_DRAW, place)
+        if name in layout.RATE_FIELDS:
+            return fields.share_text(fields.nudged_rate(value, step))
+        return fields.nudged_double(value, step, as_text=True)
 
-    fields = ", ".join(rendered(place, name) for place, name in enumerate(layout.LABELLED_FIELDS))
-    line = F.expr(f"if(well_formed, concat_ws(',', {fields}), NULL) AS line")
-    return perturb(copies, [key, "copy_no"], seed).select(key, "copy_no", line, "well_formed", *RECORD_FAULT_COLUMNS)
+    screened = diagnose_records(screen_records(lines.select(key, "line"), "line", ["features"]))
+    copies = replicate(screened.withColumn("_spelling", F.split(strip("line"), ",")), factor)
+    drawn = copies.where("well_formed OR copy_no = 0").withColumn("_draw", keyed_hash(seed, key, "copy_no"))
+    parts = ", ".join(printed(place, name) for place, name in enumerate(layout.LABELLED_FIELDS))
+    line = F.expr(f"if(well_formed, concat_ws(',', {parts}), NULL) AS line")
+    return drawn.select(key, "copy_no", line, "well_formed", *RECORD_FAULT_COLUMNS)
 
 
 def _nudge(
-    rows: DataFrame, direction: Callable[[int], str], counts: Sequence[str], rates: Sequence[str]
+    rows: DataFrame, step: Callable[[int], str], counts: Sequence[str], rates: Sequence[str]
 ) -> DataFrame:
-    """``direction`` gives the SQL for the step, -1, 0 or 1, of the n-th nudged column."""
-    schema, replaced = rows.schema, {}
+    """``step`` gives the SQL for the step, -1, 0 or 1, of the n-th nudged column."""
+    schema, nudged = rows.schema, {}
     for place, name in enumerate([*counts, *rates]):
+        value = quoted(name)
         if name in rates:
-            rule = _nudged_rate
+            outcome = fields.if_finite(value, fields.nudged_rate(value, step(place)))
+        elif isinstance(schema[name].dataType, IntegralType):
+            outcome = fields.nudged_integer(value, step(place))
         else:
-            rule = _nudged_integer if isinstance(schema[name].dataType, IntegralType) else _nudged_count
-        replaced[name] = f"{rule(quoted(name), direction(place))} AS {quoted(name)}"
-    return rows.selectExpr(*(replaced.get(name, quoted(name)) for name in schema.names))
-
-
-def _nudged_rate(value: str, step: str) -> str:
-    return _if_finite(value, f"least(1D, greatest(0D, {value} + {RATE_STEP}D * {step}))")
-
-
-def _nudged_count(value: str, step: str) -> str:
-    """For counts held as doubles. Beyond 2^53 they are whole already, and too large for ``floor``."""
-    factor = f"{step} * {value} / {COUNT_DIVISOR}"
-    large = f"least({value} + {factor}, 1.7976931348623157e308D)"
-    return _if_finite(value, f"if({value} < 1e17D, double(greatest(0, floor({value} + {factor}))), {large})")
-
-
-def _nudged_integer(value: str, step: str) -> str:
-    """In exact integer arithmetic. ``div`` rounds towards zero, so a downward step rounds its size up."""
-    down = f"{value} - 1 - ({value} - 1) div {COUNT_DIVISOR}"
-    up = f"{value} + least({value} div {COUNT_DIVISOR}, {_LARGEST_COUNT} - {value})"
-    return f"if({value} <= 0, 0, CASE {step} WHEN -1 THEN {down} WHEN 1 THEN {up} ELSE {value} END)"
-
-
-def _if_finite(value: str, outcome: str) -> str:
-    return f"if(abs({value}) < double('inf'), {outcome}, {value})"
+            outcome = fields.if_finite(value, fields.nudged_double(value, step(place)))
+        nudged[name] = f"{outcome} AS {value}"
+    return rows.selectExpr(*(nudged.get(name, quoted(name)) for name in schema.names))

@@ -1,11 +1,12 @@
 """Record lines and vector lines as typed columns.
 
-``parse_*`` keeps the well-formed lines. ``screen_*`` keeps every line, marks it ``well_formed`` or not,
-and says what is wrong with the others. Both work on tables and streams and pass other columns through.
+``parse_*`` keeps the well-formed lines. ``screen_*`` keeps every line and marks it ``well_formed`` or not, and
+``diagnose_*`` then says what is wrong. All work on tables and streams, and pass other columns through.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -48,33 +49,17 @@ def screen_records(
     fields: Sequence[str] = layout.LABELLED_FIELDS,
     measure: Measure | None = None,
 ) -> DataFrame:
-    """Like ``parse_records``, but malformed rows stay, with their ``raw_text`` and a diagnosis.
+    """Like ``parse_records``, but malformed rows stay, with their ``raw_text``."""
+    return _screen(lines, column, _decoded_record(column, fields, measure))
+
+
+def diagnose_records(screened: DataFrame) -> DataFrame:
+    """Give malformed records their ``field_count``, a ``reason`` and a ``field_index``.
 
     ``reason`` is the first of ``line_break``, ``field_count``, ``empty_field`` and ``bad_number`` that
     applies. For the last two, ``field_index`` is the first field at fault, counted from 0.
     """
-    screened = _screen(lines, column, _decoded_record(column, fields, measure))
-    text, parts = F.col("_text"), F.col("_parts")
-    feature_indexes = [layout.FIELDS.index(name) for name in layout.FEATURES]
-    text_indexes = sorted(set(range(len(layout.LABELLED_FIELDS))) - set(feature_indexes))
-
-    field_count = F.when(text != "", F.size(parts)).otherwise(0)
-    reason = (
-        F.when(text.contains("\n") | text.contains("\r"), "line_break")
-        .when(~field_count.between(len(layout.FIELDS), len(layout.LABELLED_FIELDS)), "field_count")
-        .when(F.array_contains(parts, ""), "empty_field")
-        .otherwise("bad_number")
-    )
-    bad_numbers = F.transform(parts, lambda part, index: ~index.isin(text_indexes) & to_number(part).isNull())
-    faulty_field = F.when(F.col("reason") == "empty_field", F.array_position(parts, "")).when(
-        F.col("reason") == "bad_number", F.array_position(bad_numbers, True)
-    )
-    return (
-        screened.withColumn("_parts", F.split(text, ","))
-        .withColumns({"field_count": _if_malformed(field_count), "reason": _if_malformed(reason)})
-        .withColumn("field_index", (faulty_field - 1).cast("int"))
-        .drop("_text", "_parts")
-    )
+    return screened.select("*", *_record_diagnosis())
 
 
 def parse_vectors(lines: DataFrame, column: str = "line", dimensions: int = layout.DIMENSIONS) -> DataFrame:
@@ -87,17 +72,56 @@ def parse_vectors(lines: DataFrame, column: str = "line", dimensions: int = layo
 
 
 def screen_vectors(lines: DataFrame, column: str = "line", dimensions: int = layout.DIMENSIONS) -> DataFrame:
-    """Like ``parse_vectors``, but malformed rows stay, with their ``raw_text`` and a ``reason``.
+    """Like ``parse_vectors``, but malformed rows stay, with their ``raw_text``."""
+    return _screen(lines, column, _decoded_vector(column, dimensions))
+
+
+def diagnose_vectors(screened: DataFrame, dimensions: int = layout.DIMENSIONS) -> DataFrame:
+    """Give malformed vectors a ``reason``.
 
-    The reason is the first of ``empty``, ``brackets``, ``length``, ``bad_number`` and ``bad_index`` that applies.
+    It is the first of ``empty``, ``brackets``, ``length``, ``bad_number`` and ``bad_index`` that applies.
     """
-    text = F.col("_text")
+    return screened.select("*", _vector_diagnosis(dimensions))
+
+
+def _screen(lines: DataFrame, column: str, decoded: Column) -> DataFrame:
+    """Only malformed rows keep their text, so a diagnosis of ``raw_text`` costs nothing on all the others."""
+    malformed = F.isnull("well_formed")
+    return lines.select("*", F.inline_outer(decoded)).withColumns(
+        {"well_formed": ~malformed, "raw_text": F.when(malformed, F.col(column))}
+    )
+
+
+@functools.cache
+def _record_diagnosis() -> tuple[Column, ...]:
+    text = strip("raw_text")
+    parts = F.split(text, ",")
+    text_indexes = [place for place, name in enumerate(layout.LABELLED_FIELDS) if name not in layout.FEATURES]
+    bad_numbers = F.transform(parts, lambda part, index: ~index.isin(text_indexes) & to_number(part).isNull())
+
+    field_count = F.when(text != "", F.size(parts)).otherwise(0)
+    broken = text.contains("\n") | text.contains("\r")
+    miscounted = ~field_count.between(len(layout.FIELDS), len(layout.LABELLED_FIELDS))
+    gapped = F.array_contains(parts, "")
+    reason = F.when(broken, "line_break").when(miscounted, "field_count").when(gapped, "empty_field")
+    faulty = F.when(gapped, F.array_position(parts, "")).otherwise(F.array_position(bad_numbers, True))
+    return (
+        _if_malformed(field_count, "field_count"),
+        _if_malformed(reason.otherwise("bad_number"), "reason"),
+        _if_malformed(F.when(~broken & ~miscounted, faulty.cast("int") - 1), "field_index"),
+    )
+
+
+@functools.cache
+def _vector_diagnosis(dimensions: int) -> Column:
+    text = strip("raw_text")
     dense = text.rlike(r"\A\[[^\[\]]*\]\z")
     sparse = text.rlike(r"\A\([^,]*, *\[[^\[\]]*\] *, *\[[^\[\]]*\] *\)\z")
-    values = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
+    listed = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
+    values = F.split(listed, ",")
     stated_length = F.btrim(F.substring_index(text, ",", 1), F.lit("( "))
-    length = F.when(dense, F.size(F.split(values, ",")).cast("string")).otherwise(stated_length)
-    bad_number = (F.trim(values) != "") & F.exists(F.split(values, ","), lambda item: to_number(item).isNull())
+    length = F.when(dense, F.size(values).cast("string")).otherwise(stated_length)
+    bad_number = (F.trim(listed) != "") & F.exists(values, lambda value: to_number(value).isNull())
     reason = (
         F.when(text.isNull() | (text == ""), "empty")
         .when(~dense & ~sparse, "brackets")
@@ -105,22 +129,11 @@ def screen_vectors(lines: DataFrame, column: str = "line", dimensions: int = lay
         .when(dense | bad_number, "bad_number")
         .otherwise("bad_index")
     )
-    screened = _screen(lines, column, _decoded_vector(column, dimensions))
-    return screened.withColumn("reason", _if_malformed(reason)).drop("_text")
-
-
-def _screen(lines: DataFrame, column: str, decoded: Column) -> DataFrame:
-    """Only malformed rows keep their text, so the diagnosis costs nothing on all the others."""
-    return (
-        lines.select("*", F.inline_outer(decoded))
-        .withColumn("well_formed", F.col("well_formed").isNotNull())
-        .withColumn("raw_text", _if_malformed(F.col(column)))
-        .withColumn("_text", strip("raw_text"))
-    )
+    return _if_malformed(reason, "reason")
 
 
-def _if_malformed(value: Column) -> Column:
-    return F.when(~F.col("well_formed"), value)
+def _if_malformed(value: Column, name: str) -> Column:
+    return F.when(~F.col("well_formed"), value).alias(name)
 
 
 def _decoded_record(column: str, fields: Sequence[str], measure: Measure | None) -> Column:

@@ -13,10 +13,11 @@ from strayflow.functions.numeric import steady_mean
 from strayflow.functions.text import strip, to_number
 from strayflow.model import NOISE_FLOOR, ClusterModel, DistanceStats
 from strayflow.operators.bounded import fetch, local_frame
-from strayflow.operators.totals import cached, to_totals
+from strayflow.operators.partitions import cached
+from strayflow.operators.totals import to_totals
 
 # Ids are written as doubles, which hold whole numbers exactly up to here.
-_ID_LIMIT = 2.0**53
+_ID_LIMIT = 2**53
 
 
 class RepeatedClusterError(ValueError):
@@ -143,15 +144,13 @@ def statistics_line() -> Column:
 
 def _screen_statistics(lines: DataFrame) -> DataFrame:
     """A line is well-formed if it is exactly three finite numbers, of which the first is a whole id."""
-    numbers = F.col("numbers")
-    cluster_id, mean, stddev = (F.get(numbers, place) for place in range(3))
-    whole_id = (cluster_id >= 0) & (cluster_id < _ID_LIMIT) & (cluster_id == F.rint(cluster_id))
-    well_formed = (F.size(numbers) == 3) & whole_id & mean.isNotNull() & stddev.isNotNull()
-    return lines.withColumn("numbers", F.transform(F.split(strip("line"), ","), to_number)).select(
+    numbers = F.transform(F.split(strip("line"), ","), to_number).alias("numbers")
+    whole_id = f"id >= 0 AND id < {_ID_LIMIT} AND id = rint(id)"
+    return lines.select("line_no", "line", numbers).selectExpr("*", "get(numbers, 0) AS id").selectExpr(
         "line_no",
         "line",
-        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
-        cluster_id.try_cast("bigint").alias("cluster_id"),
-        mean.alias("mean_distance"),
-        stddev.alias("stddev_distance"),
+        f"(size(numbers) = 3 AND size(array_compact(numbers)) = 3 AND {whole_id}) IS TRUE AS well_formed",
+        "try_cast(id AS bigint) AS cluster_id",
+        "get(numbers, 1) AS mean_distance",
+        "get(numbers, 2) AS stddev_distance",
     )

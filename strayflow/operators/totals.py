@@ -1,7 +1,7 @@
 """Reduce any number of vectors to one row of totals per cluster.
 
 Tasks add up their own vectors first, so a cluster that holds a third of the data still sends only one row
-per task through the shuffle.
+per task onwards.
 """
 
 from __future__ import annotations
@@ -18,33 +18,28 @@ from strayflow.functions.numeric import vector_sum
 from strayflow.kernels.arrays import from_matrix, to_matrix
 from strayflow.kernels.geometry import sums_by_position
 from strayflow.model import ClusterModel, ClusterTotals, DistanceStats
-from strayflow.operators.bounded import fetch
+from strayflow.operators.partitions import cached, spread
 
+# The tasks' rows are collected as they are while they hold at most this many numbers (8 MB). Beyond
+# that, a shuffle first merges them into one row per cluster.
+MAX_UNMERGED_VALUES = 1_000_000
+
+_COUNTS = ("records", "anomalies", "accepted", "newcomers")
 _TASK_SCHEMA = """
     cluster_id bigint, records bigint, mean_distance double, stddev_distance double,
     anomalies bigint, accepted bigint, sums array<double>, newcomers bigint
 """
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory and on disk within the block. What a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def packed(vectors: DataFrame, dimensions: int) -> Iterator[DataFrame]:
-    """Cache ``features`` for repeated passes, as blocks of raw doubles that reach NumPy without conversion."""
+    """Cache ``features`` for repeated passes, as blocks of raw doubles that NumPy reads as they are."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"features": [to_matrix(batch["features"], dimensions).tobytes()]})
 
-    with cached(vectors.select("features").mapInArrow(pack, "features binary")) as blocks:
+    with cached(spread(vectors.select("features")).mapInArrow(pack, "features binary")) as blocks:
         yield blocks
 
 
@@ -61,34 +56,38 @@ def cluster_totals(
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
+        totals = ClusterTotals.zero(model)
         for batch in batches:
-            part = _batch_totals(to_matrix(batch["features"], model.dimensions), model, limits, earlier)
-            totals = part if totals is None else totals + part
-        if totals is not None:
-            yield _task_rows(totals, model)
+            totals += _batch_totals(to_matrix(batch["features"], model.dimensions), model, limits, earlier)
+        yield _task_rows(totals, model)
 
-    by_task = vectors.where(F.lit(model.size > 0)).select("features").mapInArrow(add_up, _TASK_SCHEMA)
-    return to_totals(fetch(_merge_tasks(by_task, model.dimensions), model.size, "clusters"), model)
+    if model.size == 0:
+        return ClusterTotals.zero(model)
+    rows = vectors.select("features").mapInArrow(add_up, _TASK_SCHEMA)
+    if rows.rdd.getNumPartitions() * model.centers.size > MAX_UNMERGED_VALUES:
+        rows = _merge_tasks(rows, model.dimensions)
+    return to_totals(rows.toArrow(), model)
 
 
 def to_totals(table: pa.Table, model: ClusterModel) -> ClusterTotals:
-    """Line up rows of per-cluster figures with a model. Missing clusters and missing counts are zero."""
+    """Pool rows of figures by ``cluster_id``, in the model's order. Missing clusters and columns are zero."""
     positions = np.searchsorted(model.cluster_ids, table["cluster_id"].to_numpy())
 
-    def column(name: str, default: float, *width: int) -> np.ndarray:
-        values = np.full((model.size, *width), default)
-        if name in table.column_names and table.num_rows:
-            values[positions] = table[name].to_pylist()
-        return values
-
-    return ClusterTotals(
-        DistanceStats(column("records", 0.0), column("mean_distance", np.nan), column("stddev_distance", np.nan)),
-        column("anomalies", 0),
-        column("accepted", 0),
-        column("sums", 0.0, model.dimensions),
-        column("newcomers", 0),
+    def count(name: str) -> np.ndarray:
+        total = np.zeros(model.size, np.int64)
+        if name in table.column_names:
+            np.add.at(total, positions, table[name].to_numpy())
+        return total
+
+    sums = np.zeros_like(model.centers)
+    if "sums" in table.column_names:
+        parts = table["sums"].combine_chunks().flatten().fill_null(0.0)
+        sums = sums_by_position(parts.to_numpy().reshape(-1, model.dimensions), positions, model.size)
+    records, mean, stddev = (
+        table[name].to_numpy() for name in ("records", "mean_distance", "stddev_distance")
     )
+    distances = DistanceStats.of(positions, mean, model.size, records, stddev)
+    return ClusterTotals(distances, count("anomalies"), count("accepted"), sums, count("newcomers"))
 
 
 def _batch_totals(
@@ -98,11 +97,12 @@ def _batch_totals(
     nowhere = np.zeros(len(points), bool)
     beyond = nowhere if limits is None else distances > limits[positions]
     changed = nowhere if earlier is None else earlier.nearest(points)[0] != positions
+    kept = ~beyond if beyond.any() else slice(None)
     return ClusterTotals(
         DistanceStats.of(positions, distances, model.size),
         np.bincount(positions[beyond], minlength=model.size),
-        np.bincount(positions[~beyond], minlength=model.size),
-        sums_by_position(points[~beyond], positions[~beyond], model.size),
+        np.bincount(positions[kept], minlength=model.size),
+        sums_by_position(points[kept], positions[kept], model.size),
         np.bincount(positions[changed], minlength=model.size),
     )
 
@@ -122,19 +122,19 @@ def _task_rows(totals: ClusterTotals, model: ClusterModel) -> pa.RecordBatch:
 
 
 def _merge_tasks(by_task: DataFrame, dimensions: int) -> DataFrame:
-    """Pool the tasks' rows. Variances are pooled around the cluster's overall mean, which loses no digits."""
+    """One row per cluster. Variances are pooled around the cluster's overall mean, which loses no digits."""
     cluster = Window.partitionBy("cluster_id")
     records, mean = F.col("records"), F.col("mean_distance")
     overall = F.sum(records * mean).over(cluster) / F.sum(records).over(cluster)
     overall = F.least(F.greatest(overall, F.min(mean).over(cluster)), F.max(mean).over(cluster))
-    spread = "pow(stddev_distance, 2) + pow(mean_distance - overall_mean, 2)"
+    deviations = records * (F.col("stddev_distance") ** 2 + (mean - F.col("overall_mean")) ** 2)
     return (
         by_task.withColumn("overall_mean", overall)
         .groupBy("cluster_id")
         .agg(
             F.max("overall_mean").alias("mean_distance"),
-            F.expr(f"sqrt(sum(records * ({spread})) / sum(records)) AS stddev_distance"),
+            F.sqrt(F.sum(deviations) / F.sum(records)).alias("stddev_distance"),
             vector_sum("sums", dimensions).alias("sums"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("records", "anomalies", "accepted", "newcomers")),
+            *(F.sum(name).alias(name) for name in _COUNTS),
         )
     )

@@ -82,7 +82,7 @@ def _adapt(
 def _adaptive_verdicts(inputs: Inputs, feedback: Feedback) -> DataFrame:
     folder = output_folder(inputs.spark, "adaptive")
     output = DetectorOutput(inputs.spark, folder)
-    _adapt(inputs, inputs.model_measured_on_history(), feedback, folder, output.sinks)
+    _adapt(inputs, inputs.model_measured_on_history(), feedback, folder, [output])
     figures = without_noise("distance", "threshold")
     return output.verdicts.read().withColumns(figures).select(
         "message_id", _batch_start("received_at"), "model_version", "cluster_id", *figures, "verdict"

@@ -36,7 +36,7 @@ def detect_traffic_stream(spark: SparkSession, data_dir: str, multiplier: float
     """The live detector: judge each message with the deployed model, publish every verdict, archive each batch."""
     inputs, output = Inputs(spark, data_dir), DetectorOutput(spark, output_folder(spark, "detector"))
     messages, model = inputs.stream("traffic_messages"), fixed_model(inputs.deployed_model())
-    start_detector(messages, model, output.sinks, output.checkpoint, multiplier, trigger=AVAILABLE_NOW).awaitTermination()
+    start_detector(messages, model, [output], output.checkpoint, multiplier, trigger=AVAILABLE_NOW).awaitTermination()
     return output.verdicts.read().select(
         "message_id", *_JUDGEMENT, verdicts.channel(), verdicts.message(), verdicts.archive_line()
     )

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
 
-from strayflow.sinks.batches import DetectorOutput, Sink
+from strayflow.sinks.batches import Batch, DetectorOutput, Sink
 from strayflow.sources.replay import MessageReplay
 from strayflow.streaming.detector import start_detector
 from strayflow.streaming.model_choice import ModelChoice
@@ -15,14 +14,12 @@ from strayflow.streaming.running import AVAILABLE_NOW
 class PlannedStop:
     """A sink that brings the job down when a batch reaches it."""
 
-    takes_rejects = False
-
     def __init__(self) -> None:
         self.happened = False
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, batch: Batch) -> None:
         self.happened = True
-        raise InterruptedError(f"planned stop in batch {batch_id}")
+        raise InterruptedError(f"planned stop in batch {batch.batch_id}")
 
 
 def run_recovery_drill(feed: MessageReplay, model: ModelChoice, output: DetectorOutput) -> None:

@@ -16,7 +16,7 @@ from strayflow.functions import verdicts
 from strayflow.functions.clock import MINUTE, interval, micros
 from strayflow.operators.routing import match_subscriptions
 from strayflow.operators.timelines import burst_changes, burst_fragments
-from strayflow.operators.totals import cached
+from strayflow.operators.partitions import cached
 from strayflow.storage.folders import NumberedFolders
 from strayflow.storage.tables import UpsertTable, drain
 from strayflow.streaming.running import DEFAULT_TRIGGER, LiveTable, start_appending, start_batches, start_upserting
