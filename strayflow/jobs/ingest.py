@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from strayflow import layout
-from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, VECTOR_FAULT_COLUMNS, diagnose_records, diagnose_vectors, screen_records, screen_vectors
+from strayflow.operators.parsing import (
+    RECORD_FAULT_COLUMNS,
+    VECTOR_FAULT_COLUMNS,
+    diagnose_records,
+    diagnose_vectors,
+    screen_records,
+    screen_vectors,
+)
 from strayflow.sinks.screened import Screened, fail_on_malformed, write_screened
 from strayflow.storage.tables import replace_table
 

@@ -36,7 +36,8 @@ def longest_gaps(events: DataFrame, keys: Sequence[str], time: str, counts: Sequ
     )
     between = F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("slot"))
     longest = F.coalesce(F.max("gap"), F.when(F.sum("events") > 1, 0))
-    return slots.withColumn("gap", F.greatest("gap", between)).groupBy(*keys).agg(*sums, longest.alias("longest_gap_us"))
+    bridged = slots.withColumn("gap", F.greatest("gap", between))
+    return bridged.groupBy(*keys).agg(*sums, longest.alias("longest_gap_us"))
 
 
 def burst_fragments(anomalies: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta) -> DataFrame:

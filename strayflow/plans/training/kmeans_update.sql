@@ -5,7 +5,10 @@ assigned AS (
 ),
 totals AS (
     SELECT cluster_id, max(m) AS m, list(total ORDER BY place) AS sums
-    FROM (SELECT cluster_id, place, count(*) AS m, sum(features[place]) AS total FROM assigned, range(1, 39) p(place) GROUP BY ALL)
+    FROM (
+        SELECT cluster_id, place, count(*) AS m, sum(features[place]) AS total
+        FROM assigned, range(1, 39) p(place) GROUP BY ALL
+    )
     GROUP BY cluster_id
 ),
 updated AS (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strayflow.operators.bounded import lookup_join
 from strayflow.storage.paths import StoragePath
+from strayflow.storage.scratch import materialize
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 
@@ -15,15 +16,17 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Headerless text files, compressed or not, as ``line_id``, ``file_name`` and ``line``.
 
     ``line_id`` counts the lines from 0 through the files in order of their paths. It does not depend on how
-    Spark splits the files, so seeded jobs that key on it repeat their results. Numbering costs one more scan.
+    Spark splits the files, so seeded jobs that key on it repeat their results. The lines are first copied to
+    shared storage, so that the two passes that number them see the same splits.
     """
-    lines = spark.read.text(location).select(
+    scanned = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_name").alias("file_name"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
+    lines = materialize(scanned, "lines")
     # One row per file split: this table grows like Spark's own list of tasks.
     splits = lines.groupBy("_path", "_split").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
     so_far = F.sum("size").over(Window.orderBy("_path", "_split").rowsBetween(Window.unboundedPreceding, 0))

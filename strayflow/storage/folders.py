@@ -50,7 +50,7 @@ class NumberedFolders:
         spark = self.root.spark
         schema = StructType([*as_schema(schema), StructField(self._column, LongType())])
         if numbers is None:
-            locations = [str(self.root)] if self.root.exists() else []
+            locations = [str(self.root)] if self.root.holds(f"{self._column}=") else []
         else:
             locations = [str(self.path(number)) for number in numbers]
         if not locations:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,18 +29,17 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
-
     def make_folder(self) -> StoragePath:
         self._files.mkdirs(self._path)
         return self
 
-    def names(self) -> list[str]:
+    def names(self) -> Iterator[str]:
         """The names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        if self.exists():
+            yield from (status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def holds(self, prefix: str) -> bool:
+        return any(name.startswith(prefix) for name in self.names())
 
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from strayflow.functions import verdicts
 from strayflow.functions.clock import MINUTE, interval, micros
+from strayflow.operators.partitions import cached
 from strayflow.operators.routing import match_subscriptions
 from strayflow.operators.timelines import burst_changes, burst_fragments
-from strayflow.operators.partitions import cached
 from strayflow.storage.folders import NumberedFolders
 from strayflow.storage.tables import UpsertTable, drain
 from strayflow.streaming.running import DEFAULT_TRIGGER, LiveTable, start_appending, start_batches, start_upserting
@@ -137,11 +137,12 @@ def start_subscriber_feed(
     messages = judged.select("message_id", "received_at", "protocol_type", "service", "verdict")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if feed.has(batch_id):
+        current = subscriptions()
+        if feed.has(batch_id) or current.isEmpty():
             drain(batch)
             return
         # A batch arrives partitioned by message, so overlapping subscriptions fold without another shuffle.
-        matches = match_subscriptions(batch, subscriptions()).drop("subscription_id").distinct()
+        matches = match_subscriptions(batch, current).drop("subscription_id").distinct()
         deliveries = matches.sortWithinPartitions("subscriber_id").select(
             "subscriber_id", "message_id", "received_at", verdicts.channel(), verdicts.message()
         )

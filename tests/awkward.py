@@ -114,7 +114,8 @@ def write_empty_folder(source: Path, target: Path, emptied=GROWING_TABLES) -> Pa
     return target
 
 
-def _connection(record_id, minute=-1000, **fields) -> tuple:
+def connection(record_id, minute=-1000, **fields) -> tuple:
+    """A row of history whose features are all 0, but for the given fields."""
     texts = {"protocol_type": "tcp", "service": "http", "flag": "SF", "label": "normal."}
     values = dict.fromkeys(layout.LABELLED_FIELDS, 0) | texts | fields
     return record_id, None if minute is None else at(minute), *values.values()
@@ -149,7 +150,7 @@ def _awkward_rows() -> dict[str, list[tuple]]:
     return {
         "traffic_messages": feed,
         "record_lines": [(-number, ["", "a/b=c"][number % 2], line) for number, line in enumerate(lines)],
-        "connection_history": [_connection(-number, **fields) for number, fields in enumerate(history)],
+        "connection_history": [connection(-number, **fields) for number, fields in enumerate(history)],
         "training_lines": [
             (-number, [-3, 7][number % 2], ["", "_a/b=c"][number % 3 % 2], line)
             for number, line in enumerate(vectors)

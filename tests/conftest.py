@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from strayflow.session import build_session
+from tests.awkward import write_awkward_folder
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +25,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_data(data_root, tmp_path_factory) -> str:
+    """The smallest given tables, with odd and broken rows added to each."""
+    return str(write_awkward_folder(data_root / "sf0.001", tmp_path_factory.mktemp("awkward")))
