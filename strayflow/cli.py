@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strayflow import layout
 from strayflow.jobs import export
-from strayflow.jobs.models import bootstrap_model, learn_and_commit
+from strayflow.jobs.models import bootstrap_model, learn_from_history, learn_normal_traffic
 from strayflow.jobs.verdicts import classify_lines, compact_archive
 from strayflow.model import ClusterModel, Decay
 from strayflow.operators.features import with_features
@@ -103,8 +103,8 @@ def import_model(spark: SparkSession, args: Namespace) -> None:
 
 def learn(spark: SparkSession, args: Namespace) -> None:
     """Learn a model from history without starting centres, and commit it to a store."""
-    vectors = with_features(_table(spark, args.history))
-    learn_and_commit(vectors, ModelStore(spark, args.store), args.k, args.seed, args.standardize)
+    job = learn_normal_traffic if args.normal_only else learn_from_history
+    job(_table(spark, args.history), ModelStore(spark, args.store), args.k, args.seed)
 
 
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
@@ -183,7 +183,7 @@ _OPTIONS = {
     "--half-life": dict(type=float, help="instead of --decay, halve the old weight per this many vectors"),
     "--seed": dict(type=int, default=42, help="seed of all random draws"),
     "--strict": dict(action="store_true", help="fail on a malformed record instead of quarantining it"),
-    "--standardize": dict(action="store_true", help="scale every feature to mean 0 and stddev 1"),
+    "--normal-only": dict(action="store_true", help="learn the rows labelled normal, on standardised features"),
     "--withhold-anomalies": dict(action="store_true", help="do not let anomalies move the centres"),
     "--revive": dict(action="store_true", help="replace dying clusters by splitting the heaviest"),
     "--factor": dict(type=int, required=True, help="copies per record"),
@@ -203,7 +203,7 @@ _COMMANDS = {
     detect: f"{_LIVE} --store --pin --strict",
     adapt: f"{_LIVE} --store --decay --half-life --withhold-anomalies --revive",
     import_model: "--centers --dimensions --statistics --measure-on --store",
-    learn: "--history --store --k --seed --standardize",
+    learn: "--history --store --k --seed --normal-only",
     bootstrap: "--history --centers --iterations --output",
     classify: "--records --store --output --multiplier --strict",
     deliver: "--history --training-folder --output",

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow import layout
+from strayflow.functions.verdicts import is_attack
 from strayflow.jobs.export import set_aside_incomplete
 from strayflow.model import ClusterModel
 from strayflow.operators.bounded import fetch
-from strayflow.operators.features import fit_scaling
+from strayflow.operators.features import fit_scaling, with_features
 from strayflow.operators.kmeans import learn_model, refit
 from strayflow.operators.statistics import distance_statistics, parse_statistics, statistics_problems
 from strayflow.storage.model_store import ModelStore, ModelVersion
@@ -33,21 +34,22 @@ def bootstrap_model(history: DataFrame, start: ClusterModel, iterations: int, lo
     return version
 
 
-def learn_and_commit(
-    vectors: DataFrame,
-    store: ModelStore,
-    k: int,
-    seed: int,
-    standardize: bool = False,
-    dimensions: int = layout.DIMENSIONS,
+def learn_from_history(history: DataFrame, store: ModelStore, k: int, seed: int) -> ModelVersion:
+    """Learn at most ``k`` clusters from all complete connections, and commit them with their statistics."""
+    return store.commit(learn_model(with_features(history), layout.DIMENSIONS, k, seed))
+
+
+def learn_normal_traffic(
+    history: DataFrame, store: ModelStore, k: int, seed: int, min_size: float = 0.1
 ) -> ModelVersion:
-    """Learn at most ``k`` clusters without starting centres, and commit them with their statistics.
+    """Learn only the connections labelled normal, on standardised features, where byte counts do not dominate.
 
-    With ``standardize``, every feature counts alike in the distance. The scaling is stored in the model, so
-    detectors keep feeding it raw records.
+    Some labels are wrong, so no cluster is founded on less than ``min_size`` times an even share of the rows.
+    The scaling is committed with the centres and statistics, and detectors keep feeding the model raw records.
     """
-    scaling = fit_scaling(vectors, dimensions) if standardize else None
-    return store.commit(learn_model(vectors, dimensions, k, seed, scaling=scaling))
+    normal = with_features(history.where(~is_attack()))
+    scaling = fit_scaling(normal)
+    return store.commit(learn_model(normal, layout.DIMENSIONS, k, seed, scaling=scaling, min_share=min_size / k))
 
 
 def load_statistics(lines: DataFrame, strict: bool = False) -> DataFrame:

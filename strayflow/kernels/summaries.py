@@ -43,10 +43,11 @@ def condense(
 
 def fit_centers(
     points: np.ndarray, weights: np.ndarray, k: int, restarts: int, rng: np.random.Generator
-) -> np.ndarray:
-    """At most ``k`` centres for weighted points: the cheapest outcome of several seeded k-means runs."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``k`` centres for weighted points, and their weights: the cheapest of several k-means runs."""
     fits = [_lloyd(points, weights, _seed(points, weights, k, rng)) for _ in range(restarts)]
-    return min(fits, key=lambda fit: fit[1])[0]
+    _, centers, totals = min(fits, key=lambda fit: fit[0])
+    return centers, totals
 
 
 @ieee_arithmetic
@@ -62,15 +63,15 @@ def _seed(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Genera
     return points[chosen]
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
+def _lloyd(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     cost = np.inf
     for _ in range(_LLOYD_ITERATIONS):
         cells, gaps = nearest(points, centers)
-        centers, _ = _cell_means(points, weights, centers, cells)
+        centers, totals = _cell_means(points, weights, centers, cells)
         previous, cost = cost, _odds(weights, gaps).sum()
         if cost >= (1 - _LLOYD_MIN_GAIN) * previous:
             break
-    return centers, cost
+    return cost, centers, totals
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

@@ -197,6 +197,10 @@ class ClusterModel:
         size = len(centers)
         return cls(np.arange(size), centers, np.full(size, weights, np.float64), DistanceStats.unknown(size))
 
+    @classmethod
+    def empty(cls, dimensions: int) -> ClusterModel:
+        return cls.of(np.empty((0, dimensions)))
+
     @classmethod
     def random(cls, k: int, dimensions: int, seed: int, weight: float = 0.0) -> ClusterModel:
         """``k`` untrained centres of equal weight, drawn from the standard normal distribution."""
@@ -263,9 +267,10 @@ class ClusterModel:
         roles = {} if split is None else {split.donor: "donor", split.revived: "revived"}
         return [roles.get(position) for position in range(self.size)]
 
-    def without_empty_clusters(self) -> ClusterModel:
-        """Only the clusters that have weight, numbered from 0 in their old order."""
-        return self._take(np.flatnonzero(self.weights))
+    def without_light_clusters(self, min_share: float = 0.0) -> ClusterModel:
+        """The heaviest cluster and all with more than ``min_share`` of the weight, numbered anew in their order."""
+        heavy = (self.weights > min_share * self.weights.sum()) | (self.weights == self.weights.max(initial=0))
+        return self._take(np.flatnonzero(heavy))
 
     def _take(self, positions: np.ndarray) -> ClusterModel:
         stats = DistanceStats(

@@ -14,7 +14,7 @@ from strayflow.model import ClusterModel
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 << 20
-_SALTS = 64
+_SALTS = 16
 
 
 def fetch(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
@@ -46,7 +46,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join many ``rows`` to a ``lookup`` table that is usually small.
 
     A lookup that proves small is broadcast, and ``rows`` are not shuffled. A larger one is joined by a
-    shuffle in which ``row_id`` spreads each key over many tasks, since one key may hold much of the data.
+    shuffle. Since one key may hold much of the data, ``row_id`` then salts each key over several partitions,
+    and adaptive execution splits those that are still too large.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     small = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()

@@ -45,10 +45,17 @@ def signed_log(vector: Column | str) -> Column:
     return F.transform(vector, lambda value: F.signum(value) * F.log1p(F.abs(value)))
 
 
+def feature_moments(vectors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``place`` in ``features``: ``records``, ``mean`` and the population ``stddev``."""
+    values = vectors.select(*keys, F.posexplode("features").alias("place", "value"))
+    return values.groupBy(*keys, "place").agg(
+        F.count("*").alias("records"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev")
+    )
+
+
 def fit_scaling(vectors: DataFrame, dimensions: int = layout.DIMENSIONS) -> Scaling:
     """The scaling that gives each feature mean 0 and standard deviation 1. Constant features only shift."""
-    values = vectors.select(F.posexplode("features").alias("place", "value"))
-    moments = values.groupBy("place").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"))
+    moments = feature_moments(vectors).drop("records")
     place, mean, stddev = (column.to_numpy() for column in fetch(moments, dimensions, "features").columns)
     offset, scale = np.zeros(dimensions), np.ones(dimensions)
     offset[place] = np.where(np.isfinite(mean), mean, 0.0)

@@ -67,28 +67,29 @@ def refit_trimmed(
     return model, totals
 
 
-def learn_models(
+def learn_model(
     vectors: DataFrame,
     dimensions: int,
-    sizes: Sequence[int],
+    k: int,
     seed: int,
     iterations: int = 2,
     scaling: Scaling | None = None,
-) -> list[ClusterModel]:
-    """Learn a model of at most ``k`` clusters for each ``k`` in ``sizes``, without starting centres.
+    min_share: float = 0.0,
+) -> ClusterModel:
+    """Learn at most ``k`` clusters without starting centres: seed them in one pass, then ``refit``.
 
-    One pass seeds all the models. Each is then refitted on all vectors, and keeps the clusters that have some.
+    Seeds that stand for no more than ``min_share`` of the vectors are given up. In a model of normal traffic,
+    that keeps a few mislabelled attacks from earning a centre under which their whole kind would pass.
     """
     with packed(vectors, dimensions) as blocks:
-        seeded = seed_models(blocks, dimensions, sizes, seed, scaling)
-        return [_refit_blocks(blocks, model, iterations).without_empty_clusters() for model in seeded]
+        [seeded] = seed_models(blocks, dimensions, [k], seed, scaling)
+        return _refit_blocks(blocks, seeded.without_light_clusters(min_share), iterations).without_light_clusters()
 
 
-def learn_model(
-    vectors: DataFrame, dimensions: int, k: int, seed: int, iterations: int = 2, scaling: Scaling | None = None
-) -> ClusterModel:
-    """``learn_models`` for one size."""
-    return learn_models(vectors, dimensions, [k], seed, iterations, scaling)[0]
+def sweep_model_sizes(vectors: DataFrame, dimensions: int, sizes: Sequence[int], seed: int) -> list[ClusterModel]:
+    """A model for each ``k`` in ``sizes``, all seeded in one pass and each measured on all vectors."""
+    with packed(vectors, dimensions) as blocks:
+        return [model.measured(cluster_totals(blocks, model)) for model in seed_models(blocks, dimensions, sizes, seed)]
 
 
 def first_vectors_as_model(vectors: DataFrame, order_by: str, dimensions: int, k: int) -> ClusterModel:

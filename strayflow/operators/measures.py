@@ -106,14 +106,16 @@ def two_nearest_centers(model: ClusterModel) -> Measure:
 
 
 def nearest_own_center(packed_centers: Column, k: int, dimensions: int) -> Measure:
-    """The position of the nearest among ``k`` centres that each row brings along, and the distance to it."""
+    """The position of the nearest among ``k`` centres that a row brings along, if any, and the distance to it."""
 
     def compute(points: np.ndarray, packed: pa.Array) -> dict[str, pa.Array]:
-        centers = to_matrix(packed, dimensions).reshape(len(points), k, dimensions)
-        distances = geometry.distances(points[:, None, :], centers)
+        present = to_mask(packed.is_valid())
+        centers = to_matrix(packed.drop_null(), dimensions).reshape(-1, k, dimensions)
+        distances = np.zeros((len(points), k))
+        distances[present] = geometry.distances(points[present, None, :], centers)
         return {
-            "position": pa.array(distances.argmin(axis=1), pa.int32()),
-            "distance": pa.array(distances.min(axis=1)),
+            "position": pa.array(distances.argmin(axis=1), pa.int32(), mask=~present),
+            "distance": pa.array(distances.min(axis=1), mask=~present),
         }
 
     return Measure("position int, distance double", dimensions, compute, (packed_centers,))

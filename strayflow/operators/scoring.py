@@ -11,7 +11,7 @@ from strayflow import layout
 from strayflow.functions import verdicts
 from strayflow.model import ClusterModel
 from strayflow.operators.bounded import lookup_join
-from strayflow.operators.measures import nearest_center
+from strayflow.operators.measures import nearest_center, nearest_center_of_each
 from strayflow.operators.parsing import parse_records
 
 
@@ -30,6 +30,12 @@ def score_lines(
     return parse_records(lines.where(F.lit(model.size > 0)), column, fields, nearest_center(model))
 
 
+def score_lines_with_each(lines: DataFrame, column: str, models: Sequence[ClusterModel]) -> DataFrame:
+    """Add ``scores``, an array with the outcome of ``score_lines`` under each model. Lines are decoded once."""
+    measure = nearest_center_of_each(models, layout.DIMENSIONS)
+    return parse_records(lines.where(F.lit(len(models) > 0)), column, (), measure)
+
+
 def with_statistics(scored: DataFrame, statistics: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Give scored rows the statistics that a table holds for their ``keys``, in place of the model's own."""
     figures = ("mean_distance", "stddev_distance")

@@ -15,7 +15,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,9 +23,7 @@ from pyspark.sql.types import StructType
 from strayflow.kernels.arrays import to_matrix
 from strayflow.kernels.summaries import condense, fit_centers
 from strayflow.model import ClusterModel, Scaling
-from strayflow.operators.bounded import fetch, lookup_join
-from strayflow.operators.measures import nearest_own_center
-from strayflow.storage.scratch import materialize
+from strayflow.operators.bounded import fetch
 
 _POINTS_PER_CENTER = 8
 _MIN_SUMMARY_POINTS = 64
@@ -42,35 +40,14 @@ def seed_models(
 ) -> list[ClusterModel]:
     """For each ``k`` in ``sizes``, a model of at most ``k`` centres for ``features``, plain or packed."""
     fitted = _fit(_summaries(vectors, [], dimensions, max(sizes), seed, scaling), [], dimensions, sizes, seed)
-    found = {row["k"]: row["centers"] for row in fetch(fitted, len(sizes), "models").to_pylist()}
-    centers = (np.reshape(found.get(k, []), (-1, dimensions)) for k in sizes)
-    return [replace(ClusterModel.of(matrix), scaling=scaling) for matrix in centers]
+    rows = fetch(fitted.drop("packed_centers"), len(sizes), "models").to_pylist()
+    found = {row["k"]: ClusterModel.of(row["centers"], row["weights"]) for row in rows}
+    return [replace(found.get(k, ClusterModel.empty(dimensions)), scaling=scaling) for k in sizes]
 
 
-def learn_group_models(
-    vectors: DataFrame, keys: Sequence[str], dimensions: int, k: int, seed: int, row_id: str
-) -> DataFrame:
-    """Learn at most ``k`` centres for each group of ``keys``; rows with a null key belong to no group.
-
-    One row per group and centre that has rows: ``cluster_no`` from 0, ``center``, ``records`` and ``cost``,
-    the sum of their squared distances. The models stay in a table, so there may be any number of groups.
-    """
-    vectors = vectors.dropna(subset=list(keys)).select(*keys, row_id, "features")
-    summaries = _summaries(vectors, keys, dimensions, k, seed, None)
-    models = materialize(_fit(summaries, keys, dimensions, [k], seed), "group-models")
-
-    beside_centers = lookup_join(vectors, models.select(*keys, "packed_centers"), keys, "inner", row_id)
-    assigned = nearest_own_center(F.col("packed_centers"), k, dimensions).add_to(beside_centers)
-    figures = assigned.groupBy(*keys, "position").agg(
-        F.count("*").alias("records"), F.sum(F.col("distance") ** 2).alias("cost")
-    )
-    return figures.join(models, list(keys)).select(
-        *keys,
-        (F.row_number().over(Window.partitionBy(*keys).orderBy("position")) - 1).alias("cluster_no"),
-        F.get("centers", "position").alias("center"),
-        "records",
-        "cost",
-    )
+def seed_groups(vectors: DataFrame, keys: Sequence[str], dimensions: int, k: int, seed: int) -> DataFrame:
+    """One row per group of ``keys``, with at most ``k`` ``centers`` and the same as ``packed_centers``."""
+    return _fit(_summaries(vectors, keys, dimensions, k, seed, None), keys, dimensions, [k], seed)
 
 
 def _summaries(
@@ -122,16 +99,17 @@ def _summaries(
 def _fit(
     summaries: DataFrame, keys: Sequence[str], dimensions: int, sizes: Sequence[int], seed: int
 ) -> DataFrame:
-    """One row per group and ``k``: its ``centers``, and the same packed and filled up to ``k`` by repeats."""
-    schema = _keyed_schema(summaries, keys, "k int, centers array<array<double>>, packed_centers binary")
+    """One row per group and ``k``: ``centers``, ``weights``, and the centres packed and repeated up to ``k``."""
+    columns = "k int, centers array<array<double>>, weights array<double>, packed_centers binary"
+    schema = _keyed_schema(summaries, keys, columns)
     arrow_schema = to_arrow_schema(schema)
 
     def fit(group: pa.Table) -> pa.Table:
         *key, k = (group[name][0].as_py() for name in (*keys, "k"))
         restarts = min(_MAX_RESTARTS, -(-_CENTERS_TRIED // k))
-        centers = fit_centers(*_pooled(group, dimensions), k, restarts, np.random.default_rng([seed, k]))
+        centers, weights = fit_centers(*_pooled(group, dimensions), k, restarts, np.random.default_rng([seed, k]))
         filled = np.resize(centers, (k, dimensions))
-        row = dict(zip(keys, key), k=k, centers=centers.tolist(), packed_centers=filled.tobytes())
+        row = dict(zip(keys, key), k=k, centers=centers.tolist(), weights=weights, packed_centers=filled.tobytes())
         return pa.Table.from_pylist([row], arrow_schema)
 
     per_size = summaries.withColumn("k", F.explode(F.lit(sorted(set(sizes)))))

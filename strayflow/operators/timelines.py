@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayflow.functions.clock import micros, slot_start
@@ -40,6 +40,11 @@ def longest_gaps(events: DataFrame, keys: Sequence[str], time: str, counts: Sequ
     return bridged.groupBy(*keys).agg(*sums, longest.alias("longest_gap_us"))
 
 
+def span_of(time: str) -> list[Column]:
+    """Aggregates: ``first_at`` and ``last_at`` of a group of events."""
+    return [F.min(time).alias("first_at"), F.max(time).alias("last_at")]
+
+
 def burst_fragments(anomalies: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta) -> DataFrame:
     """Per key and slot of ``max_gap``: ``first_at``, ``last_at``, ``anomalies`` and ``max_distance``.
 
@@ -47,12 +52,7 @@ def burst_fragments(anomalies: DataFrame, keys: Sequence[str], time: str, max_ga
     """
     return (
         anomalies.groupBy(*keys, slot_start(time, max_gap).alias("slot"))
-        .agg(
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
-            F.count("*").alias("anomalies"),
-            F.max("distance").alias("max_distance"),
-        )
+        .agg(*span_of(time), F.count("*").alias("anomalies"), F.max("distance").alias("max_distance"))
         .drop("slot")
     )
 

@@ -9,12 +9,15 @@ from strayflow import layout
 from strayflow.functions import verdicts
 from strayflow.functions.clock import HOUR, MINUTE
 from strayflow.functions.numeric import without_noise
-from strayflow.jobs.models import learn_and_commit
+from strayflow.jobs.models import learn_normal_traffic
 from strayflow.jobs.verdicts import VerdictTable, classify_lines, compact_archive
 from strayflow.model import NOISE_FLOOR, ClusterModel
 from strayflow.operators.features import with_vector_features
+from strayflow.operators.group_models import GroupModels
 from strayflow.operators.kmeans import first_vectors_as_model, refit
-from strayflow.operators.scoring import classify, score_lines, score_vectors
+from strayflow.operators.parsing import parse_records
+from strayflow.operators.scoring import classify, once_per_message, score_lines, score_vectors, with_statistics
+from strayflow.operators.statistics import distance_statistics
 from strayflow.plans.inputs import SEED, Inputs, output_folder
 from strayflow.reports.feed import reconcile_sinks
 from strayflow.sinks.batches import DetectorOutput
@@ -141,12 +144,25 @@ def scaled_feature_detector(
 ) -> DataFrame:
     """Learn normal history on standardised features, where byte counts do not dominate, and judge the capture files."""
     inputs, store = Inputs(spark, data_dir), ModelStore(spark, output_folder(spark, "models"))
-    normal = inputs.history_vectors().where(~verdicts.is_attack())
-    stored = store.load(learn_and_commit(normal, store, k, seed, standardize=True).number)
+    stored = store.load(learn_normal_traffic(inputs.read("connection_history"), store, k, seed).number)
     scored = score_lines(inputs.read("record_lines"), "line", stored.model, [layout.LABEL])
     return classify(scored, multiplier).select("line_id", layout.LABEL, *_JUDGEMENT)
 
 
+def per_channel_detection(
+    spark: SparkSession, data_dir: str, k: int = 4, multiplier: float = 2.0, seed: int = SEED
+) -> DataFrame:
+    """Judge each live message against centres and thresholds learned from its own channel's history."""
+    inputs, channel = Inputs(spark, data_dir), layout.ROUTING_FIELDS
+    history = inputs.history_vectors()
+    models = GroupModels.learn(history, channel, layout.DIMENSIONS, k, seed)
+    statistics = distance_statistics(models.score(history, "record_id"), [*channel, "position"])
+    live = parse_records(inputs.read("traffic_messages"), "payload", [*channel, "features"])
+    scored = with_statistics(models.score(live, "message_id"), statistics, [*channel, "position"], "message_id")
+    judged = classify(once_per_message(scored), multiplier, NOISE_FLOOR)
+    return judged.select("message_id", *channel, "distance", "threshold", "verdict")
+
+
 def embedding_outliers(
     spark: SparkSession, data_dir: str, dimensions: int = 64, k: int = 8, iterations: int = 3
 ) -> DataFrame:

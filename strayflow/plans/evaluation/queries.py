@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strayflow import layout
 from strayflow.functions import verdicts
+from strayflow.functions.clock import MINUTE
 from strayflow.operators.ranking import ranking_auc
-from strayflow.operators.scoring import classify, score_lines
+from strayflow.operators.scoring import classify, once_per_message, score_lines, score_lines_with_each, score_vectors
 from strayflow.plans.inputs import Inputs
-from strayflow.reports import clusters, evaluation
+from strayflow.reports import clusters, drift, evaluation
 
 
 def detection_rate_by_label(spark: SparkSession, data_dir: str, multiplier: float = 0.0) -> DataFrame:
@@ -37,10 +39,21 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, multiplier: float
 
 def compare_model_versions(spark: SparkSession, data_dir: str, multipliers: Sequence[float] = (0, 2)) -> DataFrame:
     """Score the same traffic with every committed release, to see how fit and verdicts change between them."""
+    return evaluation.compare_models(*_scored_by_each_release(Inputs(spark, data_dir)), multipliers)
+
+
+def release_cluster_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace which cluster of the next release takes over each cluster's traffic, since ids do not carry over."""
+    return drift.cluster_succession(*_scored_by_each_release(Inputs(spark, data_dir)))
+
+
+def attack_episode_detection(
+    spark: SparkSession, data_dir: str, multiplier: float = 2.0, max_gap: timedelta = 30 * MINUTE
+) -> DataFrame:
+    """Fold history's labelled attacks into episodes, and show which the detector notices, and how soon."""
     inputs = Inputs(spark, data_dir)
-    releases = inputs.releases()
-    models = releases.models([release.model_version for release in releases.committed()])
-    return evaluation.compare_models(inputs.read("traffic_messages"), models, multipliers)
+    attacks = inputs.history_vectors().where(verdicts.is_attack())
+    return evaluation.attack_episodes(classify(score_vectors(attacks, inputs.deployed_model()), multiplier), max_gap)
 
 
 def perturbation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +79,12 @@ def feature_distance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model = inputs.centers()
     return clusters.feature_shares(inputs.scored_history(model), model)
+
+
+def _scored_by_each_release(inputs: Inputs) -> tuple[DataFrame, list[int]]:
+    """Each message with its ``scores`` under the committed releases that have centres, and their versions."""
+    releases = inputs.releases()
+    models = releases.models([release.model_version for release in releases.committed()])
+    versions = sorted(version for version, model in models.items() if model.size)
+    scored = score_lines_with_each(inputs.read("traffic_messages"), "payload", [models[each] for each in versions])
+    return once_per_message(scored), versions

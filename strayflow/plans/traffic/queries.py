@@ -8,7 +8,7 @@ from strayflow import layout
 from strayflow.operators.parsing import parse_records
 from strayflow.operators.scoring import once_per_message
 from strayflow.plans.inputs import Inputs
-from strayflow.reports import clusters, feed
+from strayflow.reports import clusters, drift, feed
 
 
 def producer_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,13 @@ def cluster_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model = inputs.centers()
     scored = once_per_message(inputs.scored_messages(model))
-    return clusters.population_drift(scored, inputs.history_vectors(), model)
+    return drift.population_drift(scored, inputs.history_vectors(), model)
+
+
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour which features have moved away from history, and so whether it is time to retrain."""
+    inputs = Inputs(spark, data_dir)
+    return drift.feature_drift(_records(inputs, "features"), inputs.history_vectors())
 
 
 def _records(inputs: Inputs, *more_fields: str) -> DataFrame:

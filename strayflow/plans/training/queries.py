@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.functions.numeric import without_noise
-from strayflow.jobs.models import bootstrap_model, learn_and_commit
+from strayflow.jobs.models import bootstrap_model, learn_from_history
 from strayflow.model import ClusterModel, Decay
 from strayflow.operators import kmeans
 from strayflow.operators.bounded import cluster_frame, local_frame
-from strayflow.operators.seeding import learn_group_models
+from strayflow.operators.group_models import GroupModels
+from strayflow.operators.scoring import classify, score_vectors
 from strayflow.operators.totals import cluster_totals
 from strayflow.plans.inputs import SEED, Inputs, output_folder
+from strayflow.reports.drift import delivery_fit
 from strayflow.sources.replay import TrainingReplay
 from strayflow.storage.model_store import ModelStore, ModelVersion
 from strayflow.streaming.application import DEFAULT_CLUSTERS
@@ -45,7 +46,7 @@ def stream_train_half_life(spark: SparkSession, data_dir: str, half_life: float
 def resume_training_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry on from the newest committed release with the deliveries that it lacks. Returns the new versions."""
     inputs = Inputs(spark, data_dir)
-    start = inputs.releases().newest() or ModelVersion(0, ClusterModel.of(np.empty((0, layout.DIMENSIONS))))
+    start = inputs.releases().newest() or ModelVersion(0, ClusterModel.empty(layout.DIMENSIONS))
     added = _train(inputs, start, Training(revive=False)).history().where(F.col("model_version") > start.number)
     resumed_from = F.lit(start.number).cast("bigint").alias("resumed_from")
     return added.select("delivery_no", "cluster_id", resumed_from, "center", "weight")
@@ -81,7 +82,8 @@ def learn_model_from_scratch(
 ) -> DataFrame:
     """Learn a model and its statistics from history when there are no starting centres."""
     store = ModelStore(spark, output_folder(spark, "models"))
-    return _committed_model(store, learn_and_commit(Inputs(spark, data_dir).history_vectors(), store, k, seed))
+    history = Inputs(spark, data_dir).read("connection_history")
+    return _committed_model(store, learn_from_history(history, store, k, seed))
 
 
 def kmeans_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """Learn models of several sizes on the training vectors, to see how many clusters the traffic needs."""
     vectors = Inputs(spark, data_dir).training_vectors()
-    models = kmeans.learn_models(vectors, layout.DIMENSIONS, sizes, seed, iterations=0)
+    models = kmeans.sweep_model_sizes(vectors, layout.DIMENSIONS, sizes, seed)
     sweep = local_frame(
         spark,
         "k int, vectors bigint, centers array<array<double>>, cost double, mean_distance double",
@@ -124,8 +126,15 @@ def cluster_count_sweep(
 def per_channel_models(spark: SparkSession, data_dir: str, k: int = 4, seed: int = SEED) -> DataFrame:
     """Learn a small model for each protocol and service, so that rare services are compared with their own kind."""
     vectors = Inputs(spark, data_dir).history_vectors()
-    models = learn_group_models(vectors, layout.ROUTING_FIELDS, layout.DIMENSIONS, k, seed, "record_id")
-    return models.withColumns(without_noise("cost"))
+    models = GroupModels.learn(vectors, layout.ROUTING_FIELDS, layout.DIMENSIONS, k, seed)
+    return models.describe(models.score(vectors, "record_id")).withColumns(without_noise("cost"))
+
+
+def training_delivery_audit(spark: SparkSession, data_dir: str, multiplier: float = 2.0) -> DataFrame:
+    """Check each delivery against the deployed model before it is trained on, as one bad delivery can wipe it out."""
+    inputs = Inputs(spark, data_dir)
+    model = inputs.deployed_model()
+    return delivery_fit(classify(score_vectors(inputs.training_vectors(), model), multiplier), model)
 
 
 def _train(inputs: Inputs, start: ModelVersion, training: Training) -> ModelStore:

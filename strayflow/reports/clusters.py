@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.functions import verdicts
-from strayflow.functions.clock import HOUR, slot_start
 from strayflow.functions.numeric import most_frequent, steady_mean, without_noise
 from strayflow.model import ClusterModel
 from strayflow.operators.bounded import cluster_frame, fetch, lookup_join
 from strayflow.operators.measures import two_nearest_centers
-from strayflow.operators.totals import cluster_totals
 
 _CONSTANT_FEATURE_STDDEV = 1e-9
 
@@ -64,46 +62,17 @@ def traffic_profiles(scored: DataFrame) -> DataFrame:
     )
 
 
-def population_drift(scored: DataFrame, history_vectors: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per hour and cluster: its share of that hour's messages and of history.
-
-    ``hour_drift`` is the total variation distance between the two distributions, from 0 to 1.
-    """
-    in_history = cluster_totals(history_vectors, model).records
-    shares = in_history / in_history.sum() if in_history.any() else [None] * model.size
-    baseline = cluster_frame(scored.sparkSession, model, "history_share double", shares)
-
-    counts = scored.groupBy(slot_start("received_at", HOUR).alias("hour_start"), "cluster_id").count()
-    # An hour's map has at most one entry per cluster. Reading it for every id brings in the idle clusters.
-    hours = counts.groupBy("hour_start").agg(
-        F.map_from_entries(F.collect_list(F.struct("cluster_id", "count"))).alias("counts"),
-        F.sum("count").alias("total"),
-    )
-    gap = F.abs(F.col("live_share") - F.col("history_share"))
-    return (
-        hours.withColumn("cluster_id", F.explode(F.lit(model.cluster_ids)))
-        .withColumn("records", F.zeroifnull(F.try_element_at("counts", "cluster_id")))
-        .withColumn("live_share", F.col("records") / F.col("total"))
-        .join(F.broadcast(baseline), "cluster_id")
-        .withColumn("hour_drift", F.sum(gap).over(Window.partitionBy("hour_start")) / 2)
-        .select("hour_start", "cluster_id", "records", "live_share", "history_share", "hour_drift")
-    )
-
-
 def label_purity(scored: DataFrame) -> DataFrame:
     """Per cluster with labelled rows: its most frequent label, that label's share, and the entropy in bits."""
     counts = scored.dropna(subset=layout.LABEL).groupBy("cluster_id", layout.LABEL).count()
-    count, share = F.col("count"), F.col("share")
-    return (
-        counts.withColumn("share", count / F.sum(count).over(Window.partitionBy("cluster_id")))
-        .groupBy("cluster_id")
-        .agg(
-            F.sum(count).alias("records"),
-            F.count("*").alias("label_count"),
-            most_frequent(layout.LABEL, count).alias("top_label"),
-            F.max(share).alias("purity"),
-            F.sum(share * F.log2(1 / share)).alias("entropy"),
-        )
+    count, records = F.col("count"), F.sum("count")
+    entropy = F.log2(records) - F.sum(count * F.log2(count)) / records
+    return counts.groupBy("cluster_id").agg(
+        records.alias("records"),
+        F.count("*").alias("label_count"),
+        most_frequent(layout.LABEL, count).alias("top_label"),
+        (F.max(count) / records).alias("purity"),
+        F.when(F.count("*") > 1, entropy).otherwise(0.0).alias("entropy"),
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from strayflow.model import NOISE_FLOOR, ClusterModel
 from strayflow.operators.augment import shift
 from strayflow.operators.bounded import local_frame
 from strayflow.operators.features import feature_vector, with_features
-from strayflow.operators.measures import SCORE_COLUMNS, nearest_center_of_each
-from strayflow.operators.parsing import parse_records
-from strayflow.operators.scoring import classify, once_per_message, score_vectors, with_statistics
+from strayflow.operators.measures import SCORE_COLUMNS
+from strayflow.operators.scoring import classify, score_vectors, with_statistics
 from strayflow.operators.statistics import distance_statistics, earlier_statistics
+from strayflow.operators.timelines import span_of, with_burst_start
 from strayflow.storage.scratch import materialize
 
 
@@ -49,17 +50,33 @@ def daily_backtest(scored: DataFrame, multiplier: float) -> DataFrame:
     )
 
 
-def compare_models(
-    messages: DataFrame, models: Mapping[int, ClusterModel], multipliers: Sequence[float]
-) -> DataFrame:
-    """Judge each message with every model version, in one pass, and sum up per version and multiplier.
+def attack_episodes(judged: DataFrame, max_gap: timedelta) -> DataFrame:
+    """One row per episode of judged history: attacks of one label that are at most ``max_gap`` apart.
+
+    ``caught`` counts its anomalous connections, and ``delay_us`` is the time from its start to the first of
+    them; null if the episode went unnoticed.
+    """
+    attacks = judged.where(verdicts.is_attack()).dropna(subset="captured_at")
+    fragments = attacks.groupBy(layout.LABEL, slot_start("captured_at", max_gap)).agg(
+        *span_of("captured_at"),
+        *verdicts.tallies(),
+        F.min(F.when(verdicts.is_anomalous(), F.col("captured_at"))).alias("noticed_at"),
+    )
+    episodes = with_burst_start(fragments, [layout.LABEL], max_gap).groupBy(layout.LABEL, "burst_start")
+    return episodes.agg(
+        F.max("last_at").alias("last_at"),
+        F.sum("records").alias("records"),
+        F.sum("anomalies").alias("caught"),
+        (F.unix_micros(F.min("noticed_at")) - F.unix_micros("burst_start")).alias("delay_us"),
+    ).withColumnRenamed("burst_start", "first_at")
+
+
+def compare_models(scored: DataFrame, versions: Sequence[int], multipliers: Sequence[float]) -> DataFrame:
+    """Sum up per version and multiplier, for rows with ``scores`` under each of the ascending ``versions``.
 
     ``raised`` counts the messages that are anomalous now but were not under the version before, and
     ``cleared`` the reverse; both are null for the first version.
     """
-    versions = sorted(version for version, model in models.items() if model.size)
-    measure = nearest_center_of_each([models[version] for version in versions], layout.DIMENSIONS)
-    scored = once_per_message(parse_records(messages.where(F.lit(bool(versions))), "payload", (), measure))
     each_multiplier = F.explode(F.lit(list(multipliers)))
 
     def flagged(score: Column) -> Column:
@@ -79,7 +96,7 @@ def compare_models(
             F.count_if(before & ~now).alias("cleared"),
         )
     )
-    listed = local_frame(messages.sparkSession, "place int, model_version bigint", [range(len(versions)), versions])
+    listed = local_frame(scored.sparkSession, "place int, model_version bigint", [range(len(versions)), versions])
     changes = (F.when(F.col("place") > 0, F.col(name)).alias(name) for name in ("raised", "cleared"))
     return (
         listed.withColumn("multiplier", each_multiplier)

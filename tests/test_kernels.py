@@ -143,8 +143,8 @@ def test_condensing_keeps_weight_mean_and_outliers():
 
 def test_few_distinct_points_become_exactly_the_centres():
     points = np.array([[0.1, 0.7]] * 7 + [[0.3, 0.9]] * 3)
-    centers = fit_centers(points, np.ones(10), 5, 2, np.random.default_rng(3))
-    assert sorted(centers.tolist()) == [[0.1, 0.7], [0.3, 0.9]]
+    centers, weights = fit_centers(points, np.ones(10), 5, 2, np.random.default_rng(3))
+    assert sorted(zip(centers.tolist(), weights)) == [([0.1, 0.7], 7), ([0.3, 0.9], 3)]
 
 
 def test_matrices_survive_the_trip_through_arrow():

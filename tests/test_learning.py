@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strayflow.operators import bounded, seeding
+from strayflow.operators.group_models import GroupModels
 from strayflow.operators.kmeans import learn_model
 from strayflow.operators.scoring import classify, distinct_anomalies
-from strayflow.plans.detection.queries import scaled_feature_detector
+from strayflow.plans.detection.queries import per_channel_detection, scaled_feature_detector
 from strayflow.plans.inputs import Inputs
 from strayflow.plans.training import queries as training
 from strayflow.plans.triage.queries import group_anomalies
@@ -62,12 +63,37 @@ def test_cluster_count_sweep(spark, data):
         assert len(centers) <= k and cost <= seeding_cost(matrix, k)
 
 
-def test_per_channel_models(spark, awkward_data):
+@pytest.fixture(scope="module")
+def channels(spark, awkward_data):
+    """The vectors of history, by protocol and service."""
     history = Inputs(spark, awkward_data).history_vectors().select("protocol_type", "service", "features")
-    channels = {}
+    vectors = {}
     for *channel, features in rows_of(history.dropna()):
-        channels.setdefault(tuple(channel), []).append(features)
-    models = rows_of(training.per_channel_models(spark, awkward_data))
+        vectors.setdefault(tuple(channel), []).append(features)
+    return vectors
+
+
+@pytest.fixture(scope="module")
+def models(spark, awkward_data):
+    return rows_of(training.per_channel_models(spark, awkward_data))
+
+
+def test_live_messages_are_judged_against_their_own_channel(spark, awkward_data, channels, models):
+    inputs = Inputs(spark, awkward_data)
+    live = dict(rows_of(inputs.scored_messages(inputs.centers(), ["features"]), "message_id", "features"))
+    judged = rows_of(per_channel_detection(spark, awkward_data))
+    assert [row[0] for row in judged] == list(live)
+    for message_id, protocol_type, service, distance, threshold, verdict in judged:
+        if not (centers := [row[3] for row in models if row[:2] == (protocol_type, service)]):
+            assert (distance, threshold, verdict) == (None, None, "normal")
+            continue
+        members, distances = assign(np.array([live[message_id], *channels[protocol_type, service]]), centers)
+        peers = distances[1:][members[1:] == members[0]]
+        assert (distance, threshold) == pytest.approx((distances[0], peers.mean() + 2 * peers.std()), abs=1e-6)
+        assert verdict == ("anomalous" if distance > threshold + 1e-5 else "normal")
+
+
+def test_per_channel_models(channels, models):
     assert {row[:2] for row in models} == set(channels)
 
     for channel, matrix in channels.items():
@@ -94,7 +120,7 @@ def test_scaled_detector_on_files_that_it_was_not_trained_on(spark, data):
     judged = scaled_feature_detector(spark, data).dropna(subset="label")
     flagged = F.avg((F.col("verdict") == "anomalous").cast("int"))
     rates = dict(rows_of(judged.groupBy(F.col("label") != "normal.").agg(flagged)))
-    assert rates[False] <= 0.1 and rates[True] >= max(0.1, 3 * rates[False])
+    assert rates[False] <= 0.05 and rates[True] >= 0.85
 
 
 def test_every_trained_version_follows_from_the_one_before(spark, awkward_data):
@@ -142,7 +168,8 @@ def test_a_hot_group_beside_many_small_ones(spark, cramped):
     small = [(f"g{n}", [float(n)]) for n in range(40)]
     rows = [(number, *row) for number, row in enumerate([*hot, *small, (None, [1.0])])]
     vectors = frame(spark, "row_id bigint, key string, features array<double>", rows).repartition(5)
-    models = rows_of(seeding.learn_group_models(vectors, ["key"], 1, k=2, seed=1, row_id="row_id"))
+    learned = GroupModels.learn(vectors, ["key"], 1, k=2, seed=1)
+    models = rows_of(learned.describe(learned.score(vectors, "row_id")))
     hot_clusters = [(round(center[0]), records) for key, _, center, records, _ in models if key == "hot"]
     assert sorted(hot_clusters) == [(0, 1000), (50, 1000)]
     assert [row for row in models if row[0] != "hot"] == sorted((f"g{n}", 0, [n], 1, 0) for n in range(40))
