@@ -37,18 +37,16 @@ def perturb(
 
     Counts never fall below 0 and rates are clamped to [0, 1]. Null, NaN, infinities and other columns stay.
     """
-    drawn = rows.withColumn("_draw", keyed_hash(seed, *keys))
-    return _nudge(drawn, lambda place: fields.random_step(_DRAW, place), counts, rates).drop("_draw")
+    nudged = _nudged(rows, lambda place: fields.random_step(_DRAW, place), counts, rates)
+    columns = (f"{nudged[name]} AS {quoted(name)}" if name in nudged else quoted(name) for name in rows.columns)
+    return rows.withColumn("_draw", keyed_hash(seed, *keys)).selectExpr(*columns)
 
 
-def shift(
-    rows: DataFrame,
-    direction: str,
-    counts: Sequence[str] = layout.COUNT_FIELDS,
-    rates: Sequence[str] = layout.RATE_FIELDS,
-) -> DataFrame:
-    """The extremes of ``perturb``: nudge all of a row's values as its column ``direction``, -1 or 1, says."""
-    return _nudge(rows, lambda _: fields.in_wide_projection(quoted(direction)), counts, rates)
+def shifted_features(rows: DataFrame, direction: int) -> Column:
+    """An extreme of ``perturb``: the feature vector with every count and rate nudged down (-1) or up (1)."""
+    nudged = _nudged(rows, lambda _: f"({direction})", layout.COUNT_FIELDS, layout.RATE_FIELDS)
+    first, *rest = (f"double({nudged.get(name, name)})" for name in layout.FEATURES)
+    return F.expr(f"array({', '.join([fields.in_wide_projection(first), *rest])})")
 
 
 def format_records(rows: DataFrame) -> DataFrame:
@@ -94,18 +92,15 @@ def augment_lines(lines: DataFrame, factor: int, seed: int, key: str = "line_id"
     return drawn.select(key, "copy_no", line, "well_formed", *RECORD_FAULT_COLUMNS)
 
 
-def _nudge(
-    rows: DataFrame, step: Callable[[int], str], counts: Sequence[str], rates: Sequence[str]
-) -> DataFrame:
-    """``step`` gives the SQL for the step, -1, 0 or 1, of the n-th nudged column."""
+def _nudged(rows: DataFrame, step: Callable[[int], str], counts: Sequence[str], rates: Sequence[str]) -> dict[str, str]:
+    """The SQL for each nudged column. ``step`` gives that for the step, -1, 0 or 1, of the n-th."""
     schema, nudged = rows.schema, {}
     for place, name in enumerate([*counts, *rates]):
         value = quoted(name)
         if name in rates:
-            outcome = fields.if_finite(value, fields.nudged_rate(value, step(place)))
+            nudged[name] = fields.if_finite(value, fields.nudged_rate(value, step(place)))
         elif isinstance(schema[name].dataType, IntegralType):
-            outcome = fields.nudged_integer(value, step(place))
+            nudged[name] = fields.nudged_integer(value, step(place))
         else:
-            outcome = fields.if_finite(value, fields.nudged_double(value, step(place)))
-        nudged[name] = f"{outcome} AS {value}"
-    return rows.selectExpr(*(nudged.get(name, quoted(name)) for name in schema.names))
+            nudged[name] = fields.if_finite(value, fields.nudged_double(value, step(place)))
+    return nudged

@@ -113,7 +113,9 @@ def _fit(
         return pa.Table.from_pylist([row], arrow_schema)
 
     per_size = summaries.withColumn("k", F.explode(F.lit(sorted(set(sizes)))))
-    return per_size.groupBy(*keys, "k").applyInArrow(fit, schema)
+    # Few bytes but much work: left to itself, Spark would fold these rows into one task.
+    cores = summaries.sparkSession.sparkContext.defaultParallelism
+    return per_size.repartition(cores, *keys, "k").groupBy(*keys, "k").applyInArrow(fit, schema)
 
 
 class _Pools:

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.functions import verdicts
 from strayflow.functions.clock import DAY, slot_start
+from strayflow.kernels.arrays import to_matrix
 from strayflow.model import NOISE_FLOOR, ClusterModel
-from strayflow.operators.augment import shift
+from strayflow.operators.augment import shifted_features
 from strayflow.operators.bounded import local_frame
-from strayflow.operators.features import feature_vector, with_features
-from strayflow.operators.measures import SCORE_COLUMNS
-from strayflow.operators.scoring import classify, score_vectors, with_statistics
+from strayflow.operators.features import with_features
+from strayflow.operators.scoring import classify, with_statistics
 from strayflow.operators.statistics import distance_statistics, earlier_statistics
 from strayflow.operators.timelines import span_of, with_burst_start
 from strayflow.storage.scratch import materialize
 
+_DIRECTIONS = {"lowered": -1, "lifted": 1}
+_CHANGES = ("records", "moved", "raised", "cleared")
+
 
 def rates_by_label(judged: DataFrame) -> DataFrame:
     """Per label, null too: its records, how many were anomalous or unjudged, and the ``anomaly_rate``."""
@@ -109,18 +114,27 @@ def compare_models(scored: DataFrame, versions: Sequence[int], multipliers: Sequ
 def sensitivity(history: DataFrame, model: ClusterModel, multiplier: float = 0.0) -> DataFrame:
     """Nudge every connection fully down and fully up, and count per cluster what that changes.
 
-    ``moved`` copies land in another cluster, ``raised`` ones turn anomalous and ``cleared`` ones normal.
+    ``moved`` copies land in another cluster, ``raised`` ones turn anomalous and ``cleared`` ones normal. A connection
+    and its two copies are judged side by side, so they need no join to be compared.
     """
-    originals = classify(score_vectors(with_features(history), model), multiplier).withColumns(
-        {"home": F.col("cluster_id"), "was_anomalous": verdicts.is_anomalous()}
-    )
-    copies = shift(originals.drop(*SCORE_COLUMNS).withColumn("direction", F.explode(F.lit([-1, 1]))), "direction")
-    judged = classify(score_vectors(copies.withColumn("features", feature_vector()), model), multiplier)
-    now, before = verdicts.is_anomalous(), F.col("was_anomalous")
-    changes = judged.groupBy("direction", "home").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("cluster_id") != F.col("home")).alias("moved"),
-        F.count_if(now & ~before).alias("raised"),
-        F.count_if(before & ~now).alias("cleared"),
-    )
-    return changes.withColumnRenamed("home", "cluster_id")
+    limits = model.stats.thresholds(multiplier)
+
+    def judge(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        positions, distances = model.nearest(to_matrix(vectors, model.dimensions))
+        return positions, distances > limits[positions]
+
+    def count_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            home, before = judge(batch["features"])
+            for name, direction in _DIRECTIONS.items():
+                target, now = judge(batch[name])
+                changes = [slice(None), target != home, now & ~before, before & ~now]
+                counts = [np.bincount(home[rows], minlength=model.size) for rows in changes]
+                keys = [np.full(model.size, direction, np.int32), model.cluster_ids]
+                yield pa.record_batch([*keys, *counts], ["direction", "cluster_id", *_CHANGES]).filter(counts[0] > 0)
+
+    vectors = with_features(history).where(F.lit(model.size > 0))
+    copies = (shifted_features(vectors, direction).alias(name) for name, direction in _DIRECTIONS.items())
+    schema = f"direction int, cluster_id bigint, {', '.join(f'{name} bigint' for name in _CHANGES)}"
+    by_batch = vectors.select("features", *copies).mapInArrow(count_changes, schema)
+    return by_batch.groupBy("direction", "cluster_id").agg(*(F.sum(name).alias(name) for name in _CHANGES))

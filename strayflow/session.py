@@ -18,4 +18,10 @@ _SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("strayflow").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder.master(master)
+        if master.startswith("local"):
+            # Quicker than loopback TCP, and free of its stalls under back pressure. A cluster's working
+            # folders can be too deep for a socket path, so there the choice is left to the deployment.
+            builder.config("spark.python.unix.domain.socket.enabled", "true")
+    return builder.getOrCreate()

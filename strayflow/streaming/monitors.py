@@ -141,8 +141,8 @@ def start_subscriber_feed(
         if feed.has(batch_id) or current.isEmpty():
             drain(batch)
             return
-        # A batch arrives partitioned by message, so overlapping subscriptions fold without another shuffle.
-        matches = match_subscriptions(batch, current).drop("subscription_id").distinct()
+        # Partitioned by message before it fans out, the batch folds overlapping subscriptions where it lies.
+        matches = match_subscriptions(batch.repartition("message_id"), current).drop("subscription_id").distinct()
         deliveries = matches.sortWithinPartitions("subscriber_id").select(
             "subscriber_id", "message_id", "received_at", verdicts.channel(), verdicts.message()
         )

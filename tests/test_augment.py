@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.jobs.export import export_augmented
-from strayflow.operators.augment import augment_lines, format_records, perturb, replicate, shift
+from strayflow.operators.augment import augment_lines, format_records, perturb, replicate
 from strayflow.operators.parsing import parse_records
 from strayflow.operators.sampling import resample, resample_at_rate
 from strayflow.plans.datasets import queries
@@ -32,10 +32,10 @@ def test_the_extremes_by_hand(spark):
     rates |= {math.inf: (math.inf, math.inf), None: (None, None)}
     fractional = {15.0: (13, 16), 215.5: (193, 237), -2.5: (0, 0), 1e300: (9e299, 1.1e300)}
     for kind, cases, is_rate in (("bigint", counts, False), ("double", rates, True), ("double", fractional, False)):
-        rows = [(number, step, value) for number, value in enumerate(cases) for step in (-1, 1)]
+        copies = replicate(frame(spark, f"number int, v {kind}", enumerate(cases)), 60)
         columns = {"counts": [] if is_rate else ["v"], "rates": ["v"] if is_rate else []}
-        shifted = rows_of(shift(frame(spark, f"number int, step int, v {kind}", rows), "step", **columns))
-        assert [value for *_, value in shifted] == [value for pair in cases.values() for value in pair]
+        extremes = perturb(copies, ["number", "copy_no"], 1, **columns).groupBy("number").agg(F.min("v"), F.max("v"))
+        assert [row[1:] for row in rows_of(extremes)] == list(cases.values())
 
 
 def test_draws_are_even_and_independent_across_columns_copies_and_rows(spark):
