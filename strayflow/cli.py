@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strayflow import layout
 from strayflow.jobs import export
-from strayflow.jobs.models import bootstrap_model, learn_from_history, learn_normal_traffic
+from strayflow.jobs.models import (
+    bootstrap_model,
+    learn_from_history,
+    learn_normal_traffic,
+    load_statistics,
+    measure_on_history,
+)
 from strayflow.jobs.verdicts import classify_lines, compact_archive
 from strayflow.model import ClusterModel, Decay
-from strayflow.operators.features import with_features
 from strayflow.operators.routing import subscribe
-from strayflow.operators.statistics import parse_statistics
-from strayflow.operators.totals import cluster_totals
 from strayflow.plans.catalog import all_queries
 from strayflow.session import build_session
 from strayflow.sinks.batches import DetectorOutput, FailOnMalformed, Sink
@@ -81,10 +84,12 @@ def detect(spark: SparkSession, args: Namespace) -> None:
 
 def adapt(spark: SparkSession, args: Namespace) -> None:
     """Like detect, but write every batch back into the store's centres and thresholds."""
-    output = DetectorOutput(spark, args.output)
+    output, store = DetectorOutput(spark, args.output), ModelStore(spark, args.store)
+    if args.start_from and store.latest() is None:
+        store.commit(_given_model(spark, args.start_from, layout.DIMENSIONS, args))
     start_adaptive_detector(
         _broker(args).stream(spark, args.topics),
-        ModelStore(spark, args.store),
+        store,
         [output, *_publishers(spark, args)],
         output.checkpoint,
         Feedback(_decay(args), _decay(args), args.withhold_anomalies, args.revive),
@@ -95,10 +100,7 @@ def adapt(spark: SparkSession, args: Namespace) -> None:
 
 def import_model(spark: SparkSession, args: Namespace) -> None:
     """Commit a table of centres to a store, with statistics from a file or measured on history."""
-    model = _with_statistics_file(spark, read_model(_table(spark, args.centers), args.dimensions), args)
-    if args.measure_on:
-        model = model.with_stats(cluster_totals(with_features(_table(spark, args.measure_on)), model).distances)
-    ModelStore(spark, args.store).commit(model)
+    ModelStore(spark, args.store).commit(_given_model(spark, args.centers, args.dimensions, args))
 
 
 def learn(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +174,7 @@ _OPTIONS = {
     "--history": dict(required=True, help="Parquet table of typed connections"),
     "--records": dict(required=True, help="headerless text files of records"),
     "--centers": dict(required=True, help="Parquet table of cluster_id, center and weight"),
+    "--start-from": dict(metavar="CENTERS", help="give an empty store this table of centres"),
     "--statistics": dict(help="headerless id,mean,stddev file"),
     "--measure-on": dict(metavar="HISTORY", help="take the statistics from this table of connections"),
     "--pin": dict(type=int, help="always use this model version"),
@@ -201,7 +204,7 @@ _COMMANDS = {
     run: f"{_LIVE} --training-folder --k --seed --decay --half-life --statistics",
     train: "--training-folder --store --output --k --dimensions --seed --decay --half-life --trigger",
     detect: f"{_LIVE} --store --pin --strict",
-    adapt: f"{_LIVE} --store --decay --half-life --withhold-anomalies --revive",
+    adapt: f"{_LIVE} --store --start-from --statistics --measure-on --decay --half-life --withhold-anomalies --revive",
     import_model: "--centers --dimensions --statistics --measure-on --store",
     learn: "--history --store --k --seed --normal-only",
     bootstrap: "--history --centers --iterations --output",
@@ -262,7 +265,12 @@ def _table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, location))
 
 
+def _given_model(spark: SparkSession, centers: str, dimensions: int, args: Namespace) -> ClusterModel:
+    model = _with_statistics_file(spark, read_model(_table(spark, centers), dimensions), args)
+    return measure_on_history(model, _table(spark, args.measure_on)) if args.measure_on else model
+
+
 def _with_statistics_file(spark: SparkSession, model: ClusterModel, args: Namespace) -> ClusterModel:
     if not args.statistics:
         return model
-    return attach_statistics(model, parse_statistics(read_statistics_lines(spark, args.statistics)))
+    return attach_statistics(model, load_statistics(read_statistics_lines(spark, args.statistics)))

@@ -15,9 +15,11 @@ from strayflow.operators.bounded import fetch
 from strayflow.operators.features import fit_scaling, with_features
 from strayflow.operators.kmeans import learn_model, refit
 from strayflow.operators.statistics import distance_statistics, parse_statistics, statistics_problems
+from strayflow.operators.totals import cluster_totals
 from strayflow.storage.model_store import ModelStore, ModelVersion
 from strayflow.storage.scratch import materialize
 from strayflow.storage.statistics_file import publish_statistics, read_statistics_lines
+from strayflow.storage.tables import replace_table
 
 _log = logging.getLogger(__name__)
 
@@ -52,10 +54,16 @@ def learn_normal_traffic(
     return store.commit(learn_model(normal, layout.DIMENSIONS, k, seed, scaling=scaling, min_share=min_size / k))
 
 
-def load_statistics(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """``parse_statistics``, after logging how many lines it passes over, and why."""
-    problems = statistics_problems(lines).groupBy("problem").agg(F.count("*"), F.min("line_no"))
-    for row in fetch(problems, 2, "kinds of problem").to_pylist():
+def measure_on_history(model: ClusterModel, history: DataFrame) -> ClusterModel:
+    """The same centres and weights, with the statistics of the complete connections' distances to them."""
+    return model.with_stats(cluster_totals(with_features(history), model).distances)
+
+
+def load_statistics(lines: DataFrame, report: str | None = None, strict: bool = False) -> DataFrame:
+    """``parse_statistics``, after logging how many lines it passes over, and listing them in a table ``report``."""
+    problems = statistics_problems(lines) if report is None else replace_table(statistics_problems(lines), report)
+    kinds = problems.groupBy("problem").agg(F.count("*"), F.min("line_no"))
+    for row in fetch(kinds, 2, "kinds of problem").to_pylist():
         _log.warning("statistics file: %s: %d lines, the first at line %d", *row.values())
     return parse_statistics(lines, strict)
 

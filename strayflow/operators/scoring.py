@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from strayflow import layout
 from strayflow.functions import verdicts
 from strayflow.model import ClusterModel
 from strayflow.operators.bounded import lookup_join
-from strayflow.operators.measures import nearest_center, nearest_center_of_each
+from strayflow.operators.measures import SCORE_COLUMNS, nearest_center, nearest_center_of_each
 from strayflow.operators.parsing import parse_records
+from strayflow.storage.scratch import materialize
 
 
 def score_vectors(rows: DataFrame, model: ClusterModel, column: str = "features") -> DataFrame:
@@ -23,6 +24,24 @@ def score_vectors(rows: DataFrame, model: ClusterModel, column: str = "features"
     return nearest_center(model).add_to(rows.where(F.lit(model.size > 0)), column)
 
 
+def score_vectors_by_page(rows: DataFrame, pages: Iterable[ClusterModel], column: str = "features") -> DataFrame:
+    """``score_vectors`` for centres that may be too many for one model, given as several.
+
+    Each page costs a pass that keeps the nearest centre so far. Passes are written out in between, so only
+    one page is in memory at a time; a single page costs no more than ``score_vectors``.
+    """
+    scored = None
+    for page in pages:
+        if scored is None:
+            scored = nearest_center(page).add_to(rows, column)
+        elif page.size:
+            score = F.struct("distance", "cluster_id", "mean_distance", "stddev_distance")
+            so_far = scored.select(*rows.columns, F.when(F.isnotnull("cluster_id"), score).alias("_best"))
+            challenged = nearest_center(page).add_to(materialize(so_far, "scores"), column)
+            scored = challenged.withColumn("_best", F.least("_best", score)).select(*rows.columns, "_best.*")
+    return scored.where(F.isnotnull("cluster_id")).select(*rows.columns, *SCORE_COLUMNS)
+
+
 def score_lines(
     lines: DataFrame, column: str, model: ClusterModel, fields: Sequence[str] = layout.ROUTING_FIELDS
 ) -> DataFrame:

@@ -16,13 +16,20 @@ from strayflow.operators.features import with_vector_features
 from strayflow.operators.group_models import GroupModels
 from strayflow.operators.kmeans import first_vectors_as_model, refit
 from strayflow.operators.parsing import parse_records
-from strayflow.operators.scoring import classify, once_per_message, score_lines, score_vectors, with_statistics
+from strayflow.operators.scoring import (
+    classify,
+    once_per_message,
+    score_lines,
+    score_vectors,
+    score_vectors_by_page,
+    with_statistics,
+)
 from strayflow.operators.statistics import distance_statistics
 from strayflow.plans.inputs import SEED, Inputs, output_folder
 from strayflow.reports.feed import reconcile_sinks
 from strayflow.sinks.batches import DetectorOutput
 from strayflow.sinks.text import SlotArchive
-from strayflow.sources.models import attach_statistics
+from strayflow.sources.models import attach_statistics, read_model_pages
 from strayflow.sources.replay import MessageReplay, TrainingReplay
 from strayflow.storage.model_store import ModelStore
 from strayflow.streaming.application import DEFAULT_CLUSTERS, Application
@@ -88,10 +95,11 @@ def train_then_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 def detector_application(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_CLUSTERS, seed: int = SEED
 ) -> DataFrame:
-    """Run trainer and detector side by side from random centres, with a stop and a restart halfway.
+    """Run trainer and detector side by side from random centres, stopping and restarting both on the way.
 
     Traffic keeps being judged while deliveries are trained on, so each verdict carries the version that was
-    the newest when its batch began. The deployed statistics serve until the first training.
+    the newest when its batch began. The deployed statistics serve until the first training. The feed is
+    shared among three runs and the deliveries among the first two, so the last run starts from the full model.
     """
     inputs = Inputs(spark, data_dir)
     initial = attach_statistics(ClusterModel.random(k, layout.DIMENSIONS, seed), inputs.statistics())
@@ -100,9 +108,9 @@ def detector_application(
         TrainingReplay(inputs.read("training_lines")) as deliveries,
     ):
         application = Application(feed.stream(), deliveries.stream(), output_folder(spark, "application"), initial)
-        for hours, delivered in ((feed.parts // 3, deliveries.parts // 2), (feed.parts // 3, None), (None, None)):
-            feed.release(hours)
-            deliveries.release(delivered)
+        for runs_left in (3, 2, 1):
+            feed.release(feed.pending // runs_left)
+            deliveries.release(deliveries.pending // max(runs_left - 1, 1))
             with application.running(WITHOUT_PAUSE) as jobs:
                 for job in jobs:
                     job.processAllAvailable()
@@ -112,7 +120,9 @@ def detector_application(
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every complete historical connection its nearest centre and its distance from it."""
     inputs = Inputs(spark, data_dir)
-    return inputs.scored_history(inputs.centers()).select("record_id", "cluster_id", "distance")
+    vectors = inputs.history_vectors().select("record_id", "features")
+    scored = score_vectors_by_page(vectors, read_model_pages(inputs.read("cluster_centers")))
+    return scored.select("record_id", "cluster_id", "distance")
 
 
 def classify_stored_records(spark: SparkSession, data_dir: str, multiplier: float = 0.0) -> DataFrame:

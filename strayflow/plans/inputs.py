@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from strayflow import layout
+from strayflow.jobs.models import measure_on_history
 from strayflow.model import ClusterModel
 from strayflow.operators.features import with_features
 from strayflow.operators.parsing import parse_vectors
 from strayflow.operators.scoring import classify, score_lines, score_vectors
-from strayflow.operators.totals import cluster_totals
 from strayflow.sources.tables import Tables
 from strayflow.storage.model_store import ModelStore, ModelVersion
 from strayflow.storage.scratch import new_workspace
@@ -42,9 +42,7 @@ class Inputs(Tables):
         return classify(score_lines(self.stream("traffic_messages"), "payload", self.deployed_model()), multiplier)
 
     def model_measured_on_history(self) -> ClusterModel:
-        """The deployed centres and weights, with the statistics of history's distances to them."""
-        model = self.centers()
-        return model.with_stats(cluster_totals(self.history_vectors(), model).distances)
+        return measure_on_history(self.centers(), self.read("connection_history"))
 
 
 def output_folder(spark: SparkSession, purpose: str) -> str:

@@ -24,8 +24,9 @@ _FIGURES = ("mean_distance", "stddev_distance")
 def cluster_thresholds(
     spark: SparkSession, data_dir: str, multipliers: Sequence[float] = (0, 2), strict: bool = False
 ) -> DataFrame:
-    """Turn the statistics file into one threshold per cluster and multiplier, and log its faulty lines."""
-    loaded = load_statistics(Inputs(spark, data_dir).read("cluster_stats_lines"), strict)
+    """Turn the statistics file into one threshold per cluster and multiplier, and report its faulty lines."""
+    lines = Inputs(spark, data_dir).read("cluster_stats_lines")
+    loaded = load_statistics(lines, output_folder(spark, "statistics-problems"), strict)
     thresholds = statistics.thresholds(loaded, multipliers)
     return thresholds.select("cluster_id", "multiplier", *_FIGURES, "threshold", "line_count")
 

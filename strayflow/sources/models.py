@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,18 @@ def read_model(clusters: DataFrame, dimensions: int = layout.DIMENSIONS) -> Clus
 
     Rows that are not centres, by ``is_center``, are set aside and logged; they are never cut or padded.
     """
-    return _to_model(_fetch_centers(clusters, dimensions), dimensions)
+    return _to_model(_fetch_clusters(clusters, dimensions), dimensions)
+
+
+def read_model_pages(clusters: DataFrame, dimensions: int = layout.DIMENSIONS) -> Iterator[ClusterModel]:
+    """``read_model`` for a table of any size: one model for each run of ids that fits in one."""
+    page_rows, rest = MAX_MODEL_VALUES // dimensions, clusters
+    while True:
+        table = _fetch_clusters(rest.orderBy("cluster_id").limit(page_rows), dimensions)
+        yield _to_model(table, dimensions)
+        if table.num_rows < page_rows:
+            return
+        rest = clusters.where(F.col("cluster_id") > pc.max(table["cluster_id"]).as_py())
 
 
 def attach_statistics(model: ClusterModel, statistics: DataFrame) -> ClusterModel:
@@ -74,7 +85,7 @@ class ModelReleases:
     def models(self, versions: Collection[int]) -> dict[int, ClusterModel]:
         """The models of the given versions. Together they must stay within the size of one model."""
         clusters = self._spark.read.schema(RELEASE_CLUSTERS_SCHEMA).parquet(self._clusters)
-        table = _fetch_centers(clusters.where(F.col("model_version").isin(list(versions))), self.dimensions)
+        table = _fetch_clusters(clusters.where(F.col("model_version").isin(list(versions))), self.dimensions)
         return {
             version: _to_model(table.filter(pc.equal(table["model_version"], version)), self.dimensions)
             for version in versions
@@ -97,16 +108,17 @@ def release_timeline(releases: Sequence[Release]) -> list[Release]:
     return timeline
 
 
-def _fetch_centers(clusters: DataFrame, dimensions: int) -> pa.Table:
+def _fetch_clusters(clusters: DataFrame, dimensions: int) -> pa.Table:
+    """The rows of a model; the ``center`` of those that are not centres is null."""
     checked = clusters.withColumn("center", F.when(is_center(dimensions), F.col("center")))
-    table = fetch(checked, MAX_MODEL_VALUES // dimensions, "cluster centres")
-    if table["center"].null_count:
-        set_aside = table.filter(table["center"].is_null())["cluster_id"].to_pylist()
-        _log.warning("set aside clusters %s: not %d finite numbers with a valid weight", set_aside, dimensions)
-    return table.filter(table["center"].is_valid()).sort_by("cluster_id")
+    return fetch(checked, MAX_MODEL_VALUES // dimensions, "cluster centres")
 
 
 def _to_model(table: pa.Table, dimensions: int) -> ClusterModel:
+    if table["center"].null_count:
+        set_aside = table.filter(table["center"].is_null())["cluster_id"].to_pylist()
+        _log.warning("set aside clusters %s: not %d finite numbers with a valid weight", set_aside, dimensions)
+    table = table.filter(table["center"].is_valid()).sort_by("cluster_id")
     model = ClusterModel(
         table["cluster_id"].to_numpy().astype(np.int64),
         to_matrix(table["center"].combine_chunks(), dimensions),

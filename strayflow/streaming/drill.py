@@ -29,7 +29,7 @@ def run_recovery_drill(feed: MessageReplay, model: ModelChoice, output: Detector
         sinks = [output.outbox, *between, output.archive]
         start_detector(feed.stream(), model, sinks, output.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
 
-    feed.release(feed.parts // 3)
+    feed.release(feed.pending // 3)
     run()
     feed.release(1)
     stop = PlannedStop()

@@ -50,6 +50,13 @@ def test_bootstrap_then_adapt(spark, run, tmp_path):
     assert newest.number == 1 and newest.model.centers[:, 0].tolist() == [2, 102]
 
 
+def test_adapt_from_centres_and_history(spark, run, tmp_path):
+    run("send --records ~/records.txt --broker ~/broker")
+    start = "--start-from ~/centers --measure-on ~/history"
+    run(f"adapt --broker ~/broker --store ~/store {start} --output ~/out --trigger available-now")
+    assert verdicts_in(spark, tmp_path / "out") == [("tcp", 6, "normal"), ("udp", 6, "anomalous")]
+
+
 def test_deliver_then_train_and_run(spark, run, tmp_path):
     run("deliver --history ~/history --training-folder ~/training --output ~/incomplete")
     run("train --training-folder ~/training --store ~/store --output ~/trainer --k 1 --trigger available-now")

@@ -13,6 +13,7 @@ from strayflow.operators.bounded import fetch, lookup_join
 from strayflow.operators.parsing import parse_records
 from strayflow.operators.ranking import ranking_auc, upper_quantiles
 from strayflow.operators.timelines import longest_gaps
+from strayflow.plans.detection.queries import assign_clusters
 from strayflow.plans.inputs import Inputs
 from strayflow.plans.monitoring.queries import subscription_digest
 from strayflow.plans.thresholds.queries import approx_quantile_thresholds
@@ -20,6 +21,7 @@ from strayflow.plans.traffic.queries import approx_distinct_patterns, approx_fre
 from strayflow.plans.triage.queries import sampled_anomaly_rate
 from strayflow.reports.anomalies import sampled_rates
 from strayflow.reports.feed import distinct_patterns, frequent_patterns
+from strayflow.sources import models
 from tests.builders import at, duration_model, frame, message, messages, rows_of
 from tests.compare import assert_matches_sql
 
@@ -91,6 +93,11 @@ def test_wildcard_subscriptions_also_match_without_a_broadcast(spark, monkeypatc
     assert_matches_sql(spark, subscription_digest, awkward_data)
 
 
+def test_centres_too_many_for_one_model_are_searched_page_by_page(spark, monkeypatch, awkward_data):
+    monkeypatch.setattr(models, "MAX_MODEL_VALUES", 38 * 30)
+    assert_matches_sql(spark, assign_clusters, awkward_data)
+
+
 def test_fetching_too_many_rows_fails_instead_of_shortening(spark):
     assert fetch(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
