@@ -30,6 +30,7 @@ from strayflow.sinks.pubsub import ChannelPublisher, RedisServer
 from strayflow.sinks.text import DEFAULT_CHUNK_LINES
 from strayflow.sources.brokers import DEFAULT_TOPIC, Broker, open_broker
 from strayflow.sources.files import read_lines
+from strayflow.sources.model_choice import newest_model
 from strayflow.sources.models import attach_statistics, read_model
 from strayflow.sources.training import TrainingFolder
 from strayflow.storage.model_store import ModelStore, ModelVersion
@@ -38,7 +39,6 @@ from strayflow.storage.tables import current_version, replace_table
 from strayflow.streaming.adaptive import Feedback, start_adaptive_detector
 from strayflow.streaming.application import DEFAULT_CLUSTERS, Application
 from strayflow.streaming.detector import start_detector
-from strayflow.streaming.model_choice import newest_model
 from strayflow.streaming.running import AVAILABLE_NOW, DEFAULT_TRIGGER
 from strayflow.streaming.trainer import Training, start_trainer
 

@@ -13,10 +13,10 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def is_vector(values: Column, dimensions: int) -> Column:
-    """Whether an array holds exactly ``dimensions`` finite numbers. Never null."""
-    whole = (F.size(values) == dimensions) & F.forall(values, is_finite)
-    return F.coalesce(whole, F.lit(False))
+def is_vector(name: str, dimensions: int) -> Column:
+    """Whether an array column holds exactly ``dimensions`` finite numbers. Never null."""
+    values = quoted(name)
+    return F.expr(f"(size({values}) = {dimensions:d} AND forall({values}, v -> abs(v) < double('inf'))) IS TRUE")
 
 
 def without_noise(*names: str, floor: float = NOISE_FLOOR, where: Column | bool = True) -> dict[str, Column]:
@@ -24,9 +24,10 @@ def without_noise(*names: str, floor: float = NOISE_FLOOR, where: Column | bool
     return {name: F.when((F.col(name) < floor) & where, 0.0).otherwise(F.col(name)) for name in names}
 
 
-def steady_mean(value: Column | str) -> Column:
+def steady_mean(name: str) -> Column:
     """An average that rounding cannot push outside the values, so that of equal values it is exact."""
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    value = quoted(name)
+    return F.expr(f"least(greatest(avg({value}), min({value})), max({value}))")
 
 
 def vector_sum(name: str, dimensions: int) -> Column:

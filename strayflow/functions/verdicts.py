@@ -22,12 +22,12 @@ def exceeds(distance: Column, limit: Column, tolerance: float = 0.0) -> Column:
 
 
 def is_anomalous() -> Column:
-    return F.col("verdict") == ANOMALOUS
+    return F.expr(f"verdict = '{ANOMALOUS}'")
 
 
 def is_unjudged() -> Column:
     """Whether a record passed as normal only because its cluster has no threshold."""
-    return F.col("threshold").isNull()
+    return F.isnull("threshold")
 
 
 def is_attack() -> Column:
@@ -48,18 +48,17 @@ def last_anomaly_at() -> Column:
 
 def channel() -> Column:
     """The channel that a record is published on, such as ``tcp.http``."""
-    return F.concat("protocol_type", F.lit("."), "service").alias("channel")
+    return F.expr("protocol_type || '.' || service AS channel")
 
 
 def message() -> Column:
     """The text published for a record, such as ``tcp,http,normal``."""
-    return F.concat("protocol_type", F.lit(","), "service", F.lit(","), "verdict").alias("message")
+    return F.expr("protocol_type || ',' || service || ',' || verdict AS message")
 
 
 def archive_line() -> Column:
     """The line archived for a record, such as ``(normal,(tcp,http))``."""
-    parts = (F.lit("("), "verdict", F.lit(",("), "protocol_type", F.lit(","), "service", F.lit("))"))
-    return F.concat(*parts).alias("archive_line")
+    return F.expr("'(' || verdict || ',(' || protocol_type || ',' || service || '))' AS archive_line")
 
 
 def message_fields(text: Column | str) -> dict[str, Column]:

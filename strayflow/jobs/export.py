@@ -17,7 +17,7 @@ from strayflow.operators.partitions import spread
 from strayflow.operators.sampling import resample
 from strayflow.sinks.screened import Screened, write_screened
 from strayflow.sinks.text import DEFAULT_CHUNK_LINES, export_chunks
-from strayflow.sources.brokers import Broker, to_messages
+from strayflow.sources.brokers import Broker, to_outgoing
 from strayflow.sources.training import TrainingFolder
 from strayflow.storage.tables import replace_table
 
@@ -64,7 +64,7 @@ def export_augmented(
 
 def send_records(lines: DataFrame, broker: Broker, topic: str) -> None:
     """Send each stored line to a topic, under the name of its file as key."""
-    broker.send(to_messages(lines, topic, "line_id", "file_name"))
+    broker.send(to_outgoing(lines, topic, "line_id", F.col("file_name")))
 
 
 def send_resampled_records(
@@ -74,7 +74,7 @@ def send_resampled_records(
     if producers < 1:
         raise ValueError(f"a feed needs at least one producer, not {producers}")
     producer = uniform_integer(producers, seed, "draw_no", F.lit("producer")) + 1
-    broker.send(to_messages(resample(lines, "line_id", messages, seed), topic, "draw_no", producer))
+    broker.send(to_outgoing(resample(lines, "line_id", messages, seed), topic, "draw_no", producer))
 
 
 def _export(screened: Screened, location: str, chunk_lines: int) -> Export:

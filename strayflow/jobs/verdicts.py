@@ -12,9 +12,9 @@ from strayflow.operators.measures import nearest_center
 from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, diagnose_records, parse_records, screen_records
 from strayflow.operators.scoring import classify, once_per_message
 from strayflow.sinks.screened import Screened, write_screened
+from strayflow.sources.model_choice import ModelChoice, fixed_model
 from strayflow.storage.model_store import ModelVersion
 from strayflow.storage.tables import UpsertTable, replace_table
-from strayflow.streaming.model_choice import ModelChoice, fixed_model
 
 
 def classify_lines(

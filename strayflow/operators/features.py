@@ -36,7 +36,7 @@ def with_features(rows: DataFrame, columns: Sequence[str] = layout.FEATURES) ->
 
 def with_vector_features(rows: DataFrame, column: str, dimensions: int) -> DataFrame:
     """The rows whose array ``column`` is exactly ``dimensions`` finite numbers, with it as ``features``."""
-    usable = rows.where(is_vector(F.col(column), dimensions))
+    usable = rows.where(is_vector(column, dimensions))
     return usable.withColumn("features", F.col(column).cast("array<double>"))
 
 

@@ -74,6 +74,18 @@ def classify(scored: DataFrame, multiplier: float, tolerance: float = 0.0) -> Da
     )
 
 
+def judge_lines(
+    lines: DataFrame,
+    column: str,
+    model: ClusterModel,
+    multiplier: float,
+    tolerance: float = 0.0,
+    fields: Sequence[str] = layout.ROUTING_FIELDS,
+) -> DataFrame:
+    """Score and classify every well-formed record line. Under a model without centres, all stay unjudged."""
+    return classify(parse_records(lines, column, fields, nearest_center(model)), multiplier, tolerance)
+
+
 def once_per_message(rows: DataFrame) -> DataFrame:
     """Drop redeliveries. Apply it after scoring: then only the few columns still in use are shuffled."""
     return rows.dropDuplicates(["message_id"])

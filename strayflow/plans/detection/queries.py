@@ -18,8 +18,8 @@ from strayflow.operators.kmeans import first_vectors_as_model, refit
 from strayflow.operators.parsing import parse_records
 from strayflow.operators.scoring import (
     classify,
+    judge_lines,
     once_per_message,
-    score_lines,
     score_vectors,
     score_vectors_by_page,
     with_statistics,
@@ -29,13 +29,13 @@ from strayflow.plans.inputs import SEED, Inputs, output_folder
 from strayflow.reports.feed import reconcile_sinks
 from strayflow.sinks.batches import DetectorOutput
 from strayflow.sinks.text import SlotArchive
+from strayflow.sources.model_choice import fixed_model, model_at_arrival
 from strayflow.sources.models import attach_statistics, read_model_pages
 from strayflow.sources.replay import MessageReplay, TrainingReplay
 from strayflow.storage.model_store import ModelStore
 from strayflow.streaming.application import DEFAULT_CLUSTERS, Application
 from strayflow.streaming.detector import start_detector
 from strayflow.streaming.drill import run_recovery_drill
-from strayflow.streaming.model_choice import fixed_model, model_at_arrival
 from strayflow.streaming.running import AVAILABLE_NOW, WITHOUT_PAUSE
 from strayflow.streaming.trainer import Training
 
@@ -155,8 +155,8 @@ def scaled_feature_detector(
     """Learn normal history on standardised features, where byte counts do not dominate, and judge the capture files."""
     inputs, store = Inputs(spark, data_dir), ModelStore(spark, output_folder(spark, "models"))
     stored = store.load(learn_normal_traffic(inputs.read("connection_history"), store, k, seed).number)
-    scored = score_lines(inputs.read("record_lines"), "line", stored.model, [layout.LABEL])
-    return classify(scored, multiplier).select("line_id", layout.LABEL, *_JUDGEMENT)
+    judged = judge_lines(inputs.read("record_lines"), "line", stored.model, multiplier, fields=[layout.LABEL])
+    return judged.select("line_id", layout.LABEL, *_JUDGEMENT)
 
 
 def per_channel_detection(

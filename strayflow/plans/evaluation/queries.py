@@ -11,7 +11,7 @@ from strayflow import layout
 from strayflow.functions import verdicts
 from strayflow.functions.clock import MINUTE
 from strayflow.operators.ranking import ranking_auc
-from strayflow.operators.scoring import classify, once_per_message, score_lines, score_lines_with_each, score_vectors
+from strayflow.operators.scoring import classify, judge_lines, once_per_message, score_lines_with_each, score_vectors
 from strayflow.plans.inputs import Inputs
 from strayflow.reports import clusters, drift, evaluation
 
@@ -19,8 +19,8 @@ from strayflow.reports import clusters, drift, evaluation
 def detection_rate_by_label(spark: SparkSession, data_dir: str, multiplier: float = 0.0) -> DataFrame:
     """Judge the capture files, and show which kinds of attack the deployed detector catches or misses."""
     inputs = Inputs(spark, data_dir)
-    scored = score_lines(inputs.read("record_lines"), "line", inputs.deployed_model(), [layout.LABEL])
-    return evaluation.rates_by_label(classify(scored, multiplier))
+    lines, model = inputs.read("record_lines"), inputs.deployed_model()
+    return evaluation.rates_by_label(judge_lines(lines, "line", model, multiplier, fields=[layout.LABEL]))
 
 
 def distance_ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from strayflow.jobs.models import measure_on_history
 from strayflow.model import ClusterModel
 from strayflow.operators.features import with_features
 from strayflow.operators.parsing import parse_vectors
-from strayflow.operators.scoring import classify, score_lines, score_vectors
+from strayflow.operators.scoring import judge_lines, score_lines, score_vectors
 from strayflow.sources.tables import Tables
 from strayflow.storage.model_store import ModelStore, ModelVersion
 from strayflow.storage.scratch import new_workspace
@@ -36,10 +36,10 @@ class Inputs(Tables):
         return score_lines(self.read("traffic_messages"), "payload", model, [*layout.ROUTING_FIELDS, *more_fields])
 
     def judged_messages(self, multiplier: float) -> DataFrame:
-        return classify(self.scored_messages(self.deployed_model()), multiplier)
+        return judge_lines(self.read("traffic_messages"), "payload", self.deployed_model(), multiplier)
 
     def judged_stream(self, multiplier: float) -> DataFrame:
-        return classify(score_lines(self.stream("traffic_messages"), "payload", self.deployed_model()), multiplier)
+        return judge_lines(self.stream("traffic_messages"), "payload", self.deployed_model(), multiplier)
 
     def model_measured_on_history(self) -> ClusterModel:
         return measure_on_history(self.centers(), self.read("connection_history"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strayflow.functions import verdicts
 from strayflow.model import NOISE_FLOOR, ClusterModel
-from strayflow.operators.scoring import classify, distinct_anomalies, once_per_message
+from strayflow.operators.scoring import classify, distinct_anomalies, judge_lines, once_per_message
 from strayflow.plans.inputs import SEED, Inputs
 from strayflow.reports import anomalies
 from strayflow.reports.clusters import label_purity, predict_labels
@@ -17,7 +17,8 @@ _MULTIPLIER = 2.0
 def channel_anomaly_counts(spark: SparkSession, data_dir: str, multiplier: float = _MULTIPLIER) -> DataFrame:
     """Learn thresholds from history, and count how many live connections on each channel are anomalous."""
     inputs = Inputs(spark, data_dir)
-    judged = classify(inputs.scored_messages(inputs.model_measured_on_history()), multiplier, NOISE_FLOOR)
+    model = inputs.model_measured_on_history()
+    judged = judge_lines(inputs.read("traffic_messages"), "payload", model, multiplier, NOISE_FLOOR)
     return judged.groupBy(verdicts.channel()).agg(*verdicts.tallies(unjudged=True))
 
 

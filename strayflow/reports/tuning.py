@@ -56,15 +56,17 @@ def multipliers_for_budgets(scored: DataFrame, budgets_per_mille: Sequence[int])
 def _trials(multipliers: Sequence[float]) -> Column:
     """An aggregate: the confusion counts at every multiplier, in one pass and without multiplying rows."""
     attack = verdicts.is_attack()
+    attacks, normals = F.count_if(attack), F.count_if(~attack)
 
     def trial(multiplier: float) -> Column:
         flagged = verdicts.exceeds(F.col("distance"), verdicts.threshold(multiplier))
+        caught, false_alarms = F.count_if(attack & flagged), F.count_if(~attack & flagged)
         return F.struct(
             F.lit(float(multiplier)).alias("multiplier"),
-            F.count_if(attack & flagged).alias("caught"),
-            F.count_if(attack & ~flagged).alias("missed"),
-            F.count_if(~attack & flagged).alias("false_alarms"),
-            F.count_if(~attack & ~flagged).alias("passed"),
+            caught.alias("caught"),
+            (attacks - caught).alias("missed"),
+            false_alarms.alias("false_alarms"),
+            (normals - false_alarms).alias("passed"),
         )
 
     return F.array(*map(trial, multipliers)).alias("trials")

@@ -1,6 +1,6 @@
 """Message brokers: Kafka, or a folder of Parquet files that stands in for it.
 
-Both deliver, and both accept, rows of ``MESSAGE_SCHEMA``.
+Both take records from ``to_outgoing``, give them their ids and times, and deliver rows of ``MESSAGE_SCHEMA``.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ class Broker(Protocol):
     def stream(self, spark: SparkSession, topics: str | None) -> DataFrame:
         """The messages of a comma-separated list of topics, as a stream."""
 
-    def send(self, messages: DataFrame) -> None:
-        """Append each message to its topic."""
+    def send(self, outgoing: DataFrame) -> None:
+        """Append each record to its topic."""
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,22 @@ class FolderBroker:
         messages = stream_table(spark, self.location, MESSAGE_SCHEMA)
         return messages if topics is None else messages.where(F.col("topic").isin(topic_names(topics)))
 
-    def send(self, messages: DataFrame) -> None:
-        sendings = NumberedFolders(messages.sparkSession, self.location, "sending")
+    def send(self, outgoing: DataFrame) -> None:
+        """A message's id is the number of this sending together with its ``record_no``."""
+        first_id = self._sendings(outgoing.sparkSession).next_number() << _OFFSET_BITS
+        times = ("now() AS sent_at", "now() AS received_at")
+        self.append(
+            outgoing.selectExpr(f"{first_id} + record_no AS message_id", "topic", "producer_key", *times, "payload")
+        )
+
+    def append(self, messages: DataFrame) -> None:
+        """Add messages that have their ids and times already, such as those copied from another broker."""
+        sendings = self._sendings(messages.sparkSession)
         sendings.save(sendings.next_number(), messages.write.format("parquet"))
 
+    def _sendings(self, spark: SparkSession) -> NumberedFolders:
+        return NumberedFolders(spark, self.location, "sending")
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -66,8 +78,8 @@ class KafkaBroker:
         reader = spark.readStream.format("kafka").options(**self._settings(), subscribe=",".join(names))
         return from_kafka_records(reader.load(), names)
 
-    def send(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self._settings()).save()
+    def send(self, outgoing: DataFrame) -> None:
+        to_kafka_records(outgoing).write.format("kafka").options(**self._settings()).save()
 
     def _settings(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
@@ -88,15 +100,12 @@ def topic_names(topics: str) -> list[str]:
     return names
 
 
-def to_messages(lines: DataFrame, topic: str, message_id: Column | str, producer_key: Column | str) -> DataFrame:
-    """One message per ``line`` that is not null. Its payload is the line, unchecked, and a line feed."""
-    keyed = lines.where(F.col("line").isNotNull()).select(message_id, producer_key, "line").toDF("id", "key", "line")
-    return keyed.select(
-        F.col("id").cast("bigint").alias("message_id"),
+def to_outgoing(lines: DataFrame, topic: str, record_no: str, producer_key: Column) -> DataFrame:
+    """One record to send per ``line`` that is not null. Its payload is the line, unchecked, and a line feed."""
+    return lines.where(F.isnotnull("line")).select(
+        F.col(record_no).cast("bigint").alias("record_no"),
         F.lit(topic).alias("topic"),
-        F.col("key").cast("string").alias("producer_key"),
-        F.current_timestamp().alias("sent_at"),
-        F.current_timestamp().alias("received_at"),
+        producer_key.cast("string").alias("producer_key"),
         F.concat("line", F.lit("\n")).alias("payload"),
     )
 
@@ -124,6 +133,6 @@ def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as the rows that the Kafka connector writes."""
-    return messages.selectExpr("topic", "binary(producer_key) AS key", "binary(payload) AS value")
+def to_kafka_records(outgoing: DataFrame) -> DataFrame:
+    """Records as the rows that the Kafka connector writes."""
+    return outgoing.selectExpr("topic", "binary(producer_key) AS key", "binary(payload) AS value")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayflow import layout
-from strayflow.functions.numeric import is_finite, is_vector
+from strayflow.functions.numeric import is_vector
 from strayflow.kernels.arrays import to_matrix
 from strayflow.model import MAX_MODEL_VALUES, ClusterModel, DistanceStats
 from strayflow.operators.bounded import fetch
@@ -29,8 +29,7 @@ _log = logging.getLogger(__name__)
 
 def is_center(dimensions: int) -> Column:
     """Whether a row has ``dimensions`` finite coordinates and a finite weight that is not negative."""
-    weighted = F.coalesce(is_finite(F.col("weight")) & (F.col("weight") >= 0), F.lit(False))
-    return is_vector(F.col("center"), dimensions) & weighted
+    return is_vector("center", dimensions) & F.expr("(weight >= 0 AND weight < double('inf')) IS TRUE")
 
 
 def read_model(clusters: DataFrame, dimensions: int = layout.DIMENSIONS) -> ClusterModel:

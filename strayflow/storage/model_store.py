@@ -34,9 +34,6 @@ class Progress:
     stream_id: str | None = None
     batch_id: int | None = None
 
-    def covers_delivery(self, delivery_no: int) -> bool:
-        return self.delivery_no is not None and delivery_no <= self.delivery_no
-
     def covers_batch(self, stream_id: str, batch_id: int) -> bool:
         """Batch ids start again with every new checkpoint, so they count only within one stream."""
         return self.batch_id is not None and stream_id == self.stream_id and batch_id <= self.batch_id

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 
 from strayflow.sinks.batches import Batch, DetectorOutput, Sink
+from strayflow.sources.model_choice import ModelChoice
 from strayflow.sources.replay import MessageReplay
 from strayflow.streaming.detector import start_detector
-from strayflow.streaming.model_choice import ModelChoice
 from strayflow.streaming.running import AVAILABLE_NOW
 
 

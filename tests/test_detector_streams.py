@@ -16,6 +16,7 @@ from strayflow.plans.inputs import Inputs, new_store
 from strayflow.sinks.batches import DetectorOutput, FailOnMalformed, VectorQuarantine
 from strayflow.sinks.pubsub import ChannelPublisher, RedisServer
 from strayflow.sources import brokers
+from strayflow.sources.model_choice import fixed_model, model_at_arrival, newest_model
 from strayflow.sources.models import RELEASE_CLUSTERS_SCHEMA, RELEASE_LOG_SCHEMA, ModelReleases
 from strayflow.sources.training import TrainingFolder
 from strayflow.storage.model_store import ModelStore
@@ -23,7 +24,6 @@ from strayflow.streaming.adaptive import Feedback, start_adaptive_detector
 from strayflow.streaming.application import Application
 from strayflow.streaming.detector import judge_messages, start_detector
 from strayflow.streaming.drill import PlannedStop
-from strayflow.streaming.model_choice import fixed_model, model_at_arrival, newest_model
 from strayflow.streaming.running import AVAILABLE_NOW, WITHOUT_PAUSE
 from strayflow.streaming.trainer import Training, start_file_ledger, start_trainer
 from tests.builders import at, dense, duration_model, frame, message, messages, record, rows_of, vector
@@ -62,15 +62,15 @@ def test_a_stop_between_sinks_loses_and_doubles_nothing(spark, broker, output, t
         model = fixed_model(duration_model())
         start_detector(broker.stream(spark), model, sinks, output.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
 
-    broker.send(messages(spark, message(1), message(1)))
+    broker.append(messages(spark, message(1), message(1)))
     run(output)
     first_batch = sorted(tmp_path.glob("out/*/batch_id=0/part-*"))
-    broker.send(messages(spark, message(2, duration=9), message(3, payload="cut short")))
+    broker.append(messages(spark, message(2, duration=9), message(3, payload="cut short")))
     with pytest.raises(StreamingQueryException):
         run(output.outbox, PlannedStop(), output)
     assert (output.outbox.read().count(), output.archive.read().count()) == (3, 2)
 
-    broker.send(messages(spark, message(4, payload=None)))
+    broker.append(messages(spark, message(4, payload=None)))
     run(output)
     assert rows_of(output.outbox.read(), "message_id", "channel", "message") == [
         *[(1, "tcp.http", "tcp,http,normal")] * 2,
@@ -83,7 +83,7 @@ def test_a_stop_between_sinks_loses_and_doubles_nothing(spark, broker, output, t
 
 
 def test_a_strict_detector_lets_nothing_of_a_bad_batch_out(spark, broker, output):
-    broker.send(messages(spark, message(1), message(2, hot="NaN")))
+    broker.append(messages(spark, message(1), message(2, hot="NaN")))
     sinks = [FailOnMalformed(), output]
     query = start_detector(broker.stream(spark), fixed_model(duration_model()), sinks, output.checkpoint)
     with pytest.raises(StreamingQueryException, match="bad_number"):
@@ -116,7 +116,7 @@ def test_a_replayed_batch_is_not_published_again(spark, broker, output, tmp_path
         start_detector(broker.stream(spark), model, sinks, output.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
 
     publisher = ChannelPublisher(spark, str(tmp_path / "receipts"), SpoolingClient)
-    broker.send(messages(spark, message(1), message(2), message(3, duration=9, protocol_type="udp")))
+    broker.append(messages(spark, message(1), message(2), message(3, duration=9, protocol_type="udp")))
     with pytest.raises(StreamingQueryException):
         run(PlannedStop())
     run()
@@ -136,6 +136,13 @@ def test_credentials_reach_the_clients_but_no_log(monkeypatch):
     assert "made-up-secret" not in repr(server) + repr(kafka)
 
 
+def test_each_sending_gets_new_message_ids(spark, broker):
+    for line in ("first", "second"):
+        broker.send(brokers.to_outgoing(frame(spark, "no bigint, line string", [(0, line)]), "a", "no", F.lit(1)))
+    sent = spark.read.parquet(broker.location)
+    assert rows_of(sent, "message_id", "payload") == [(0, "first\n"), (2**44, "second\n")]
+
+
 def test_messages_to_kafka_records_and_back(spark):
     sent = messages(spark, message(1, topic="a"), message(2, topic="b", producer=None, payload=None))
     logged = brokers.to_kafka_records(sent).union(spark.sql("SELECT 'a', NULL, X'41FF'")).selectExpr(
@@ -153,11 +160,11 @@ def test_messages_to_kafka_records_and_back(spark):
 def test_the_running_detector_takes_up_what_the_trainer_commits(spark, broker, folder, tmp_path):
     application = Application(broker.stream(spark), folder.stream(), str(tmp_path), duration_model())
     with application.running(WITHOUT_PAUSE) as jobs:
-        broker.send(messages(spark, message(1, duration=20)))
+        broker.append(messages(spark, message(1, duration=20)))
         jobs.detector.processAllAvailable()
         folder.deliver(lines(spark, dense(10), dense(30), dense(100), dense(1000)))
         jobs.trainer.processAllAvailable()
-        broker.send(messages(spark, message(2, duration=20)))
+        broker.append(messages(spark, message(2, duration=20)))
         jobs.detector.processAllAvailable()
     assert rows_of(application.output.verdicts.read(), "model_version", "distance", "threshold", "verdict") == [
         (0, 20, 5, "anomalous"),
@@ -230,12 +237,12 @@ def test_a_replayed_batch_changes_neither_verdicts_nor_model(spark, broker, outp
         start_adaptive_detector(stream, store, sinks, output.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
 
     store = new_store(spark, str(tmp_path), duration_model())
-    broker.send(messages(spark, message(1, duration=4), message(2, duration=12)))
+    broker.append(messages(spark, message(1, duration=4), message(2, duration=12)))
     with pytest.raises(StreamingQueryException):
         run(store, PlannedStop())
     with pytest.raises(StreamingQueryException):
         run(StopsAfterCommit(spark, store.location))
-    broker.send(messages(spark, message(3, duration=14)))
+    broker.append(messages(spark, message(3, duration=14)))
     run(store)
 
     # The pool after the first batch holds 4, 6, 4 and 12.

@@ -29,7 +29,7 @@ def feed(spark, tmp_path, monkeypatch):
         raise InterruptedError("planned stop")
 
     def run(start, *batch, crash=False, **options):
-        broker.send(messages(spark, *batch).coalesce(1))
+        broker.append(messages(spark, *batch).coalesce(1))
         judged = classify(score_lines(broker.stream(spark), "payload", duration_model()), 0)
         options.update(location=str(tmp_path / "table"), trigger=AVAILABLE_NOW)
         if crash:
@@ -105,7 +105,7 @@ def test_subscribers_get_each_message_once_and_may_join_later(spark, feed):
 def test_landing_resumes_without_losing_or_doubling_rows(spark, tmp_path):
     broker = FolderBroker(str(tmp_path / "broker"))
     for batch in ([message(1, topic="a"), message(2, topic="A")], [message(1, topic="a"), message(3, topic="b")]):
-        broker.send(messages(spark, *batch))
+        broker.append(messages(spark, *batch))
         landed = start_appending(broker.stream(spark, "a,b,a"), str(tmp_path / "landed"), AVAILABLE_NOW).result()
     assert rows_of(landed, F.col("message_id")) == [(1,), (1,), (3,)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

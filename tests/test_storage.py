@@ -17,6 +17,7 @@ from strayflow.operators.parsing import parse_vectors
 from strayflow.operators.statistics import parse_statistics
 from strayflow.sinks.text import SlotArchive
 from strayflow.sources.files import read_lines
+from strayflow.sources.model_choice import fixed_model
 from strayflow.sources.tables import SCHEMAS
 from strayflow.sources.training import TrainingFolder
 from strayflow.storage.folders import NumberedFolders
@@ -24,7 +25,6 @@ from strayflow.storage.model_store import ModelStore, ModelVersion, Progress
 from strayflow.storage.scratch import materialize, shared_root
 from strayflow.storage.statistics_file import publish_statistics, read_statistics_lines
 from strayflow.storage.tables import UpsertTable
-from strayflow.streaming.model_choice import fixed_model
 from tests.awkward import connection
 from tests.builders import at, duration_model, frame, message, messages, rows_of, vector
 

@@ -10,9 +10,9 @@ from strayflow.operators.kmeans import refit
 from strayflow.operators.sampling import resample
 from strayflow.plans.inputs import Inputs
 from strayflow.sinks.batches import DetectorOutput
+from strayflow.sources.model_choice import fixed_model
 from strayflow.sources.training import TrainingFolder
 from strayflow.streaming.detector import start_detector
-from strayflow.streaming.model_choice import fixed_model
 from strayflow.streaming.running import AVAILABLE_NOW
 from tests.builders import rows_of
 
