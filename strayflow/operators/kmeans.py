@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 from strayflow.kernels.arrays import to_matrix
 from strayflow.model import NOISE_FLOOR, ClusterModel, ClusterTotals, Scaling
 from strayflow.operators.bounded import fetch
+from strayflow.operators.partitions import cached, spread
 from strayflow.operators.seeding import seed_models
-from strayflow.operators.totals import cluster_totals, packed
+from strayflow.operators.totals import cluster_totals
 
 
 class Iteration(NamedTuple):
@@ -27,8 +29,8 @@ def refit(vectors: DataFrame, model: ClusterModel, iterations: int) -> ClusterMo
 
     Centres without vectors stay where they are.
     """
-    with packed(vectors, model.dimensions) as blocks:
-        return _refit_blocks(blocks, model, iterations)
+    with _held(vectors) as held:
+        return _refit_held(held, model, iterations)
 
 
 def refit_until_stable(
@@ -37,9 +39,9 @@ def refit_until_stable(
     """``refit`` until an iteration lowers the cost by no more than the share ``min_gain``."""
     log: list[Iteration] = []
     earlier = None
-    with packed(vectors, model.dimensions) as blocks:
+    with _held(vectors) as held:
         while len(log) < max_iterations:
-            totals = cluster_totals(blocks, model, earlier=earlier)
+            totals = cluster_totals(held, model, earlier=earlier)
             if not totals.records.any():
                 return model, log
             moved = None if earlier is None else int(totals.newcomers.sum())
@@ -47,7 +49,7 @@ def refit_until_stable(
             earlier, model = model, model.absorb(totals, discount=0)
             if len(log) > 1 and log[-1].cost >= (1 - min_gain) * log[-2].cost:
                 break
-        return model.measured(cluster_totals(blocks, model)), log
+        return model.measured(cluster_totals(held, model)), log
 
 
 def refit_trimmed(
@@ -59,10 +61,10 @@ def refit_trimmed(
     """
     if iterations < 1:
         raise ValueError("trimming needs at least one iteration")
-    with packed(vectors, model.dimensions) as blocks:
+    with _held(vectors) as held:
         for _ in range(iterations):
-            limits = cluster_totals(blocks, model).distances.thresholds(multiplier) + NOISE_FLOOR
-            totals = cluster_totals(blocks, model, limits)
+            limits = cluster_totals(held, model).distances.thresholds(multiplier) + NOISE_FLOOR
+            totals = cluster_totals(held, model, limits)
             model = model.absorb(totals, discount=0)
     return model, totals
 
@@ -81,15 +83,15 @@ def learn_model(
     Seeds that stand for no more than ``min_share`` of the vectors are given up. In a model of normal traffic,
     that keeps a few mislabelled attacks from earning a centre under which their whole kind would pass.
     """
-    with packed(vectors, dimensions) as blocks:
-        [seeded] = seed_models(blocks, dimensions, [k], seed, scaling)
-        return _refit_blocks(blocks, seeded.without_light_clusters(min_share), iterations).without_light_clusters()
+    with _held(vectors) as held:
+        [seeded] = seed_models(held, dimensions, [k], seed, scaling)
+        return _refit_held(held, seeded.without_light_clusters(min_share), iterations).without_light_clusters()
 
 
 def sweep_model_sizes(vectors: DataFrame, dimensions: int, sizes: Sequence[int], seed: int) -> list[ClusterModel]:
     """A model for each ``k`` in ``sizes``, all seeded in one pass and each measured on all vectors."""
-    with packed(vectors, dimensions) as blocks:
-        return [model.measured(cluster_totals(blocks, model)) for model in seed_models(blocks, dimensions, sizes, seed)]
+    with _held(vectors) as held:
+        return [model.measured(cluster_totals(held, model)) for model in seed_models(held, dimensions, sizes, seed)]
 
 
 def first_vectors_as_model(vectors: DataFrame, order_by: str, dimensions: int, k: int) -> ClusterModel:
@@ -98,11 +100,15 @@ def first_vectors_as_model(vectors: DataFrame, order_by: str, dimensions: int, k
     return ClusterModel.of(to_matrix(first.sort_by(order_by)["features"].combine_chunks(), dimensions))
 
 
-def _refit_blocks(blocks: DataFrame, model: ClusterModel, iterations: int) -> ClusterModel:
-    totals = cluster_totals(blocks, model)
+def _held(vectors: DataFrame) -> AbstractContextManager[DataFrame]:
+    return cached(spread(vectors.select("features")))
+
+
+def _refit_held(held: DataFrame, model: ClusterModel, iterations: int) -> ClusterModel:
+    totals = cluster_totals(held, model)
     for _ in range(iterations):
         if totals.distances.cost == 0:
             break
         model = model.absorb(totals, discount=0)
-        totals = cluster_totals(blocks, model)
+        totals = cluster_totals(held, model)
     return model.measured(totals)

@@ -38,7 +38,7 @@ _MAX_RESTARTS = 4
 def seed_models(
     vectors: DataFrame, dimensions: int, sizes: Sequence[int], seed: int, scaling: Scaling | None = None
 ) -> list[ClusterModel]:
-    """For each ``k`` in ``sizes``, a model of at most ``k`` centres for ``features``, plain or packed."""
+    """For each ``k`` in ``sizes``, a model of at most ``k`` centres for ``features``."""
     fitted = _fit(_summaries(vectors, [], dimensions, max(sizes), seed, scaling), [], dimensions, sizes, seed)
     rows = fetch(fitted.drop("packed_centers"), len(sizes), "models").to_pylist()
     found = {row["k"]: ClusterModel.of(row["centers"], row["weights"]) for row in rows}

@@ -7,7 +7,6 @@ per task onwards.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,6 @@ from strayflow.functions.numeric import vector_sum
 from strayflow.kernels.arrays import from_matrix, to_matrix
 from strayflow.kernels.geometry import sums_by_position
 from strayflow.model import ClusterModel, ClusterTotals, DistanceStats
-from strayflow.operators.partitions import cached, spread
 
 # The tasks' rows are collected as they are while they hold at most this many numbers (8 MB). Beyond
 # that, a shuffle first merges them into one row per cluster.
@@ -31,25 +29,13 @@ _TASK_SCHEMA = """
 """
 
 
-@contextmanager
-def packed(vectors: DataFrame, dimensions: int) -> Iterator[DataFrame]:
-    """Cache ``features`` for repeated passes, as blocks of raw doubles that NumPy reads as they are."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"features": [to_matrix(batch["features"], dimensions).tobytes()]})
-
-    with cached(spread(vectors.select("features")).mapInArrow(pack, "features binary")) as blocks:
-        yield blocks
-
-
 def cluster_totals(
     vectors: DataFrame,
     model: ClusterModel,
     limits: np.ndarray | None = None,
     earlier: ClusterModel | None = None,
 ) -> ClusterTotals:
-    """Assign ``features``, plain or ``packed``, to their nearest centres and add them up, in one pass.
+    """Assign ``features`` to their nearest centres and add them up, in one pass.
 
     Vectors further from their centre than its entry in ``limits`` are withheld from the sums. With an
     ``earlier`` model, vectors that changed cluster since are counted; no assignment has to be stored.

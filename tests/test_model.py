@@ -9,7 +9,7 @@ from pyspark.mllib.clustering import StreamingKMeansModel
 from strayflow import model as model_module
 from strayflow.model import ClusterModel, Decay, DistanceStats, Scaling, Split
 from strayflow.operators import totals as totals_module
-from strayflow.operators.totals import cluster_totals, packed
+from strayflow.operators.totals import cluster_totals
 from strayflow.streaming.trainer import Training
 from tests.builders import points
 
@@ -98,8 +98,7 @@ def test_totals_equal_a_brute_force_count(spark, monkeypatch, unmerged_values):
     matrix = np.random.default_rng(6).normal(5, 4, (400, 2))
     model, earlier = (ClusterModel.of([[0, 0], [x, 0], [500, 0]]) for x in (10, 16))
     distances, before = (np.linalg.norm(matrix[:, None] - each.centers, axis=2) for each in (model, earlier))
-    with packed(points(spark, matrix, partitions=7), 2) as blocks:
-        totals = cluster_totals(blocks, model, limits=np.array([6, 7, 0]), earlier=earlier)
+    totals = cluster_totals(points(spark, matrix, partitions=7), model, limits=np.array([6, 7, 0]), earlier=earlier)
 
     for cluster, limit in enumerate([6, 7]):
         members = distances.argmin(axis=1) == cluster
