@@ -2,4 +2,5 @@
 
 They wire the standard tables to the library's jobs and reports, with the usual parameters. A query that
 writes does so in a new folder under ``spark.checkpoint.dir``, and returns what it reads back from there.
+Streaming queries also take a folder ``output``; run again on the same one, they carry on where they stopped.
 """

@@ -21,35 +21,43 @@ from strayflow.streaming.running import WITHOUT_PAUSE
 _MULTIPLIER = 2.0
 
 
-def adaptive_detect_stream(spark: SparkSession, data_dir: str, decay: float = 1.0) -> DataFrame:
+def adaptive_detect_stream(
+    spark: SparkSession, data_dir: str, decay: float = 1.0, output: str | None = None
+) -> DataFrame:
     """Judge each batch with the current model, publish, then write the batch back into centres and thresholds."""
-    return _adaptive_verdicts(Inputs(spark, data_dir), Feedback(Decay(decay), Decay(decay))).drop("model_version")
+    feedback = Feedback(Decay(decay), Decay(decay))
+    return _adaptive_verdicts(Inputs(spark, data_dir), feedback, output).drop("model_version")
 
 
-def stream_adapt_with_revival(spark: SparkSession, data_dir: str, decay: float = 0.5) -> DataFrame:
+def stream_adapt_with_revival(
+    spark: SparkSession, data_dir: str, decay: float = 0.5, output: str | None = None
+) -> DataFrame:
     """The self-updating detector with a fading memory, in which dying clusters take over half of the heaviest."""
-    return _adaptive_verdicts(Inputs(spark, data_dir), Feedback(Decay(decay), Decay(decay), revive=True))
+    return _adaptive_verdicts(Inputs(spark, data_dir), Feedback(Decay(decay), Decay(decay), revive=True), output)
 
 
-def stream_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_write_back(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed all live records back into the centres, and return the model after each batch."""
     inputs = Inputs(spark, data_dir)
-    store = _adapt(inputs, inputs.centers(), Feedback(statistics=None), output_folder(spark, "write-back"))
+    store = _adapt(inputs, inputs.centers(), Feedback(statistics=None), output or output_folder(spark, "write-back"))
     return _after_each_batch(store).select("batch_start", "cluster_id", "records", "center", "weight")
 
 
-def stream_guarded_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guarded_write_back(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed back only the normal records, so that an attack cannot pull the centres towards itself."""
     inputs, feedback = Inputs(spark, data_dir), Feedback(statistics=None, withhold_anomalies=True)
-    store = _adapt(inputs, inputs.deployed_model(), feedback, output_folder(spark, "write-back"), tolerance=0.0)
+    folder = output or output_folder(spark, "write-back")
+    store = _adapt(inputs, inputs.deployed_model(), feedback, folder, tolerance=0.0)
     withheld = F.col("anomalies").alias("withheld")
     return store.lifetime_totals().select("cluster_id", "center", "weight", "accepted", withheld)
 
 
-def stream_evolving_thresholds(spark: SparkSession, data_dir: str, decay: float = 0.5) -> DataFrame:
+def stream_evolving_thresholds(
+    spark: SparkSession, data_dir: str, decay: float = 0.5, output: str | None = None
+) -> DataFrame:
     """Keep each cluster's threshold current as distances arrive, letting older batches fade."""
     inputs, feedback = Inputs(spark, data_dir), Feedback(centers=None, statistics=Decay(decay))
-    store = _adapt(inputs, inputs.centers(), feedback, output_folder(spark, "thresholds"))
+    store = _adapt(inputs, inputs.centers(), feedback, output or output_folder(spark, "thresholds"))
     figures = without_noise("mean_distance", "stddev_distance", "threshold")
     return (
         _after_each_batch(store)
@@ -69,7 +77,7 @@ def _adapt(
     tolerance: float = NOISE_FLOOR,
 ) -> ModelStore:
     store = new_store(inputs.spark, folder, start)
-    with MessageReplay(inputs.read("traffic_messages"), HOUR) as feed:
+    with MessageReplay(inputs.read("traffic_messages"), HOUR, f"{folder}/feed") as feed:
         checkpoint = f"{folder}/checkpoint"
         feed.play(
             start_adaptive_detector(
@@ -79,12 +87,12 @@ def _adapt(
     return store
 
 
-def _adaptive_verdicts(inputs: Inputs, feedback: Feedback) -> DataFrame:
-    folder = output_folder(inputs.spark, "adaptive")
-    output = DetectorOutput(inputs.spark, folder)
-    _adapt(inputs, inputs.model_measured_on_history(), feedback, folder, [output])
+def _adaptive_verdicts(inputs: Inputs, feedback: Feedback, output: str | None) -> DataFrame:
+    folder = output or output_folder(inputs.spark, "adaptive")
+    sinks = DetectorOutput(inputs.spark, folder)
+    _adapt(inputs, inputs.model_measured_on_history(), feedback, folder, [sinks])
     figures = without_noise("distance", "threshold")
-    return output.verdicts.read().withColumns(figures).select(
+    return sinks.verdicts.read().withColumns(figures).select(
         "message_id", _batch_start("received_at"), "model_version", "cluster_id", *figures, "verdict"
     )
 

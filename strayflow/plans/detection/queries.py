@@ -42,45 +42,45 @@ from strayflow.streaming.trainer import Training
 _JUDGEMENT = ("cluster_id", "distance", "threshold", "verdict")
 
 
-def detect_traffic_stream(spark: SparkSession, data_dir: str, multiplier: float = 0.0) -> DataFrame:
+def detect_traffic_stream(
+    spark: SparkSession, data_dir: str, multiplier: float = 0.0, output: str | None = None
+) -> DataFrame:
     """The live detector: judge each message with the deployed model, publish every verdict, archive each batch."""
-    inputs, output = Inputs(spark, data_dir), DetectorOutput(spark, output_folder(spark, "detector"))
+    inputs, sinks = Inputs(spark, data_dir), DetectorOutput(spark, output or output_folder(spark, "detector"))
     messages, model = inputs.stream("traffic_messages"), fixed_model(inputs.deployed_model())
-    start_detector(messages, model, [output], output.checkpoint, multiplier, trigger=AVAILABLE_NOW).awaitTermination()
-    return output.verdicts.read().select(
+    start_detector(messages, model, [sinks], sinks.checkpoint, multiplier, trigger=AVAILABLE_NOW).awaitTermination()
+    return sinks.verdicts.read().select(
         "message_id", *_JUDGEMENT, verdicts.channel(), verdicts.message(), verdicts.archive_line()
     )
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str, pin: int | None = None) -> DataFrame:
+def stream_model_refresh(
+    spark: SparkSession, data_dir: str, pin: int | None = None, output: str | None = None
+) -> DataFrame:
     """Judge each streamed message with the newest model release at its arrival, or with a pinned one."""
-    inputs, output = Inputs(spark, data_dir), DetectorOutput(spark, output_folder(spark, "detector"))
+    inputs, sinks = Inputs(spark, data_dir), DetectorOutput(spark, output or output_folder(spark, "detector"))
     messages, model = inputs.stream("traffic_messages"), model_at_arrival(inputs.releases(), pin)
-    sinks = [output.quarantine, output.verdicts]
-    start_detector(messages, model, sinks, output.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
-    return output.verdicts.read().select("message_id", "model_version", *_JUDGEMENT)
+    tables = [sinks.quarantine, sinks.verdicts]
+    start_detector(messages, model, tables, sinks.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    return sinks.verdicts.read().select("message_id", "model_version", *_JUDGEMENT)
 
 
 def resume_detection_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the detector between its outbox and its archive, restart it, and reconcile the two."""
-    inputs, output = Inputs(spark, data_dir), DetectorOutput(spark, output_folder(spark, "drill"))
-    with MessageReplay(inputs.read("traffic_messages"), HOUR) as feed:
-        run_recovery_drill(feed, fixed_model(inputs.deployed_model()), output)
-    return reconcile_sinks(output.outbox.read(), output.archive.read())
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, "drill")
+    sinks = DetectorOutput(spark, folder)
+    with MessageReplay(inputs.read("traffic_messages"), HOUR, f"{folder}/feed") as feed:
+        run_recovery_drill(feed, fixed_model(inputs.deployed_model()), sinks)
+    return reconcile_sinks(sinks.outbox.read(), sinks.archive.read())
 
 
-def train_then_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_detect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on every delivery, then judge the live stream with the outcome. One row per cluster."""
-    inputs = Inputs(spark, data_dir)
-    with TrainingReplay(inputs.read("training_lines")) as deliveries:
+    inputs, folder = Inputs(spark, data_dir), output or output_folder(spark, "application")
+    with TrainingReplay(inputs.read("training_lines"), f"{folder}/deliveries") as deliveries:
         deliveries.release()
-        application = Application(
-            inputs.stream("traffic_messages"),
-            deliveries.stream(),
-            output_folder(spark, "application"),
-            inputs.centers(),
-            Training(revive=False),
-        )
+        messages = inputs.stream("traffic_messages")
+        application = Application(messages, deliveries.stream(), folder, inputs.centers(), Training(revive=False))
         application.catch_up()
     clusters = application.store.clusters(application.store.require_latest().number)
     counts = application.output.verdicts.read().groupBy("cluster_id").agg(*verdicts.tallies())
@@ -93,7 +93,7 @@ def train_then_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detector_application(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_CLUSTERS, seed: int = SEED
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_CLUSTERS, seed: int = SEED, output: str | None = None
 ) -> DataFrame:
     """Run trainer and detector side by side from random centres, stopping and restarting both on the way.
 
@@ -101,13 +101,13 @@ def detector_application(
     the newest when its batch began. The deployed statistics serve until the first training. The feed is
     shared among three runs and the deliveries among the first two, so the last run starts from the full model.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, folder = Inputs(spark, data_dir), output or output_folder(spark, "application")
     initial = attach_statistics(ClusterModel.random(k, layout.DIMENSIONS, seed), inputs.statistics())
     with (
-        MessageReplay(inputs.read("traffic_messages"), HOUR) as feed,
-        TrainingReplay(inputs.read("training_lines")) as deliveries,
+        MessageReplay(inputs.read("traffic_messages"), HOUR, f"{folder}/feed") as feed,
+        TrainingReplay(inputs.read("training_lines"), f"{folder}/deliveries") as deliveries,
     ):
-        application = Application(feed.stream(), deliveries.stream(), output_folder(spark, "application"), initial)
+        application = Application(feed.stream(), deliveries.stream(), folder, initial)
         for runs_left in (3, 2, 1):
             feed.release(feed.pending // runs_left)
             deliveries.release(deliveries.pending // max(runs_left - 1, 1))

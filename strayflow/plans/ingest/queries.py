@@ -13,11 +13,11 @@ from strayflow.streaming.trainer import start_file_ledger
 
 
 def traffic_stream_source(
-    spark: SparkSession, data_dir: str, topics: str = "edge_traffic,core_traffic"
+    spark: SparkSession, data_dir: str, topics: str = "edge_traffic,core_traffic", output: str | None = None
 ) -> DataFrame:
     """Subscribe to a list of topics and land their messages, untouched, in a table."""
     messages = FolderBroker(Inputs(spark, data_dir).location("traffic_messages")).stream(spark, topics)
-    landed = start_appending(messages, output_folder(spark, "landing"), AVAILABLE_NOW).result()
+    landed = start_appending(messages, output or output_folder(spark, "landing"), AVAILABLE_NOW).result()
     return landed.drop("sent_at")
 
 
@@ -40,10 +40,10 @@ def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_vectors(lines, output_folder(spark, "vectors")).accepted.drop("file_name")
 
 
-def training_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_file_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take each training file once, and keep a ledger of how many usable vectors it held."""
     lines = Inputs(spark, data_dir).stream("training_lines")
-    return start_file_ledger(lines, output_folder(spark, "ledger"), trigger=AVAILABLE_NOW).result()
+    return start_file_ledger(lines, output or output_folder(spark, "ledger"), trigger=AVAILABLE_NOW).result()
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

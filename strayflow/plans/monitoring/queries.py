@@ -27,10 +27,10 @@ def subscribe_filter(
     return reduce(DataFrame.union, views).select("selection", "message_id", *layout.ROUTING_FIELDS, "verdict")
 
 
-def subscriber_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_feed_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver each live verdict to the viewers who had a matching subscription open when it arrived."""
     inputs = Inputs(spark, data_dir)
-    judged, out = inputs.judged_stream(multiplier=0), output_folder(spark, "feed")
+    judged, out = inputs.judged_stream(multiplier=0), output or output_folder(spark, "feed")
     feed = monitors.start_subscriber_feed(judged, lambda: inputs.read("subscriptions"), out, trigger=AVAILABLE_NOW)
     return feed.result()
 
@@ -41,31 +41,36 @@ def subscription_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscription_totals(once_per_message(inputs.judged_messages(multiplier=0)), inputs.read("subscriptions"))
 
 
-def stream_channel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep five-minute counts of traffic and anomalies per channel, corrected when late messages arrive."""
     judged = Inputs(spark, data_dir).judged_stream(multiplier=0)
-    return monitors.start_channel_windows(judged, output_folder(spark, "windows"), trigger=AVAILABLE_NOW).result()
+    location = output or output_folder(spark, "windows")
+    return monitors.start_channel_windows(judged, location, trigger=AVAILABLE_NOW).result()
 
 
-def stream_channel_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the status board: each channel's running totals and its latest verdict."""
     judged = Inputs(spark, data_dir).judged_stream(multiplier=0)
-    return monitors.start_channel_status(judged, output_folder(spark, "status"), trigger=AVAILABLE_NOW).result()
+    location = output or output_folder(spark, "status")
+    return monitors.start_channel_status(judged, location, trigger=AVAILABLE_NOW).result()
 
 
-def stream_anomaly_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_rate_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when a channel's share of anomalies is high within a sliding quarter of an hour."""
     judged = Inputs(spark, data_dir).judged_stream(multiplier=2)
-    return monitors.start_rate_alerts(judged, output_folder(spark, "alerts"), trigger=AVAILABLE_NOW).result()
+    location = output or output_folder(spark, "alerts")
+    return monitors.start_rate_alerts(judged, location, trigger=AVAILABLE_NOW).result()
 
 
-def stream_alerts_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Emit exactly one alert per anomalous message, although the broker redelivers messages."""
     judged = Inputs(spark, data_dir).judged_stream(multiplier=2)
-    return monitors.start_alerts(judged, output_folder(spark, "alerts"), trigger=AVAILABLE_NOW).result()
+    location = output or output_folder(spark, "alerts")
+    return monitors.start_alerts(judged, location, trigger=AVAILABLE_NOW).result()
 
 
-def stream_anomaly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold a producer's consecutive anomalies on a channel into incidents, so that one attack is one row."""
     judged = Inputs(spark, data_dir).judged_stream(multiplier=2)
-    return monitors.start_bursts(judged, output_folder(spark, "bursts"), trigger=AVAILABLE_NOW).result()
+    location = output or output_folder(spark, "bursts")
+    return monitors.start_bursts(judged, location, trigger=AVAILABLE_NOW).result()

@@ -27,27 +27,35 @@ from strayflow.streaming.trainer import Training, start_trainer
 
 
 def train_model_stream(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_CLUSTERS, decay: float = 0.0, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DEFAULT_CLUSTERS,
+    decay: float = 0.0,
+    seed: int = SEED,
+    output: str | None = None,
 ) -> DataFrame:
     """Train from random centres, one version per delivery, reviving dying clusters. Returns every version."""
     start = ModelVersion(0, ClusterModel.random(k, layout.DIMENSIONS, seed))
-    store = _train(Inputs(spark, data_dir), start, Training(Decay(decay)))
+    store = _train(Inputs(spark, data_dir), start, Training(Decay(decay)), output)
     return store.history().select("model_version", "cluster_id", "delivery_no", "center", "weight")
 
 
-def stream_train_half_life(spark: SparkSession, data_dir: str, half_life: float = 100_000) -> DataFrame:
+def stream_train_half_life(
+    spark: SparkSession, data_dir: str, half_life: float = 100_000, output: str | None = None
+) -> DataFrame:
     """Train the deployed model while forgetting per vector, so that a small delivery cannot wipe it out."""
     inputs = Inputs(spark, data_dir)
     training = Training(Decay.half_life(half_life), revive=False, measure=False)
-    store = _train(inputs, ModelVersion(0, inputs.centers()), training)
+    store = _train(inputs, ModelVersion(0, inputs.centers()), training, output)
     return store.lifetime_totals().select("cluster_id", "center", "weight", F.col("records").alias("vectors"))
 
 
-def resume_training_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_training_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry on from the newest committed release with the deliveries that it lacks. Returns the new versions."""
     inputs = Inputs(spark, data_dir)
     start = inputs.releases().newest() or ModelVersion(0, ClusterModel.empty(layout.DIMENSIONS))
-    added = _train(inputs, start, Training(revive=False)).history().where(F.col("model_version") > start.number)
+    store = _train(inputs, start, Training(revive=False), output)
+    added = store.history().where(F.col("model_version") > start.number)
     resumed_from = F.lit(start.number).cast("bigint").alias("resumed_from")
     return added.select("delivery_no", "cluster_id", resumed_from, "center", "weight")
 
@@ -137,12 +145,12 @@ def training_delivery_audit(spark: SparkSession, data_dir: str, multiplier: floa
     return delivery_fit(classify(score_vectors(inputs.training_vectors(), model), multiplier), model)
 
 
-def _train(inputs: Inputs, start: ModelVersion, training: Training) -> ModelStore:
+def _train(inputs: Inputs, start: ModelVersion, training: Training, output: str | None) -> ModelStore:
     """Deliver the training lines to a watched folder as text files, and let a trainer work them off."""
-    out = output_folder(inputs.spark, "trainer")
+    out = output or output_folder(inputs.spark, "trainer")
     store = ModelStore(inputs.spark, f"{out}/models")
     if store.start_from(start).model.size:
-        with TrainingReplay(inputs.read("training_lines")) as deliveries:
+        with TrainingReplay(inputs.read("training_lines"), f"{out}/deliveries") as deliveries:
             deliveries.release()
             start_trainer(deliveries.stream(), store, out, training, AVAILABLE_NOW).awaitTermination()
     return store

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression is felt in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans batch after batch, so generated classes are worth keeping compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -18,9 +18,9 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(spark, query, data_dir) -> None:
+def assert_matches_sql(spark, query, data_dir, **options) -> None:
     expected = connect(data_dir).sql(expected_sql(query)).to_arrow_table()
-    assert_same_rows(query(spark, str(data_dir)).toArrow(), expected)
+    assert_same_rows(query(spark, str(data_dir), **options).toArrow(), expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -1,9 +1,11 @@
 """Every query whose result SQL can state is compared with that brute-force statement."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from strayflow.plans.catalog import all_queries
 from strayflow.plans.expected import expected_sql
+from strayflow.storage.model_store import ModelStore
 from tests.awkward import FIXED_TABLES, write_empty_folder
 from tests.compare import assert_matches_sql
 
@@ -20,6 +22,29 @@ def test_query_matches_its_sql_on_denser_traffic(spark, data_root, name):
     assert_matches_sql(spark, QUERIES[name], data_root / "sf0.01")
 
 
+@pytest.mark.parametrize("name", ["adaptive_detect_stream", "stream_evolving_thresholds", "stream_train_half_life"])
+def test_a_stopped_query_carries_on_and_a_finished_one_adds_nothing(spark, awkward_data, tmp_path, monkeypatch, name):
+    commit = ModelStore.commit
+
+    def commit_and_stop_at_the_third(*args):
+        version = commit(*args)
+        if version.number == 3:
+            raise InterruptedError("planned stop")
+        return version
+
+    monkeypatch.setattr(ModelStore, "commit", commit_and_stop_at_the_third)
+    with pytest.raises(StreamingQueryException):
+        QUERIES[name](spark, awkward_data, output=str(tmp_path))
+    for _ in range(2):
+        assert_matches_sql(spark, QUERIES[name], awkward_data, output=str(tmp_path))
+
+
+def test_a_replay_that_removed_its_copy_is_not_played_again(spark, awkward_data, tmp_path):
+    for _ in range(2):
+        assert_matches_sql(spark, QUERIES["stream_write_back"], awkward_data, output=str(tmp_path))
+        assert not list(tmp_path.glob("feed/**/*.parquet"))
+
+
 @pytest.mark.parametrize(
     "name, rows",
     [
