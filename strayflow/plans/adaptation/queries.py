@@ -11,6 +11,7 @@ from strayflow.functions import verdicts
 from strayflow.functions.clock import HOUR, slot_start
 from strayflow.functions.numeric import without_noise
 from strayflow.model import NOISE_FLOOR, ClusterModel, Decay
+from strayflow.operators.bounded import lookup_join
 from strayflow.plans.inputs import Inputs, new_store, output_folder
 from strayflow.sinks.batches import DetectorOutput, Sink
 from strayflow.sources.replay import MessageReplay
@@ -25,15 +26,21 @@ def adaptive_detect_stream(
     spark: SparkSession, data_dir: str, decay: float = 1.0, output: str | None = None
 ) -> DataFrame:
     """Judge each batch with the current model, publish, then write the batch back into centres and thresholds."""
-    feedback = Feedback(Decay(decay), Decay(decay))
-    return _adaptive_verdicts(Inputs(spark, data_dir), feedback, output).drop("model_version")
+    judged, _ = _adaptive_verdicts(Inputs(spark, data_dir), Feedback(Decay(decay), Decay(decay)), output)
+    return judged.drop("model_version")
 
 
 def stream_adapt_with_revival(
     spark: SparkSession, data_dir: str, decay: float = 0.5, output: str | None = None
 ) -> DataFrame:
-    """The self-updating detector with a fading memory, in which dying clusters take over half of the heaviest."""
-    return _adaptive_verdicts(Inputs(spark, data_dir), Feedback(Decay(decay), Decay(decay), revive=True), output)
+    """The self-updating detector with a fading memory, in which dying clusters take over half of the heaviest.
+
+    ``revived_in`` is the model version in which a verdict's cluster was last revived; null if it never was.
+    """
+    feedback = Feedback(Decay(decay), Decay(decay), revive=True)
+    judged, store = _adaptive_verdicts(Inputs(spark, data_dir), feedback, output)
+    traced = lookup_join(judged, store.revivals(), ["model_version", "cluster_id"], "left", "message_id")
+    return traced.select(*judged.columns, "revived_in")
 
 
 def stream_write_back(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,14 +94,15 @@ def _adapt(
     return store
 
 
-def _adaptive_verdicts(inputs: Inputs, feedback: Feedback, output: str | None) -> DataFrame:
+def _adaptive_verdicts(inputs: Inputs, feedback: Feedback, output: str | None) -> tuple[DataFrame, ModelStore]:
     folder = output or output_folder(inputs.spark, "adaptive")
     sinks = DetectorOutput(inputs.spark, folder)
-    _adapt(inputs, inputs.model_measured_on_history(), feedback, folder, [sinks])
+    store = _adapt(inputs, inputs.model_measured_on_history(), feedback, folder, [sinks])
     figures = without_noise("distance", "threshold")
-    return sinks.verdicts.read().withColumns(figures).select(
+    judged = sinks.verdicts.read().withColumns(figures).select(
         "message_id", _batch_start("received_at"), "model_version", "cluster_id", *figures, "verdict"
     )
+    return judged, store
 
 
 def _after_each_batch(store: ModelStore) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -122,6 +122,12 @@ class ModelStore:
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "anomalies", "accepted")),
         )
 
+    def revivals(self) -> DataFrame:
+        """Per version and cluster: ``revived_in``, the version in which it was last revived by then, or null."""
+        so_far = Window.partitionBy("cluster_id").orderBy("model_version")
+        revived_in = F.max(F.when(F.col("split_role") == "revived", F.col("model_version"))).over(so_far)
+        return self.history().select("model_version", "cluster_id", revived_in.alias("revived_in"))
+
     def clusters(self, number: int) -> DataFrame:
         """One row per cluster of a committed version."""
         return self._versions.read(self._schema, [number]).select(F.inline("clusters"))

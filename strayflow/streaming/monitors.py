@@ -19,6 +19,7 @@ from strayflow.operators.routing import match_subscriptions
 from strayflow.operators.timelines import burst_changes, burst_fragments
 from strayflow.storage.folders import NumberedFolders
 from strayflow.storage.tables import UpsertTable, drain
+from strayflow.streaming.redeliveries import first_deliveries
 from strayflow.streaming.running import DEFAULT_TRIGGER, LiveTable, start_appending, start_batches, start_upserting
 
 _BURST_KEYS = ("producer_key", "channel")
@@ -38,9 +39,11 @@ def start_channel_windows(
 ) -> LiveTable:
     """Count traffic and anomalies per channel and window of sending time; late messages correct their window.
 
-    A message without ``sent_at`` counts at its ``received_at``.
+    A message without ``sent_at`` counts at its ``received_at``. With a ``horizon``, so does one whose sender's
+    clock runs ahead, which would otherwise close everybody's windows early.
     """
-    timed = judged.withColumn("event_time", F.coalesce("sent_at", "received_at"))
+    choose = F.coalesce if horizon is None else F.least
+    timed = judged.withColumn("event_time", choose("sent_at", "received_at"))
     counts = _window_counts(timed, "event_time", window, window, horizon, F.max("distance").alias("max_distance"))
     return start_upserting(counts, ["window_start", "channel"], location, trigger)
 
@@ -88,7 +91,7 @@ def start_alerts(
     anomalies = judged.where(verdicts.is_anomalous()).select(
         "message_id", "producer_key", "received_at", verdicts.channel(), "cluster_id", "distance"
     )
-    return start_appending(_first_deliveries(anomalies, horizon), location, trigger)
+    return start_appending(first_deliveries(anomalies, horizon), location, trigger)
 
 
 def start_bursts(
@@ -117,7 +120,7 @@ def start_bursts(
                 changes = burst_changes(nearby, fragments, _BURST_KEYS, max_gap)
                 table.upsert(changes, batch_id, delete_when=F.col("absorbed"))
 
-    query = start_batches(_first_deliveries(anomalies, horizon), merge, f"{location}/checkpoint", trigger)
+    query = start_batches(first_deliveries(anomalies, horizon), merge, f"{location}/checkpoint", trigger)
     return LiveTable(query, table.read)
 
 
@@ -148,7 +151,7 @@ def start_subscriber_feed(
         )
         feed.save(batch_id, deliveries.write.format("parquet"))
 
-    query = start_batches(_first_deliveries(messages, horizon), deliver, f"{location}/checkpoint", trigger)
+    query = start_batches(first_deliveries(messages, horizon), deliver, f"{location}/checkpoint", trigger)
     return LiveTable(query, lambda: feed.read(_FEED_SCHEMA).drop("batch_id"))
 
 
@@ -160,9 +163,3 @@ def _window_counts(
     windows = F.window(time, interval(window), interval(slide))
     counts = judged.groupBy(windows, verdicts.channel()).agg(*verdicts.tallies(), *more)
     return counts.select(F.col("window.start").alias("window_start"), *counts.columns[1:])
-
-
-def _first_deliveries(messages: DataFrame, horizon: timedelta | None) -> DataFrame:
-    if horizon is None:
-        return messages.dropDuplicates(["message_id"])
-    return messages.withWatermark("received_at", interval(horizon)).dropDuplicatesWithinWatermark(["message_id"])

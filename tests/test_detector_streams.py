@@ -265,10 +265,21 @@ def test_a_revived_cluster_judges_by_the_statistics_of_its_donor(spark):
     assert revived.stats.thresholds(2).tolist() == [10, 10]
 
 
-@pytest.mark.parametrize("query", [detector_application, stream_adapt_with_revival])
-def test_whole_applications_judge_every_message_once(spark, awkward_data, query):
-    inputs, judged = Inputs(spark, awkward_data), query(spark, awkward_data)
+def assert_every_message_is_judged_once(judged, inputs):
     assert rows_of(judged, "message_id") == rows_of(inputs.scored_messages(inputs.centers()), "message_id")
     assert judged.select("model_version").distinct().count() > 1
     assert judged.where("(verdict = 'anomalous') != coalesce(distance > threshold + 1e-5, false)").isEmpty()
+
+
+def test_the_whole_application(spark, awkward_data):
+    assert_every_message_is_judged_once(detector_application(spark, awkward_data), Inputs(spark, awkward_data))
     assert not spark.streams.active
+
+
+def test_untrained_clusters_are_revived_one_per_batch_and_then_take_traffic(spark, awkward_data):
+    inputs, judged = Inputs(spark, awkward_data), stream_adapt_with_revival(spark, awkward_data)
+    assert_every_message_is_judged_once(judged, inputs)
+    start = inputs.centers()
+    versions, revived = zip(*rows_of(judged.select("revived_in", "cluster_id").dropna().distinct()))
+    assert len(set(versions)) == len(versions) > 1
+    assert set(revived) <= set(start.cluster_ids[start.weights == 0])

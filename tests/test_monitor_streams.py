@@ -48,7 +48,7 @@ def test_a_late_message_corrects_its_window_once(feed):
 
 
 def test_a_horizon_closes_old_windows_but_keeps_their_rows(feed):
-    feed(monitors.start_channel_windows, message(1, 1), message(2, 200), horizon=HOUR)
+    feed(monitors.start_channel_windows, message(1, 1), message(2, 200, sent=9999), horizon=HOUR)
     table = feed(monitors.start_channel_windows, message(3, 201, sent=1), message(4, 201, sent=170), horizon=HOUR)
     assert rows_of(table, "window_start", "records") == [(at(0), 1), (at(170), 1), (at(200), 1)]
 

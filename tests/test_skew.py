@@ -22,6 +22,7 @@ from strayflow.plans.triage.queries import sampled_anomaly_rate
 from strayflow.reports.anomalies import sampled_rates
 from strayflow.reports.feed import distinct_patterns, frequent_patterns
 from strayflow.sources import models
+from strayflow.streaming.redeliveries import thin_out_copies
 from tests.builders import at, duration_model, frame, message, messages, rows_of
 from tests.compare import assert_matches_sql
 
@@ -98,6 +99,13 @@ def test_centres_too_many_for_one_model_are_searched_page_by_page(spark, monkeyp
     assert_matches_sql(spark, assign_clusters, awkward_data)
 
 
+def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
+    storm = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
+    counts = Counter(thin_out_copies(storm).toArrow()["message_id"].to_pylist())
+    assert 1 <= counts.pop(-1) <= 6
+    assert len(counts) == sum(counts.values()) == 40_000
+
+
 def test_fetching_too_many_rows_fails_instead_of_shortening(spark):
     assert fetch(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
