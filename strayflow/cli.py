@@ -7,6 +7,8 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,7 @@ from strayflow.sources.training import TrainingFolder
 from strayflow.storage.model_store import ModelStore, ModelVersion
 from strayflow.storage.statistics_file import read_statistics_lines
 from strayflow.storage.tables import current_version, replace_table
+from strayflow.streaming import monitors
 from strayflow.streaming.adaptive import Feedback, start_adaptive_detector
 from strayflow.streaming.application import DEFAULT_CLUSTERS, Application
 from strayflow.streaming.detector import start_detector
@@ -98,6 +101,30 @@ def adapt(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Follow a detector's verdicts, and keep one kind of table current under monitors/ in its output."""
+    start = {
+        "windows": partial(monitors.start_channel_windows, horizon=args.horizon),
+        "rate-alerts": partial(monitors.start_rate_alerts, horizon=args.horizon),
+        "alerts": partial(monitors.start_alerts, horizon=args.horizon),
+        "bursts": partial(monitors.start_bursts, horizon=args.horizon),
+        "status": monitors.start_channel_status,
+    }[args.kind]
+    verdicts = DetectorOutput(spark, args.output).verdicts.stream()
+    start(verdicts, f"{args.output}/monitors/{args.kind}", trigger=args.trigger).result().show(args.rows)
+
+
+def feed(spark: SparkSession, args: Namespace) -> None:
+    """Follow a detector's verdicts, and deliver them to subscribers in a table feed/ in its output."""
+    monitors.start_subscriber_feed(
+        DetectorOutput(spark, args.output).verdicts.stream(),
+        lambda: _table(spark, args.subscriptions),
+        f"{args.output}/feed",
+        args.horizon,
+        args.trigger,
+    ).query.awaitTermination()
+
+
 def import_model(spark: SparkSession, args: Namespace) -> None:
     """Commit a table of centres to a store, with statistics from a file or measured on history."""
     ModelStore(spark, args.store).commit(_given_model(spark, args.centers, args.dimensions, args))
@@ -160,6 +187,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _OPTIONS = {
     "--broker": dict(required=True, help="kafka://host:port[,host:port...], or a folder of messages"),
     "--broker-option": dict(action="append", default=[], metavar="KEY=VALUE", help="for the Kafka connector"),
@@ -193,6 +224,9 @@ _OPTIONS = {
     "--chunk-lines": dict(type=int, default=DEFAULT_CHUNK_LINES, help="most lines per file"),
     "--draws": dict(type=int, help="send this many lines, drawn with replacement"),
     "--producers": dict(type=int, default=1, help="number of keys that draws are sent under"),
+    "--kind": dict(required=True, choices=["windows", "rate-alerts", "alerts", "bursts", "status"]),
+    "--horizon-hours": dict(dest="horizon", type=_hours, help="forget late and redelivered messages after this long"),
+    "--subscriptions": dict(required=True, help="Parquet table of subscriptions, read anew for every batch"),
     "--protocol": dict(help="such as udp"),
     "--service": dict(help="such as http"),
     "--rows": dict(type=int, default=20, help="rows to show"),
@@ -205,6 +239,8 @@ _COMMANDS = {
     train: "--training-folder --store --output --k --dimensions --seed --decay --half-life --trigger",
     detect: f"{_LIVE} --store --pin --strict",
     adapt: f"{_LIVE} --store --start-from --statistics --measure-on --decay --half-life --withhold-anomalies --revive",
+    monitor: "--output --kind --horizon-hours --trigger --rows",
+    feed: "--output --subscriptions --horizon-hours --trigger",
     import_model: "--centers --dimensions --statistics --measure-on --store",
     learn: "--history --store --k --seed --normal-only",
     bootstrap: "--history --centers --iterations --output",

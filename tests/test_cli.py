@@ -10,7 +10,7 @@ from strayflow.sources.models import CENTERS_SCHEMA
 from strayflow.sources.tables import SCHEMAS
 from strayflow.storage.model_store import ModelStore
 from tests.awkward import connection
-from tests.builders import frame, record, rows_of, vector
+from tests.builders import at, frame, record, rows_of, vector
 
 
 @pytest.fixture
@@ -41,6 +41,21 @@ def test_import_send_detect_show_and_compact(spark, run, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out/compact")).count() == 2
 
 
+def test_monitors_and_subscribers_follow_a_detector(spark, run, tmp_path):
+    run("import-model --centers ~/centers --statistics ~/statistics.txt --store ~/store")
+    for _ in range(2):
+        run("send --records ~/records.txt --broker ~/broker")
+        run("detect --broker ~/broker --store ~/store --output ~/out --trigger available-now")
+        run("monitor --output ~/out --kind alerts --horizon-hours 24 --trigger available-now")
+    alerts = spark.read.parquet(str(tmp_path / "out/monitors/alerts/rows"))
+    assert rows_of(alerts, "producer_key", "channel") == [("records.txt", "udp.http")] * 2
+
+    frame(spark, SCHEMAS["subscriptions"], [(1, 7, "tcp", None, at(0), None)]).write.parquet(str(tmp_path / "wishes"))
+    run("feed --output ~/out --subscriptions ~/wishes --trigger available-now")
+    delivered = spark.read.parquet(str(tmp_path / "out/feed/rows"))
+    assert rows_of(delivered, "subscriber_id", "message") == [(7, "tcp,http,normal")] * 2
+
+
 def test_bootstrap_then_adapt(spark, run, tmp_path):
     run("bootstrap --history ~/history --centers ~/centers --iterations 1 --output ~/first")
     run("send --records ~/records.txt --broker ~/broker --draws 30 --producers 3")
