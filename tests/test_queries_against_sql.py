@@ -8,6 +8,7 @@ from strayflow.plans.expected import expected_sql
 from strayflow.storage.model_store import ModelStore
 from tests.awkward import FIXED_TABLES, write_empty_folder
 from tests.compare import assert_matches_sql
+from tests.crowded import write_crowded_folder
 
 QUERIES = all_queries()
 
@@ -22,6 +23,29 @@ def test_query_matches_its_sql_on_denser_traffic(spark, data_root, name):
     assert_matches_sql(spark, QUERIES[name], data_root / "sf0.01")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "calibrate_alert_budget",
+        "cluster_label_purity",
+        "cluster_separation",
+        "cluster_traffic_profiles",
+        "distance_ranking_auc",
+        "explain_anomalies",
+        "kmeans_update",
+        "stream_anomaly_bursts",
+        "stream_channel_status",
+        "stream_model_refresh",
+        "subscription_digest",
+        "top_anomalies_per_channel",
+        "tune_cluster_multipliers",
+    ],
+)
+def test_query_breaks_ties_as_its_sql_does(spark, data_root, tmp_path, name):
+    folder = write_crowded_folder(data_root / "sf0.001", tmp_path, seed=1, clusters=5)
+    assert_matches_sql(spark, QUERIES[name], folder)
+
+
 @pytest.mark.parametrize("name", ["adaptive_detect_stream", "stream_evolving_thresholds", "stream_train_half_life"])
 def test_a_stopped_query_carries_on_and_a_finished_one_adds_nothing(spark, awkward_data, tmp_path, monkeypatch, name):
     commit = ModelStore.commit
