@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayflow.operators.partitions import spread
@@ -29,6 +29,17 @@ def spread_texts(docs: DataFrame) -> DataFrame:
     return spread(id_and_text(docs))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it. Spark shares no subexpressions inside lambdas."""
+    return F.transform(F.array(value), body)[0]
+
+
+def parts_for(rows: DataFrame, size: Column, part_size: int) -> int:
+    """How many parts keep the summed ``size`` of each near ``part_size``, and give every core one at least."""
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    return max(-(-total // part_size), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a job's shuffle files when it ends, and not at some later garbage collection."""

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayflow.llm.frames import id_and_text, identified
+from strayflow.llm.frames import id_and_text, identified, let
 
 _SUM_BLOCK = 256
 
@@ -92,7 +92,7 @@ class SecretScanner:
 
             return F.filter(spans, is_new)
 
-        spans = _let(F.sort_array(F.concat(*found)), without_covered)
+        spans = let(F.sort_array(F.concat(*found)), without_covered)
         return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
     def _looks_random(self, characters: CharacterClass) -> Callable[[Column], Column]:
@@ -105,11 +105,19 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
     return id_and_text(docs).select("doc_id", scanner.spans(F.col("text")).alias("secrets"))
 
 
-def mask_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner(), mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with each stretch of secrets in ``text`` replaced by ``mask``. Other texts, nulls too, stay as they are."""
-    text = F.col("text")
-    masked = _let(scanner.spans(text), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)))
-    return identified(docs).withColumn("text", F.coalesce(masked, text))
+def mask_secrets(
+    docs: DataFrame, scanner: SecretScanner = SecretScanner(), mask: str = "[SECRET]", length_column: str | None = None
+) -> DataFrame:
+    """``docs`` with each stretch of secrets in ``text`` replaced by ``mask``, and ``length_column`` set to match.
+
+    Rows without a secret, those with a null text too, stay as they are.
+    """
+    text, spare = F.col("text"), "masked" + "_" * max(map(len, docs.columns))
+    masked = let(scanner.spans(text), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)))
+    changes = {"text": F.coalesce(spare, text)}
+    if length_column:
+        changes[length_column] = F.coalesce(F.length(spare), length_column)
+    return identified(docs).withColumn(spare, masked).withColumns(changes).drop(spare)
 
 
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
@@ -146,7 +154,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         )
 
     codes = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(characters.alphabet)) - 1)
-    return F.aggregate(_let(codes, moves), empty, slide, lambda state: math.log2(window) - state["least"] / window)
+    return F.aggregate(let(codes, moves), empty, slide, lambda state: math.log2(window) - state["least"] / window)
 
 
 def _long_enough(rule: Rule) -> Callable[[Column], Column]:
@@ -175,7 +183,7 @@ def _find(text: Column, rule: Rule, order: int, accept: Callable[[Column], Colum
         return F.when(F.exists(lengths, lambda length: length.isNotNull()), accepted).otherwise(F.array())
 
     secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    return _let(F.transform(secrets, lambda secret: F.when(accept(secret), F.length(secret))), locate)
+    return let(F.transform(secrets, lambda secret: F.when(accept(secret), F.length(secret))), locate)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
@@ -192,7 +200,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         return F.array_append(F.transform(spans, before), between(F.element_at(reach, -1), F.size(characters)))
 
     reaches = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
-    pieces = _let(F.split(text, ""), lambda characters: _let(reaches, lambda reach: gaps(characters, reach)))
+    pieces = let(F.split(text, ""), lambda characters: let(reaches, lambda reach: gaps(characters, reach)))
     return F.array_join(pieces, mask)
 
 
@@ -216,9 +224,4 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         carries = F.slice(from_zero(F.transform(blocks, lambda block: F.element_at(block, -1))), 1, F.size(blocks))
         return F.zip_with(blocks, carries, lambda block, carry: F.transform(block, lambda total: combine(carry, total)))
 
-    return F.flatten(_let(_let(numbers, by_block), carried))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
+    return F.flatten(let(let(numbers, by_block), carried))
