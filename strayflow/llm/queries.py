@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayflow.llm.decontamination import find_leaks
+from strayflow.llm.extraction import extract_main_text, train_labeller
+from strayflow.llm.near_duplicates import similarity_classes
+from strayflow.llm.neighbours import nearest_neighbours
 from strayflow.llm.packing import pack_pieces
+from strayflow.llm.repeats import remove_repeats
+from strayflow.llm.scoring import score_documents
 from strayflow.llm.secrets import RULES, scan_secrets
 from strayflow.llm.tokenizing import token_pieces
 from strayflow.llm.toxicity import fit_severity, rate_severity
@@ -35,6 +40,41 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """Cut repeated passages from all documents, and report what each loses and a digest of what it keeps."""
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        lost.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the least id among those that a chain of near copies connects it with."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
+    """Score all documents with models that are learned from all but one fold of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=fold == held_out_fold)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """Search all embeddings for the ten nearest to each one whose id is a multiple of ``query_every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds passages of the benchmark, and where."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
