@@ -91,9 +91,9 @@ class Template:
         body = self._box(body, "article") if self._chance(0.3) else body
         if self._style != "opaque":
             body += self._regions(comments=0.15, footer=0.1, sidebar=0.1, menu=0.05)
-        if self._style == "semantic" and self._chance(0.2):
+        if self._style == "semantic" and self._chance(0.4):
             return f"<article><header>{top}</header>{body}</article>"
-        return self._box(top + body, "article")
+        return self._box((self._box(top, "article") if self._chance(0.15) else top) + body, "article")
 
     def _regions(self, **chances: float) -> str:
         present = [region for region, chance in chances.items() if self._chance(chance)]

@@ -11,7 +11,7 @@ from strayflow.llm.vectorized import bounds_of, owners_of, ranges
 Parameters = dict[str, np.ndarray]
 _DIRECTIONS = ("forward", "backward")
 _BATCH_SEQUENCES = 32
-_LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.02
+_LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.1
 _ADAM_MEMORIES = 0.9, 0.99
 
 
@@ -117,7 +117,7 @@ def train(
     moments = {name: np.zeros((2, *values.shape), np.float32) for name, values in parameters.items()}
     for step, batch in enumerate(batches, start=1):
         features, labels = zip(*(examples[number] for number in batch))
-        run = Pass(parameters, np.concatenate(features), np.array([len(each) for each in labels]))
+        run = Pass(parameters, np.concatenate(features, dtype=np.float32), np.array([len(each) for each in labels]))
         rate = _LEARNING_RATE * (1 - (step - 1) / len(batches))
         for name, gradient in run.gradients(np.concatenate(labels)).items():
             for moment, memory, power in zip(moments[name], _ADAM_MEMORIES, (gradient, gradient**2)):
