@@ -11,7 +11,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from strayflow import layout
 from strayflow.jobs import export
@@ -22,12 +22,14 @@ from strayflow.jobs.models import (
     load_statistics,
     measure_on_history,
 )
+from strayflow.jobs.release import retrain_and_release
 from strayflow.jobs.verdicts import classify_lines, compact_archive
 from strayflow.model import ClusterModel, Decay
 from strayflow.operators.routing import subscribe
 from strayflow.plans.catalog import all_queries
 from strayflow.session import build_session
 from strayflow.sinks.batches import DetectorOutput, FailOnMalformed, Sink
+from strayflow.sinks.objects import ChunkedExport
 from strayflow.sinks.pubsub import ChannelPublisher, RedisServer
 from strayflow.sinks.text import DEFAULT_CHUNK_LINES
 from strayflow.sources.brokers import DEFAULT_TOPIC, Broker, open_broker
@@ -37,7 +39,7 @@ from strayflow.sources.models import attach_statistics, read_model
 from strayflow.sources.training import TrainingFolder
 from strayflow.storage.model_store import ModelStore, ModelVersion
 from strayflow.storage.statistics_file import read_statistics_lines
-from strayflow.storage.tables import current_version, replace_table
+from strayflow.storage.tables import read_table, replace_table
 from strayflow.streaming import monitors
 from strayflow.streaming.adaptive import Feedback, start_adaptive_detector
 from strayflow.streaming.application import DEFAULT_CLUSTERS, Application
@@ -48,14 +50,16 @@ from strayflow.streaming.trainer import Training, start_trainer
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run trainer and detector side by side; with an available-now trigger, train first and then judge."""
+    decay = _decay(args, default=float(args.write_back))
     application = Application(
         _broker(args).stream(spark, args.topics),
         TrainingFolder(spark, args.training_folder).stream(),
         args.output,
         _with_statistics_file(spark, ClusterModel.random(args.k, layout.DIMENSIONS, args.seed), args),
-        Training(_decay(args)),
+        Training(decay, measure_first=args.write_back),
         args.multiplier,
         _publishers(spark, args),
+        Feedback(decay, decay) if args.write_back else None,
     )
     if args.trigger == AVAILABLE_NOW:
         application.catch_up()
@@ -95,7 +99,7 @@ def adapt(spark: SparkSession, args: Namespace) -> None:
         store,
         [output, *_publishers(spark, args)],
         output.checkpoint,
-        Feedback(_decay(args), _decay(args), args.withhold_anomalies, args.revive),
+        Feedback(_decay(args, default=1.0), _decay(args, default=1.0), args.withhold_anomalies, args.revive),
         args.multiplier,
         trigger=args.trigger,
     ).awaitTermination()
@@ -111,16 +115,16 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         "status": monitors.start_channel_status,
     }[args.kind]
     verdicts = DetectorOutput(spark, args.output).verdicts.stream()
-    start(verdicts, f"{args.output}/monitors/{args.kind}", trigger=args.trigger).result().show(args.rows)
+    location = f"{args.output}/monitors/{args.kind}"
+    start(verdicts, location, trigger=args.trigger, state_partitions=args.state_partitions).result().show(args.rows)
 
 
 def feed(spark: SparkSession, args: Namespace) -> None:
     """Follow a detector's verdicts, and deliver them to subscribers in a table feed/ in its output."""
     monitors.start_subscriber_feed(
         DetectorOutput(spark, args.output).verdicts.stream(),
-        lambda: _table(spark, args.subscriptions),
+        lambda: read_table(spark, args.subscriptions),
         f"{args.output}/feed",
-        args.horizon,
         args.trigger,
     ).query.awaitTermination()
 
@@ -132,13 +136,22 @@ def import_model(spark: SparkSession, args: Namespace) -> None:
 
 def learn(spark: SparkSession, args: Namespace) -> None:
     """Learn a model from history without starting centres, and commit it to a store."""
-    job = learn_normal_traffic if args.normal_only else learn_from_history
-    job(_table(spark, args.history), ModelStore(spark, args.store), args.k, args.seed)
+    job = partial(learn_normal_traffic, min_size=args.min_size) if args.normal_only else learn_from_history
+    job(read_table(spark, args.history), ModelStore(spark, args.store), args.k, args.seed)
 
 
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Refit given centres on history, and write a model store and a statistics file."""
-    bootstrap_model(_table(spark, args.history), read_model(_table(spark, args.centers)), args.iterations, args.output)
+    history, start = read_table(spark, args.history), read_model(read_table(spark, args.centers))
+    bootstrap_model(history, start, args.iterations, args.output)
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Refit the store's newest model on normal history; commit it only if it does better on labelled record files."""
+    store = ModelStore(spark, args.store)
+    history, lines = read_table(spark, args.history), read_lines(spark, args.records)
+    report = retrain_and_release(store, history, lines, args.output, args.iterations, args.multiplier)
+    report.groupBy("model", "deployed").sum("false_alarms", "missed").show()
 
 
 def classify(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +162,8 @@ def classify(spark: SparkSession, args: Namespace) -> None:
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
     """Deliver history to the training folder as vector files. Incomplete rows go to the output."""
-    export.deliver_training_set(_table(spark, args.history), TrainingFolder(spark, args.training_folder), args.output)
+    folder = TrainingFolder(spark, args.training_folder)
+    export.deliver_training_set(read_table(spark, args.history), folder, args.output)
 
 
 def augment(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +172,12 @@ def augment(spark: SparkSession, args: Namespace) -> None:
     print(export.export_augmented(lines, args.output, args.factor, args.seed, args.chunk_lines).chunks)
 
 
+def upload(spark: SparkSession, args: Namespace) -> None:
+    """Export stored record files as numbered chunks to an object store, or finish an export that was interrupted."""
+    target = ChunkedExport(args.bucket, args.name)
+    export.upload_records(read_lines(spark, args.records), target, args.output, args.chunk_lines)
+
+
 def send(spark: SparkSession, args: Namespace) -> None:
     """Send stored record files to a topic: each line once, or a number of random draws."""
     lines = read_lines(spark, args.records)
@@ -213,13 +233,18 @@ _OPTIONS = {
     "--k": dict(type=int, default=DEFAULT_CLUSTERS, help="number of clusters"),
     "--dimensions": dict(type=int, default=layout.DIMENSIONS, help="length of the vectors"),
     "--iterations": dict(type=int, default=5, help="k-means iterations"),
-    "--decay": dict(type=float, default=0.0, help="share of the old weight that survives a batch"),
+    "--decay": dict(type=float, help="share of the old weight that survives a batch: 0, or 1 with write-back"),
     "--half-life": dict(type=float, help="instead of --decay, halve the old weight per this many vectors"),
     "--seed": dict(type=int, default=42, help="seed of all random draws"),
     "--strict": dict(action="store_true", help="fail on a malformed record instead of quarantining it"),
     "--normal-only": dict(action="store_true", help="learn the rows labelled normal, on standardised features"),
     "--withhold-anomalies": dict(action="store_true", help="do not let anomalies move the centres"),
     "--revive": dict(action="store_true", help="replace dying clusters by splitting the heaviest"),
+    "--write-back": dict(action="store_true", help="let judged records update the model that is being trained"),
+    "--min-size": dict(type=float, default=0.1, help="with --normal-only, least cluster size as part of an even share"),
+    "--state-partitions": dict(type=int, help="partitions of a new monitor's state, fixed for its checkpoint's life"),
+    "--bucket": dict(required=True, help="existing bucket, such as s3a://name, or a shared folder"),
+    "--name": dict(default="records", help="name of the export within the bucket"),
     "--factor": dict(type=int, required=True, help="copies per record"),
     "--chunk-lines": dict(type=int, default=DEFAULT_CHUNK_LINES, help="most lines per file"),
     "--draws": dict(type=int, help="send this many lines, drawn with replacement"),
@@ -235,18 +260,20 @@ _OPTIONS = {
 }
 _LIVE = "--broker --broker-option --topics --output --multiplier --redis --redis-password-file --trigger"
 _COMMANDS = {
-    run: f"{_LIVE} --training-folder --k --seed --decay --half-life --statistics",
+    run: f"{_LIVE} --training-folder --k --seed --decay --half-life --statistics --write-back",
     train: "--training-folder --store --output --k --dimensions --seed --decay --half-life --trigger",
     detect: f"{_LIVE} --store --pin --strict",
     adapt: f"{_LIVE} --store --start-from --statistics --measure-on --decay --half-life --withhold-anomalies --revive",
-    monitor: "--output --kind --horizon-hours --trigger --rows",
-    feed: "--output --subscriptions --horizon-hours --trigger",
+    monitor: "--output --kind --horizon-hours --state-partitions --trigger --rows",
+    feed: "--output --subscriptions --trigger",
     import_model: "--centers --dimensions --statistics --measure-on --store",
-    learn: "--history --store --k --seed --normal-only",
+    learn: "--history --store --k --seed --normal-only --min-size",
     bootstrap: "--history --centers --iterations --output",
+    retrain: "--store --history --records --iterations --multiplier --output",
     classify: "--records --store --output --multiplier --strict",
     deliver: "--history --training-folder --output",
     augment: "--records --output --factor --seed --chunk-lines",
+    upload: "--records --bucket --name --chunk-lines --output",
     send: "--records --broker --broker-option --topic --draws --producers --seed",
     show: "--output --protocol --service --rows",
     compact: "--output",
@@ -269,8 +296,8 @@ def build_parser() -> ArgumentParser:
         for option in options.split():
             parsers[command].add_argument(option, **_OPTIONS[option])
         parsers[command].set_defaults(command=command)
-    # Live records add to what history has taught; at the trainer's decay of 0, one batch would erase it.
-    parsers[adapt].set_defaults(decay=1.0, multiplier=2.0)
+    for command in (adapt, retrain):
+        parsers[command].set_defaults(multiplier=2.0)
     parsers[query].add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
     return parser
 
@@ -283,7 +310,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _broker(args: Namespace) -> Broker:
-    return open_broker(args.broker, dict(option.split("=", 1) for option in args.broker_option))
+    options = dict(option.split("=", 1) for option in args.broker_option)
+    return open_broker(args.broker, options, f"{args.output}/topics" if "output" in args else None)
 
 
 def _publishers(spark: SparkSession, args: Namespace) -> list[Sink]:
@@ -293,17 +321,16 @@ def _publishers(spark: SparkSession, args: Namespace) -> list[Sink]:
     return [ChannelPublisher(spark, f"{args.output}/receipts", RedisServer(args.redis, password))]
 
 
-def _decay(args: Namespace) -> Decay:
-    return Decay(args.decay) if args.half_life is None else Decay.half_life(args.half_life)
-
-
-def _table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(current_version(spark, location))
+def _decay(args: Namespace, default: float = 0.0) -> Decay:
+    """Live records add to what history has taught, so write-back defaults to 1; at 0, one batch would erase it."""
+    if args.half_life is not None:
+        return Decay.half_life(args.half_life)
+    return Decay(default if args.decay is None else args.decay)
 
 
 def _given_model(spark: SparkSession, centers: str, dimensions: int, args: Namespace) -> ClusterModel:
-    model = _with_statistics_file(spark, read_model(_table(spark, centers), dimensions), args)
-    return measure_on_history(model, _table(spark, args.measure_on)) if args.measure_on else model
+    model = _with_statistics_file(spark, read_model(read_table(spark, centers), dimensions), args)
+    return measure_on_history(model, read_table(spark, args.measure_on)) if args.measure_on else model
 
 
 def _with_statistics_file(spark: SparkSession, model: ClusterModel, args: Namespace) -> ClusterModel:

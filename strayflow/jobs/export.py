@@ -9,23 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.functions.draws import uniform_integer
-from strayflow.functions.text import vector_line
+from strayflow.functions.text import strip, vector_line
 from strayflow.operators.augment import augment_lines, format_records
 from strayflow.operators.features import is_complete, with_features
-from strayflow.operators.parsing import RECORD_FAULT_COLUMNS
-from strayflow.operators.partitions import spread
+from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, diagnose_records, screen_records
+from strayflow.operators.partitions import cached, spread
 from strayflow.operators.sampling import resample
-from strayflow.sinks.screened import Screened, write_screened
+from strayflow.sinks.objects import ChunkedExport
+from strayflow.sinks.screened import outcome, write_screened
 from strayflow.sinks.text import DEFAULT_CHUNK_LINES, export_chunks
 from strayflow.sources.brokers import Broker, to_outgoing
 from strayflow.sources.training import TrainingFolder
+from strayflow.storage.paths import StoragePath
 from strayflow.storage.tables import replace_table
 
 _log = logging.getLogger(__name__)
 
 
 class Export(NamedTuple):
-    """The folder of text chunks, a table of the same lines with the ids they came from, and the rejects."""
+    """The folder of text chunks, their lines, and the rejects."""
 
     chunks: str
     lines: DataFrame
@@ -45,21 +47,50 @@ def deliver_training_set(history: DataFrame, folder: TrainingFolder, set_aside:
 
 
 def export_connections(
-    history: DataFrame, location: str, key: str = "record_id", chunk_lines: int = DEFAULT_CHUNK_LINES
+    history: DataFrame,
+    location: str,
+    key: str = "record_id",
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    with_ids: bool = False,
 ) -> Export:
-    """Export typed connections as headerless record lines."""
-    screened = write_screened(format_records(history), f"{location}/lines", [key, "line"], [key, "reason"])
-    return _export(screened, location, chunk_lines)
+    """Export typed connections as headerless record lines. ``with_ids`` also writes them as a table, with their key."""
+    return _export(format_records(history), [key] * with_ids, [key, "reason"], location, chunk_lines)
 
 
 def export_augmented(
-    lines: DataFrame, location: str, factor: int, seed: int, chunk_lines: int = DEFAULT_CHUNK_LINES
+    lines: DataFrame,
+    location: str,
+    factor: int,
+    seed: int,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    with_ids: bool = False,
 ) -> Export:
-    """Export ``factor`` perturbed copies of each well-formed record ``line``, which ``line_id`` identifies."""
-    accepted, quarantined = ["line_id", "copy_no", "line"], ["line_id", *RECORD_FAULT_COLUMNS]
-    copies = augment_lines(spread(lines), factor, seed)
-    screened = write_screened(copies, f"{location}/lines", accepted, quarantined)
-    return _export(screened, location, chunk_lines)
+    """Export ``factor`` perturbed copies of each well-formed record ``line``, which ``line_id`` identifies.
+
+    ``with_ids`` also writes the copies as a table, with the ids that they came from.
+    """
+    ids, quarantined = ["line_id", "copy_no"] * with_ids, ["line_id", *RECORD_FAULT_COLUMNS]
+    return _export(augment_lines(spread(lines), factor, seed), ids, quarantined, location, chunk_lines)
+
+
+def upload_records(
+    lines: DataFrame,
+    target: ChunkedExport,
+    set_aside: str,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    max_chunks: int | None = None,
+) -> None:
+    """Export each well-formed record ``line``, stripped, to an object store; write the others to a table.
+
+    With ``max_chunks``, the run stops after uploading so many and commits nothing. A later run carries on from there.
+    """
+    screened = screen_records(lines.select("line_id", "line"), "line", fields=()).withColumn("line", strip("line"))
+    with cached(screened):
+        chunks = target.upload(screened.where("well_formed"), chunk_lines, max_chunks)
+        if max_chunks is None:
+            rejects = diagnose_records(screened.where("NOT well_formed")).select("line_id", *RECORD_FAULT_COLUMNS)
+            _log.info("uploaded %d chunks; set aside %d rows", len(chunks), replace_table(rejects, set_aside).count())
+            target.commit(chunks)
 
 
 def send_records(lines: DataFrame, broker: Broker, topic: str) -> None:
@@ -77,7 +108,19 @@ def send_resampled_records(
     broker.send(to_outgoing(resample(lines, "line_id", messages, seed), topic, "draw_no", producer))
 
 
-def _export(screened: Screened, location: str, chunk_lines: int) -> Export:
-    chunks = export_chunks(screened.accepted, f"{location}/chunks", chunk_lines)
-    _log.info("exported to %s; set aside %d rows", chunks, screened.quarantined.count())
-    return Export(chunks, screened.accepted, screened.quarantined)
+def _export(screened: DataFrame, ids: list[str], faults: list[str], location: str, chunk_lines: int) -> Export:
+    if ids:
+        lines, quarantined = write_screened(screened, f"{location}/lines", [*ids, "line"], faults)
+        chunks = export_chunks(lines, f"{location}/chunks", chunk_lines)
+    else:
+        # One pass writes the chunks and, beside them, the rejects as JSON lines.
+        line = F.when(F.col("well_formed"), F.col("line")).otherwise(F.to_json(F.struct(*faults))).alias("line")
+        folder = export_chunks(screened.select(line, outcome()), f"{location}/chunks", chunk_lines, ["outcome"])
+        chunks, rejects = (
+            str(StoragePath(screened.sparkSession, f"{folder}/outcome={name}").make_folder())
+            for name in ("accepted", "quarantined")
+        )
+        lines = screened.sparkSession.read.schema("line string").text(chunks)
+        quarantined = screened.sparkSession.read.json(rejects, screened.select(faults).schema)
+    _log.info("exported to %s; set aside %d rows", chunks, quarantined.count())
+    return Export(chunks, lines, quarantined)

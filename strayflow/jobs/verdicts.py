@@ -10,9 +10,10 @@ from strayflow.functions import verdicts
 from strayflow.model import ClusterModel
 from strayflow.operators.measures import nearest_center
 from strayflow.operators.parsing import RECORD_FAULT_COLUMNS, diagnose_records, parse_records, screen_records
+from strayflow.operators.partitions import cached
 from strayflow.operators.scoring import classify, once_per_message
 from strayflow.sinks.screened import Screened, write_screened
-from strayflow.sources.model_choice import ModelChoice, fixed_model
+from strayflow.sources.model_choice import ModelChoice, Scorer, apply_scorers, fixed_model
 from strayflow.storage.model_store import ModelVersion
 from strayflow.storage.tables import UpsertTable, replace_table
 
@@ -55,29 +56,36 @@ class VerdictTable:
 
     def record(self, messages: DataFrame, model: ModelChoice) -> None:
         """Add the messages that ``model`` has a version for and that the table does not hold yet."""
-        judged = self._judge(messages, model).dropna(subset="model_version")
-        new = judged.join(self.read(), "message_id", "left_anti")
+        new = self._judge(_except(messages, self.read()), model).dropna(subset="model_version")
         self._table.upsert(new.withColumns({"first_version": new["model_version"], "first_verdict": new["verdict"]}))
 
     def rescore(self, messages: DataFrame, release: ModelVersion | None) -> None:
         """Update the rows that an older version judged, and insert the messages that none did.
 
-        First verdicts stay. The changes are one atomic upsert, and a second run finds none to make.
+        Only those messages are scored, and first verdicts stay. The changes are one atomic upsert, after which the
+        table is compacted. A second run finds none to make.
         """
+        stored = self.read()
         if release is None:
-            judged = once_per_message(parse_records(messages, "payload", fields=())).selectExpr(
+            judged = once_per_message(parse_records(_except(messages, stored), "payload", fields=())).selectExpr(
                 "message_id", "bigint(NULL) AS model_version", "string(NULL) AS verdict"
             )
         else:
-            judged = self._judge(messages, fixed_model(release.model, release.number))
-        stored = self.read().selectExpr(
-            "message_id", "first_version", "first_verdict", "model_version AS stored_version", "true AS known"
-        )
-        newer = "model_version IS NOT NULL AND (stored_version IS NULL OR stored_version < model_version)"
-        self._table.upsert(judged.join(stored, "message_id", "left").where(f"known IS NULL OR ({newer})"))
+            stale = _except(messages, stored.where(F.col("model_version") >= release.number))
+            judged = self._judge(stale, fixed_model(release.model, release.number))
+        with cached(judged.join(stored.drop("model_version", "verdict"), "message_id", "left")) as changes:
+            if changes.count():
+                self._table.upsert(changes)
+                self._table.compact()
 
     def _judge(self, messages: DataFrame, model: ModelChoice) -> DataFrame:
-        scorer = model(messages)
-        judged = classify(parse_records(messages, "payload", (), scorer.measure), self._multiplier)
-        version = scorer.model_version.cast("bigint").alias("model_version")
-        return judged.select("message_id", version, "verdict").distinct()
+        def judge(share: DataFrame, scorer: Scorer) -> DataFrame:
+            judged = classify(parse_records(share, "payload", (), scorer.measure), self._multiplier)
+            return judged.select("message_id", scorer.model_version.cast("bigint").alias("model_version"), "verdict")
+
+        return apply_scorers(messages, model(messages), judge).distinct()
+
+
+def _except(messages: DataFrame, done: DataFrame) -> DataFrame:
+    """Payloads are shuffled only if that spares any of them from being scored."""
+    return messages if done.isEmpty() else messages.join(done, "message_id", "left_anti")

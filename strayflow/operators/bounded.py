@@ -45,14 +45,21 @@ def cluster_frame(spark: SparkSession, model: ClusterModel, schema: str = "", *c
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` table that is usually small.
 
-    A lookup that proves small is broadcast, and ``rows`` are not shuffled. A larger one is joined by a
-    shuffle. Since one key may hold much of the data, ``row_id`` then salts each key over several partitions,
-    and adaptive execution splits those that are still too large.
+    A lookup that proves small is broadcast, and ``rows`` are not shuffled. A larger one gets a ``salted_join``.
+    Up to ``MAX_BROADCAST_ROWS`` are fetched to find out, so the lookup must be narrow: keys and a few figures.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     small = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if small.num_rows <= MAX_BROADCAST_ROWS and small.nbytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(small, lookup.schema)), list(keys), how)
+    return salted_join(rows, lookup, keys, how, row_id)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:
+    """Join by a shuffle in which ``row_id`` spreads each key over several partitions.
+
+    One key may hold much of the data. Adaptive execution splits the partitions that are still too large.
+    """
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

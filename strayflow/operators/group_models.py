@@ -1,18 +1,23 @@
 """A small model for each group of rows, such as each channel.
 
-The models stay in a table and are joined to the rows, so there may be any number of groups.
+The models lie in a table, so there may be any number of groups. If together they are no larger than one model may
+be, they go to each task once; otherwise they are joined to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strayflow.operators.bounded import lookup_join
-from strayflow.operators.measures import nearest_own_center
+from strayflow.kernels.arrays import to_matrix
+from strayflow.model import MAX_MODEL_VALUES
+from strayflow.operators.bounded import salted_join
+from strayflow.operators.measures import Measure, nearest_center_in_group, nearest_own_center
+from strayflow.operators.parsing import parse_records
 from strayflow.operators.seeding import seed_groups
 from strayflow.storage.scratch import materialize
 
@@ -34,9 +39,26 @@ class GroupModels:
 
     def score(self, vectors: DataFrame, row_id: str) -> DataFrame:
         """Add the ``position`` of each row's nearest centre in its group, and the ``distance``; null without one."""
+        if self._shipped:
+            return self._shipped.add_to(vectors)
         centers = self.table.select(*self.keys, "packed_centers")
         measure = nearest_own_center(F.col("packed_centers"), self.k, self.dimensions)
-        return measure.add_to(lookup_join(vectors, centers, self.keys, "left", row_id)).drop("packed_centers")
+        return measure.add_to(salted_join(vectors, centers, self.keys, "left", row_id)).drop("packed_centers")
+
+    def score_lines(self, lines: DataFrame, column: str, row_id: str) -> DataFrame:
+        """``score`` for the well-formed record lines in ``column``, which also gain the fields that are the keys."""
+        if self._shipped:
+            return parse_records(lines, column, self.keys, self._shipped)
+        return self.score(parse_records(lines, column, [*self.keys, "features"]), row_id).drop("features")
+
+    @cached_property
+    def _shipped(self) -> Measure | None:
+        most = MAX_MODEL_VALUES // (self.k * self.dimensions)
+        table = self.table.select(*self.keys, "packed_centers").limit(most + 1).toArrow()
+        if table.num_rows > most:
+            return None
+        centers = to_matrix(table["packed_centers"].combine_chunks(), self.dimensions)
+        return nearest_center_in_group(table.select(list(self.keys)), centers.reshape(-1, self.k, self.dimensions))
 
     def describe(self, scored: DataFrame) -> DataFrame:
         """Per group and centre with rows: ``cluster_no`` from 0, ``center``, ``records`` and their squared ``cost``."""

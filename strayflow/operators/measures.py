@@ -21,16 +21,21 @@ from strayflow.model import ClusterModel
 
 SCORE_COLUMNS = ("cluster_id", "distance", "mean_distance", "stddev_distance")
 _SCORE_SCHEMA = "cluster_id bigint, distance double, mean_distance double, stddev_distance double"
+_OWN_SCORE_SCHEMA = "position int, distance double"
 
 
 @dataclass(frozen=True, eq=False)
 class Measure:
-    """``compute`` maps a matrix of points, and the values of ``arguments``, to the columns of ``schema``."""
+    """``compute`` maps a matrix of points, and the values of ``arguments``, to the columns of ``schema``.
+
+    After those it is given the ``fields``, which come from a record's line or from columns beside its vector.
+    """
 
     schema: str
     dimensions: int
     compute: Callable[..., dict[str, pa.Array]]
     arguments: tuple[Column, ...] = ()
+    fields: tuple[str, ...] = ()
 
     def of(self, vectors: Column | str) -> Column:
         """The measure of a vector column, as a struct. A vector of another length is an error."""
@@ -39,7 +44,7 @@ class Measure:
         def measure_vectors(column, *arguments):
             return as_struct(compute(to_matrix(column, dimensions), *arguments))
 
-        return F.arrow_udf(measure_vectors, self.schema)(vectors, *self.arguments)
+        return F.arrow_udf(measure_vectors, self.schema)(vectors, *self.arguments, *self.fields)
 
     def add_to(self, rows: DataFrame, vectors: Column | str = "features") -> DataFrame:
         """``rows`` with the measure's columns."""
@@ -72,7 +77,8 @@ def nearest_center_by_version(models: Mapping[int, ClusterModel], version: Colum
     """``nearest_center`` under the model that each row's ``version`` names; null if it names none."""
 
     def compute(points: np.ndarray, versions: pa.Array) -> dict[str, pa.Array]:
-        return _scores(points, [(model, to_mask(pc.equal(versions, key))) for key, model in models.items()])
+        named = [key for key in versions.unique().to_pylist() if key in models]
+        return _scores(points, [(models[key], to_mask(pc.equal(versions, key))) for key in named])
 
     return Measure(_SCORE_SCHEMA, dimensions, compute, (version,))
 
@@ -109,16 +115,31 @@ def nearest_own_center(packed_centers: Column, k: int, dimensions: int) -> Measu
     """The position of the nearest among ``k`` centres that a row brings along, if any, and the distance to it."""
 
     def compute(points: np.ndarray, packed: pa.Array) -> dict[str, pa.Array]:
-        present = to_mask(packed.is_valid())
         centers = to_matrix(packed.drop_null(), dimensions).reshape(-1, k, dimensions)
-        distances = np.zeros((len(points), k))
-        distances[present] = geometry.distances(points[present, None, :], centers)
-        return {
-            "position": pa.array(distances.argmin(axis=1), pa.int32(), mask=~present),
-            "distance": pa.array(distances.min(axis=1), mask=~present),
-        }
+        return _own_scores(points, to_mask(packed.is_valid()), centers)
+
+    return Measure(_OWN_SCORE_SCHEMA, dimensions, compute, (packed_centers,))
+
+
+def nearest_center_in_group(groups: pa.Table, centers: np.ndarray) -> Measure:
+    """``nearest_own_center`` for few groups: ``centers[i]`` are those of the rows whose fields equal ``groups[i]``."""
+    keys, numbered = groups.column_names, groups.append_column("_group", pa.array(np.arange(len(groups))))
+
+    def compute(points: np.ndarray, *fields: pa.Array) -> dict[str, pa.Array]:
+        rows = pa.table(list(fields), keys).cast(groups.schema).append_column("_row", pa.array(np.arange(len(points))))
+        group = rows.join(numbered, keys, use_threads=False).sort_by("_row")["_group"].combine_chunks()
+        return _own_scores(points, to_mask(group.is_valid()), centers[group.drop_null().to_numpy()])
+
+    return Measure(_OWN_SCORE_SCHEMA, centers.shape[2], compute, fields=tuple(keys))
+
 
-    return Measure("position int, distance double", dimensions, compute, (packed_centers,))
+def _own_scores(points: np.ndarray, present: np.ndarray, centers: np.ndarray) -> dict[str, pa.Array]:
+    distances = np.zeros((len(points), centers.shape[1]))
+    distances[present] = geometry.distances(points[present, None, :], centers)
+    return {
+        "position": pa.array(distances.argmin(axis=1), pa.int32(), mask=~present),
+        "distance": pa.array(distances.min(axis=1), mask=~present),
+    }
 
 
 def _scores(points: np.ndarray, shares: Sequence[tuple[ClusterModel, np.ndarray | slice]]) -> dict[str, pa.Array]:

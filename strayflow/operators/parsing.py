@@ -71,9 +71,11 @@ def parse_vectors(lines: DataFrame, column: str = "line", dimensions: int = layo
     return lines.select("*", F.inline(_decoded_vector(column, dimensions))).drop("well_formed")
 
 
-def screen_vectors(lines: DataFrame, column: str = "line", dimensions: int = layout.DIMENSIONS) -> DataFrame:
-    """Like ``parse_vectors``, but malformed rows stay, with their ``raw_text``."""
-    return _screen(lines, column, _decoded_vector(column, dimensions))
+def screen_vectors(
+    lines: DataFrame, column: str = "line", dimensions: int = layout.DIMENSIONS, measure: Measure | None = None
+) -> DataFrame:
+    """Like ``parse_vectors``, but malformed rows stay, with their ``raw_text``. A ``measure`` replaces the vectors."""
+    return _screen(lines, column, _decoded_vector(column, dimensions, measure))
 
 
 def diagnose_vectors(screened: DataFrame, dimensions: int = layout.DIMENSIONS) -> DataFrame:
@@ -142,15 +144,15 @@ def _decoded_record(column: str, fields: Sequence[str], measure: Measure | None)
     return _decoded(column, decode_records, {name: _RECORD_TYPES[name] for name in fields}, measure)
 
 
-def _decoded_vector(column: str, dimensions: int) -> Column:
-    return _decoded(column, lambda lines: decode_vectors(lines, dimensions), _VECTOR_TYPES, None)
+def _decoded_vector(column: str, dimensions: int, measure: Measure | None = None) -> Column:
+    return _decoded(column, lambda lines: decode_vectors(lines, dimensions), {} if measure else _VECTOR_TYPES, measure)
 
 
 def _decoded(
     column: str, decode: Callable[[pa.Array], Decoded], types: Mapping[str, str], measure: Measure | None
 ) -> Column:
     """An array that holds one struct for a well-formed line, and none for a malformed one."""
-    compute, arguments = (measure.compute, measure.arguments) if measure else (None, ())
+    compute, arguments, keys = (measure.compute, measure.arguments, measure.fields) if measure else (None, (), ())
     schema = ["well_formed boolean", *(f"{name} {kind}" for name, kind in types.items())]
     if measure:
         schema.append(measure.schema)
@@ -161,7 +163,8 @@ def _decoded(
         for name in types:
             columns[name] = from_matrix(points) if name == "features" else fields[name].combine_chunks()
         if compute:
-            columns.update(compute(points, *(value.filter(well_formed) for value in values)))
+            given = [value.filter(well_formed) for value in values]
+            columns.update(compute(points, *given, *(fields[name] for name in keys)))
         return to_lists(as_struct(columns), well_formed)
 
     return F.arrow_udf(decode_lines, f"array<struct<{', '.join(schema)}>>")(column, *arguments)

@@ -14,10 +14,13 @@ from strayflow.model import NOISE_FLOOR, ClusterModel, Decay
 from strayflow.operators.bounded import lookup_join
 from strayflow.plans.inputs import Inputs, new_store, output_folder
 from strayflow.sinks.batches import DetectorOutput, Sink
-from strayflow.sources.replay import MessageReplay
+from strayflow.sources.replay import MessageReplay, TrainingReplay
 from strayflow.storage.model_store import ModelStore
 from strayflow.streaming.adaptive import Feedback, start_adaptive_detector
+from strayflow.streaming.application import Application
 from strayflow.streaming.running import WITHOUT_PAUSE
+from strayflow.streaming.timetable import play_timetable
+from strayflow.streaming.trainer import Training
 
 _MULTIPLIER = 2.0
 
@@ -75,6 +78,27 @@ def stream_evolving_thresholds(
     )
 
 
+def train_and_write_back_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep one model learning from both training files and judged traffic, across a restart. Returns every version."""
+    inputs, folder = Inputs(spark, data_dir), output or output_folder(spark, "application")
+    with (
+        MessageReplay(inputs.read("traffic_messages"), HOUR, f"{folder}/feed") as hours,
+        TrainingReplay(inputs.read("training_lines"), f"{folder}/deliveries") as deliveries,
+    ):
+        training = Training(Decay(1.0), revive=False, measure_first=True)
+        streams = hours.stream(), deliveries.stream()
+        application = Application(*streams, folder, inputs.centers(), training, feedback=Feedback())
+        play_timetable(application, hours, deliveries, inputs.read("training_deliveries"))
+    versions = application.store.history().where("model_version > 0").withColumnRenamed("mean_distance", "threshold")
+    return versions.withColumns(without_noise("threshold")).select(
+        "model_version",
+        "cluster_id",
+        F.when(F.isnull("first_received_at"), F.col("delivery_no")).alias("delivery_no"),
+        _batch_start("first_received_at"),
+        *("records", "center", "weight", "threshold", "anomalies"),
+    )
+
+
 def _adapt(
     inputs: Inputs,
     start: ClusterModel,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.jobs import export
@@ -10,8 +11,11 @@ from strayflow.operators.augment import perturb, replicate
 from strayflow.operators.parsing import parse_vectors
 from strayflow.operators.sampling import resample, resample_at_rate
 from strayflow.plans.inputs import SEED, Inputs, output_folder
+from strayflow.sinks.objects import ChunkedExport
+from strayflow.sinks.text import DEFAULT_CHUNK_LINES
 from strayflow.sources.brokers import DEFAULT_TOPIC, FolderBroker
 from strayflow.sources.training import TrainingFolder
+from strayflow.storage.scratch import new_workspace
 from strayflow.streaming.running import AVAILABLE_NOW, start_appending
 
 
@@ -26,13 +30,24 @@ def publish_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_history_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render history as headerless record lines and export them in chunks of bounded size."""
     history = Inputs(spark, data_dir).read("connection_history")
-    return export.export_connections(history, output_folder(spark, "history-export")).lines
+    return export.export_connections(history, output_folder(spark, "history-export"), with_ids=True).lines
 
 
 def augment_and_export(spark: SparkSession, data_dir: str, factor: int = 3, seed: int = SEED) -> DataFrame:
     """Enlarge the capture files with gently perturbed copies of each record, and export them in chunks."""
     lines = Inputs(spark, data_dir).read("record_lines")
-    return export.export_augmented(lines, output_folder(spark, "augmented"), factor, seed).lines
+    return export.export_augmented(lines, output_folder(spark, "augmented"), factor, seed, with_ids=True).lines
+
+
+def export_to_object_store(
+    spark: SparkSession, data_dir: str, bucket: str | None = None, chunk_lines: int = DEFAULT_CHUNK_LINES
+) -> DataFrame:
+    """Upload the capture records to storage that cannot rename, with a stop on the way; count what readers get."""
+    lines, out = Inputs(spark, data_dir).read("record_lines"), new_workspace(spark, "upload")
+    target = ChunkedExport(bucket or str((out / "bucket").make_folder()), "records")
+    for max_chunks in (1, None):
+        export.upload_records(lines, target, f"{out}/rejects", chunk_lines, max_chunks)
+    return target.read(spark).groupBy("line").agg(F.count("*").alias("copies"))
 
 
 def keyed_topic_export(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.functions import verdicts
-from strayflow.functions.clock import HOUR, MINUTE
+from strayflow.functions.clock import MINUTE
 from strayflow.functions.numeric import without_noise
 from strayflow.jobs.models import learn_normal_traffic
 from strayflow.jobs.verdicts import VerdictTable, classify_lines, compact_archive
@@ -15,7 +15,6 @@ from strayflow.model import NOISE_FLOOR, ClusterModel
 from strayflow.operators.features import with_vector_features
 from strayflow.operators.group_models import GroupModels
 from strayflow.operators.kmeans import first_vectors_as_model, refit
-from strayflow.operators.parsing import parse_records
 from strayflow.operators.scoring import (
     classify,
     judge_lines,
@@ -31,15 +30,16 @@ from strayflow.sinks.batches import DetectorOutput
 from strayflow.sinks.text import SlotArchive
 from strayflow.sources.model_choice import fixed_model, model_at_arrival
 from strayflow.sources.models import attach_statistics, read_model_pages
-from strayflow.sources.replay import MessageReplay, TrainingReplay
+from strayflow.sources.replay import TrainingReplay, messages_in_batches
 from strayflow.storage.model_store import ModelStore
 from strayflow.streaming.application import DEFAULT_CLUSTERS, Application
 from strayflow.streaming.detector import start_detector
-from strayflow.streaming.drill import run_recovery_drill
+from strayflow.streaming.drill import PlannedStop, run_recovery_drill
 from strayflow.streaming.running import AVAILABLE_NOW, WITHOUT_PAUSE
 from strayflow.streaming.trainer import Training
 
 _JUDGEMENT = ("cluster_id", "distance", "threshold", "verdict")
+_LEAST_BATCHES = 3
 
 
 def detect_traffic_stream(
@@ -69,8 +69,8 @@ def resume_detection_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     """Stop the detector between its outbox and its archive, restart it, and reconcile the two."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, "drill")
     sinks = DetectorOutput(spark, folder)
-    with MessageReplay(inputs.read("traffic_messages"), HOUR, f"{folder}/feed") as feed:
-        run_recovery_drill(feed, fixed_model(inputs.deployed_model()), sinks)
+    feed = messages_in_batches(spark, inputs.location("traffic_messages"), _LEAST_BATCHES, f"{folder}/feed")
+    run_recovery_drill(feed, fixed_model(inputs.deployed_model()), sinks)
     return reconcile_sinks(sinks.outbox.read(), sinks.archive.read())
 
 
@@ -98,23 +98,27 @@ def detector_application(
     """Run trainer and detector side by side from random centres, stopping and restarting both on the way.
 
     Traffic keeps being judged while deliveries are trained on, so each verdict carries the version that was
-    the newest when its batch began. The deployed statistics serve until the first training. The feed is
-    shared among three runs and the deliveries among the first two, so the last run starts from the full model.
+    the newest when its batch began. Until the first training, the deployed statistics stand in for those that random
+    centres lack. They describe other clusters, so such verdicts are marked ``provisional``.
     """
     inputs, folder = Inputs(spark, data_dir), output or output_folder(spark, "application")
     initial = attach_statistics(ClusterModel.random(k, layout.DIMENSIONS, seed), inputs.statistics())
-    with (
-        MessageReplay(inputs.read("traffic_messages"), HOUR, f"{folder}/feed") as feed,
-        TrainingReplay(inputs.read("training_lines"), f"{folder}/deliveries") as deliveries,
-    ):
-        application = Application(feed.stream(), deliveries.stream(), folder, initial)
-        for runs_left in (3, 2, 1):
-            feed.release(feed.pending // runs_left)
-            deliveries.release(deliveries.pending // max(runs_left - 1, 1))
+    feed = messages_in_batches(spark, inputs.location("traffic_messages"), _LEAST_BATCHES, f"{folder}/feed")
+    with TrainingReplay(inputs.read("training_lines"), f"{folder}/deliveries") as deliveries:
+        stop = PlannedStop()
+        application = Application(feed, deliveries.stream(), folder, initial, extra_sinks=[stop])
+
+        def run(new_deliveries: int | None) -> None:
+            deliveries.release(new_deliveries)
             with application.running(WITHOUT_PAUSE) as jobs:
                 for job in jobs:
                     job.processAllAvailable()
-    return application.output.verdicts.read().select("message_id", verdicts.channel(), "model_version", *_JUDGEMENT)
+
+        with stop.expected():
+            run(len(deliveries.pending) // 2)
+        run(None)
+    judged = application.output.verdicts.read().withColumn("provisional", F.col("model_version") == 0)
+    return judged.select("message_id", verdicts.channel(), "model_version", *_JUDGEMENT, "provisional")
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,16 +129,18 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "cluster_id", "distance")
 
 
-def classify_stored_records(spark: SparkSession, data_dir: str, multiplier: float = 0.0) -> DataFrame:
+def classify_stored_records(
+    spark: SparkSession, data_dir: str, multiplier: float = 0.0, output: str | None = None
+) -> DataFrame:
     """Run the detector as a batch job over the capture files, and write a verdict table."""
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, "verdicts")
+    inputs, out = Inputs(spark, data_dir), output or output_folder(spark, "verdicts")
     table = classify_lines(inputs.read("record_lines"), inputs.deployed_model(), out, multiplier)
     return table.accepted.drop("file_name")
 
 
-def rescore_verdict_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_verdict_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the verdicts given on arrival, then merge in those of the newest release, keeping the first."""
-    inputs, table = Inputs(spark, data_dir), VerdictTable(spark, output_folder(spark, "verdicts"))
+    inputs, table = Inputs(spark, data_dir), VerdictTable(spark, output or output_folder(spark, "verdicts"))
     messages, releases = inputs.read("traffic_messages"), inputs.releases()
     table.record(messages, model_at_arrival(releases))
     table.rescore(messages, releases.newest())
@@ -150,11 +156,12 @@ def compact_verdict_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_feature_detector(
-    spark: SparkSession, data_dir: str, k: int = 20, multiplier: float = 2.0, seed: int = SEED
+    spark: SparkSession, data_dir: str, k: int = 20, multiplier: float = 2.0, seed: int = SEED, min_size: float = 0.1
 ) -> DataFrame:
     """Learn normal history on standardised features, where byte counts do not dominate, and judge the capture files."""
     inputs, store = Inputs(spark, data_dir), ModelStore(spark, output_folder(spark, "models"))
-    stored = store.load(learn_normal_traffic(inputs.read("connection_history"), store, k, seed).number)
+    learn_normal_traffic(inputs.read("connection_history"), store, k, seed, min_size)
+    stored = ModelStore(spark, store.location).require_latest()
     judged = judge_lines(inputs.read("record_lines"), "line", stored.model, multiplier, fields=[layout.LABEL])
     return judged.select("line_id", layout.LABEL, *_JUDGEMENT)
 
@@ -167,8 +174,8 @@ def per_channel_detection(
     history = inputs.history_vectors()
     models = GroupModels.learn(history, channel, layout.DIMENSIONS, k, seed)
     statistics = distance_statistics(models.score(history, "record_id"), [*channel, "position"])
-    live = parse_records(inputs.read("traffic_messages"), "payload", [*channel, "features"])
-    scored = with_statistics(models.score(live, "message_id"), statistics, [*channel, "position"], "message_id")
+    live = models.score_lines(inputs.read("traffic_messages"), "payload", "message_id")
+    scored = with_statistics(live, statistics, [*channel, "position"], "message_id")
     judged = classify(once_per_message(scored), multiplier, NOISE_FLOOR)
     return judged.select("message_id", *channel, "distance", "threshold", "verdict")
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.functions import verdicts
@@ -14,6 +16,10 @@ from strayflow.operators.ranking import ranking_auc
 from strayflow.operators.scoring import classify, judge_lines, once_per_message, score_lines_with_each, score_vectors
 from strayflow.plans.inputs import Inputs
 from strayflow.reports import clusters, drift, evaluation
+from strayflow.storage.scratch import materialize
+
+# Every message carries a score for each release of a pass.
+RELEASES_PER_PASS = 128
 
 
 def detection_rate_by_label(spark: SparkSession, data_dir: str, multiplier: float = 0.0) -> DataFrame:
@@ -39,21 +45,26 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, multiplier: float
 
 def compare_model_versions(spark: SparkSession, data_dir: str, multipliers: Sequence[float] = (0, 2)) -> DataFrame:
     """Score the same traffic with every committed release, to see how fit and verdicts change between them."""
-    return evaluation.compare_models(*_scored_by_each_release(Inputs(spark, data_dir)), multipliers)
+    compared = _over_releases(Inputs(spark, data_dir), partial(evaluation.compare_models, multipliers=multipliers))
+    # A release that ends one page and begins the next is reported twice, the second time without its changes.
+    keys, figures = compared.columns[:2], compared.columns[2:]
+    return compared.groupBy(keys).agg(*(F.max(name).alias(name) for name in figures))
 
 
 def release_cluster_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which cluster of the next release takes over each cluster's traffic, since ids do not carry over."""
-    return drift.cluster_succession(*_scored_by_each_release(Inputs(spark, data_dir)))
+    return _over_releases(Inputs(spark, data_dir), drift.cluster_succession)
 
 
 def attack_episode_detection(
-    spark: SparkSession, data_dir: str, multiplier: float = 2.0, max_gap: timedelta = 30 * MINUTE
+    spark: SparkSession, data_dir: str, multiplier: float = 2.0, slot: timedelta = 10 * MINUTE, surge: float = 4.0
 ) -> DataFrame:
-    """Fold history's labelled attacks into episodes, and show which the detector notices, and how soon."""
-    inputs = Inputs(spark, data_dir)
+    """Find where a labelled attack surges above its background, and show which the detector notices, and how soon."""
+    inputs, captured = Inputs(spark, data_dir), F.unix_micros("captured_at")
+    observed = inputs.read("connection_history").agg(F.max(captured) - F.min(captured)).first()[0] or 0
     attacks = inputs.history_vectors().where(verdicts.is_attack())
-    return evaluation.attack_episodes(classify(score_vectors(attacks, inputs.deployed_model()), multiplier), max_gap)
+    judged = classify(score_vectors(attacks, inputs.deployed_model()), multiplier)
+    return evaluation.attack_episodes(judged, timedelta(microseconds=observed), slot, surge)
 
 
 def perturbation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +92,12 @@ def feature_distance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.feature_shares(inputs.scored_history(model), model)
 
 
-def _scored_by_each_release(inputs: Inputs) -> tuple[DataFrame, list[int]]:
-    """Each message with its ``scores`` under the committed releases that have centres, and their versions."""
-    releases = inputs.releases()
-    models = releases.models([release.model_version for release in releases.committed()])
-    versions = sorted(version for version, model in models.items() if model.size)
-    scored = score_lines_with_each(inputs.read("traffic_messages"), "payload", [models[each] for each in versions])
-    return once_per_message(scored), versions
+def _over_releases(inputs: Inputs, report: Callable[[DataFrame, list[int]], DataFrame]) -> DataFrame:
+    """A ``report`` on each message's ``scores`` under consecutive versions, for one page of releases at a time."""
+    reports = []
+    for models in inputs.releases().successions(RELEASES_PER_PASS):
+        if reports:
+            reports[-1] = materialize(reports[-1], "releases")
+        scored = score_lines_with_each(inputs.read("traffic_messages"), "payload", list(models.values()))
+        reports.append(report(once_per_message(scored), list(models)))
+    return reduce(DataFrame.union, reports)

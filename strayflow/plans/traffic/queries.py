@@ -50,7 +50,9 @@ def cluster_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hour by hour which features have moved away from history, and so whether it is time to retrain."""
     inputs = Inputs(spark, data_dir)
-    return drift.feature_drift(_records(inputs, "features"), inputs.history_vectors())
+    # A payload is smaller than its vector, so redeliveries are dropped before parsing.
+    messages = inputs.read("traffic_messages").select("message_id", "received_at", "payload").distinct()
+    return drift.feature_drift(parse_records(messages, "payload", ["features"]), inputs.history_vectors())
 
 
 def _records(inputs: Inputs, *more_fields: str) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from strayflow import layout
 from strayflow.functions.numeric import without_noise
 from strayflow.jobs.models import bootstrap_model, learn_from_history
+from strayflow.jobs.release import retrain_and_release
 from strayflow.model import ClusterModel, Decay
 from strayflow.operators import kmeans
 from strayflow.operators.bounded import cluster_frame, local_frame
 from strayflow.operators.group_models import GroupModels
-from strayflow.operators.scoring import classify, score_vectors
+from strayflow.operators.measures import nearest_center
+from strayflow.operators.parsing import screen_vectors
+from strayflow.operators.scoring import classify
 from strayflow.operators.totals import cluster_totals
 from strayflow.plans.inputs import SEED, Inputs, output_folder
 from strayflow.reports.drift import delivery_fit
@@ -94,6 +97,18 @@ def learn_model_from_scratch(
     return _committed_model(store, learn_from_history(history, store, k, seed))
 
 
+def retrain_and_release_model(
+    spark: SparkSession, data_dir: str, iterations: int = 5, multiplier: float = 2.0, output: str | None = None
+) -> DataFrame:
+    """Retrain the newest release on normal history, and release the result only if it makes fewer mistakes."""
+    inputs, out = Inputs(spark, data_dir), output or output_folder(spark, "release")
+    store = ModelStore(spark, f"{out}/models")
+    store.start_from(inputs.releases().newest() or ModelVersion(0, ClusterModel.empty(layout.DIMENSIONS)))
+    history, lines = inputs.read("connection_history"), inputs.read("record_lines")
+    report = retrain_and_release(store, history, lines, out, iterations, multiplier)
+    return report.withColumns(without_noise("threshold"))
+
+
 def kmeans_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the deployed model on the training vectors until it stops improving, and report each iteration."""
     inputs = Inputs(spark, data_dir)
@@ -142,15 +157,18 @@ def training_delivery_audit(spark: SparkSession, data_dir: str, multiplier: floa
     """Check each delivery against the deployed model before it is trained on, as one bad delivery can wipe it out."""
     inputs = Inputs(spark, data_dir)
     model = inputs.deployed_model()
-    return delivery_fit(classify(score_vectors(inputs.training_vectors(), model), multiplier), model)
+    screened = screen_vectors(inputs.read("training_lines"), measure=nearest_center(model))
+    return delivery_fit(classify(screened, multiplier), model)
 
 
 def _train(inputs: Inputs, start: ModelVersion, training: Training, output: str | None) -> ModelStore:
-    """Deliver the training lines to a watched folder as text files, and let a trainer work them off."""
-    out = output or output_folder(inputs.spark, "trainer")
+    """Deliver the training lines that ``start`` lacks to a watched folder, and let a trainer work them off."""
+    out, lines = output or output_folder(inputs.spark, "trainer"), inputs.read("training_lines")
+    if start.progress.delivery_no is not None:
+        lines = lines.where(F.col("delivery_no") > start.progress.delivery_no)
     store = ModelStore(inputs.spark, f"{out}/models")
     if store.start_from(start).model.size:
-        with TrainingReplay(inputs.read("training_lines"), f"{out}/deliveries") as deliveries:
+        with TrainingReplay(lines, f"{out}/deliveries") as deliveries:
             deliveries.release()
             start_trainer(deliveries.stream(), store, out, training, AVAILABLE_NOW).awaitTermination()
     return store

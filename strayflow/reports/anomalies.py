@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strayflow import layout
 from strayflow.functions import verdicts
+from strayflow.functions.draws import uniform
 from strayflow.model import ClusterModel
 from strayflow.operators.bounded import cluster_frame
 from strayflow.operators.features import signed_log
@@ -64,9 +65,11 @@ def sampled_rates(
 ) -> DataFrame:
     """Per topic: its well-formed ``records``, how many were ``sampled``, and the sample's ``anomaly_rate``.
 
-    Every row is drawn on its own, a redelivery too, and only drawn rows are scored.
+    ``messages`` are read straight from Parquet. Every row is drawn on its own, a redelivery too, by its place in its
+    file, so the sample is the same however the files are split. Only drawn rows are scored.
     """
-    drawn = messages.withColumn("drawn", F.rand(seed) < fraction)
+    draw = uniform(seed, "message_id", "_metadata.file_name", "_metadata.row_index")
+    drawn = messages.withColumn("drawn", draw < fraction)
     judged = classify(parse_records(drawn, "payload", (), nearest_center_where(model, F.col("drawn"))), multiplier)
     return judged.groupBy("topic").agg(
         F.count("*").alias("records"),

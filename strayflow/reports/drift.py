@@ -64,22 +64,24 @@ def feature_drift(
 
 
 def delivery_fit(judged: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per delivery of judged vectors: how well they fit the model, and how much of it they leave out.
+    """Per delivery of screened and judged lines: how many are usable, how well they fit, and what they leave out.
 
     ``uncovered_weight`` is the share of the model's weight in clusters that get no vector. At decay 0,
     training on the delivery takes all of that weight away.
     """
     weights = F.broadcast(cluster_frame(judged.sparkSession, model))
-    clusters = judged.groupBy("delivery_no", "cluster_id").agg(*verdicts.tallies(), F.sum("distance").alias("total"))
-    covered = F.try_divide(F.sum("weight"), F.lit(float(model.weights.sum())))
+    counts = {"vectors": F.col("well_formed"), "rejected": ~F.col("well_formed"), "anomalies": verdicts.is_anomalous()}
+    clusters = judged.groupBy("delivery_no", "cluster_id").agg(
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()), F.sum("distance").alias("total")
+    )
+    covered = F.try_divide(F.zeroifnull(F.sum("weight")), F.lit(float(model.weights.sum())))
     return (
-        clusters.join(weights, "cluster_id")
+        clusters.join(weights, "cluster_id", "left")
         .groupBy("delivery_no")
         .agg(
-            F.sum("records").alias("vectors"),
-            F.sum("anomalies").alias("anomalies"),
-            (F.sum("total") / F.sum("records")).alias("mean_distance"),
-            F.count("*").alias("used_clusters"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.try_divide(F.sum("total"), F.sum("vectors")).alias("mean_distance"),
+            F.count("cluster_id").alias("used_clusters"),
             (1 - covered).alias("uncovered_weight"),
         )
     )

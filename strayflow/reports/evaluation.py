@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayflow import layout
@@ -33,6 +33,18 @@ def rates_by_label(judged: DataFrame) -> DataFrame:
     return counts.withColumn("anomaly_rate", F.col("anomalies") / F.col("records"))
 
 
+def mistakes_by_cluster(scored: DataFrame, multiplier: float) -> DataFrame:
+    """For rows with a ``label`` and ``scores`` under several models: the outcomes per model (``place``) and cluster."""
+    each = scored.dropna(subset=layout.LABEL).select(layout.LABEL, F.posexplode("scores").alias("place", "score"))
+    judged = classify(each.select(layout.LABEL, "place", "score.*"), multiplier, NOISE_FLOOR)
+    anomalous, attack = verdicts.is_anomalous(), verdicts.is_attack()
+    return judged.groupBy("place", "cluster_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(anomalous & ~attack).alias("false_alarms"),
+        F.count_if(attack & ~anomalous).alias("missed"),
+    )
+
+
 def daily_backtest(scored: DataFrame, multiplier: float) -> DataFrame:
     """Judge each UTC day of scored history by thresholds from earlier days only, and count the outcomes.
 
@@ -55,19 +67,24 @@ def daily_backtest(scored: DataFrame, multiplier: float) -> DataFrame:
     )
 
 
-def attack_episodes(judged: DataFrame, max_gap: timedelta) -> DataFrame:
-    """One row per episode of judged history: attacks of one label that are at most ``max_gap`` apart.
+def attack_episodes(judged: DataFrame, observed: timedelta, slot: timedelta, surge: float) -> DataFrame:
+    """One row per episode in judged history that covers the time ``observed``.
 
+    A label's background on a channel is its mean number of connections per ``slot``. An episode is a run of slots
+    that exceed it by more than ``surge`` Poisson deviations, with at most a slot's time between their connections.
     ``caught`` counts its anomalous connections, and ``delay_us`` is the time from its start to the first of
     them; null if the episode went unnoticed.
     """
+    keys = [layout.LABEL, *layout.ROUTING_FIELDS]
     attacks = judged.where(verdicts.is_attack()).dropna(subset="captured_at")
-    fragments = attacks.groupBy(layout.LABEL, slot_start("captured_at", max_gap)).agg(
+    slots = attacks.groupBy(*keys, slot_start("captured_at", slot)).agg(
         *span_of("captured_at"),
         *verdicts.tallies(),
         F.min(F.when(verdicts.is_anomalous(), F.col("captured_at"))).alias("noticed_at"),
     )
-    episodes = with_burst_start(fragments, [layout.LABEL], max_gap).groupBy(layout.LABEL, "burst_start")
+    background = F.sum("records").over(Window.partitionBy(*keys)) / (observed // slot + 1)
+    surging = slots.withColumn("limit", background + surge * F.sqrt(background)).where("records > limit")
+    episodes = with_burst_start(surging, keys, slot).groupBy(*keys, "burst_start")
     return episodes.agg(
         F.max("last_at").alias("last_at"),
         F.sum("records").alias("records"),

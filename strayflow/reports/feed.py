@@ -58,8 +58,10 @@ def distinct_patterns(records: DataFrame) -> DataFrame:
 
     A channel's total is the union of its hourly sketches, so the records are read once.
     """
-    hourly = records.groupBy(verdicts.channel(), slot_start("received_at", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("records"), F.hll_sketch_agg(F.xxhash64("features"), _SKETCH_BITS).alias("sketch")
+    # Through a generator, or Spark would move the hashing into the aggregate and sort whole vectors there.
+    hashed = records.withColumn("pattern", F.explode(F.array(F.xxhash64("features"))))
+    hourly = hashed.groupBy(verdicts.channel(), slot_start("received_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("records"), F.hll_sketch_agg("pattern", _SKETCH_BITS).alias("sketch")
     )
     patterns = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("records"))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.storage.tables import replace_table
@@ -20,6 +20,10 @@ class Screened(NamedTuple):
     quarantined: DataFrame
 
 
+def outcome() -> Column:
+    return F.when(F.col("well_formed"), "accepted").otherwise("quarantined").alias("outcome")
+
+
 def fail_on_malformed(screened: DataFrame) -> None:
     if fault := screened.where("NOT well_formed").select("reason", "raw_text").first():
         raise MalformedInputError(f"malformed input ({fault.reason}): {fault.raw_text!r}")
@@ -35,8 +39,8 @@ def write_screened(
     """
     if strict:
         fail_on_malformed(screened)
-    outcome = F.when(F.col("well_formed"), "accepted").otherwise("quarantined").alias("outcome")
-    stored = replace_table(screened.select(*dict.fromkeys([*accepted, *quarantined]), outcome), location, ["outcome"])
+    columns = dict.fromkeys([*accepted, *quarantined])
+    stored = replace_table(screened.select(*columns, outcome()), location, ["outcome"])
     return Screened(
         stored.where("outcome = 'accepted'").select(*accepted),
         stored.where("outcome = 'quarantined'").select(*quarantined),

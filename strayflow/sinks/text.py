@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 from strayflow.functions import verdicts
 from strayflow.functions.clock import slot_start
 from strayflow.storage.folders import NumberedFolders
+from strayflow.storage.tables import table_versions
 
 DEFAULT_CHUNK_LINES = 20_000_000
 
 
-def export_chunks(lines: DataFrame, location: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> str:
+def export_chunks(
+    lines: DataFrame, location: str, chunk_lines: int = DEFAULT_CHUNK_LINES, partition_by: Sequence[str] = ()
+) -> str:
     """Write ``line`` as text files of at most ``chunk_lines`` lines, and return the new folder that holds them."""
     if chunk_lines < 1:
         raise ValueError(f"a chunk must hold at least one line, not {chunk_lines}")
-    exports = NumberedFolders(lines.sparkSession, location, "version")
-    writer = lines.select("line").write.format("text").option("maxRecordsPerFile", chunk_lines)
-    return str(exports.save(exports.next_number(), writer))
+    exports = table_versions(lines.sparkSession, location)
+    writer = lines.select("line", *partition_by).write.format("text").partitionBy(*partition_by)
+    return str(exports.save(exports.next_number(), writer.option("maxRecordsPerFile", chunk_lines)))
 
 
 class SlotArchive:

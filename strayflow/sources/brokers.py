@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from operator import methodcaller
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,30 +69,47 @@ class KafkaBroker:
 
     ``options`` go to the connector as they are, and carry credentials (``kafka.sasl.jaas.config``), rate
     limits (``maxOffsetsPerTrigger``) and ``minPartitions``, which spreads a hot partition over many tasks.
+    A new stream starts at the earliest offsets unless they say otherwise. Message ids include a topic's number.
+    With a ``registry`` folder, topics keep their numbers however a later run lists them.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    registry: str | None = None
 
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         names = topic_names(DEFAULT_TOPIC if topics is None else topics)
-        reader = spark.readStream.format("kafka").options(**self._settings(), subscribe=",".join(names))
-        return from_kafka_records(reader.load(), names)
+        records = spark.readStream.format("kafka").options(**self.reader_options(names)).load()
+        return from_kafka_records(records, register_topics(spark, self.registry, names) if self.registry else names)
 
     def send(self, outgoing: DataFrame) -> None:
-        to_kafka_records(outgoing).write.format("kafka").options(**self._settings()).save()
+        to_kafka_records(outgoing).write.format("kafka").options(**self.writer_options()).save()
 
-    def _settings(self) -> dict[str, str]:
+    def reader_options(self, topics: Sequence[str]) -> dict[str, str]:
+        return {"startingOffsets": "earliest", **self.writer_options(), "subscribe": ",".join(topics)}
+
+    def writer_options(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
 
-def open_broker(address: str, options: Mapping[str, str] | None = None) -> Broker:
+def open_broker(address: str, options: Mapping[str, str] | None = None, registry: str | None = None) -> Broker:
     """Kafka for ``kafka://host:port[,host:port...]``; any other address is a folder."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaBroker(address.removeprefix(_KAFKA_SCHEME), options or {})
+        return KafkaBroker(address.removeprefix(_KAFKA_SCHEME), options or {}, registry)
     return FolderBroker(address)
 
 
+def register_topics(spark: SparkSession, registry: str, topics: Sequence[str]) -> list[str]:
+    """All topics that a registry folder has ever been given, in the order in which they first came."""
+    entries = NumberedFolders(spark, registry, "topic")
+    known = [entries.path(number).read_bytes().decode() for number in entries.numbers()]
+    for topic in topics:
+        if topic not in known:
+            entries.publish(len(known), methodcaller("write_bytes", topic.encode()))
+            known.append(topic)
+    return known
+
+
 def topic_names(topics: str) -> list[str]:
     """The distinct names in a comma-separated list, in order and exactly as written."""
     names = [name for name in dict.fromkeys(topics.split(",")) if name]

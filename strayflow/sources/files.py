@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from strayflow.operators.bounded import lookup_join
 from strayflow.storage.paths import StoragePath
@@ -35,15 +38,24 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return numbered.select((F.col("_row") + F.col("_shift")).alias("line_id"), "file_name", "line")
 
 
-def stream_table(spark: SparkSession, location: str, schema: str, whole_backlog: bool = False) -> DataFrame:
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age. One that is moved in keeps its old time, and Spark would pass it over."""
+    return spark.readStream.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """About one file split per core."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def stream_table(spark: SparkSession, location: str, schema: str, batch_bytes: float | None = None) -> DataFrame:
     """A Parquet file, or a folder tree that keeps receiving them, as a stream.
 
-    A backlog is cut into micro-batches of about one file split per core, unless ``whole_backlog`` asks for
-    all files that are present to be read together.
+    A backlog is cut into micro-batches of ``batch_bytes``. With infinity, all files that are present are read together.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if not whole_backlog:
-        reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader = file_stream_reader(spark).schema(schema)
+    if batch_bytes != math.inf:
+        reader.option("maxBytesPerTrigger", batch_bytes or default_batch_bytes(spark))
     if StoragePath(spark, location).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, slash, name = location.rpartition("/")

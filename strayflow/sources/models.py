@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
@@ -81,10 +82,30 @@ class ModelReleases:
         releases = log.select("model_version", "last_delivery_no", F.unix_micros("committed_at"))
         return sorted(Release(*row.values()) for row in fetch(releases, _MAX_RELEASES, "versions").to_pylist())
 
+    def pages(self, versions: Sequence[int], max_versions: float = math.inf) -> list[list[int]]:
+        """Cut ``versions`` into runs that ``models`` can load together. There is always one page at least."""
+        counts = fetch(self._rows_of(versions).groupBy("model_version").count(), _MAX_RELEASES, "versions")
+        sizes, room = dict(zip(*counts.to_pydict().values())), MAX_MODEL_VALUES // self.dimensions
+        pages, used = [[]], 0
+        for version in versions:
+            if pages[-1] and (used + sizes.get(version, 0) > room or len(pages[-1]) >= max_versions):
+                pages.append([])
+                used = 0
+            pages[-1].append(version)
+            used += sizes.get(version, 0)
+        return pages
+
+    def successions(self, max_versions: int) -> Iterator[dict[int, ClusterModel]]:
+        """The committed models that have centres, in pages. Each begins with the last model of the one before."""
+        last = {}
+        for page in self.pages([release.model_version for release in self.committed()], max_versions):
+            models = last | {version: model for version, model in self.models(page).items() if model.size}
+            yield models
+            last = dict(list(models.items())[-1:])
+
     def models(self, versions: Collection[int]) -> dict[int, ClusterModel]:
         """The models of the given versions. Together they must stay within the size of one model."""
-        clusters = self._spark.read.schema(RELEASE_CLUSTERS_SCHEMA).parquet(self._clusters)
-        table = _fetch_clusters(clusters.where(F.col("model_version").isin(list(versions))), self.dimensions)
+        table = _fetch_clusters(self._rows_of(versions), self.dimensions)
         return {
             version: _to_model(table.filter(pc.equal(table["model_version"], version)), self.dimensions)
             for version in versions
@@ -97,6 +118,10 @@ class ModelReleases:
         number, last_delivery_no, _ = releases[-1]
         return ModelVersion(number, self.models([number])[number], Progress(last_delivery_no))
 
+    def _rows_of(self, versions: Collection[int]) -> DataFrame:
+        clusters = self._spark.read.schema(RELEASE_CLUSTERS_SCHEMA).parquet(self._clusters)
+        return clusters.where(f"model_version IN ({', '.join(f'{version:d}L' for version in versions) or 'NULL'})")
+
 
 def release_timeline(releases: Sequence[Release]) -> list[Release]:
     """The releases that were ever the highest committed version, in the order in which they took over."""

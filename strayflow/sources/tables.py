@@ -24,6 +24,7 @@ SCHEMAS = {
     + ", ".join(f"{name} {_history_type(name)}" for name in layout.LABELLED_FIELDS),
     "record_lines": "line_id bigint, file_name string, line string",
     "training_lines": "line_id bigint, delivery_no bigint, file_name string, line string",
+    "training_deliveries": "delivery_no bigint, delivered_at timestamp",
     "cluster_centers": CENTERS_SCHEMA,
     "cluster_stats_lines": "line_no bigint, line string",
     "subscriptions": """subscription_id bigint, subscriber_id bigint, protocol_type string, service string,

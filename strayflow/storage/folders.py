@@ -9,17 +9,40 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from strayflow.storage.paths import OwnedPath, StoragePath
 
+_OWNER_FILE = "_stream"
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+class ForeignOutputError(RuntimeError):
+    """A stream was pointed at outputs that a stream with another checkpoint has written."""
+
+    def __init__(self, location: str) -> None:
+        super().__init__(f"{location} was written under another checkpoint; restore that or use a new folder")
+
+
 class NumberedFolders:
     """Folders named ``<column>=<number>``. Each appears whole or not at all, so any reader may scan them."""
 
     def __init__(self, spark: SparkSession, location: str, column: str) -> None:
         self.root = StoragePath(spark, location)
         self._column = column
+        self._owner: str | None = None
+
+    def claim(self, stream_id: str) -> None:
+        """Reserve these folders for one stream, or fail if they belong to another.
+
+        Batch ids start again with every new checkpoint. A second stream would take its batches for written already.
+        """
+        if self._owner is None:
+            marker = self.root / _OWNER_FILE
+            if not marker.exists():
+                self.root.publish(_OWNER_FILE, lambda file: file.write_bytes(stream_id.encode()))
+            self._owner = marker.read_bytes().decode()
+        if self._owner != stream_id:
+            raise ForeignOutputError(str(self.root))
 
     def path(self, number: int) -> StoragePath:
         return self.root / self._name(number)

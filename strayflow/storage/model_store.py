@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from strayflow.storage.folders import NumberedFolders, as_schema
 _FILE_NAME = "model.parquet"
 _SCHEMA = """
     committed_at timestamp, delivery_no bigint, stream_id string, batch_id bigint, first_received_at timestamp,
-    dimensions int, scaling struct<offset: array<double>, scale: array<double>>,
+    files array<string>, dimensions int, scaling struct<offset: array<double>, scale: array<double>>,
     clusters array<struct<
         cluster_id: bigint, center: array<double>, weight: double,
         distance_count: double, mean_distance: double, stddev_distance: double,
@@ -28,7 +31,7 @@ _SCHEMA = """
 
 @dataclass(frozen=True)
 class Progress:
-    """The input that a version has taken in: the last numbered delivery and the last micro-batch."""
+    """The input that a version has taken in: the latest delivery of vectors and the latest batch of messages."""
 
     delivery_no: int | None = None
     stream_id: str | None = None
@@ -41,11 +44,12 @@ class Progress:
 
 @dataclass(frozen=True)
 class Step:
-    """What led to a version. It is kept for the history and plays no part in scoring."""
+    """What led to a version, with the training ``files`` that it took in. It plays no part in scoring."""
 
     totals: ClusterTotals
     split: Split | None = None
     first_received_micros: int | None = None
+    files: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,16 @@ class ModelVersion:
     progress: Progress = Progress()
 
 
+class Update(NamedTuple):
+    model: ClusterModel
+    progress: Progress
+    step: Step | None = None
+
+
+class OutdatedVersionError(RuntimeError):
+    """Another writer has committed since the version that an update began from."""
+
+
 class ModelStore:
     """Numbered model versions, each one Parquet file.
 
@@ -95,13 +109,38 @@ class ModelStore:
         return self.latest() or self._write(version, None)
 
     def commit(
-        self, model: ClusterModel, progress: Progress | None = None, step: Step | None = None
+        self, model: ClusterModel, progress: Progress | None = None, step: Step | None = None, parent: int | None = None
     ) -> ModelVersion:
-        """Add the next version. Without ``progress`` it keeps that of the version before."""
+        """Add the next version. Without ``progress`` it keeps that of the version before.
+
+        A model that was derived from the version ``parent`` is refused unless it can be that one's direct successor.
+        """
         newest = self.latest() or ModelVersion(-1, model)
-        return self._write(ModelVersion(newest.number + 1, model, progress or newest.progress), step)
+        number = 1 + (newest.number if parent is None else parent)
+        try:
+            return self._write(ModelVersion(number, model, progress or newest.progress), step)
+        except FileExistsError:
+            raise OutdatedVersionError(f"{self.location} has a version {number} already") from None
+
+    def update(self, change: Callable[[ModelVersion], Update | None]) -> ModelVersion:
+        """Commit what ``change`` makes of the newest version, if anything. If another writer is first, it is redone."""
+        while True:
+            current = self.require_latest()
+            update = change(current)
+            with suppress(OutdatedVersionError):
+                return self.commit(*update, current.number) if update else current
+
+    def has_history(self) -> bool:
+        """Whether the store holds more than the version that it started from."""
+        return self._versions.has(self.require_latest().number - 1)
+
+    def trained_files(self) -> DataFrame:
+        """The ``path`` of every training file that the versions committed by now have taken in."""
+        return self._versions.read(self._schema).select(F.explode("files").alias("path"))
 
     def load(self, number: int) -> ModelVersion:
+        if (newest := self._newest) and newest.number == number:
+            return newest
         if not self._versions.has(number):
             raise LookupError(f"{self.location} holds no committed model version {number}")
         content = (self._versions.path(number) / _FILE_NAME).read_bytes()
@@ -138,6 +177,7 @@ class ModelStore:
             "committed_at": datetime.now(timezone.utc),
             **asdict(version.progress),
             "first_received_at": step and step.first_received_micros,
+            "files": step and list(step.files),
             "dimensions": model.dimensions,
             "scaling": model.scaling and asdict(model.scaling),
             "clusters": _stored_clusters(model, step),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +33,18 @@ class StoragePath:
         self._files.mkdirs(self._path)
         return self
 
-    def names(self) -> Iterator[str]:
-        """The names in this folder; none if it does not exist."""
-        if self.exists():
-            yield from (status.getPath().getName() for status in self._files.listStatus(self._path))
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist. They cross from the JVM in one call, not in one each."""
+        if not self.exists():
+            return []
+        jvm = self.spark._jvm
+        listed = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        paths = getattr(jvm, "scala.Predef").genericWrapArray(listed).mkString("\0")
+        return [path.rpartition("/")[2] for path in paths.split("\0") if path]
+
+    def content_size(self) -> int:
+        """The bytes in this file, or anywhere in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def holds(self, prefix: str) -> bool:
         return any(name.startswith(prefix) for name in self.names())
@@ -61,6 +69,11 @@ class StoragePath:
             raise FileExistsError(f"{target} already exists")
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+        # If another writer made the target in between, Hadoop has moved this folder into it.
+        inside = target / self._path.getName()
+        if inside.exists():
+            self._files.rename(inside._path, self._path)
+            raise FileExistsError(f"{target} already exists")
 
     def publish(self, name: str, write: Callable[[StoragePath], None]) -> OwnedPath:
         """Have ``write`` fill a hidden path in this folder, then reveal it as ``name`` in one step."""

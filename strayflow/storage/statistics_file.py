@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from strayflow.functions.numeric import is_finite
 from strayflow.operators.statistics import statistics_line
-from strayflow.storage.folders import NumberedFolders
-from strayflow.storage.tables import current_version
+from strayflow.storage.tables import current_version, table_versions
 
 
 def read_statistics_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -23,5 +22,5 @@ def publish_statistics(statistics: DataFrame, location: str) -> None:
     known = statistics.where(is_finite(F.col("mean_distance")) & is_finite(F.col("stddev_distance")))
     # A line per cluster is little enough for one file, which people can read and compare.
     lines = known.repartition(1).sortWithinPartitions("cluster_id").select(statistics_line())
-    versions = NumberedFolders(statistics.sparkSession, location, "version")
+    versions = table_versions(statistics.sparkSession, location)
     versions.save(versions.next_number(), lines.write.format("text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,20 +13,30 @@ from strayflow.storage.folders import NumberedFolders, as_schema
 from strayflow.storage.paths import OwnedPath
 
 
+def table_versions(spark: SparkSession, location: str) -> NumberedFolders:
+    """A table's versions. Their folder is hidden from Spark's readers, which would add them up to one table."""
+    return NumberedFolders(spark, f"{location}/_versions", "version")
+
+
 def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the table's newest version, which supersedes the others, and return them as stored."""
-    versions = NumberedFolders(rows.sparkSession, location, "version")
+    versions = table_versions(rows.sparkSession, location)
     folder = versions.save(versions.next_number(), rows.write.format("parquet").partitionBy(*partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder)).select(rows.columns)
 
 
 def current_version(spark: SparkSession, location: str) -> str:
     """The folder that holds a table's newest version; ``location`` itself if it has no versions."""
-    versions = NumberedFolders(spark, location, "version")
+    versions = table_versions(spark, location)
     numbers = versions.numbers()
     return str(versions.path(numbers[-1])) if numbers else location
 
 
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of a table that ``replace_table`` wrote, or of plain Parquet files."""
+    return spark.read.parquet(current_version(spark, location))
+
+
 def drain(batch: DataFrame) -> None:
     """Run a micro-batch whose output is stored already. Stateful operators commit only when they are read."""
     batch.write.format("noop").mode("append").save()
@@ -53,8 +64,13 @@ class UpsertTable:
         self._snapshots = NumberedFolders(spark, f"{location}/snapshots", "version")
         self._written: list[tuple[int, OwnedPath]] = []
 
-    def read(self) -> DataFrame:
-        return self._state(*self._live_versions())
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or those ``before`` the newest version."""
+        return self._state(*self._live_versions(before))
+
+    def claim(self, stream_id: str) -> None:
+        """Reserve the table for the stream whose batch ids serve as its versions."""
+        self._changes.claim(stream_id)
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, at most one per key; those that meet ``delete_when`` remove their key.
@@ -71,15 +87,24 @@ class UpsertTable:
         deleted = F.lit(False) if delete_when is None else delete_when
         self._save(self._changes, version, rows.select(*self._schema.names, deleted.alias("_deleted")))
         if len(changes) + 1 >= self._snapshot_every:
-            self._save(self._snapshots, version, self._state(snapshot, [*changes, version]))
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all changes into a new snapshot, so that reading needs no shuffle."""
+        snapshot, changes = self._live_versions()
+        if len(snapshot + changes) > 1:
+            self._save(self._snapshots, changes[-1], self._state(snapshot, changes))
             self._discard_own_versions(before=max(snapshot, default=-1))
 
-    def _live_versions(self) -> tuple[list[int], list[int]]:
+    def _live_versions(self, before: float = math.inf) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the changes that came after it."""
-        snapshot = self._snapshots.numbers()[-1:]
-        return snapshot, [number for number in self._changes.numbers() if number > max(snapshot, default=-1)]
+        snapshot = [number for number in self._snapshots.numbers() if number < before][-1:]
+        return snapshot, [number for number in self._changes.numbers() if max(snapshot, default=-1) < number < before]
 
     def _state(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        base = self._snapshots.read(self._schema, snapshot).drop("version")
+        if not changes:
+            return base
         latest = self._changes.read(StructType([*self._schema, StructField("_deleted", BooleanType())]), changes)
         if len(changes) > 1:
             newest_first = Window.partitionBy(self._keys).orderBy(F.desc("version"))
@@ -87,7 +112,6 @@ class UpsertTable:
         state = latest.where(~F.col("_deleted")).select(self._schema.names)
         if not snapshot:
             return state
-        base = self._snapshots.read(self._schema, snapshot).drop("version")
         untouched = base.join(latest, [base[key].eqNullSafe(latest[key]) for key in self._keys], "left_anti")
         return untouched.unionByName(state)
 

@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from strayflow.sinks.batches import Batch, DetectorOutput, Sink
+from strayflow.sinks.batches import Batch, DetectorOutput
 from strayflow.sources.model_choice import ModelChoice
-from strayflow.sources.replay import MessageReplay
 from strayflow.streaming.detector import start_detector
 from strayflow.streaming.running import AVAILABLE_NOW
 
 
 class PlannedStop:
-    """A sink that brings the job down when a batch reaches it."""
+    """A sink that brings the job down once, when the batch ``first_batch`` or a later one reaches it."""
 
-    def __init__(self) -> None:
+    def __init__(self, first_batch: int = 0) -> None:
+        self._first_batch = first_batch
         self.happened = False
 
     def write(self, batch: Batch) -> None:
-        self.happened = True
-        raise InterruptedError(f"planned stop in batch {batch.batch_id}")
-
-
-def run_recovery_drill(feed: MessageReplay, model: ModelChoice, output: DetectorOutput) -> None:
-    """Judge a third of the feed, stop with the next batch published but not archived, and restart to the end."""
-
-    def run(*between: Sink) -> None:
-        sinks = [output.outbox, *between, output.archive]
-        start_detector(feed.stream(), model, sinks, output.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
-
-    feed.release(feed.pending // 3)
-    run()
-    feed.release(1)
-    stop = PlannedStop()
-    try:
-        run(stop)
-    except StreamingQueryException:
-        if not stop.happened:
-            raise
-    feed.release()
+        if batch.batch_id >= self._first_batch and not self.happened:
+            self.happened = True
+            raise InterruptedError(f"planned stop in batch {batch.batch_id}")
+
+    @contextmanager
+    def expected(self) -> Iterator[None]:
+        """Let the block end by this stop. Any other failure of a query is raised."""
+        try:
+            yield
+        except StreamingQueryException:
+            if not self.happened:
+                raise
+
+
+def run_recovery_drill(messages: DataFrame, model: ModelChoice, output: DetectorOutput) -> None:
+    """Judge the first batch, stop with the second published but not archived, and restart to the end."""
+    stop = PlannedStop(first_batch=1)
+
+    def run() -> None:
+        sinks = [output.outbox, stop, output.archive]
+        start_detector(messages, model, sinks, output.checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+
+    with stop.expected():
+        run()
     run()

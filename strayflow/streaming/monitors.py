@@ -1,7 +1,8 @@
 """Tables that are kept current from a stream of judged messages: counts, alerts, incidents and feeds.
 
 By default nothing is ever dropped for being late, so state is kept for good; it lives in RocksDB. A job
-that runs without end can name a ``horizon``, beyond which late or redelivered messages no longer count.
+that runs without end can name a ``horizon``, beyond which late or redelivered messages no longer count;
+``LiveTable.dropped_as_late`` reports them. ``state_partitions`` takes effect when a checkpoint is first made.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from strayflow.functions.clock import MINUTE, interval, micros
 from strayflow.operators.partitions import cached
 from strayflow.operators.routing import match_subscriptions
 from strayflow.operators.timelines import burst_changes, burst_fragments
-from strayflow.storage.folders import NumberedFolders
-from strayflow.storage.tables import UpsertTable, drain
+from strayflow.storage.slotted import DistinctLog, SpanTable
+from strayflow.streaming.identity import stream_id
 from strayflow.streaming.redeliveries import first_deliveries
 from strayflow.streaming.running import DEFAULT_TRIGGER, LiveTable, start_appending, start_batches, start_upserting
 
@@ -36,6 +37,7 @@ def start_channel_windows(
     window: timedelta = 5 * MINUTE,
     horizon: timedelta | None = None,
     trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Count traffic and anomalies per channel and window of sending time; late messages correct their window.
 
@@ -45,7 +47,7 @@ def start_channel_windows(
     choose = F.coalesce if horizon is None else F.least
     timed = judged.withColumn("event_time", choose("sent_at", "received_at"))
     counts = _window_counts(timed, "event_time", window, window, horizon, F.max("distance").alias("max_distance"))
-    return start_upserting(counts, ["window_start", "channel"], location, trigger)
+    return start_upserting(counts, ["window_start", "channel"], location, trigger, state_partitions=state_partitions)
 
 
 def start_rate_alerts(
@@ -57,6 +59,7 @@ def start_rate_alerts(
     min_share: float = 0.25,
     horizon: timedelta | None = None,
     trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Keep the sliding windows in which a channel's share of anomalies is high.
 
@@ -64,10 +67,12 @@ def start_rate_alerts(
     """
     counts = _window_counts(judged, "received_at", window, slide, horizon)
     alarming = (F.col("anomalies") >= min_anomalies) & (F.col("anomalies") >= F.col("records") * min_share)
-    return start_upserting(counts, ["window_start", "channel"], location, trigger, keep_when=alarming)
+    return start_upserting(counts, ["window_start", "channel"], location, trigger, alarming, state_partitions)
 
 
-def start_channel_status(judged: DataFrame, location: str, trigger: str = DEFAULT_TRIGGER) -> LiveTable:
+def start_channel_status(
+    judged: DataFrame, location: str, trigger: str = DEFAULT_TRIGGER, state_partitions: int | None = None
+) -> LiveTable:
     """Keep each channel's totals and latest verdict. Latest is by ``received_at``, not by order of arrival."""
     status = judged.groupBy(verdicts.channel()).agg(
         *verdicts.tallies(),
@@ -81,17 +86,21 @@ def start_channel_status(judged: DataFrame, location: str, trigger: str = DEFAUL
         *(F.col("latest")[name].alias(f"last_{name}") for name in ("message_id", "received_at", "verdict")),
         "last_anomaly_at",
     )
-    return start_upserting(board, ["channel"], location, trigger)
+    return start_upserting(board, ["channel"], location, trigger, state_partitions=state_partitions)
 
 
 def start_alerts(
-    judged: DataFrame, location: str, horizon: timedelta | None = None, trigger: str = DEFAULT_TRIGGER
+    judged: DataFrame,
+    location: str,
+    horizon: timedelta | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Append one alert per anomalous message, however often it is delivered. Only anomalies enter the state."""
     anomalies = judged.where(verdicts.is_anomalous()).select(
         "message_id", "producer_key", "received_at", verdicts.channel(), "cluster_id", "distance"
     )
-    return start_appending(first_deliveries(anomalies, horizon), location, trigger)
+    return start_appending(first_deliveries(anomalies, horizon), location, trigger, state_partitions)
 
 
 def start_bursts(
@@ -100,59 +109,51 @@ def start_bursts(
     max_gap: timedelta = 5 * MINUTE,
     horizon: timedelta | None = None,
     trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Keep one row per incident: a producer's anomalies on a channel that are at most ``max_gap`` apart.
 
     A late anomaly may extend an old incident or join two. Each batch is reduced to fragments and merged
     with only those incidents that end late enough to reach it.
     """
-    table = UpsertTable(judged.sparkSession, location, _BURST_SCHEMA, [*_BURST_KEYS, "first_at"])
+    table = SpanTable(judged.sparkSession, location, _BURST_SCHEMA, [*_BURST_KEYS, "first_at"])
     anomalies = judged.where(verdicts.is_anomalous()).select(
         "message_id", "producer_key", verdicts.channel(), "received_at", "distance"
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        table.claim(stream_id(batch))
         with cached(burst_fragments(batch, _BURST_KEYS, "received_at", max_gap)) as fragments:
             earliest = fragments.agg(F.min(F.unix_micros("first_at"))).first()[0]
             if earliest is not None:
-                reach = F.timestamp_micros(F.lit(earliest - micros(max_gap)))
-                nearby = table.read().where(F.col("last_at") >= reach)
+                nearby = table.ending_since(earliest - micros(max_gap), before_version=batch_id)
                 changes = burst_changes(nearby, fragments, _BURST_KEYS, max_gap)
                 table.upsert(changes, batch_id, delete_when=F.col("absorbed"))
 
-    query = start_batches(first_deliveries(anomalies, horizon), merge, f"{location}/checkpoint", trigger)
+    distinct = first_deliveries(anomalies, horizon)
+    query = start_batches(distinct, merge, f"{location}/checkpoint", trigger, state_partitions=state_partitions)
     return LiveTable(query, table.read)
 
 
 def start_subscriber_feed(
-    judged: DataFrame,
-    subscriptions: Callable[[], DataFrame],
-    location: str,
-    horizon: timedelta | None = None,
-    trigger: str = DEFAULT_TRIGGER,
+    judged: DataFrame, subscriptions: Callable[[], DataFrame], location: str, trigger: str = DEFAULT_TRIGGER
 ) -> LiveTable:
     """Deliver each verdict once to every subscriber who has an open subscription that covers it.
 
     ``subscriptions`` is called for every batch, so changes take effect while the job runs. Files are sorted
-    by subscriber, and a filter on ``subscriber_id`` skips what belongs to others.
+    by subscriber, and a filter on ``subscriber_id`` skips what belongs to others. The job keeps no state.
     """
-    feed = NumberedFolders(judged.sparkSession, f"{location}/rows", "batch_id")
+    keys = ["subscriber_id", "message_id"]
+    feed = DistinctLog(judged.sparkSession, location, _FEED_SCHEMA, keys, "received_at")
     messages = judged.select("message_id", "received_at", "protocol_type", "service", "verdict")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        current = subscriptions()
-        if feed.has(batch_id) or current.isEmpty():
-            drain(batch)
-            return
         # Partitioned by message before it fans out, the batch folds overlapping subscriptions where it lies.
-        matches = match_subscriptions(batch.repartition("message_id"), current).drop("subscription_id").distinct()
-        deliveries = matches.sortWithinPartitions("subscriber_id").select(
-            "subscriber_id", "message_id", "received_at", verdicts.channel(), verdicts.message()
-        )
-        feed.save(batch_id, deliveries.write.format("parquet"))
-
-    query = start_batches(first_deliveries(messages, horizon), deliver, f"{location}/checkpoint", trigger)
-    return LiveTable(query, lambda: feed.read(_FEED_SCHEMA).drop("batch_id"))
+        matches = match_subscriptions(batch.distinct(), subscriptions()).drop("subscription_id").distinct()
+        deliveries = matches.select(*keys, "received_at", verdicts.channel(), verdicts.message())
+        feed.append(deliveries, stream_id(batch), batch_id)
+
+    return LiveTable(start_batches(messages, deliver, f"{location}/checkpoint", trigger), feed.read)
 
 
 def _window_counts(

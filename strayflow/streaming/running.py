@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strayflow.storage.folders import ForeignOutputError
+from strayflow.storage.paths import StoragePath
 from strayflow.storage.tables import UpsertTable
+from strayflow.streaming.identity import stream_id
 
 # A trigger is an interval between micro-batches, or AVAILABLE_NOW to work off what has arrived and stop.
 DEFAULT_TRIGGER = "5 seconds"
@@ -17,6 +21,8 @@ WITHOUT_PAUSE = "0 seconds"
 AVAILABLE_NOW = "available-now"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POLL_SECONDS = 30
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -25,12 +31,27 @@ class LiveTable:
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    _late_by_batch: dict[int, int] = field(default_factory=dict)
 
     def result(self) -> DataFrame:
-        """Wait for the query to end, then read the table."""
-        self.query.awaitTermination()
+        """Wait for the query to end, logging meanwhile what it drops as late; then read the table."""
+        while not self.query.awaitTermination(_POLL_SECONDS):
+            self.dropped_as_late()
+        self.dropped_as_late()
         return self.read()
 
+    def dropped_as_late(self) -> int:
+        """How much input has come after the horizon in this run. Each batch that had any is logged once.
+
+        Where messages are counted in windows, those of one task, channel and window are dropped, and counted, as one.
+        """
+        for progress in self.query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if late and progress.batchId not in self._late_by_batch:
+                self._late_by_batch[progress.batchId] = late
+                _log.warning("batch %d: dropped %d rows that came after the horizon", progress.batchId, late)
+        return sum(self._late_by_batch.values())
+
 
 def start_batches(
     stream: DataFrame,
@@ -38,22 +59,32 @@ def start_batches(
     checkpoint: str,
     trigger: str,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``process`` with each micro-batch and its id. After a stop, the last batch may come again."""
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode)
-    return _start(stream.sparkSession, writer, checkpoint, trigger)
+    return _start(stream.sparkSession, writer, checkpoint, trigger, state_partitions)
 
 
-def start_appending(stream: DataFrame, location: str, trigger: str = DEFAULT_TRIGGER) -> LiveTable:
+def start_appending(
+    stream: DataFrame, location: str, trigger: str = DEFAULT_TRIGGER, state_partitions: int | None = None
+) -> LiveTable:
     """Append each row of a stream to a Parquet table, exactly once."""
-    spark, rows = stream.sparkSession, f"{location}/rows"
+    spark, rows, checkpoint = stream.sparkSession, f"{location}/rows", f"{location}/checkpoint"
+    if not StoragePath(spark, checkpoint).exists() and StoragePath(spark, f"{rows}/_spark_metadata").names():
+        raise ForeignOutputError(rows)
     writer = stream.writeStream.format("parquet").option("path", rows)
-    query = _start(spark, writer, f"{location}/checkpoint", trigger)
+    query = _start(spark, writer, checkpoint, trigger, state_partitions)
     return LiveTable(query, lambda: spark.read.schema(stream.schema).parquet(rows))
 
 
 def start_upserting(
-    aggregate: DataFrame, keys: Sequence[str], location: str, trigger: str, keep_when: Column | None = None
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    location: str,
+    trigger: str,
+    keep_when: Column | None = None,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Mirror a streaming aggregate in a table, by upserting the groups that each batch changes.
 
@@ -62,27 +93,27 @@ def start_upserting(
     table = UpsertTable(aggregate.sparkSession, location, aggregate.schema, keys)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.claim(stream_id(changed))
         table.upsert(changed, batch_id, None if keep_when is None else ~keep_when)
 
-    return LiveTable(start_batches(aggregate, upsert, f"{location}/checkpoint", trigger, "update"), table.read)
+    query = start_batches(aggregate, upsert, f"{location}/checkpoint", trigger, "update", state_partitions)
+    return LiveTable(query, table.read)
 
 
-def stream_id(batch: DataFrame) -> str:
-    """The id of the query that is processing ``batch``. It lasts as long as the query's checkpoint."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, state_partitions: int | None
+) -> StreamingQuery:
     pace = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    with _streaming_defaults(spark):
+    with _streaming_settings(spark, state_partitions):
         return writer.trigger(**pace).option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def _streaming_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Where the session leaves it open, keep state off the heap and in one partition per core.
 
-    A query copies the session's settings when it starts, so they are withdrawn again right after.
+    A checkpoint keeps its first number of partitions for good, so a cluster that starts small should name
+    ``state_partitions``. A query copies the session's settings when it starts; they are withdrawn right after.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -90,11 +121,16 @@ def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
+    before = {name: spark.conf.get(name, None) for name in defaults}
+    changes = {name: value for name, value in defaults.items() if before[name] is None}
+    if state_partitions:
+        changes["spark.sql.shuffle.partitions"] = str(state_partitions)
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
+        for name in changes:
             spark.conf.unset(name)
+            if before[name] is not None:
+                spark.conf.set(name, before[name])

@@ -13,7 +13,8 @@ from tests.builders import at, dense, record, vector
 
 NAN, INF = float("nan"), float("inf")
 GROWING_TABLES = ("traffic_messages", "connection_history", "record_lines", "training_lines", "embeddings")
-FIXED_TABLES = ("cluster_centers", "cluster_stats_lines", "model_versions", "model_clusters", "subscriptions")
+FIXED_TABLES = ("cluster_centers", "cluster_stats_lines", "model_versions", "model_clusters")
+FIXED_TABLES += ("subscriptions", "training_deliveries")
 
 ODD_NAMES = [
     " ",
@@ -155,6 +156,7 @@ def _awkward_rows() -> dict[str, list[tuple]]:
             (-number, [-3, 7][number % 2], ["", "_a/b=c"][number % 3 % 2], line)
             for number, line in enumerate(vectors)
         ],
+        "training_deliveries": [(99, None)],
         "embeddings": [(-1, None, 0), (-2, [1.0], 0), (-3, [NAN] * 64, 0), (-4, [None] * 64, 0)],
         "cluster_centers": [
             (-5, vector(90_000.5), 1.0),

@@ -6,9 +6,11 @@ import pytest
 
 from strayflow.cli import main
 from strayflow.sinks.batches import DetectorOutput
+from strayflow.sinks.objects import ChunkedExport
 from strayflow.sources.models import CENTERS_SCHEMA
 from strayflow.sources.tables import SCHEMAS
 from strayflow.storage.model_store import ModelStore
+from strayflow.storage.tables import read_table
 from tests.awkward import connection
 from tests.builders import at, frame, record, rows_of, vector
 
@@ -38,7 +40,7 @@ def test_import_send_detect_show_and_compact(spark, run, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "anomalous" in shown and "tcp" not in shown
     run("compact --output ~/out")
-    assert spark.read.parquet(str(tmp_path / "out/compact")).count() == 2
+    assert read_table(spark, str(tmp_path / "out/compact")).count() == 2
 
 
 def test_monitors_and_subscribers_follow_a_detector(spark, run, tmp_path):
@@ -85,10 +87,34 @@ def test_learn_augment_and_classify(spark, run, tmp_path, capsys):
     run("learn --history ~/history --store ~/store --k 2")
     run("augment --records ~/records.txt --factor 4 --output ~/more")
     run(f"classify --records {capsys.readouterr().out} --store ~/store --output ~/judged")
-    judged = spark.read.parquet(str(tmp_path / "judged"))
+    judged = read_table(spark, str(tmp_path / "judged"))
     assert rows_of(judged, "channel", "verdict") == [("tcp.http", "normal")] * 4 + [("udp.http", "anomalous")] * 4
 
 
 def test_a_ready_made_query(spark, run, tmp_path, data_root):
     run(f"query channel_anomaly_counts --data {data_root}/sf0.001 --save ~/counts")
-    assert spark.read.parquet(str(tmp_path / "counts")).where("anomalies > 0").count() > 0
+    assert read_table(spark, str(tmp_path / "counts")).where("anomalies > 0").count() > 0
+
+
+def test_run_with_write_back_keeps_what_both_writers_learn(spark, run, tmp_path):
+    run("deliver --history ~/history --training-folder ~/training --output ~/incomplete")
+    run("send --records ~/records.txt --broker ~/broker")
+    run("run --broker ~/broker --training-folder ~/training --output ~/app --k 1 --write-back --trigger available-now")
+    model = ModelStore(spark, str(tmp_path / "app/models")).latest().model
+    assert (model.weights[0], model.centers[0, 0]) == (6, pytest.approx(250 / 6))
+
+
+def test_retrain_releases_a_better_model_once(spark, run, tmp_path):
+    (tmp_path / "labelled.txt").write_text(f"{record('normal.', duration=3)}\n{record('probe.', duration=200)}\n")
+    run("import-model --centers ~/centers --statistics ~/statistics.txt --store ~/store")
+    for winner in ("candidate", "incumbent"):
+        run("retrain --store ~/store --history ~/history --records ~/labelled.txt --output ~/trial")
+        assert set(rows_of(read_table(spark, str(tmp_path / "trial/report")).where("deployed"), "model")) == {(winner,)}
+        newest = ModelStore(spark, str(tmp_path / "store")).latest()
+        assert (newest.number, newest.model.centers[:, 0].tolist()) == (1, [2, 102])
+
+
+def test_upload(spark, run, tmp_path):
+    run("upload --records ~/records.txt --bucket ~ --name capture --output ~/rejects")
+    assert ChunkedExport(str(tmp_path), "capture").read(spark).count() == 2
+    assert rows_of(read_table(spark, str(tmp_path / "rejects")), "raw_text") == [("junk",)]

@@ -136,6 +136,21 @@ def test_credentials_reach_the_clients_but_no_log(monkeypatch):
     assert "made-up-secret" not in repr(server) + repr(kafka)
 
 
+def test_kafka_reads_from_the_start_unless_told_otherwise():
+    # The host is made up for the test.
+    servers = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    kafka = brokers.open_broker("kafka://broker.invalid:9092")
+    assert kafka.reader_options(["a", "b"]) == {**servers, "subscribe": "a,b", "startingOffsets": "earliest"}
+    assert kafka.writer_options() == servers
+    impatient = brokers.open_broker("kafka://broker.invalid:9092", {"startingOffsets": "latest"})
+    assert impatient.reader_options(["a"])["startingOffsets"] == "latest"
+
+
+def test_topics_keep_their_numbers_however_they_are_listed(spark, tmp_path):
+    assert brokers.register_topics(spark, str(tmp_path), ["b", "a"]) == ["b", "a"]
+    assert brokers.register_topics(spark, str(tmp_path), ["c", "a"]) == ["b", "a", "c"]
+
+
 def test_each_sending_gets_new_message_ids(spark, broker):
     for line in ("first", "second"):
         broker.send(brokers.to_outgoing(frame(spark, "no bigint, line string", [(0, line)]), "a", "no", F.lit(1)))
@@ -217,7 +232,6 @@ def test_no_delivery_is_applied_twice(spark, folder, tmp_path):
     quarantine = VectorQuarantine(spark, str(tmp_path / "trainer/quarantine"))
     assert rows_of(quarantine.read(), "delivery_no", "reason") == [(2, "brackets"), (3, "length")]
 
-    (tmp_path / "training/loose.txt").write_text("")
     run(store, location="with-a-new-checkpoint")
     assert store.latest().number == 3
 
@@ -272,7 +286,9 @@ def assert_every_message_is_judged_once(judged, inputs):
 
 
 def test_the_whole_application(spark, awkward_data):
-    assert_every_message_is_judged_once(detector_application(spark, awkward_data), Inputs(spark, awkward_data))
+    judged = detector_application(spark, awkward_data)
+    assert_every_message_is_judged_once(judged, Inputs(spark, awkward_data))
+    assert rows_of(judged.where("provisional").select("model_version").distinct()) == [(0,)]
     assert not spark.streams.active
 
 

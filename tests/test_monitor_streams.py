@@ -8,7 +8,7 @@ from strayflow.functions.clock import HOUR
 from strayflow.operators.scoring import classify, score_lines
 from strayflow.sources.brokers import FolderBroker
 from strayflow.sources.tables import SCHEMAS
-from strayflow.storage.folders import NumberedFolders
+from strayflow.storage.folders import ForeignOutputError, NumberedFolders
 from strayflow.streaming import monitors
 from strayflow.streaming.running import AVAILABLE_NOW, start_appending
 from tests.builders import at, duration_model, frame, message, messages, rows_of
@@ -36,7 +36,8 @@ def feed(spark, tmp_path, monkeypatch):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(NumberedFolders, "save", save_and_stop)
                 start(judged, **options).result()
-        return start(judged, **options).result()
+        run.live = start(judged, **options)
+        return run.live.result()
 
     return run
 
@@ -51,6 +52,23 @@ def test_a_horizon_closes_old_windows_but_keeps_their_rows(feed):
     feed(monitors.start_channel_windows, message(1, 1), message(2, 200, sent=9999), horizon=HOUR)
     table = feed(monitors.start_channel_windows, message(3, 201, sent=1), message(4, 201, sent=170), horizon=HOUR)
     assert rows_of(table, "window_start", "records") == [(at(0), 1), (at(170), 1), (at(200), 1)]
+    assert feed.live.dropped_as_late() == 1
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, feed):
+    feed(monitors.start_channel_status, message(1), state_partitions=3)
+    assert feed.live.query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("kind", ["channel_status", "alerts", "bursts", "subscriber_feed"])
+def test_a_monitor_that_lost_its_checkpoint_refuses_its_old_table(spark, feed, tmp_path, kind):
+    everything = frame(spark, SCHEMAS["subscriptions"], [(1, 7, None, None, at(0), None)])
+    options = {"subscriptions": lambda: everything} if kind == "subscriber_feed" else {}
+    feed(getattr(monitors, f"start_{kind}"), anomaly(1), **options)
+    (tmp_path / "table/checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises((StreamingQueryException, ForeignOutputError), match="another checkpoint"):
+        feed(getattr(monitors, f"start_{kind}"), anomaly(2), **options)
 
 
 def test_an_alert_is_withdrawn_when_its_window_is_diluted(feed):
@@ -92,6 +110,25 @@ def test_bursts_grow_and_merge_across_batches(feed):
     ]
 
 
+def test_a_burst_grows_across_midnight_and_leaves_older_days_alone(feed, tmp_path):
+    feed(monitors.start_bursts, anomaly(1, -9000), anomaly(2, 178))
+    old_day = min(tmp_path.glob("table/days/day=*"))
+    before = sorted(old_day.rglob("*"))
+    table = feed(monitors.start_bursts, anomaly(3, 182), crash=True)
+    assert rows_of(table, "first_at", "last_at", "anomalies") == [(at(-9000), at(-9000), 1), (at(178), at(182), 2)]
+    assert sorted(old_day.rglob("*")) == before
+
+
+def test_a_feed_compares_a_batch_only_with_those_it_overlaps(spark, feed, monkeypatch):
+    options = {"subscriptions": lambda: frame(spark, SCHEMAS["subscriptions"], [(1, 7, None, None, at(0), None)])}
+    for number in (1, 2):
+        feed(monitors.start_subscriber_feed, message(number, number), **options)
+    compared, read = [], NumberedFolders.read
+    monkeypatch.setattr(NumberedFolders, "read", lambda *given: compared.extend(given[2:]) or read(*given))
+    table = feed(monitors.start_subscriber_feed, message(1, 1), message(3, 500), **options)
+    assert compared == [[0]] and rows_of(table, "message_id") == [(1,), (2,), (3,)]
+
+
 def test_subscribers_get_each_message_once_and_may_join_later(spark, feed):
     rows = []
     options = {"subscriptions": lambda: frame(spark, SCHEMAS["subscriptions"], rows)}

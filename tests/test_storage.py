@@ -24,7 +24,7 @@ from strayflow.storage.folders import NumberedFolders
 from strayflow.storage.model_store import ModelStore, ModelVersion, Progress
 from strayflow.storage.scratch import materialize, shared_root
 from strayflow.storage.statistics_file import publish_statistics, read_statistics_lines
-from strayflow.storage.tables import UpsertTable
+from strayflow.storage.tables import UpsertTable, read_table
 from tests.awkward import connection
 from tests.builders import at, duration_model, frame, message, messages, rows_of, vector
 
@@ -114,13 +114,13 @@ def test_deliveries_add_up_and_their_numbers_read_back_exactly(spark, tmp_path):
     assert [deliver_training_set(history, folder, str(tmp_path / "aside")) for _ in range(2)] == [1, 2]
     read_back = rows_of(parse_vectors(folder.read()), "delivery_no", F.col("features")[21])
     assert read_back == [(number, rate) for number in (1, 2) for rate in sorted(rates)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "aside/version=1")), "record_id") == [(9,)]
+    assert rows_of(read_table(spark, str(tmp_path / "aside")), "record_id") == [(9,)]
 
 
 def test_bootstrap_writes_a_statistics_file_for_the_clusters_with_rows(spark, tmp_path):
     rows = [connection(number, duration=duration) for number, duration in enumerate([1, 3, 110])]
     bootstrap_model(frame(spark, SCHEMAS["connection_history"], rows), duration_model(), 2, str(tmp_path))
-    [file] = tmp_path.glob("statistics/*/part-*")
+    [file] = tmp_path.glob("statistics/**/part-*")
     assert file.read_text() == "0,1.0,0.0\n1,0.0,0.0\n"
     assert ModelStore(spark, str(tmp_path / "models")).latest().model.centers[:, 0].tolist() == [2, 110, 1000]
 
@@ -165,3 +165,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_rescore_with_nothing_stale_scores_and_writes_nothing(spark, tmp_path, monkeypatch):
+    table, feed = VerdictTable(spark, str(tmp_path)), messages(spark, message(1), message(2))
+    table.rescore(feed, ModelVersion(1, duration_model()))
+    scored, judge, written = [], VerdictTable._judge, sorted(tmp_path.rglob("*"))
+    monkeypatch.setattr(VerdictTable, "_judge", lambda *given: scored.append(given[1].count()) or judge(*given))
+    table.rescore(feed, ModelVersion(1, duration_model()))
+    assert scored == [0] and sorted(tmp_path.rglob("*")) == written
