@@ -65,3 +65,14 @@ def test_wide_projections_stay_small_enough_for_the_jvm_to_compile(spark, data,
         format_records(inputs.read("connection_history")).select("line", "reason"),
     ):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen")))) < 8000
+
+
+def test_per_channel_scoring_is_one_visit_to_python_without_centres_on_the_rows(spark, data, explain):
+    plan = explain(QUERIES["per_channel_detection"](spark, data))
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+    assert "packed_centers" not in plan and "features" not in plan
+
+
+def test_no_vector_enters_the_sketch_aggregate(spark, data, explain):
+    plan = explain(QUERIES["approx_distinct_patterns"](spark, data))
+    assert "ObjectHashAggregate" in plan and not re.search(r"Aggregate\nInput \[\d+\]: .*features#", plan)
