@@ -32,7 +32,8 @@ def code_lengths(grams: DataFrame, depth: int, bench: Workbench) -> DataFrame:
         (gram - byte + F.call_function("shiftright", byte + 0x100, place + 1)).alias("node"),
         F.getbit(gram, place).alias("bit"),
     )
-    tallies = F.sum(F.col("count") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("count") * F.col("bit")).alias("ones")
+    ones = F.col("count") * F.col("bit")
+    tallies = F.sum(F.col("count") - ones).alias("zeros"), F.sum(ones).alias("ones")
     deepest = decisions.groupBy("node").agg(*tallies).withColumns({"log_weighted": _log_estimate(), "own": F.lit(1.0)})
     levels = [bench.table(deepest)]
     for level in reversed(range(depth)):
@@ -61,7 +62,7 @@ def _weighted_parents(children: DataFrame, level: int) -> DataFrame:
 
 
 def _mixed(nodes: DataFrame) -> DataFrame:
-    """Add each node's share to its ancestors' chances of a ``zero`` and a ``one``; the ``rest`` goes to its children."""
+    """Add each node's share to its ancestors' chances of ``zero`` and ``one``; the ``rest`` goes to its children."""
     share = F.col("rest") * F.col("own") / (F.col("zeros") + F.col("ones") + 1)
     return nodes.select(
         "node",

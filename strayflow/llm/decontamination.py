@@ -165,7 +165,8 @@ class PatternIndex:
         edits, end = np.empty((2, len(band)), np.int64)
         for at in range(0, len(band), _BANDS_AT_ONCE):
             some = slice(at, at + _BANDS_AT_ONCE)
-            edits[some], end[some] = self._align(symbols, pattern[some], low[some], bounds[text[some]], bounds[text[some] + 1])
+            borders = bounds[text[some]], bounds[text[some] + 1]
+            edits[some], end[some] = self._align(symbols, pattern[some], low[some], *borders)
         found = np.flatnonzero(edits <= self._edits[pattern])
         found = found[np.lexsort((self._item_ids[pattern[found]], text[found]))]
         text, pattern, edits = text[found], pattern[found], edits[found]

@@ -95,9 +95,9 @@ def _derivatives(content: bytes) -> list[dict]:
 
     derived = [] if text is None else [_linked(source, "conversion", "text/plain; charset=utf-8", text)]
     sibling = derived[0]["WARC-Record-ID"] if derived else None
-    derived.insert(0, _linked(source, "metadata", "application/json", json.dumps(envelope, ensure_ascii=False), sibling))
+    metadata = _linked(source, "metadata", "application/json", json.dumps(envelope, ensure_ascii=False), sibling)
     shared = {"source_payload_digest": described["Entity-Digest"], "problem": problem}
-    return [_row(record) | shared for record in derived]
+    return [_row(record) | shared for record in (metadata, *derived)]
 
 
 def _row(record: Record) -> dict:
@@ -180,4 +180,5 @@ def _page_metadata(page: Page) -> dict:
         for name in ("href", "src")
         if name in attributes
     ]
-    return {"Title": page.title, "Metas": [attributes for tag, attributes in references if tag == "meta"], "Links": links}
+    metas = [attributes for tag, attributes in references if tag == "meta"]
+    return {"Title": page.title, "Metas": metas, "Links": links}

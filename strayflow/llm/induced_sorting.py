@@ -111,7 +111,8 @@ class _Level:
         shared = np.zeros(len(left), left.dtype)
         active, matched = np.flatnonzero(at_most), 0
         while len(active):
-            active = active[self._text.take(left.take(active) + matched) == self._text.take(right.take(active) + matched)]
+            one, other = (self._text.take(side.take(active) + matched) for side in (left, right))
+            active = active[one == other]
             matched += 1
             shared[active] = matched
             active = active[at_most.take(active) > matched]

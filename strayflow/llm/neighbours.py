@@ -73,7 +73,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     def finite(value: Column) -> Column:
         return F.abs(value) < math.inf
 
-    rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("width")).dropna(subset="vec_id")
+    rows = rows.dropna(subset="vec_id")
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("width"))
     return rows.where(F.forall("embedding", finite) & F.exists("embedding", lambda value: value != 0))
 
 

@@ -31,7 +31,7 @@ class ShingleSets:
 
     @staticmethod
     def of_texts(texts: Texts, width: int) -> ShingleSets:
-        """Runs of ``width`` words with A-Z lowered; a text with fewer words is one shingle, and one without is empty."""
+        """Runs of ``width`` words with A-Z lowered. Fewer words make one shingle, and no words make none."""
         texts = texts.lowered()
         words = texts.words()
         counts = np.diff(words.bounds)

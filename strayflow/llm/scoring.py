@@ -98,15 +98,16 @@ def _usage(block: pa.Table, depth: int) -> pa.Table:
                 distinct, counts = pc.value_counts(values).flatten()
                 tallies[unit].append(pa.table({unit: distinct, "count": pc.multiply(counts, weight)}))
     totals = [
-        pa.concat_tables(parts).group_by(unit, use_threads=False).aggregate([("count", "sum")]).rename_columns([unit, "count"])
+        pa.concat_tables(parts).group_by(unit, use_threads=False).aggregate([("count", "sum")])
         for unit, parts in tallies.items()
     ]
-    usage = pa.concat_tables(totals, promote_options="default")
+    usage = pa.concat_tables(totals, promote_options="default").rename_columns({"count_sum": "count"})
     return usage.append_column("block", pa.repeat(block["block"][0], len(usage))).select(_USAGE)
 
 
 def _scores(block: pa.Table, excerpt: pa.Table, depth: int, tokens: int, vocabulary: int) -> pa.Table:
-    words, grams = (excerpt.select(columns).drop_null().combine_chunks() for columns in (["word", "count"], ["gram", "bits"]))
+    words = excerpt.select(["word", "count"]).drop_null().combine_chunks()
+    grams = excerpt.select(["gram", "bits"]).drop_null().combine_chunks()
     word_counts, gram_bits = np.append(words["count"].to_numpy(), 0), grams["bits"].to_numpy()
     word_scores = np.log10((word_counts + 1) / (tokens + vocabulary + 1))
     scored = []

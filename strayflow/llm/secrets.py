@@ -46,8 +46,9 @@ class CharacterClass:
         return Rule(self.kind, f"{member}{{{self.window},}}")
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -139,7 +140,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         enters, leaves, counts = move["enters"], move["leaves"], state["counts"]
         lost = F.when(leaves >= 0, F.get(gain, F.get(counts, leaves) - 1)).otherwise(0.0)
         mass = state["mass"] - lost + F.get(gain, F.get(counts, enters) - (enters == leaves).cast("int"))
-        moved = F.transform(counts, lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int"))
+        moved = F.transform(counts, lambda count, at: count + (at == enters).cast("int") - (at == leaves).cast("int"))
         least = F.when(move["full"], F.least(state["least"], mass)).otherwise(state["least"])
         return F.struct(moved.alias("counts"), mass.alias("mass"), least.alias("least"))
 
@@ -168,18 +169,15 @@ def _find(text: Column, rule: Rule, order: int, accept: Callable[[Column], Colum
     between them. That is done only for the few texts that hold an accepted secret.
     """
 
+    def span_of(end: Column, length: Column) -> Column:
+        fields = {"start": end - length, "order": F.lit(order), "end": end, "kind": F.lit(rule.kind)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def locate(lengths: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(lengths))
         ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(
-            ends,
-            lengths,
-            lambda end, length: F.struct(
-                (end - length).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")
-            ),
-        )
-        accepted = F.filter(spans, lambda span: span["start"].isNotNull())
+        accepted = F.filter(F.zip_with(ends, lengths, span_of), lambda span: span["start"].isNotNull())
         return F.when(F.exists(lengths, lambda length: length.isNotNull()), accepted).otherwise(F.array())
 
     secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
@@ -211,10 +209,11 @@ def _running_sums(numbers: Column) -> Column:
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals of one or more numbers, none negative. Appending copies an array, so it is done in blocks."""
 
+    def extended(totals: Column, value: Column) -> Column:
+        return F.array_append(totals, combine(F.element_at(totals, -1), value))
+
     def from_zero(values: Column) -> Column:
-        return F.aggregate(
-            values, F.array(F.lit(0)), lambda totals, value: F.array_append(totals, combine(F.element_at(totals, -1), value))
-        )
+        return F.aggregate(values, F.array(F.lit(0)), extended)
 
     def by_block(values: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUM_BLOCK))

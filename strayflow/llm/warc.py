@@ -63,7 +63,8 @@ class Record:
     def build(fields: dict[str, str | None], block: bytes) -> Record:
         """A record with the given fields, less those that are None, and its block's digest and length."""
         fields = fields | {"WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
-        return Record([(name, _LINE_BREAK.sub(" ", value)) for name, value in fields.items() if value is not None], block)
+        headers = [(name, _LINE_BREAK.sub(" ", value)) for name, value in fields.items() if value is not None]
+        return Record(headers, block)
 
     @staticmethod
     def parse(content: bytes) -> Record:
@@ -115,7 +116,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"]):
                 for records in _in_portions(_records_in(content.as_buffer())):
-                    yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": pa.array(records, pa.binary())})
+                    yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": records})
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(split, "file string, record binary")

@@ -64,7 +64,8 @@ def test_the_filter_loses_no_match_of_a_full_alignment(spark, tolerance, monkeyp
 
 def test_a_leak_at_the_end_of_a_very_long_text_is_located(spark):
     item, lead = prose(40, "item"), "😀 " + prose(150_000, "lead") + "... "
-    [row] = find_leaks(documents(spark, [lead + item + "!"]), items(spark, [(7, item), (7, item), (None, item)])).collect()
+    benchmark = items(spark, [(7, item), (7, item), (None, item)])
+    [row] = find_leaks(documents(spark, [lead + item + "!"]), benchmark).collect()
     assert list(map(tuple, row.leaks)) == [(7, 0, len(lead), len(lead + item))]
 
 
@@ -75,7 +76,7 @@ def test_filtering_keeps_clean_rows_whole_whatever_the_page_size(spark, page_byt
     docs = documents(spark, [None, prose(50, "clean"), " ".join(benchmark), benchmark[3], (1, prose(50, "clean"))])
     kept = drop_contaminated(docs, items(spark, benchmark))
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 1]
-    leaks = {row.doc_id: [leak.item_id for leak in row.leaks] for row in find_leaks(docs, items(spark, benchmark)).collect()}
+    leaks = dict(find_leaks(docs, items(spark, benchmark)).select("doc_id", "leaks.item_id").collect())
     assert leaks == {0: [], 1: [], 2: [0, 1, 2, 3, 4], 3: [3]}
 
 

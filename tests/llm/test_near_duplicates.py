@@ -81,7 +81,7 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 
 def test_filtering_keeps_the_first_of_each_class_and_all_blank_texts(spark):
-    docs = documents(spark, [None, None, "", prose(80, 1), prose(80, 1).upper().lower(), prose(78, 1), (2, ""), (None, "x")])
+    docs = documents(spark, [None, None, "", prose(80, 1), prose(80, 1), prose(78, 1), (2, ""), (None, "x")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 2, 3]
 

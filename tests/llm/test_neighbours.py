@@ -9,7 +9,8 @@ from strayflow.llm.queries import embedding_neighbours, read_table
 
 
 def vectors(spark, rows):
-    return spark.createDataFrame([(*row, 0, 0) for row in rows], "vec_id long, embedding array<float>, rank int, shard int")
+    schema = "vec_id long, embedding array<float>, rank int, shard int"
+    return spark.createDataFrame([(*row, 0, 0) for row in rows], schema)
 
 
 def test_chi_square_quantiles_match_the_tables():
@@ -27,7 +28,7 @@ def test_the_tree_gives_every_point_once_in_order_of_distance():
 def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     draw, met, outward = np.random.default_rng(1), [], KdTree.outward
     data = draw.normal(size=(200, 64)).repeat(40, axis=0) + draw.normal(scale=0.2, size=(8000, 64))
-    monkeypatch.setattr(KdTree, "outward", lambda *given: (met.append(len(batch[0])) or batch for batch in outward(*given)))
+    monkeypatch.setattr(KdTree, "outward", lambda *given: (met.append(len(due[0])) or due for due in outward(*given)))
     ids, _ = ProjectedIndex(np.arange(8000), data, 12, seed=0).search(data[0], 0, 10, chi_square_quantile(0.97, 12))
     assert list(ids) == list(np.argsort(np.linalg.norm(data - data[0], axis=1))[1:11]) and sum(met) < 400
 
@@ -53,9 +54,11 @@ def test_ties_go_to_small_ids_and_odd_vectors_take_no_part(spark):
     table = vectors(spark, rows + [(number, [1.0, 2.0]) for number in range(500, 9, -1)])
     found = sorted(map(tuple, nearest_neighbours(table, table.where("vec_id <= 10"), k=3).collect()))
     assert found == [(6, 1, 7, 3.0), (7, 1, 6, 3.0), (10, 1, 11, 0.0), (10, 2, 12, 0.0), (10, 3, 13, 0.0)]
-    assert nearest_neighbours(vectors(spark, []), table).count() == nearest_neighbours(table, vectors(spark, [])).count() == 0
+    none = vectors(spark, [])
+    assert nearest_neighbours(none, table).count() == nearest_neighbours(table, none).count() == 0
 
 
 def test_repeated_rows_count_once(spark):
     table = vectors(spark, [(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [5.0])])
-    assert sorted(map(tuple, nearest_neighbours(table, table.where("vec_id = 0")).collect())) == [(0, 1, 1, 1), (0, 2, 2, 4)]
+    found = nearest_neighbours(table, table.where("vec_id = 0"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1), (0, 2, 2, 4)]

@@ -66,7 +66,7 @@ def test_scores_equal_sequential_weighting(spark, depth):
 def test_without_training_every_byte_costs_eight_bits(spark):
     docs = documents(spark, [None, prose(200_000, 0), (0, None), (None, "no id")])
     rows = score_documents(docs, F.lit(True), depth=1).collect()
-    assert sorted((row.n_tokens, row.n_known, row.base_score) for row in rows) == [(1, 0, 0), (1, 0, 0), (200_001, 0, 0)]
+    assert sorted(row[2:6] for row in rows) == [(1, 0, 0, 0), (1, 0, 0, 0), (200_001, 0, 0, 0)]
     assert [row.bits_per_byte for row in rows] == pytest.approx([8] * 3)
     assert score_documents(documents(spark, []), depth=1).count() == 0
 

@@ -57,7 +57,7 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
 def test_the_entropy_scan_adds_random_strings_and_spares_allowed_ones(spark):
     harmless = "3f2b8c1e-9d47-4a65-b0c3-7e1f5a9d2c84 QuickBrownFoxJumpsOverLazyDogs 90817263549081726354 " + "ab" * 11
     texts = [f"😀 {RANDOM_KEY}.", f"id {UPPER_HEX}", harmless, f"{RANDOM_KEY}EXAMPLE", f"token={RANDOM_KEY}"]
-    found = {doc_id: list(map(tuple, row.secrets)) for doc_id, row in by_id(scan_secrets(documents(spark, texts))).items()}
+    found = {row.doc_id: list(map(tuple, row.secrets)) for row in scan_secrets(documents(spark, texts)).collect()}
     assert found == {0: [("entropy_base64", 2, 30)], 1: [("entropy_hex", 3, 25)], 2: [], 3: [], 4: [("assign", 6, 34)]}
     unguarded = by_id(scan_secrets(documents(spark, texts), SecretScanner(allow_list=())))
     assert unguarded[2].secrets and unguarded[3].secrets
