@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -54,9 +55,9 @@ class BlockDescriber:
         return np.hstack([path_bits, words, np.array(figures)], dtype=np.float32)
 
     def declared_labels(self, page: Page) -> np.ndarray:
-        """Which blocks the page's own markup puts into its article and into no other region."""
-        inherited = self._paths(page)[1]
-        return np.array([inherited[block.element] & _ANY_REGION == _ARTICLE for block in page.blocks], bool)
+        """Which blocks the page's own markup puts into an ``article`` element and into no other region."""
+        inherited, wanted = self._paths(page)[1], _ARTICLE | _TAG_BITS["article"]
+        return np.array([inherited[block.element] & (_ANY_REGION | wanted) == wanted for block in page.blocks], bool)
 
     def _paths(self, page: Page) -> tuple[list[int], list[int]]:
         """For each element, the set of its own names as bits, and that of its ancestors' names too."""
@@ -87,24 +88,27 @@ class BlockDescriber:
 
 def _layout_figures(page: Page) -> list[tuple]:
     elements = page.elements
+    # A block's container is the element around its paragraph, or its own element if that holds several blocks.
+    held = Counter(block.element for block in page.blocks)
+    containers = [block.element if held[block.element] > 1 else elements[block.element].parent for block in page.blocks]
     prose = [0.0] * len(elements)
-    for block in page.blocks:
-        prose[elements[block.element].parent] += len(block.text) * (1 - block.linked_share)
+    for block, container in zip(page.blocks, containers):
+        prose[container] += len(block.text) * (1 - block.linked_share)
     total, densest = sum(prose) + 1, prose.index(max(prose))
     in_densest = [densest == 0]
     for place, element in enumerate(elements[1:], start=1):
         in_densest.append(place == densest or in_densest[element.parent])
 
     figures = []
-    for block, following in zip(page.blocks, [*page.blocks[1:], None]):
+    for block, container, following in zip(page.blocks, containers, [*page.blocks[1:], None]):
         element = elements[block.element]
         entered, left = element.depth - block.shared_depth, element.depth - (following.shared_depth if following else 0)
         figures.append(
             (
                 min(math.log1p(len(block.text)), 7) / 3 - 1,
                 block.linked_share,
-                prose[element.parent] / total,
-                element.parent == densest,
+                prose[container] / total,
+                container == densest,
                 in_densest[block.element],
                 block.text[-1] in ".!?",
                 page.title.startswith(block.text),

@@ -27,7 +27,12 @@ _MAX_TEMPLATE_BLOCKS = 12
 
 
 def train_labeller(
-    pages: DataFrame, max_pages: int = 400, max_page_bytes: int = 100_000, templates: int = 3000, epochs: int = 5, seed: int = 0
+    pages: DataFrame,
+    max_pages: int = 400,
+    max_page_bytes: int = 100_000,
+    templates: int = 3000,
+    epochs: int = 5,
+    seed: int = 0,
 ) -> lstm.Parameters:
     """Train on at most ``max_pages`` pages of at most ``max_page_bytes``, drawn by hashed id, and on ``templates``.
 
@@ -47,7 +52,8 @@ def train_labeller(
         blocks = draw.choice(prose)
         template = Template(draw.choices(blocks, k=draw.randint(1, _MAX_TEMPLATE_BLOCKS)), filler, draw)
         labelled.append((read_page(template.markup), np.array(template.labels)))
-    return lstm.train([(describer.features([page]).astype(np.float16), labels) for page, labels in labelled], epochs, seed)
+    examples = [(describer.features([page]).astype(np.float16), labels) for page, labels in labelled]
+    return lstm.train(examples, epochs, seed)
 
 
 def extract_main_text(pages: DataFrame, labeller: lstm.Parameters) -> DataFrame:

@@ -28,12 +28,13 @@ _STOCK_PHRASES = {
 
 
 class Template:
-    """A random page around the blocks of ``article``: its ``markup``, and ``labels`` that tell which blocks they are."""
+    """A random page around the blocks of ``article``: its ``markup``, and ``labels`` that mark those blocks."""
 
     def __init__(self, article: Sequence[str], filler: Sequence[str], draw: random.Random) -> None:
         self._draw, self._filler = draw, filler
         self._style = draw.choice(["semantic", "named", "opaque"])
-        self._paragraph = "div" if self._chance(0.12) else "p"
+        self._paragraph = draw.choices(["p", "div", "br"], [8, 1, 1])[0]
+        self._in_tables = self._style != "semantic" and self._chance(0.15)
         self.labels: list[bool] = []
 
         headline = self._words(2, 12)
@@ -43,6 +44,7 @@ class Template:
             tag = "main" if self._style == "semantic" else "div"
             middle = self._box(middle, "article" if self._chance(0.4) else None, tag)
         body = before + middle + self._regions(footer=0.85, notice=0.15, sidebar=0.15, menu=0.1)
+        body = f"<table><tr>{body}</table>" if self._in_tables else body
         title = html.escape(headline if self._chance(0.7) else self._words(1, 5))
         self.markup = f"<html><title>{title}</title><body>{self._box(body) if self._chance(0.3) else body}"
 
@@ -58,7 +60,8 @@ class Template:
     def _leaf(self, tag: str, text: str, main: bool = False, linked: float = 0.0) -> str:
         self.labels.append(main)
         cut = round(len(text) * linked)
-        return f'<{tag}><a href="/">{html.escape(text[:cut])}</a>{html.escape(text[cut:])}</{tag}>'
+        content = f'<a href="/">{html.escape(text[:cut])}</a>{html.escape(text[cut:])}'
+        return f"{content}<br>" if tag == "br" else f"<{tag}>{content}</{tag}>"
 
     def _box(self, inner: str, region: str | None = None, tag: str | None = None) -> str:
         if self._style == "semantic" and region in _SEMANTIC_TAGS and not tag and self._chance(0.85):
@@ -66,6 +69,9 @@ class Template:
         names = [self._draw.choice([*_NEUTRAL_NAMES, "".join(self._draw.choices("bcfgkqxz", k=4))])] * self._chance(0.5)
         if region and self._style != "opaque" and self._chance(0.93):
             names.append(self._draw.choice(REGION_NAMES[region]))
+        if self._in_tables and not tag and self._chance(0.7):
+            cell = f'{"<tr>" * self._chance(0.6)}<td class="{" ".join(names)}">{inner}</td>'
+            return cell if self._style == "opaque" and self._chance(0.6) else f"<table>{cell}</table>"
         tag = tag or ("section" if self._chance(0.2) else "div")
         return f'<{tag} class="{" ".join(names)}">{inner}</{tag}>'
 
@@ -113,7 +119,8 @@ class Template:
         headings = ["h1", "div", "p"] if region == "header" else ["h2", "h3", "h4", "p", "div"]
         content = self._leaf(self._draw.choice(headings), phrase(4)) if self._chance(0.6) else ""
         if region == "comments":
-            signed, boxed, tag = self._chance(0.6), self._chance(0.8), self._draw.choice(["div", "div", "li", "article"])
+            signed, boxed = self._chance(0.6), self._chance(0.8)
+            tag = self._draw.choice(["div", "div", "li", "article"])
             for _ in self._times(1, 5):
                 author = self._leaf("div", self._words(1, 4), linked=self._draw.random()) if signed else ""
                 comment = author + self._leaf("p", self._words(4, 120))

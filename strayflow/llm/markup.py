@@ -61,7 +61,7 @@ def attributes_of(raw: str) -> dict[str, str]:
 
 
 def read_page(markup: str) -> Page:
-    """Blocks have their character references decoded, white space and line breaks as single spaces, and no margins."""
+    """Blocks have their character references decoded, and their white space trimmed or made single spaces."""
     reader, at = _Reader(), 0
     while match := _MARKUP.search(markup, at):
         if match.start() > at:
@@ -113,9 +113,7 @@ class _Reader:
             self.page.elements.append(Element(tag, raw_attributes, self._stack[-1], len(self._stack)))
             self._stack.append(len(self.page.elements) - 1)
             self._open_tags[tag] += 1
-        elif tag == "br":
-            self._pieces.append(" ")
-        elif tag == "hr":
+        elif tag in ("br", "hr"):
             self.end_block()
         elif tag in ("a", "img", "link", "meta"):
             self.page.references.append((tag, raw_attributes))

@@ -17,14 +17,18 @@ from tests.llm.corpus import by_id, plan_of, prose
 SITES = {
     "semantic": """<header><h1>{site}</h1><nav>{menu}</nav></header><main><article><header><h1>{headline}</h1></header>
         {paragraphs}</article><section id=comments><h2>{short}</h2><article><p>{other}</p></article><article><p>{other}
-        </article></section></main><aside><p>{other}</aside><form><p>{short}<input></form><footer><p>{short}</footer>""",
+        </article></section></main><aside><p>{other}</aside><form><p>{short}<input></form>
+        <footer><p>{short}</footer>""",
     "named": """<div class=cookie-bar>{short}</div><div id=top class=siteHeader><ul class=main-menu>{menu}</ul></div>
         <div id=content><div class="post hentry"><h1>{headline}</h1>{paragraphs}<div class=ad-slot>{short}</div>
         <div class=comment-list><p>{other}</p></div></div><div class=sidebar-right><p>{other}</p></div></div>
         <div id=page-footer>{short}</div>""",
-    "opaque": """<div class=x1><ul>{menu}</ul></div><div class=x2>{short}</div><div class=x3><div class=x4><h1>{headline}
-        </h1>{paragraphs}</div><div class=x5><h3>{site}</h3><div><div>{site}</div><p>{other}</p></div><div><div>{site}
+    "opaque": """<div class=x1><ul>{menu}</ul></div><div class=x2>{short}</div><div class=x3>
+        <div class=x4><h1>{headline}</h1>{paragraphs}</div><div class=x5><h3>{site}</h3>
+        <div><div>{site}</div><p>{other}</p></div><div><div>{site}
         </div><p>{short}</p></div></div></div><div class=x6><h3>{site}</h3><ul>{menu}</ul></div><div>© {short}</div>""",
+    "table": """<table><tr><td colspan=2>{site}<tr><td><ul>{menu}</ul><td><h1>{headline}</h1>{lines}
+        <tr><td colspan=2>© {short}</table>""",
 }
 
 
@@ -40,9 +44,11 @@ def article_of(markup: str) -> str:
 
 
 def site_page(layout: str, seed: int) -> tuple[str, str]:
-    headline, *paragraphs = [prose(6, seed), *(prose(25 + 9 * part, f"{seed} {part}") + "." for part in range(3 + seed % 4))]
+    headline = prose(6, seed)
+    paragraphs = [prose(25 + 9 * part, f"{seed} {part}") + "." for part in range(3 + seed % 4)]
     parts = {"site": prose(2, -seed), "short": prose(9, f"s{seed}"), "other": prose(40, f"o{seed}") + "."}
     parts["menu"] = "".join(f"<li><a href='/{entry}'>{prose(1, entry)}</a>" for entry in range(5))
+    parts["lines"] = "<br><br>".join(paragraphs)
     body = layout.format(headline=headline, paragraphs="".join(f"<p>{text}</p>" for text in paragraphs), **parts)
     return f"<title>{headline}</title><body class=has-sidebar>{body}", "\n".join([headline, *paragraphs])
 
@@ -50,7 +56,7 @@ def site_page(layout: str, seed: int) -> tuple[str, str]:
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p>a <b>b</b>c<br>d<p>e &amp;lt; &#233;\n\tf", ["a bc d", "e &lt; é f"]),
+        ("<p>a <b>b</b>c<br>d<p>e &amp;lt; &#233;\n\tf", ["a bc", "d", "e &lt; é f"]),
         ("<script>x='</p><p>'</SCRIPT ><style>p{}</style>t<!-- <p>no --> u", ["t u"]),
         ("<div title='a>b'>1 < 2</div></div></p>rest<hr>more<p", ["1 < 2", "rest", "more"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
@@ -89,7 +95,8 @@ def test_the_network_uses_context_on_both_sides():
         marks = np.column_stack([np.arange(12) == start, np.arange(12) == end]).astype(np.float32)
         examples.append((marks, np.isin(np.arange(12), [start - 1, end + 1])))
     parameters = lstm.train(examples[:600], epochs=10, seed=0)
-    assert all(((lstm.Pass(parameters, marks, np.array([12])).logits > 0) == labels).all() for marks, labels in examples[600:])
+    for marks, labels in examples[600:]:
+        assert np.array_equal(lstm.Pass(parameters, marks, np.array([12])).logits > 0, labels)
 
 
 def test_unseen_pages_give_exactly_their_article(spark, data_root, labeller):
@@ -109,7 +116,8 @@ def test_odd_and_very_long_pages(spark, labeller):
     paragraphs = [prose(12, seed) + "." for seed in range(4000)]
     long = f"<nav><a href=/>Home</a></nav><article><p>{'<p>'.join(paragraphs)}</article><footer>Imprint"
     rows = [(0, None, None), (1, "u", ""), (2, "u", "<div>" * 5000), (3, "u", long), (1, "u", ""), (None, "u", "<")]
-    pages = spark.createDataFrame([(*row, "clash") for row in rows], "page_id long, url string, html string, text string")
+    schema = "page_id long, url string, html string, text string"
+    pages = spark.createDataFrame([(*row, "clash") for row in rows], schema)
     extracted = extract_main_text(pages, labeller)
     assert "Exchange" not in plan_of(extracted)
     assert [row.text for row in extracted.collect()][:5] == ["", "", "", "\n".join(paragraphs), ""]
@@ -118,5 +126,6 @@ def test_odd_and_very_long_pages(spark, labeller):
 
 def test_the_query_counts_code_points(spark, data_root):
     folder = str(data_root / "sf0.001")
-    expected = [(page.page_id, page.url, article_of(page.html)) for page in read_table(spark, folder, "pages").collect()]
+    pages = read_table(spark, folder, "pages").collect()
+    expected = [(page.page_id, page.url, article_of(page.html)) for page in pages]
     assert sorted(map(tuple, page_articles(spark, folder).collect())) == sorted((*row, len(row[2])) for row in expected)
