@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strayflow.llm.frames import id_and_text, identified, let
 
 _SUM_BLOCK = 256
+_PAGE_CHARACTERS = 512
 
 
 @dataclass(frozen=True)
@@ -187,18 +188,22 @@ def _find(text: Column, rule: Rule, order: int, accept: Callable[[Column], Colum
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     """Join what lies between sorted spans by ``mask``. Spans that overlap or touch share one mask."""
 
-    def gaps(characters: Column, reach: Column) -> Column:
+    def gaps(pages: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = (F.floor(edge / _PAGE_CHARACTERS).cast("int") for edge in (start, end))
+            nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.substring(nearby, start % _PAGE_CHARACTERS + 1, end - start)
 
         def before(span: Column, place: Column) -> Column:
             start = F.coalesce(F.get(reach, place - 1), F.lit(0))
             return F.when((place == 0) | (span["start"] > start), between(start, span["start"]))
 
-        return F.array_append(F.transform(spans, before), between(F.element_at(reach, -1), F.size(characters)))
+        return F.array_append(F.transform(spans, before), between(F.element_at(reach, -1), F.length(text)))
 
     reaches = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
-    pieces = let(F.split(text, ""), lambda characters: let(reaches, lambda reach: gaps(characters, reach)))
+    # Spark counts code points from a string's start, so a long text is cut into pages that can be reached directly.
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}"), 0)
+    pieces = let(paged, lambda pages: let(reaches, lambda reach: gaps(pages, reach)))
     return F.array_join(pieces, mask)
 
 

@@ -74,6 +74,13 @@ def test_masking_replaces_exactly_the_spans_and_keeps_other_columns(spark):
         assert masked[doc_id].text == re.sub("§+", "§", marked)
 
 
+def test_a_text_of_megabytes_with_very_long_runs(spark):
+    harmless = "é😀 " * 500_000 + "Word" * 100_000 + " "
+    text = harmless + RANDOM_KEY * 2000 + " token=abcdef" * 50_000
+    [row] = mask_secrets(documents(spark, [text]), mask="§").collect()
+    assert row.text == harmless + "§" + " token=§" * 50_000
+
+
 def test_the_query_digests_the_rule_spans_without_python_or_a_shuffle(spark, data_root):
     folder = str(data_root / "sf0.01")
     findings = secret_findings(spark, folder)
