@@ -43,7 +43,7 @@ class Tolerance:
 
     error_rate: float = 0.08
     q: int = 10
-    window: int = 160
+    window: int = 100
     min_length: int = 40
 
     def __post_init__(self) -> None:
@@ -110,7 +110,8 @@ def _leaks_of(page: DataFrame, tolerance: Tolerance) -> Column:
             yield pa.concat_arrays([index.leaks(texts) for _, texts in Texts.of(column).chunks()])
 
     searcher = F.arrow_udf(search, f"array<{_LEAK}>")
-    return searcher(F.make_valid_utf8("text"))
+    # Marked so that Spark neither repeats it for a filter nor moves it in front of the spreading.
+    return searcher.asNondeterministic()(F.make_valid_utf8("text"))
 
 
 def _folding_table() -> np.ndarray:

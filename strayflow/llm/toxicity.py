@@ -133,7 +133,8 @@ def _rating(spark: SparkSession, model: SeverityModel) -> Column:
             yield pa.StructArray.from_arrays([chances @ grades, lists], ["severity", "probabilities"])
 
     rater = F.arrow_udf(rate, "severity double, probabilities array<double>")
-    return rater(F.make_valid_utf8("text"))
+    # Marked so that Spark neither repeats it for a filter nor moves it in front of the spreading.
+    return rater.asNondeterministic()(F.make_valid_utf8("text"))
 
 
 def text_features(column: pa.Array) -> Iterator[SparseRows]:
