@@ -70,6 +70,12 @@ def test_a_backtest_judges_a_day_by_the_days_before(spark, folder):
     assert rows_of(backtest) == [(at(-1260), 2, 2, 0, 0, 0, 0), (at(180), 3, 0, 2, 2, 1, 1)]
 
 
+def test_tuning_takes_the_smallest_multiplier_with_the_fewest_mistakes(spark, folder):
+    history = [*durations(6, 7, 30), connection(3, duration=9, label="probe.")]
+    tuned = QUERIES["tune_cluster_multipliers"](spark, folder(connection_history=history))
+    assert rows_of(tuned) == [(0, 4, 2, 7, 0, 1)]
+
+
 def test_redeliveries_are_no_drift(spark, folder):
     live = [message(1, duration=2), *[message(2, duration=10)] * 9]
     data = folder(connection_history=durations(0, 4), traffic_messages=live)
