@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.llm.components import connected_components
@@ -29,8 +29,9 @@ from strayflow.llm.vectorized import mix, run_starts
 from strayflow.operators.partitions import spread
 
 BUCKET_TEXT_BYTES = 8 << 20
-TILE_SHINGLES = 500_000
-_MIN_TILE_WEIGHT = 128
+TILE_SHINGLES = 250_000
+_MIN_TILE_WEIGHT = 500
+_PACKED = "bucket long, keys binary, owners binary"
 
 
 def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -47,7 +48,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     texts = id_and_text(docs)
     with Workbench(docs.sparkSession, "near-duplicates") as bench:
         sharing = bench.table(_shared_block_counts(texts, width, percent))
-        screened = bench.table(_screened(texts.join(sharing, "doc_id", "left"), width, percent))
+        # The counts grow with the corpus and are never broadcast; hashing them spares sorting the texts.
+        screened = bench.table(_screened(texts.join(sharing.hint("shuffle_hash"), "doc_id", "left"), width, percent))
         suspects = screened.where(F.col("digest").isNotNull())
         firsts = bench.table(suspects.groupBy("digest").agg(F.min("doc_id").alias("node")))
         sets = suspects.select("doc_id", "n_shingles", "shingles")
@@ -57,8 +59,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         to_hubs = bench.table(_links_to_hubs(cells, sets, percent))
         roots = connected_components(to_hubs.union(_links_in_cells(cells, to_hubs, sets, percent, bench)), bench)
 
-        classes = bench.table(firsts.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root")))
-        grouped = suspects.join(classes, "digest").select("doc_id", "n_shingles", F.col("root").alias("component_id"))
+        classes = firsts.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))
+        grouped = suspects.join(bench.table(classes), "digest").select("doc_id", "n_shingles", "component_id")
         alone = screened.where(F.col("digest").isNull()).select("doc_id", "n_shingles", "doc_id")
         return stored(grouped.union(alone), "classes")
 
@@ -75,6 +77,7 @@ def _shared_block_counts(texts: DataFrame, width: int, percent: int) -> DataFram
     There is about one key per two words, so keys are shuffled in packed arrays, a row per bucket and not per key.
     """
     buckets = parts_for(texts, F.octet_length("text"), BUCKET_TEXT_BYTES)
+    tally_buckets = -(-buckets // 2)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,34 +87,47 @@ def _shared_block_counts(texts: DataFrame, width: int, percent: int) -> DataFram
                     blocks = BlockKeys.of(ShingleSets.of_texts(chunk, width), percent)
                     keys.append(blocks.keys)
                     owners.append(np.repeat(doc_ids[some][blocks.owners], blocks.counts))
-                yield _packed_by_bucket(np.concatenate(keys), np.concatenate(owners), buckets)
+                yield _dealt_by_value(np.concatenate(keys), np.concatenate(owners), buckets)
 
-    def count(bucket: pa.Table) -> pa.Table:
-        keys, owners = (Texts.of(bucket[name]).data.view(np.int64) for name in ("keys", "owners"))
+    def match(bucket: pa.Table) -> pa.Table:
+        keys, owners = _unpacked(bucket)
         shared = _recurs(keys) | (keys >> 1 == 0)
-        odd, owners = keys[shared] & 1, owners[shared]
-        firsts = run_starts(owners)
-        return pa.table([owners[firsts], *np.add.reduceat([1 - odd, odd], firsts, axis=1)], ["doc_id", "even", "odd"])
+        return pa.table(_packed(keys[shared] & 1, owners[shared], mix(owners[shared].view(np.uint64)), tally_buckets))
 
-    packed = spread(texts).mapInArrow(deal, "bucket long, keys binary, owners binary")
-    counts = packed.groupBy("bucket").applyInArrow(count, "doc_id long, even long, odd long")
-    return counts.groupBy("doc_id").agg(F.sum("even").alias("even"), F.sum("odd").alias("odd"))
+    def tally(bucket: pa.Table) -> pa.Table:
+        odd, owners = _unpacked(bucket)
+        coded = pc.dictionary_encode(owners)
+        counts = np.bincount(2 * coded.indices.to_numpy() + odd, minlength=2 * len(coded.dictionary))
+        return pa.table({"doc_id": coded.dictionary, "even": counts[::2], "odd": counts[1::2]})
 
+    shared = spread(texts).mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(match, _PACKED)
+    return shared.groupBy("bucket").applyInArrow(tally, "doc_id long, even long, odd long")
 
-def _packed_by_bucket(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Deal keys out by value. Two of a kind prove it shared; further ones go as mere tallies, dealt by document."""
+
+def _dealt_by_value(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Two keys of a kind prove it shared, so further ones go as mere tallies: key 0 or 1, dealt by document."""
     recurring = np.flatnonzero(_recurs(keys))
     recurring = recurring[np.argsort(keys[recurring])]
     surplus = recurring[2:][keys[recurring[2:]] == keys[recurring[:-2]]]
-    route = keys.view(np.uint64) >> np.uint64(1)
-    route[surplus] = mix(owners[surplus].view(np.uint64))
+    routes = keys.view(np.uint64) >> np.uint64(32)
+    routes[surplus] = mix(owners[surplus].view(np.uint64))
     keys[surplus] &= 1
-    bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return _packed(keys, owners, routes, buckets)
+
+
+def _packed(keys: np.ndarray, owners: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket. Buckets are small, so the low half of a key will do: a collision only raises a count."""
+    bucket = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = run_starts(bucket[order])
-    bounds = 8 * np.append(firsts, len(order))
-    packed = [Texts(values[order].view(np.uint8), bounds).to_arrow() for values in (keys, owners)]
-    return pa.record_batch([bucket[order[firsts]].astype(np.int64), *packed], ["bucket", "keys", "owners"])
+    bounds = np.append(firsts, len(order))
+    packed = [Texts(each[order].view(np.uint8), each.itemsize * bounds) for each in (keys.astype(np.uint32), owners)]
+    columns = [bucket[order[firsts]].astype(np.int64), *(each.to_arrow() for each in packed)]
+    return pa.record_batch(columns, ["bucket", "keys", "owners"])
+
+
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return Texts.of(bucket["keys"]).data.view(np.uint32), Texts.of(bucket["owners"]).data.view(np.int64)
 
 
 def _recurs(keys: np.ndarray) -> np.ndarray:
@@ -147,9 +163,8 @@ def _cells(sets: DataFrame, percent: int, bench: Workbench) -> DataFrame:
                 blocks = BlockKeys.of(ShingleSets.of_column(batch["shingles"][rows]), percent)
                 sketches = batch[rows].select(["doc_id", "n_shingles"]).take(blocks.owners)
                 keys = pa.ListArray.from_arrays(np.append(0, blocks.counts.cumsum()).astype(np.int32), blocks.keys)
-                yield pa.record_batch(
-                    [*sketches.columns, blocks.bands, blocks.needed, keys], ["doc_id", "n_shingles", "band", "needed", "keys"]
-                )
+                columns = [*sketches.columns, blocks.bands, blocks.needed, keys]
+                yield pa.record_batch(columns, ["doc_id", "n_shingles", "band", "needed", "keys"])
 
     schema = "doc_id long, n_shingles long, band long, needed long, keys array<long>"
     sketches = bench.table(spread(sets).mapInArrow(keys_of, schema))
@@ -200,7 +215,8 @@ def _links_in_cells(cells: DataFrame, to_hubs: DataFrame, sets: DataFrame, perce
     loose = ~F.col("class").isin(F.col("hub"), F.col("hub_class"))
     label = F.when(loose, F.col("class")).otherwise(F.col("hub")).alias("class")
     members = bench.table(members.select("hub", "doc_id", "n_shingles", loose.alias("loose"), label))
-    sizes = members.groupBy("hub").agg(groups_of(F.col("loose")).alias("open"), groups_of(~F.col("loose")).alias("closed"))
+    groups = groups_of(F.col("loose")).alias("open"), groups_of(~F.col("loose")).alias("closed")
+    sizes = members.groupBy("hub").agg(*groups)
     members = members.join(bench.table(sizes.where(F.col("open") > 0)), "hub")
 
     # Loose members fill a cell's first `open` groups. A tile is two groups, of which at least one is among those.
