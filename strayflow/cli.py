@@ -174,8 +174,11 @@ def augment(spark: SparkSession, args: Namespace) -> None:
 
 def upload(spark: SparkSession, args: Namespace) -> None:
     """Export stored record files as numbered chunks to an object store, or finish an export that was interrupted."""
-    target = ChunkedExport(args.bucket, args.name)
-    export.upload_records(read_lines(spark, args.records), target, args.output, args.chunk_lines)
+    target, lines = ChunkedExport(args.bucket, args.name), read_lines(spark, args.records)
+    if args.copies is None:
+        export.upload_records(lines, target, args.output, args.chunk_lines)
+    else:
+        export.upload_augmented(lines, target, args.output, args.copies, args.seed, args.chunk_lines)
 
 
 def send(spark: SparkSession, args: Namespace) -> None:
@@ -245,6 +248,7 @@ _OPTIONS = {
     "--state-partitions": dict(type=int, help="partitions of a new monitor's state, fixed for its checkpoint's life"),
     "--bucket": dict(required=True, help="existing bucket, such as s3a://name, or a shared folder"),
     "--name": dict(default="records", help="name of the export within the bucket"),
+    "--copies": dict(type=int, help="upload this many perturbed copies of each record instead"),
     "--factor": dict(type=int, required=True, help="copies per record"),
     "--chunk-lines": dict(type=int, default=DEFAULT_CHUNK_LINES, help="most lines per file"),
     "--draws": dict(type=int, help="send this many lines, drawn with replacement"),
@@ -273,7 +277,7 @@ _COMMANDS = {
     classify: "--records --store --output --multiplier --strict",
     deliver: "--history --training-folder --output",
     augment: "--records --output --factor --seed --chunk-lines",
-    upload: "--records --bucket --name --chunk-lines --output",
+    upload: "--records --bucket --name --copies --seed --chunk-lines --output",
     send: "--records --broker --broker-option --topic --draws --producers --seed",
     show: "--output --protocol --service --rows",
     compact: "--output",

@@ -85,11 +85,29 @@ def upload_records(
     With ``max_chunks``, the run stops after uploading so many and commits nothing. A later run carries on from there.
     """
     screened = screen_records(lines.select("line_id", "line"), "line", fields=()).withColumn("line", strip("line"))
-    with cached(screened):
-        chunks = target.upload(screened.where("well_formed"), chunk_lines, max_chunks)
+    _upload(diagnose_records(screened), target, set_aside, chunk_lines, max_chunks)
+
+
+def upload_augmented(
+    lines: DataFrame,
+    target: ChunkedExport,
+    set_aside: str,
+    factor: int,
+    seed: int,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+) -> None:
+    """``upload_records`` for ``factor`` perturbed copies of each record."""
+    _upload(augment_lines(spread(lines), factor, seed), target, set_aside, chunk_lines, None)
+
+
+def _upload(
+    screened: DataFrame, target: ChunkedExport, set_aside: str, chunk_lines: int, max_chunks: int | None
+) -> None:
+    with cached(screened.select("line_id", "line", "well_formed", *RECORD_FAULT_COLUMNS)) as rows:
+        chunks = target.upload(rows.where("well_formed"), chunk_lines, max_chunks)
         if max_chunks is None:
-            rejects = diagnose_records(screened.where("NOT well_formed")).select("line_id", *RECORD_FAULT_COLUMNS)
-            _log.info("uploaded %d chunks; set aside %d rows", len(chunks), replace_table(rejects, set_aside).count())
+            rejects = replace_table(rows.where("NOT well_formed").select("line_id", *RECORD_FAULT_COLUMNS), set_aside)
+            _log.info("uploaded %d chunks; set aside %d rows", len(chunks), rejects.count())
             target.commit(chunks)
 
 

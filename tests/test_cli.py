@@ -114,7 +114,8 @@ def test_retrain_releases_a_better_model_once(spark, run, tmp_path):
         assert (newest.number, newest.model.centers[:, 0].tolist()) == (1, [2, 102])
 
 
-def test_upload(spark, run, tmp_path):
-    run("upload --records ~/records.txt --bucket ~ --name capture --output ~/rejects")
-    assert ChunkedExport(str(tmp_path), "capture").read(spark).count() == 2
+@pytest.mark.parametrize(("options", "lines"), [("", 2), ("--copies 5 --chunk-lines 3", 10)])
+def test_upload(spark, run, tmp_path, options, lines):
+    run(f"upload --records ~/records.txt --bucket ~ --name capture --output ~/rejects {options}")
+    assert ChunkedExport(str(tmp_path), "capture").read(spark).count() == lines
     assert rows_of(read_table(spark, str(tmp_path / "rejects")), "raw_text") == [("junk",)]
