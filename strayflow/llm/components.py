@@ -15,22 +15,18 @@ def connected_components(links: DataFrame, bench: Workbench) -> DataFrame:
     """
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
     edges = bench.table(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        least = _least_neighbours(edges, bench).withColumnRenamed("node", "root")
-        edges = bench.table(edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")))
-        moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        gathered = edges.join(_least_neighbours(edges, bench), "node")
-        edges = bench.table(gathered.select(moved.alias("node"), F.col("least").alias("root")).distinct())
+    # Minima are tables of their own, because Spark splits a skewed join only if neither side is an aggregate.
+    while not (tangled := bench.table(_tangled_nodes(edges))).isEmpty():
+        lifted = edges.join(tangled.withColumnRenamed("node", "root"), "root", "left")
+        edges = bench.table(lifted.select("node", F.coalesce("least", "root").alias("root")))
+        least = bench.table(edges.groupBy("node").agg(F.min("root").alias("least")))
+        moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node")
+        edges = bench.table(edges.join(least, "node").select(moved, F.col("least").alias("root")).distinct())
     return edges
 
 
-def _least_neighbours(edges: DataFrame, bench: Workbench) -> DataFrame:
-    """As a table of its own, because Spark splits a skewed join only if neither side is an aggregate."""
-    return bench.table(edges.groupBy("node").agg(F.min("root").alias("least")))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has no other edge."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
-    tangled = F.bool_or("points") & (F.count("*") > 1)
-    return not ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").count()
+def _tangled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that point somewhere and have another edge too, with their ``least`` neighbour. Stars have none."""
+    ends = edges.union(edges.select("root", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("edges"))
+    return nodes.where("least IS NOT NULL AND edges > 1").drop("edges")
