@@ -107,16 +107,16 @@ def adapt(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Follow a detector's verdicts, and keep one kind of table current under monitors/ in its output."""
+    state = {"horizon": args.horizon, "state_partitions": args.state_partitions}
     start = {
-        "windows": partial(monitors.start_channel_windows, horizon=args.horizon),
-        "rate-alerts": partial(monitors.start_rate_alerts, horizon=args.horizon),
-        "alerts": partial(monitors.start_alerts, horizon=args.horizon),
-        "bursts": partial(monitors.start_bursts, horizon=args.horizon),
-        "status": monitors.start_channel_status,
+        "windows": partial(monitors.start_channel_windows, **state),
+        "rate-alerts": partial(monitors.start_rate_alerts, **state),
+        "alerts": monitors.start_alerts,
+        "bursts": partial(monitors.start_bursts, **state),
+        "status": partial(monitors.start_channel_status, state_partitions=args.state_partitions),
     }[args.kind]
     verdicts = DetectorOutput(spark, args.output).verdicts.stream()
-    location = f"{args.output}/monitors/{args.kind}"
-    start(verdicts, location, trigger=args.trigger, state_partitions=args.state_partitions).result().show(args.rows)
+    start(verdicts, f"{args.output}/monitors/{args.kind}", trigger=args.trigger).result().show(args.rows)
 
 
 def feed(spark: SparkSession, args: Namespace) -> None:

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strayflow.functions.clock import DAY, HOUR, micros, slot_start
 from strayflow.operators.bounded import fetch
@@ -35,7 +36,9 @@ class DistinctLog:
     is compared with just those that it overlaps. Files are sorted by the keys.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], time: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | str, keys: Sequence[str], time: str
+    ) -> None:
         self._schema, self._keys, self._time = schema, list(keys), time
         self._batches = NumberedFolders(spark, f"{location}/rows", "batch_id")
         self._index = StoragePath(spark, f"{location}/index")

@@ -1,6 +1,6 @@
 """Tables that are kept current from a stream of judged messages: counts, alerts, incidents and feeds.
 
-By default nothing is ever dropped for being late, so state is kept for good; it lives in RocksDB. A job
+By default nothing is ever dropped for being late, so counts and incidents keep state for good, in RocksDB. A job
 that runs without end can name a ``horizon``, beyond which late or redelivered messages no longer count;
 ``LiveTable.dropped_as_late`` reports them. ``state_partitions`` takes effect when a checkpoint is first made.
 """
@@ -21,7 +21,7 @@ from strayflow.operators.timelines import burst_changes, burst_fragments
 from strayflow.storage.slotted import DistinctLog, SpanTable
 from strayflow.streaming.identity import stream_id
 from strayflow.streaming.redeliveries import first_deliveries
-from strayflow.streaming.running import DEFAULT_TRIGGER, LiveTable, start_appending, start_batches, start_upserting
+from strayflow.streaming.running import DEFAULT_TRIGGER, LiveTable, start_batches, start_upserting
 
 _BURST_KEYS = ("producer_key", "channel")
 _BURST_SCHEMA = """
@@ -89,18 +89,17 @@ def start_channel_status(
     return start_upserting(board, ["channel"], location, trigger, state_partitions=state_partitions)
 
 
-def start_alerts(
-    judged: DataFrame,
-    location: str,
-    horizon: timedelta | None = None,
-    trigger: str = DEFAULT_TRIGGER,
-    state_partitions: int | None = None,
-) -> LiveTable:
-    """Append one alert per anomalous message, however often it is delivered. Only anomalies enter the state."""
+def start_alerts(judged: DataFrame, location: str, trigger: str = DEFAULT_TRIGGER) -> LiveTable:
+    """Append one alert per anomalous message, however often and late it is delivered. The job keeps no state."""
     anomalies = judged.where(verdicts.is_anomalous()).select(
         "message_id", "producer_key", "received_at", verdicts.channel(), "cluster_id", "distance"
     )
-    return start_appending(first_deliveries(anomalies, horizon), location, trigger, state_partitions)
+    alerts = DistinctLog(judged.sparkSession, location, anomalies.schema, ["message_id"], "received_at")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        alerts.append(batch.distinct(), stream_id(batch), batch_id)
+
+    return LiveTable(start_batches(anomalies, append, f"{location}/checkpoint", trigger), alerts.read)
 
 
 def start_bursts(

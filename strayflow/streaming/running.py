@@ -66,15 +66,13 @@ def start_batches(
     return _start(stream.sparkSession, writer, checkpoint, trigger, state_partitions)
 
 
-def start_appending(
-    stream: DataFrame, location: str, trigger: str = DEFAULT_TRIGGER, state_partitions: int | None = None
-) -> LiveTable:
+def start_appending(stream: DataFrame, location: str, trigger: str = DEFAULT_TRIGGER) -> LiveTable:
     """Append each row of a stream to a Parquet table, exactly once."""
     spark, rows, checkpoint = stream.sparkSession, f"{location}/rows", f"{location}/checkpoint"
     if not StoragePath(spark, checkpoint).exists() and StoragePath(spark, f"{rows}/_spark_metadata").names():
         raise ForeignOutputError(rows)
     writer = stream.writeStream.format("parquet").option("path", rows)
-    query = _start(spark, writer, checkpoint, trigger, state_partitions)
+    query = _start(spark, writer, checkpoint, trigger, state_partitions=None)
     return LiveTable(query, lambda: spark.read.schema(stream.schema).parquet(rows))
 
 

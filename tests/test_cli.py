@@ -48,7 +48,9 @@ def test_monitors_and_subscribers_follow_a_detector(spark, run, tmp_path):
     for _ in range(2):
         run("send --records ~/records.txt --broker ~/broker")
         run("detect --broker ~/broker --store ~/store --output ~/out --trigger available-now")
-        run("monitor --output ~/out --kind alerts --horizon-hours 24 --trigger available-now")
+        run("monitor --output ~/out --kind alerts --trigger available-now")
+    run("monitor --output ~/out --kind windows --horizon-hours 24 --state-partitions 2 --trigger available-now")
+    assert len(list(tmp_path.glob("out/monitors/windows/checkpoint/state/0/[0-9]*"))) == 2
     alerts = spark.read.parquet(str(tmp_path / "out/monitors/alerts/rows"))
     assert rows_of(alerts, "producer_key", "channel") == [("records.txt", "udp.http")] * 2
 

@@ -87,11 +87,18 @@ def test_an_older_message_never_replaces_a_newer_status(feed):
     ]
 
 
+def test_redeliveries_raise_no_second_alert_however_late(feed):
+    feed(monitors.start_alerts, anomaly(1), anomaly(1), message(2), anomaly(4, 90_000))
+    table = feed(monitors.start_alerts, anomaly(1), anomaly(3), crash=True)
+    assert rows_of(table, "message_id") == [(1,), (3,), (4,)]
+    assert not feed.live.query.lastProgress.stateOperators
+
+
 @pytest.mark.parametrize("horizon", [None, HOUR])
-def test_redeliveries_raise_no_second_alert(feed, horizon):
-    feed(monitors.start_alerts, anomaly(1), anomaly(1), message(2), horizon=horizon)
-    table = feed(monitors.start_alerts, anomaly(1), anomaly(3), horizon=horizon)
-    assert rows_of(table, "message_id") == [(1,), (3,)]
+def test_redeliveries_do_not_swell_an_incident(feed, horizon):
+    feed(monitors.start_bursts, anomaly(1), anomaly(1), message(2), horizon=horizon)
+    table = feed(monitors.start_bursts, anomaly(1), anomaly(3), horizon=horizon)
+    assert rows_of(table, "anomalies") == [(2,)]
 
 
 def test_bursts_grow_and_merge_across_batches(feed):
