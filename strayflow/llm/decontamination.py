@@ -23,7 +23,7 @@ from strayflow.llm.texts import Texts
 from strayflow.llm.vectorized import bounds_of, owners_of, ranges, run_starts, slices_within
 from strayflow.operators.partitions import spread
 
-MAX_PAGE_BYTES = 2 << 20
+DEFAULT_PAGE_BYTES = 2 << 20
 _LEAK = "struct<item_id: long, edits: long, start: long, end: long>"
 _HASH_BASE = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 20
@@ -58,15 +58,18 @@ class Tolerance:
         return lengths + 1 - self.q * (self.edits(lengths) + 1)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), page_bytes: int = DEFAULT_PAGE_BYTES
+) -> DataFrame:
     """``doc_id`` and ``leaks`` for every document: one entry per leaked item of ``benchmark`` (``item_id``, ``text``).
 
     An entry has the ``item_id``, the fewest ``edits`` of any of its patterns, and the code points from ``start`` up
     to ``end`` within which its matches lie. Null and empty texts leak nothing and are never leaked; items without
     an id are ignored. Repeated items count once, and repeated documents each get their row.
-    A benchmark above ``MAX_PAGE_BYTES`` is broadcast page by page, at one scan of the corpus per page.
+    A benchmark above ``page_bytes`` is broadcast page by page, at one scan of the corpus per page. A task's index
+    takes about 100 times that size, so raise it as far as the executors' memory allows.
     """
-    texts, pages = spread_texts(docs), _pages(benchmark)
+    texts, pages = spread_texts(docs), _pages(benchmark, page_bytes)
     if len(pages) == 1:
         return texts.select("doc_id", _leaks_of(pages[0], tolerance).alias("leaks"))
     found = (texts.select("doc_id", F.explode(_leaks_of(page, tolerance)).alias("leak")) for page in pages)
@@ -76,24 +79,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     return every.withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), page_bytes: int = DEFAULT_PAGE_BYTES
+) -> DataFrame:
     """The rows of ``docs`` that leak no item, those with a null text included."""
-    pages = _pages(benchmark)
+    pages = _pages(benchmark, page_bytes)
     if len(pages) == 1:
         return spread(identified(docs)).where(F.size(_leaks_of(pages[0], tolerance)) == 0)
-    leaking = find_leaks(docs, benchmark, tolerance).where(F.size("leaks") > 0)
+    leaking = find_leaks(docs, benchmark, tolerance, page_bytes).where(F.size("leaks") > 0)
     return identified(docs).join(leaking.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
 
 
-def _pages(benchmark: DataFrame) -> list[DataFrame]:
+def _pages(benchmark: DataFrame, page_bytes: int) -> list[DataFrame]:
     """Split the items by id until each part proves small enough to broadcast, or is a single item."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
 
     def split(page: DataFrame, depth: int) -> list[DataFrame]:
         size, low, high = page.agg(F.sum(F.octet_length("text") + 8), F.min("item_id"), F.max("item_id")).first()
-        if low == high or size <= MAX_PAGE_BYTES:
+        if low == high or size <= page_bytes:
             return [page] if size or not depth else []
-        parts = 5 * size // (4 * MAX_PAGE_BYTES) + 1
+        parts = 5 * size // (4 * page_bytes) + 1
         part = F.pmod(F.xxhash64("item_id", F.lit(depth)), F.lit(parts))
         return [small for number in range(parts) for small in split(page.where(part == number), depth + 1)]
 

@@ -80,7 +80,7 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """An array of ``(kind, start, end)`` in code points from 0, end exclusive, by start and then detector.
 
-        Spans of different rules may overlap. A span of the entropy scan that lies within an earlier one is left out.
+        Spans of different rules may overlap. One of the entropy scan that lies within the span before is left out.
         """
         text = F.coalesce(text, F.lit(""))
         detectors = [(rule, _long_enough(rule)) for rule in self.rules]

@@ -70,13 +70,13 @@ def test_a_leak_at_the_end_of_a_very_long_text_is_located(spark):
 
 
 @pytest.mark.parametrize("page_bytes", [1 << 20, 400])
-def test_filtering_keeps_clean_rows_whole_whatever_the_page_size(spark, page_bytes, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_PAGE_BYTES", page_bytes)
+def test_filtering_keeps_clean_rows_whole_whatever_the_page_size(spark, page_bytes):
     benchmark = [prose(25, seed) for seed in range(5)]
     docs = documents(spark, [None, prose(50, "clean"), " ".join(benchmark), benchmark[3], (1, prose(50, "clean"))])
-    kept = drop_contaminated(docs, items(spark, benchmark))
+    kept = drop_contaminated(docs, items(spark, benchmark), page_bytes=page_bytes)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 1]
-    leaks = dict(find_leaks(docs, items(spark, benchmark)).select("doc_id", "leaks.item_id").collect())
+    found = find_leaks(docs, items(spark, benchmark), page_bytes=page_bytes)
+    leaks = dict(found.select("doc_id", "leaks.item_id").collect())
     assert leaks == {0: [], 1: [], 2: [0, 1, 2, 3, 4], 3: [3]}
 
 
