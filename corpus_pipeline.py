@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. All but the last return
 the columns of ``documents``. ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and ``benchmark``.
-Null and empty texts pass every filter and are packed as a lone end token; no documents give no rows.
+Null and empty texts pass every filter and are packed as a lone end token; no documents give no rows. Rows without
+a ``doc_id`` take no part. Repeated rows share their fate, and further columns are handed on whatever their names.
 """
 
 from __future__ import annotations
