@@ -20,7 +20,7 @@ from strayflow.llm.vectorized import run_starts
 class Storage:
     """An array above ``memory_bytes`` is mapped from disk, and all arrays are worked on ``block`` items at a time."""
 
-    memory_bytes: int = 16 << 20
+    memory_bytes: int = 8 << 20
     block: int = 1 << 16
 
     def zeros(self, size: int, dtype) -> np.ndarray:

@@ -1,18 +1,20 @@
 """Remove every passage that occurs twice in a corpus, found with suffix arrays (Lee et al., 2022).
 
 A *window* is a string of ``min_bytes``, and its *anchor* the least hash of its shorter substrings. Equal windows have
-equal anchors, so dealing text out by anchor brings all copies of a window into one shard, and each shard's suffix
-array settles its windows alone. Neighbouring windows mostly share their anchor and travel together as a *segment*.
-Segments whose anchor occurs once cannot repeat and stay behind; equal segments travel once, with their count.
+equal anchors, so a window whose anchor occurs once cannot repeat. Every other anchor picks one of the places where it
+occurs as its *home*. Dealing windows out by home brings all copies of each into one shard, whose suffix array settles
+them alone. Neighbouring windows mostly have the same home and travel as one *stretch*, so little text is sorted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +26,31 @@ from strayflow.llm.vectorized import GOLDEN, bounds_of, owners_of, ranges
 from strayflow.operators.partitions import spread
 
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
-_CHUNK_BYTES = 1 << 16
+_CHUNK_BYTES = 1 << 17
+_MAX_STRETCH_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class Sharding:
     """How the work is divided; the result is the same for all values.
 
-    An anchor with more than ``crowded_bytes`` of different segments, such as a line that a third of all documents
-    share, would swell one shard. Its segments are dealt out again with each whole window as its own anchor.
+    A home with more than ``crowded_bytes`` of different stretches, such as a passage that a third of all documents
+    share, would swell one shard. Its stretches are dealt out again in a finer way.
     """
 
     anchor_bytes: int = 96
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 4 << 20
     crowded_bytes: int = 4 << 20
     storage: Storage = Storage()
 
 
+class _Dealing(NamedTuple):
+    """The size of an anchor, and of a place that can be its home."""
+
+    anchor_bytes: int
+    place_bytes: int
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
     """Cut from each text all bytes covered by a string of ``min_bytes`` that also starts anywhere else.
 
@@ -52,11 +62,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = S
     if not 0 < min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_PREFIX}")
     texts = id_and_text(docs).select(F.col("doc_id").alias("text_id"), F.col("text").cast("binary").alias("bytes"))
+    # From long stretches, to one anchor at a time, to whole windows as anchors, where no home can be crowded.
+    anchor_bytes = min(sharding.anchor_bytes, min_bytes)
+    dealings = [_Dealing(anchor_bytes, 1 << 16), _Dealing(anchor_bytes, 1), _Dealing(min_bytes, 128)]
     with Workbench(docs.sparkSession, "repeats") as bench:
-        covered = _covered(texts.withColumn("copies", F.lit(1).cast("long")), min_bytes, sharding, bench)
+        covered = _covered(texts.withColumn("copies", F.lit(1).cast("long")), min_bytes, dealings, sharding, bench)
         spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-        removed = stored(covered.groupBy("text_id").agg(let(spans, _merged).alias("removed")), "removed")
-    cut = texts.join(removed, "text_id", "left").withColumn("removed", F.coalesce("removed", F.array()))
+        runs = let(spans, lambda each: _united(each, lambda left, right: right.start <= left.end))
+        removed = stored(covered.groupBy("text_id").agg(runs.alias("removed")), "removed")
+    cut = texts.join(removed.hint("shuffle_hash"), "text_id", "left")
+    cut = cut.withColumn("removed", F.coalesce("removed", F.array()))
     return cut.select(
         F.col("text_id").alias("doc_id"),
         F.length("bytes").cast("long").alias("n_bytes"),
@@ -65,21 +80,23 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = S
     )
 
 
-def _covered(texts: DataFrame, min_bytes: int, sharding: Sharding, bench: Workbench) -> DataFrame:
-    """The bytes (``text_id``, ``start``, ``end``) under each run of repeated windows. A text counts ``copies`` times."""
-    anchor_bytes = min(sharding.anchor_bytes, min_bytes)
-    occurrences = bench.table(_shared_segments(texts, min_bytes, anchor_bytes, bench))
-    segments = occurrences.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"))
-    segments = bench.table(segments.withColumn("text_id", _digest("bytes")))
-
-    load = segments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"))
-    crowded = bench.table(load.where(F.col("load") > sharding.crowded_bytes))
-    if anchor_bytes == min_bytes or crowded.isEmpty():
-        found = _sorted_in_shards(segments, min_bytes, sharding)
+def _covered(
+    texts: DataFrame, min_bytes: int, dealings: list[_Dealing], sharding: Sharding, bench: Workbench
+) -> DataFrame:
+    """``text_id``, ``start`` and ``end`` of each run of repeated windows. A text counts ``copies`` times."""
+    dealing, *finer = dealings
+    occurrences = bench.table(_stretches(texts, min_bytes, dealing, bench))
+    stretches = occurrences.groupBy("home", "bytes").agg(F.sum("copies").alias("copies"))
+    stretches = bench.table(stretches.withColumn("text_id", _digest("bytes")))
+
+    load = stretches.groupBy("home").agg(F.sum(F.length("bytes")).alias("load"))
+    crowded = bench.table(load.where(F.col("load") > sharding.crowded_bytes)) if finer else None
+    if crowded is None or crowded.isEmpty():
+        found = _sorted_in_shards(stretches, min_bytes, sharding)
     else:
-        found = _sorted_in_shards(segments.join(crowded, "anchor", "left_anti"), min_bytes, sharding)
-        again = bench.table(segments.join(crowded, "anchor", "left_semi").drop("anchor"))
-        found = found.unionByName(_covered(again, min_bytes, replace(sharding, anchor_bytes=min_bytes), bench))
+        found = _sorted_in_shards(stretches.join(crowded, "home", "left_anti"), min_bytes, sharding)
+        again = bench.table(stretches.join(crowded, "home", "left_semi").drop("home"))
+        found = found.unionByName(_covered(again, min_bytes, finer, sharding, bench))
 
     found = bench.table(found).withColumnRenamed("text_id", "digest")
     placed = occurrences.select("text_id", "offset", "digest").join(found, "digest")
@@ -90,40 +107,48 @@ def _digest(content: str) -> Column:
     return F.unhex(F.sha2(content, 224))
 
 
-def _shared_segments(texts: DataFrame, min_bytes: int, anchor_bytes: int, bench: Workbench) -> DataFrame:
-    """Each occurrence, with its bytes, of a segment whose anchor occurs more than once."""
+def _stretches(texts: DataFrame, min_bytes: int, dealing: _Dealing, bench: Workbench) -> DataFrame:
+    """Each stretch whose anchors occur more than once, with its ``offset``, ``home``, ``bytes`` and ``digest``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
             for rows, chunk in Texts.of(batch["bytes"]).chunks(_CHUNK_BYTES):
-                owner, *figures = _segments_of(chunk, min_bytes, anchor_bytes)
-                parts.append((owner + rows.start, *figures))
-            owner, offset, size, anchor, sightings = map(np.concatenate, zip(*parts))
-            sightings = sightings * batch["copies"].to_numpy()[owner]
-            columns = [batch["text_id"].take(owner), offset, size, anchor.view(np.int64), sightings]
-            yield pa.record_batch(columns, ["text_id", "offset", "size", "anchor", "sightings"])
+                owner, start, end, anchor, recurs = _segments_of(chunk, min_bytes, dealing.anchor_bytes)
+                texts_of_segments = batch[rows].select(["text_id", "copies"]).take(owner)
+                columns = [*texts_of_segments.columns, start, end, anchor.view(np.int64), recurs]
+                yield pa.record_batch(columns, ["text_id", "copies", "start", "end", "anchor", "recurs"])
 
     id_type = texts.schema["text_id"].dataType.simpleString()
-    schema = f"text_id {id_type}, offset long, size long, anchor long, sightings long"
-    places = bench.table(spread(texts).mapInArrow(cut, schema))
-    shared = places.groupBy("anchor").agg(F.sum("sightings").alias("sightings")).where(F.col("sightings") > 1)
-    wanted = places.join(bench.table(shared.select("anchor")), "anchor", "left_semi")
-    wanted = wanted.groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("at"))
+    schema = f"text_id {id_type}, copies long, start long, end long, anchor long, recurs boolean"
+    segments = bench.table(spread(texts).mapInArrow(cut, schema))
+    home = F.min(F.xxhash64("text_id", F.floor(F.col("start") / dealing.place_bytes))).alias("home")
+    sightings = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("sightings")
+    homes = bench.table(segments.groupBy("anchor").agg(home, sightings).where("sightings > 1").drop("sightings"))
+
+    def continues(left: Column, right: Column) -> Column:
+        """Periodic text stays in short pieces: they are mostly equal, and long ones would sort slowly."""
+        adjacent = (left.home == right.home) & (left.end - right.start == min_bytes - 1)
+        bounded = F.floor(left.start / _MAX_STRETCH_BYTES) == F.floor(right.start / _MAX_STRETCH_BYTES)
+        return adjacent & bounded & ~left.recurs & ~right.recurs
 
     def excerpts(content: Column) -> Column:
-        return F.transform("at", lambda at: at.withField("bytes", _between(content, at.offset, at.offset + at.size)))
+        stretches = _united(F.col("segments"), continues)
+        return F.transform(stretches, lambda each: each.withField("bytes", _between(content, each.start, each.end)))
 
-    excerpted = texts.join(wanted, "text_id").select("text_id", "copies", F.inline_outer(let(F.col("bytes"), excerpts)))
-    return excerpted.select("text_id", "copies", "offset", "anchor", "bytes", _digest("bytes").alias("digest"))
+    listed = F.sort_array(F.collect_set(F.struct("start", "end", "home", "recurs"))).alias("segments")
+    wanted = segments.join(homes, "anchor").groupBy("text_id").agg(listed)
+    excerpted = texts.join(wanted.hint("shuffle_hash"), "text_id")
+    excerpted = excerpted.select("text_id", "copies", F.inline_outer(let(F.col("bytes"), excerpts)))
+    offset, digest = F.col("start").alias("offset"), _digest("bytes").alias("digest")
+    return excerpted.select("text_id", "copies", offset, "home", "bytes", digest)
 
 
 def _segments_of(texts: Texts, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """For each segment: its text, offset, size and anchor, and how often the anchor occurs in it."""
+    """For each run of windows with one anchor: its text, start, end and anchor, and whether that may recur in it."""
     width = 8 if anchor_bytes >= 8 else 1
     padded = np.concatenate([texts.data, np.zeros(min_bytes, np.uint8)])
     pieces = np.ndarray(len(padded) - width + 1, f"<u{width}", padded, strides=(1,)) * GOLDEN
-    hashes = _widened(pieces, width, anchor_bytes, lambda left, right: ((left ^ left >> np.uint64(29)) + right) * GOLDEN)
+    hashes = _widened(pieces, width, anchor_bytes, _joint_hash)
     anchors = _widened(hashes, 1, min_bytes - anchor_bytes + 1, np.minimum)
 
     fits = np.ones(len(texts.data), bool)
@@ -138,9 +163,14 @@ def _segments_of(texts: Texts, min_bytes: int, anchor_bytes: int) -> tuple[np.nd
 
     # Two windows of one segment can be equal only if the anchor recurs in the bytes that the segment spans.
     reach = min_bytes - anchor_bytes
-    spanned = np.lib.stride_tricks.sliding_window_view(np.pad(hashes.astype(np.uint32), (0, min_bytes)), reach + min_bytes)
+    spanned = sliding_window_view(np.pad(hashes.astype(np.uint32), (0, min_bytes)), reach + min_bytes)
     sightings = np.count_nonzero(spanned[starts] == anchors[starts, None].astype(np.uint32), axis=1)
-    return owner, starts - texts.bounds[owner], windows + min_bytes - 1, anchors[starts], sightings
+    offsets = starts - texts.bounds[owner]
+    return owner, offsets, offsets + windows + min_bytes - 1, anchors[starts], sightings > 1
+
+
+def _joint_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return ((left ^ left >> np.uint64(29)) + right) * GOLDEN
 
 
 def _widened(values: np.ndarray, have: int, want: int, combine: Callable) -> np.ndarray:
@@ -151,46 +181,50 @@ def _widened(values: np.ndarray, have: int, want: int, combine: Callable) -> np.
     return values
 
 
-def _sorted_in_shards(segments: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
-    storage = sharding.storage
+def _sorted_in_shards(stretches: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
+    """Sort each shard's suffixes; a window repeats if it shares ``min_bytes`` with a neighbour in that order.
+
+    A stretch that occurs more than once enters its shard twice, which is as good as any number of times.
+    """
+    storage, times = sharding.storage, F.least("copies", F.lit(2))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listings = []
 
         def symbols() -> Iterator[np.ndarray]:
             for batch in batches:
-                texts = Texts.of(batch["bytes"])
-                listings.append((batch["text_id"].take(np.arange(len(batch))), np.array(batch["copies"]), texts.bounds))
-                yield np.insert(texts.data + np.uint16(_FIRST_BYTE), texts.bounds[1:], _SEPARATOR)
+                for rows, _ in Texts.of(batch["bytes"]).chunks():
+                    entered = batch[rows].take(owners_of(batch["times"][rows].to_numpy()))
+                    texts = Texts.of(entered["bytes"])
+                    listings.append((entered["text_id"], np.diff(texts.bounds) + 1))
+                    yield np.insert(texts.data + np.uint16(_FIRST_BYTE), texts.bounds[1:], _SEPARATOR)
             yield np.array([_END])
 
         text = storage.concatenate(symbols(), np.uint16)
         positions, prefixes = sort_suffixes(text, _FIRST_BYTE + 256, min_bytes, storage)
-        matched = storage.zeros(len(text), bool)
+        repeated = storage.zeros(len(text), bool)
         for block in storage.blocks(len(text)):
             ranks = np.flatnonzero(prefixes[block] >= min_bytes) + block.start
-            matched[positions[ranks]] = matched[positions[ranks - 1]] = True
-
-        done = 0
-        for ids, copies, bounds in listings:
-            sizes = np.diff(bounds) + 1
-            shard = Texts(text[done : done + sizes.sum()], bounds_of(sizes))
-            repeated = matched[done : done + len(shard.data)] | np.repeat(copies > 1, sizes)
-            windows = np.column_stack([sizes - min_bytes, np.full(len(sizes), min_bytes)]).ravel()
-            runs = shard.runs(repeated & np.repeat(np.tile([True, False], len(sizes)), windows))
+            repeated[positions[ranks]] = repeated[positions[ranks - 1]] = True
+
+        for ids, sizes in listings:
+            marks, repeated = Texts(repeated[: sizes.sum()], bounds_of(sizes)), repeated[sizes.sum() :]
+            # A suffix that starts this near the end of its stretch can match only across the separator.
+            marks.data[ranges(marks.bounds[1:] - min_bytes, np.full(len(sizes), min_bytes))] = False
+            runs = marks.runs(marks.data)
             owner = owners_of(np.diff(runs.bounds))
-            start = runs.starts - shard.bounds[owner]
-            yield pa.record_batch([ids.take(owner), start, start + runs.lengths + min_bytes - 1], ["text_id", "start", "end"])
-            done += len(shard.data)
+            start = runs.starts - marks.bounds[owner]
+            end = start + runs.lengths + min_bytes - 1
+            yield pa.record_batch({"text_id": ids.take(owner), "start": start, "end": end})
 
-    shards = segments.repartition(parts_for(segments, F.length("bytes"), sharding.shard_bytes), "anchor")
-    return shards.mapInArrow(settle, "text_id binary, start long, end long")
+    shards = stretches.repartition(parts_for(stretches, F.length("bytes") * times, sharding.shard_bytes), "home")
+    return shards.withColumn("times", times).mapInArrow(settle, "text_id binary, start long, end long").distinct()
 
 
-def _merged(spans: Column) -> Column:
-    """Unite spans that touch. They stand for disjoint runs of equally long windows, so their ends ascend too."""
-    first = F.filter(spans, lambda span, place: (place == 0) | (span.start > F.get(spans, place - 1).end))
-    last = F.filter(spans, lambda span, place: (place == F.size(spans) - 1) | (span.end < F.get(spans, place + 1).start))
+def _united(spans: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """Unite each span with the next wherever that ``continues`` it. Starts and ends must both ascend."""
+    first = F.filter(spans, lambda span, place: (place == 0) | ~continues(F.get(spans, place - 1), span))
+    last = F.filter(spans, lambda span, place: (place == F.size(spans) - 1) | ~continues(span, F.get(spans, place + 1)))
     return F.zip_with(first, last, lambda opening, closing: opening.withField("end", closing.end))
 
 
