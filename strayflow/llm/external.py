@@ -77,6 +77,11 @@ class BucketQueue:
         self.positions.fill(-1)
         self.prefixes = storage.zeros(len(self.positions), prefix_type) if prefix_type else None
 
+    def extent(self, priority: int) -> tuple[int, int, int]:
+        """Where a priority's stretch starts, how far it is filled, and where it ends."""
+        first = int(self._heads[priority])
+        return first, first + int(self._filled[priority]), int(self._heads[int(priority) + 1])
+
     def is_unused(self, priorities: np.ndarray) -> np.ndarray:
         return self._filled.take(priorities) == 0
 

@@ -153,19 +153,49 @@ class _Level:
                 prefixes[seams] = np.minimum(self._runs[positions[seams]], across)
             queue.push(groups, positions, prefixes)
 
+        completed_key = 0
         for popped in queue.drain():
             neighbours = queue.positions[popped] - 1
             keys = self._keys.take(neighbours)
-            parents = ((keys & 1 == rising) & (neighbours >= 0)).nonzero()[0]
+            parents = ((keys & 1 == rising) & (neighbours >= 0) & (keys != completed_key)).nonzero()[0]
             if len(parents):
                 groups = grouped(keys.take(parents))
                 parents = parents.take(groups.order)
                 prefixes = inducer.induce(queue.prefixes, popped, parents, groups) if with_prefixes else None
                 queue.push(groups, neighbours.take(parents), prefixes)
+                if self._complete_runs(queue, groups.distinct[0], popped.stop):
+                    completed_key = keys[parents[0]]
             elif with_prefixes:
                 inducer.remember(queue.prefixes, popped)
         return queue
 
+    def _complete_runs(self, queue: BucketQueue, priority: int, front: int) -> bool:
+        """Fill the bucket at the queue's front in one go, if it lacks only suffixes that begin with a longer run.
+
+        Those would induce one another, a handful at a time. Their order is known: by run length, then as their ends.
+        """
+        first, filled, last = queue.extent(priority)
+        if not (first <= front < filled < last <= front + self._storage.block):
+            return False
+        if self._runs[queue.positions[front]] != self._runs[queue.positions[filled - 1]]:
+            return False
+        while filled < last:
+            ends = queue.positions[front:filled]
+            reach = min(last - filled, self._storage.block // len(ends))
+            earlier = ends - np.arange(1, reach + 1)[:, None]
+            continues = (self._keys.take(earlier, mode="clip") == self._keys[ends[0]]) & (earlier >= 0)
+            step, end = np.logical_and.accumulate(continues).nonzero()
+            positions, prefixes = earlier[step, end], None
+            if queue.prefixes is not None:
+                prefixes = self._runs.take(np.concatenate([ends[-1:], positions[:-1]]))
+                level = np.flatnonzero(step[1:] == step[:-1])
+                between = _range_minima(queue.prefixes[front:filled], end[level] + 1, end[level + 1] + 1)
+                prefixes[level + 1] = np.minimum(between + step[level] + 1, self._limit)
+            queue.push(Grouping(np.full(len(positions), priority)), positions, prefixes)
+            filled += len(positions)
+            front = filled - np.count_nonzero(step == reach - 1)
+        return True
+
 
 class _PrefixInducer:
     """Neighbours in a bucket share one symbol more than the least prefix popped between their two parents.
@@ -201,7 +231,7 @@ class _PrefixInducer:
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The minimum of each ``values[start:stop]``, from a sparse table."""
     levels = np.frexp((stops - starts).astype(np.float32))[1] - 1
-    table = np.empty((levels.max() + 1, len(values)), values.dtype)
+    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for level in range(1, len(table)):
         half = 1 << level - 1

@@ -38,9 +38,9 @@ class Sharding:
     share, would swell one shard. Its stretches are dealt out again in a finer way.
     """
 
-    anchor_bytes: int = 96
+    anchor_bytes: int = 240
     shard_bytes: int = 4 << 20
-    crowded_bytes: int = 4 << 20
+    crowded_bytes: int = 2 << 20
     storage: Storage = Storage()
 
 
@@ -126,7 +126,7 @@ def _stretches(texts: DataFrame, min_bytes: int, dealing: _Dealing, bench: Workb
     homes = bench.table(segments.groupBy("anchor").agg(home, sightings).where("sightings > 1").drop("sightings"))
 
     def continues(left: Column, right: Column) -> Column:
-        """Periodic text stays in short pieces: they are mostly equal, and long ones would sort slowly."""
+        """Periodic text stays in short pieces, which are mostly equal and so are sorted only twice."""
         adjacent = (left.home == right.home) & (left.end - right.start == min_bytes - 1)
         bounded = F.floor(left.start / _MAX_STRETCH_BYTES) == F.floor(right.start / _MAX_STRETCH_BYTES)
         return adjacent & bounded & ~left.recurs & ~right.recurs
