@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strayflow.llm import lstm
 from strayflow.llm.block_features import BlockDescriber
+from strayflow.llm.frames import draw_sample
 from strayflow.llm.layouts import Template
 from strayflow.llm.markup import Page, read_page
 from strayflow.llm.texts import Texts
@@ -39,7 +40,7 @@ def train_labeller(
     These bounds apply to training only. Without any usable page, the templates alone are learned.
     """
     small = pages.where(F.octet_length("html").between(1, max_page_bytes))
-    drawn = small.orderBy(F.xxhash64("page_id", F.lit(seed))).limit(max_pages).select(F.make_valid_utf8("html"))
+    drawn = draw_sample(small, "page_id", max_pages, pages.count(), seed).select(F.make_valid_utf8("html"))
     sample = [read_page(markup) for markup, in drawn.collect()]
 
     describer, draw = BlockDescriber(), random.Random(seed)

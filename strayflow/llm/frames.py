@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayflow.functions.draws import uniform
 from strayflow.operators.partitions import spread
 from strayflow.storage.scratch import materialize, new_workspace
 
+_OVERSAMPLING = 3
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,6 +42,15 @@ def parts_for(rows: DataFrame, size: Column, part_size: int) -> int:
     return max(-(-total // part_size), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def draw_sample(rows: DataFrame, key: str, size: int, population: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` of a ``population`` of rows, chosen by the hash of their ``key``.
+
+    Rows are first thinned to a few times the size. Otherwise every task would send on a full sample of its own.
+    """
+    ticket = uniform(seed, key)
+    return rows.where(ticket * population < _OVERSAMPLING * size).orderBy(ticket).limit(size)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a job's shuffle files when it ends, and not at some later garbage collection."""

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayflow.llm.frames import Workbench, id_and_text, identified, spread_texts
+from strayflow.llm.frames import Workbench, draw_sample, id_and_text, identified, spread_texts
 from strayflow.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
 from strayflow.llm.texts import Texts
 from strayflow.llm.vectorized import mix, owners_of
@@ -54,8 +54,11 @@ def fit_severity(
     graded = labels.select(F.col("doc_id").cast("long"), F.col(grade_column).cast("double").alias("grade")).dropna()
     census = fetch(graded.groupBy("grade").count(), MAX_GRADES, "severity grades")
     population = dict(zip(census["grade"].to_pylist(), census["count"].to_pylist()))
-    draws = [graded.where(F.col("grade") == grade).orderBy(F.xxhash64("doc_id")) for grade in population]
-    drawn = reduce(DataFrame.union, [rows.limit(max_rows_per_grade) for rows in draws], graded.limit(0))
+    draws = [
+        draw_sample(graded.where(F.col("grade") == grade), "doc_id", max_rows_per_grade, count)
+        for grade, count in population.items()
+    ]
+    drawn = reduce(DataFrame.union, draws, graded.limit(0))
 
     with Workbench(docs.sparkSession, "severity") as bench:
         chosen = spread(id_and_text(docs)).join(F.broadcast(drawn), "doc_id")
