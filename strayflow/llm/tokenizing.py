@@ -19,7 +19,7 @@ from strayflow.llm.vectorized import bounds_of, owners_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 4 << 20
-_MAX_REMEMBERED_BYTES = 32 << 20
+_MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 _FIRST_ACCENT_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 
@@ -45,10 +45,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder_type = WordwiseEncoder if _is_wordwise(json.loads(definition)) else Encoder
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps a broadcast value between tasks, and with it the words that its encoder has met.
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_type(shipped.value)
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = encoder_type(shipped.value["definition"])
+        encoder = shipped.value["encoder"]
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).chunks(_CHUNK_BYTES):
                 ids, bounds = encoder.encode(texts)
@@ -90,7 +93,7 @@ class Encoder:
 
 
 class WordwiseEncoder(Encoder):
-    """Gives the same ids as ``Encoder``, but runs the tokenizer only on words that the task has not met."""
+    """Gives the same ids as ``Encoder``, but runs the tokenizer only on words that it has not met."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
@@ -120,7 +123,10 @@ class WordwiseEncoder(Encoder):
         """The place of each distinct word among the remembered ones, which new words join."""
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        # The remembered words are the many, so it is the others that are put into a hash table.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
