@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,7 +164,8 @@ def test_sampled_rates_are_close_to_the_exact_ones(spark, data_root):
         assert estimate[3] == pytest.approx(anomalies / records, abs=2.5 / estimate[2] ** 0.5)
 
 
-def test_copies_of_one_message_are_sampled_independently(spark):
-    copies = messages(spark, *[message(1, duration=9)] * 2000)
+def test_copies_of_one_message_are_sampled_independently(spark, tmp_path):
+    pq.write_table(messages(spark, *[message(1, duration=9)] * 2000).toArrow(), tmp_path / "copies.parquet")
+    copies = spark.read.parquet(str(tmp_path))
     [(_, records, sampled, rate)] = rows_of(sampled_rates(copies, duration_model(), 0.1, 1))
     assert (records, rate) == (2000, 1) and 130 < sampled < 270
