@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from itertools import accumulate, groupby
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,7 @@ class ChunkedExport:
     """The export ``name`` in a ``bucket``: an ``s3://``, ``gs://`` or ``hdfs://`` address, or a shared folder."""
 
     def __init__(self, bucket: str, name: str) -> None:
+        bucket = bucket if urlparse(bucket).scheme else os.path.abspath(bucket)
         self._location = f"{bucket.rstrip('/')}/{name}"
         self._files, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", bucket))
         if self._files.get_file_info(root).type != fs.FileType.Directory:
