@@ -13,7 +13,12 @@ from strayflow.operators.partitions import spread
 from strayflow.storage.scratch import materialize, new_workspace
 
 _OVERSAMPLING = 3
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Frees a job's shuffle files when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The usual batch of ten thousand rows is very large when they are documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -52,19 +57,21 @@ def draw_sample(rows: DataFrame, key: str, size: int, population: int, seed: int
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    """Spare disk and memory in the jobs that run within the block."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` as a table in the shared checkpoint folder, where it survives the loss of any executor."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _frugally(rows.sparkSession):
         return materialize(rows, purpose)
 
 
@@ -85,6 +92,6 @@ class Workbench:
         """Compute ``rows`` once and cut their lineage."""
         self._tables += 1
         location = str(self._folder / f"step-{self._tables}")
-        with _releasing_shuffles(rows.sparkSession):
+        with _frugally(rows.sparkSession):
             rows.write.parquet(location)
         return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -8,6 +8,8 @@ A word that every document uses thus costs one row per block.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +19,24 @@ from pyspark.sql import functions as F
 
 from strayflow.llm.context_trees import MAX_DEPTH, code_lengths
 from strayflow.llm.frames import Workbench, identified, parts_for, stored
-from strayflow.llm.texts import Texts
-from strayflow.llm.vectorized import bounds_of, owners_of
+from strayflow.llm.texts import Texts, places_among
+from strayflow.llm.vectorized import PerfectMap, bounds_of, owners_of, run_starts
 
-BLOCK_BYTES = 24 << 20
-_CHUNK_BYTES = 2 << 20
+BLOCK_BYTES = 48 << 20
+_CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 32
+_CHUNKS_PER_MERGE = 4
 # UTF-8 never uses this byte. It fills the context before a text, and is coded after it as its end.
 _BOUNDARY = 0xFF
 _END_WORD = b""
-_USAGE = ["block", "word", "gram", "count"]
+_USAGE_SCHEMA = "block int, word binary, gram long, count int"
+_SCORE_SCHEMA = """
+    doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
+    base_score double, score double, bits_per_byte double
+"""
 
 
-def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int = 4) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int = 5) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score all whole texts, with A-Z lowered.
 
     ``score`` is the text's log10 probability under context-tree weighting over ``depth`` bytes, and ``bits_per_byte``
@@ -48,28 +55,22 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int
         F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"),
     )
     count = parts_for(texts, F.length("text") + _ROW_BYTES, BLOCK_BYTES)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
-
-    def by_block(rows: DataFrame):
-        return rows.repartition(4 * count, "block").groupBy("block")
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
 
     with Workbench(docs.sparkSession, "scoring") as bench:
-        schema = "block long, word binary, gram long, count long"
-        usage = bench.table(by_block(blocks).applyInArrow(lambda block: _usage(block, depth), schema))
+        usage = bench.table(blocks.repartitionById(count, "block").mapInArrow(partial(_usage, depth), _USAGE_SCHEMA))
         word_usage, gram_usage = (usage.select("block", unit, "count").dropna() for unit in ("word", "gram"))
         words = bench.table(word_usage.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 0))
-        grams = bench.table(gram_usage.groupBy("gram").agg(F.sum("count").alias("count")))
-        grams = bench.table(code_lengths(grams, depth, bench))
         tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        with Workbench(docs.sparkSession, "context-trees") as trees:
+            grams = trees.table(gram_usage.groupBy("gram").agg(F.sum("count").alias("count")))
+            grams = bench.table(code_lengths(grams, depth, trees))
 
-        excerpts = word_usage.drop("count").join(words, "word")
-        excerpts = excerpts.unionByName(gram_usage.drop("count").join(grams, "gram"), allowMissingColumns=True)
-        scored = by_block(blocks).cogroup(by_block(bench.table(excerpts))).applyInArrow(
-            lambda block, excerpt: _scores(block, excerpt, depth, tokens, vocabulary),
-            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-            "base_score double, score double, bits_per_byte double",
-        )
-        return stored(scored, "scores")
+        for used, model, unit in ((word_usage, words, "word"), (gram_usage, grams, "gram")):
+            excerpts = bench.table(used.drop("count").join(model, unit))
+            blocks = blocks.unionByName(excerpts, allowMissingColumns=True)
+        excerpt_first = blocks.repartitionById(count, "block").sortWithinPartitions(F.isnotnull("doc_id"))
+        return stored(excerpt_first.mapInArrow(partial(_scores, depth, tokens, vocabulary), _SCORE_SCHEMA), "scores")
 
 
 def _words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
@@ -88,45 +89,79 @@ def _grams(texts: Texts, depth: int) -> np.ndarray:
     return grams[np.repeat(np.tile([True, False], len(texts)), coded_and_skipped)]
 
 
-def _usage(block: pa.Table, depth: int) -> pa.Table:
+def _usage(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each distinct word and gram of a block, with its count in the documents that are learned from."""
-    tallies = {"word": [], "gram": []}
-    for weight, rows in ((1, pc.invert(block["held_out"])), (0, block["held_out"])):
-        for _, texts in Texts.of(block["text"].filter(rows)).chunks(_CHUNK_BYTES):
-            texts = texts.lowered()
-            for unit, values in (("word", _words(texts)[0]), ("gram", _grams(texts, depth))):
-                distinct, counts = pc.value_counts(values).flatten()
-                tallies[unit].append(pa.table({unit: distinct, "count": pc.multiply(counts, weight)}))
-    totals = [
-        pa.concat_tables(parts).group_by(unit, use_threads=False).aggregate([("count", "sum")])
-        for unit, parts in tallies.items()
-    ]
-    usage = pa.concat_tables(totals, promote_options="default").rename_columns({"count_sum": "count"})
-    return usage.append_column("block", pa.repeat(block["block"][0], len(usage))).select(_USAGE)
-
-
-def _scores(block: pa.Table, excerpt: pa.Table, depth: int, tokens: int, vocabulary: int) -> pa.Table:
-    words = excerpt.select(["word", "count"]).drop_null().combine_chunks()
-    grams = excerpt.select(["gram", "bits"]).drop_null().combine_chunks()
-    word_counts, gram_bits = np.append(words["count"].to_numpy(), 0), grams["bits"].to_numpy()
-    word_scores = np.log10((word_counts + 1) / (tokens + vocabulary + 1))
-    scored = []
-    for rows, texts in Texts.of(block["text"]).chunks(_CHUNK_BYTES):
-        texts = texts.lowered()
+    words, grams = [], []
+    for batch in batches:
+        block = batch["block"][0]
+        for weight, rows in ((1, pc.invert(batch["held_out"])), (0, batch["held_out"])):
+            for _, texts in Texts.of(batch["text"].filter(rows)).chunks(_CHUNK_BYTES):
+                if len(words) > _CHUNKS_PER_MERGE:
+                    words, grams = [_summed_words(words)], [_summed_grams(grams)]
+                texts = texts.lowered()
+                distinct, counts = pc.value_counts(_words(texts)[0]).flatten()
+                words.append((distinct, counts.to_numpy().astype(np.int32) * weight))
+                distinct, counts = np.unique(_grams(texts, depth), return_counts=True)
+                grams.append((distinct, counts.astype(np.int32) * weight))
+    if not words:
+        return
+    for unit, (distinct, counts) in (("word", _summed_words(words)), ("gram", _summed_grams(grams))):
+        units = {"word": pa.nulls(len(counts), pa.binary()), "gram": pa.nulls(len(counts), pa.int64()), unit: distinct}
+        usage = pa.table({"block": pa.repeat(block, len(counts)), **units, "count": counts})
+        yield from usage.to_batches(max_chunksize=1 << 16)
+
+
+def _summed_words(parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+    words, counts = zip(*parts)
+    coded = pa.concat_arrays(words).dictionary_encode()
+    return coded.dictionary, np.bincount(coded.indices.to_numpy(), np.concatenate(counts)).astype(np.int32)
+
+
+def _summed_grams(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each part is in order already, so a stable sort merely merges them."""
+    grams, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams.take(order), counts.take(order)
+    firsts = run_starts(grams)
+    return grams.take(firsts), np.add.reduceat(counts, firsts, dtype=np.int32)
+
+
+def _scores(depth: int, tokens: int, vocabulary: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take in a block's excerpt of the models, then score its documents as they stream by."""
+    word_rows, gram_rows, excerpt = [], [], None
+    for batch in batches:
+        if excerpt is None:
+            word_rows.append(batch.select(["word", "count"]).filter(batch["word"].is_valid()))
+            gram_rows.append(batch.select(["gram", "bits"]).filter(batch["gram"].is_valid()))
+        docs = batch[batch["doc_id"].null_count :]
+        for rows, texts in Texts.of(docs["text"]).chunks(_CHUNK_BYTES):
+            if excerpt is None:
+                excerpt = _Excerpt(pa.concat_batches(word_rows), pa.concat_batches(gram_rows), tokens, vocabulary)
+                del word_rows, gram_rows
+            figures = excerpt.score(texts.lowered(), depth)
+            yield pa.record_batch({"doc_id": docs["doc_id"][rows], "held_out": docs["held_out"][rows], **figures})
+
+
+class _Excerpt:
+    """The counts of the known words that a block uses, and the code lengths of all its grams."""
+
+    def __init__(self, words: pa.RecordBatch, grams: pa.RecordBatch, tokens: int, vocabulary: int) -> None:
+        self._tokens, self._words = tokens, words["word"]
+        self._word_scores = np.log10((np.append(words["count"].to_numpy(), 0) + 1) / (tokens + vocabulary + 1))
+        self._bits = PerfectMap(grams["gram"].to_numpy(), grams["bits"].to_numpy())
+
+    def score(self, texts: Texts, depth: int) -> dict[str, np.ndarray]:
         used, n_tokens = _words(texts)
-        word, owner = pc.index_in(used, words["word"]).fill_null(len(words)).to_numpy(), owners_of(n_tokens)
+        unknown, owner = len(self._words), owners_of(n_tokens)
+        used = used.dictionary_encode()
+        word = places_among(used.dictionary, self._words, unknown)[used.indices.to_numpy()]
         n_coded = np.diff(texts.bounds) + 1
-        gram = pc.index_in(_grams(texts, depth), grams["gram"]).to_numpy()
-        bits = np.add.reduceat(gram_bits.take(gram), bounds_of(n_coded)[:-1])
-        figures = {
-            "doc_id": block["doc_id"][rows],
-            "held_out": block["held_out"][rows],
+        bits = np.add.reduceat(self._bits[_grams(texts, depth)], bounds_of(n_coded)[:-1])
+        return {
             "n_tokens": n_tokens,
-            "n_known": np.bincount(owner[word_counts[word] > 0], minlength=len(texts)),
-            "train_tokens": np.full(len(texts), tokens),
-            "base_score": np.bincount(owner, word_scores[word]),
+            "n_known": np.bincount(owner[word != unknown], minlength=len(texts)),
+            "train_tokens": np.full(len(texts), self._tokens),
+            "base_score": np.bincount(owner, self._word_scores[word]),
             "score": -bits * math.log10(2),
             "bits_per_byte": bits / n_coded,
         }
-        scored.append(pa.table(figures))
-    return pa.concat_tables(scored)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strayflow.llm.vectorized import GOLDEN, bounds_of, mix, ranges, slices_within
 
@@ -89,3 +90,10 @@ class Texts:
         pieces = mix(octets[starts[owner] + skip] & _LOW_BYTES[np.minimum(lengths[owner] - skip, 8)])
         hashes[long] += np.add.reduceat(mix(pieces + skip.astype(np.uint64) * GOLDEN), bounds_of(further)[:-1])
         return mix(hashes)
+
+
+def places_among(few: pa.Array, many: pa.Array, missing: int) -> np.ndarray:
+    """Where each of a few distinct values stands among many. Only the few are put into a hash table."""
+    matches, places = pc.index_in(many, few), np.full(len(few), missing)
+    places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+    return places

@@ -52,3 +52,35 @@ def slices_within(bounds: np.ndarray, budget: int) -> Iterator[slice]:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + budget, "right")) - 1)
         yield slice(first, last)
         first = last
+
+
+class PerfectMap:
+    """Numbers by distinct 64-bit keys, for looking up only those keys, which therefore need not be stored.
+
+    Each level is a hash table of the keys that have a slot to themselves. NaN sends the others on to the next.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self._levels = []
+        keys = mix(keys.view(np.uint64))
+        while len(keys):
+            table = np.full(2 << len(keys).bit_length(), np.nan)
+            slots = self._slots(keys, table)
+            alone = np.bincount(slots).take(slots) == 1
+            table[slots[alone]] = values[alone]
+            self._levels.append(table)
+            keys, values = keys[~alone] * GOLDEN, values[~alone]
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self._look_up(mix(keys.view(np.uint64)), 0)
+
+    def _look_up(self, keys: np.ndarray, level: int) -> np.ndarray:
+        values = self._levels[level].take(self._slots(keys, self._levels[level]))
+        deeper = np.flatnonzero(np.isnan(values))
+        if len(deeper):
+            values[deeper] = self._look_up(keys.take(deeper) * GOLDEN, level + 1)
+        return values
+
+    @staticmethod
+    def _slots(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(65 - len(table).bit_length())).view(np.int64)

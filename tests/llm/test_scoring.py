@@ -48,7 +48,7 @@ def unigram_figures(texts, held_out) -> list[tuple]:
     return [(len(own), sum(token in counts for token in own), total, score) for own, score in zip(tokens, scores)]
 
 
-@pytest.mark.parametrize("depth", [0, 4])
+@pytest.mark.parametrize("depth", [0, 5])
 def test_scores_equal_sequential_weighting(spark, depth):
     texts = [*(text and text[:300] for text in ODD_TEXTS), *(prose(25, seed % 9).title() for seed in range(14))]
     found = by_id(score_documents(documents(spark, texts), F.col("doc_id") % 3 == 2, depth))
