@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from strayflow.llm.frames import id_and_text, identified, spread_texts, stored
 from strayflow.llm.texts import Texts
 from strayflow.llm.vectorized import bounds_of, owners_of, ranges, run_starts, slices_within
+from strayflow.llm.workers import releasing_memory
 from strayflow.operators.partitions import spread
 
 DEFAULT_PAGE_BYTES = 2 << 20
@@ -109,6 +110,7 @@ def _leaks_of(page: DataFrame, tolerance: Tolerance) -> Column:
     """The leaks of the column ``text`` from one page of items."""
     items = page.sparkSession.sparkContext.broadcast(page.withColumn("text", F.make_valid_utf8("text")).toArrow())
 
+    @releasing_memory
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = PatternIndex(items.value, tolerance)
         for column in columns:

@@ -26,10 +26,12 @@ from strayflow.llm.frames import Workbench, id_and_text, identified, parts_for,
 from strayflow.llm.parity import BlockKeys, ShingleSets, spanning_links
 from strayflow.llm.texts import Texts
 from strayflow.llm.vectorized import mix, run_starts
+from strayflow.llm.workers import releasing_memory
 from strayflow.operators.partitions import spread
 
 BUCKET_TEXT_BYTES = 8 << 20
 TILE_SHINGLES = 250_000
+_PORTION_BYTES = 12 << 20
 _MIN_TILE_WEIGHT = 500
 _PACKED = "bucket long, keys binary, owners binary"
 
@@ -68,7 +70,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that have the least ``doc_id`` of their class. Null and blank texts all stay."""
     surplus = similarity_classes(docs, width, percent).where(F.col("doc_id") != F.col("component_id"))
-    return identified(docs).join(surplus.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+    surplus = surplus.select("doc_id").hint("shuffle_hash")
+    return identified(docs).join(surplus, "doc_id", "left_anti").select(docs["*"])
 
 
 def _shared_block_counts(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -79,9 +82,10 @@ def _shared_block_counts(texts: DataFrame, width: int, percent: int) -> DataFram
     buckets = parts_for(texts, F.octet_length("text"), BUCKET_TEXT_BYTES)
     tally_buckets = -(-buckets // 2)
 
+    @releasing_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, portion in Texts.of(batch["text"]).chunks(BUCKET_TEXT_BYTES):
+            for rows, portion in Texts.of(batch["text"]).chunks(_PORTION_BYTES):
                 keys, owners, doc_ids = [], [], batch["doc_id"].to_numpy()[rows]
                 for some, chunk in portion.chunks():
                     blocks = BlockKeys.of(ShingleSets.of_texts(chunk, width), percent)
@@ -138,6 +142,7 @@ def _recurs(keys: np.ndarray) -> np.ndarray:
 def _screened(counted: DataFrame, width: int, percent: int) -> DataFrame:
     """Each document's ``n_shingles``; and its ``shingles`` and their ``digest`` if it shares enough for a partner."""
 
+    @releasing_memory
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared = np.column_stack([batch[band].fill_null(0).to_numpy() for band in ("even", "odd")])
@@ -157,6 +162,7 @@ def _screened(counted: DataFrame, width: int, percent: int) -> DataFrame:
 def _cells(sets: DataFrame, percent: int, bench: Workbench) -> DataFrame:
     """Rows of ``hub``, its ``typicality``, ``doc_id`` and ``n_shingles``. Any two similar sets share a hub."""
 
+    @releasing_memory
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, _ in Texts.of(batch["shingles"]).chunks():

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strayflow.llm.frames import spread_texts
-from strayflow.llm.texts import Texts
+from strayflow.llm.texts import Texts, places_among
 from strayflow.llm.vectorized import bounds_of, owners_of, ranges
+from strayflow.llm.workers import releasing_memory
 
 ID_TYPE = np.dtype("<u4")
-_CHUNK_BYTES = 4 << 20
-_MAX_REMEMBERED_BYTES = 48 << 20
+_CHUNK_BYTES = 2 << 20
+_MAX_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 _FIRST_ACCENT_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 
@@ -48,6 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     # A Python worker keeps a broadcast value between tasks, and with it the words that its encoder has met.
     shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shipped.value:
             shipped.value["encoder"] = encoder_type(shipped.value["definition"])
@@ -102,7 +104,7 @@ class WordwiseEncoder(Encoder):
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids = np.empty(0, ID_TYPE)
-        self._counts = np.empty(0, np.int64)
+        self._counts = np.empty(0, np.int32)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         # Special tokens are recognised before lower-casing, so a text that may hold one stays a single "word".
@@ -123,10 +125,7 @@ class WordwiseEncoder(Encoder):
         """The place of each distinct word among the remembered ones, which new words join."""
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        # The remembered words are the many, so it is the others that are put into a hash table.
-        matches = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        places = places_among(words, self._words, missing=-1)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
@@ -137,5 +136,5 @@ class WordwiseEncoder(Encoder):
             ids.append(np.array(encoding.ids, ID_TYPE))
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts, dtype=np.int32)
         return places

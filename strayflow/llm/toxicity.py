@@ -16,6 +16,7 @@ from strayflow.llm.frames import Workbench, draw_sample, id_and_text, identified
 from strayflow.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
 from strayflow.llm.texts import Texts
 from strayflow.llm.vectorized import mix, owners_of
+from strayflow.llm.workers import releasing_memory
 from strayflow.operators.bounded import fetch
 from strayflow.operators.partitions import spread
 
@@ -126,6 +127,7 @@ def _rating(spark: SparkSession, model: SeverityModel) -> Column:
     shipped = spark.sparkContext.broadcast((model.features, model.weights))
     grades, thresholds = model.grades, model.thresholds
 
+    @releasing_memory
     def rate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(1 << FEATURE_BITS, np.float32)
         weights.put(*shipped.value)
@@ -146,7 +148,8 @@ def text_features(column: pa.Array) -> Iterator[SparseRows]:
     A value grows with the logarithm of the count and shrinks with the root of the text's length, so that neither
     one rude word in a book nor the sum of many faint signals decides.
     """
-    for _, texts in Texts.of(pc.utf8_lower(column)).chunks():
+    for some, _ in Texts.of(column).chunks():
+        texts = Texts.of(pc.utf8_lower(column[some]))
         words = texts.runs(_WORD_BYTES[texts.data])
         sizes = np.diff(words.bounds)
         owner = owners_of(sizes)
