@@ -46,13 +46,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join many ``rows`` to a ``lookup`` table that is usually small.
 
     A lookup that proves small is broadcast, and ``rows`` are not shuffled. A larger one gets a ``salted_join``.
-    Up to ``MAX_BROADCAST_ROWS`` are fetched to find out, so the lookup must be narrow: keys and a few figures.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    small = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if small.num_rows <= MAX_BROADCAST_ROWS and small.nbytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(small, lookup.schema)), list(keys), how)
-    return salted_join(rows, lookup, keys, how, row_id)
+    small = _fetch_if_small(lookup)
+    if small is None:
+        return salted_join(rows, lookup, keys, how, row_id)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(small, lookup.schema)), list(keys), how)
+
+
+def _fetch_if_small(lookup: DataFrame) -> pa.Table | None:
+    """All of ``lookup``, unless it has too many rows or too wide a one. A wide row is fetched as a null."""
+    row = F.struct(lookup["*"]).cast(lookup.schema.toNullable())
+    narrow = F.octet_length(F.to_json(row)) <= MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS
+    [fetched] = lookup.limit(MAX_BROADCAST_ROWS + 1).select(F.when(narrow, row).alias("row")).toArrow().columns
+    if len(fetched) > MAX_BROADCAST_ROWS or fetched.null_count or fetched.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return pa.table(fetched.flatten(), lookup.columns)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:

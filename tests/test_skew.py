@@ -90,6 +90,16 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch,
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_wide_lookup_rows_are_not_fetched_to_learn_their_size(spark, monkeypatch):
+    rows, fetched = spark.range(9).selectExpr("id", "id % 3 AS key"), []
+    lookup = spark.range(3).selectExpr("id AS key", "repeat('x', int(id) * 1000000) AS name")
+    to_arrow = type(lookup).toArrow
+    monkeypatch.setattr(type(lookup), "toArrow", lambda some: fetched.append(to_arrow(some)) or fetched[-1])
+    joined = lookup_join(rows, lookup, ["key"], "inner", "id")
+    assert 0 < sum(table.nbytes for table in fetched) < 1000
+    assert set(rows_of(joined.selectExpr("key", "length(name)"))) == {(0, 0), (1, 1_000_000), (2, 2_000_000)}
+
+
 def test_wildcard_subscriptions_also_match_without_a_broadcast(spark, monkeypatch, awkward_data):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 2)
     assert_matches_sql(spark, subscription_digest, awkward_data)
