@@ -69,6 +69,25 @@ def test_late_files_and_deliveries_are_trained_on_one_delivery_at_a_time(spark,
     assert rows_of(VectorQuarantine(spark, str(tmp_path / "quarantine")).read(), "raw_text") == [("[1]",)]
 
 
+def test_no_version_is_committed_before_its_rejects_are_set_aside(spark, store, tmp_path, monkeypatch):
+    def run() -> None:
+        trainer.start_trainer(folder.stream(), store, str(tmp_path), trigger=AVAILABLE_NOW).awaitTermination()
+
+    def fail(*_) -> None:
+        raise OSError("the quarantine is out of reach")
+
+    folder = TrainingFolder(spark, str(tmp_path / "in"))
+    (tmp_path / "in" / "a.txt").write_text(f"{dense(5)}\n[1]")
+    monkeypatch.setattr(trainer, "_MIN_LINES_TO_SPREAD", 2)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="out of reach"):
+        broken.setattr(VectorQuarantine, "add", fail)
+        run()
+    assert store.latest().number == 0
+    run()
+    assert store.latest().number == 1
+    assert rows_of(VectorQuarantine(spark, str(tmp_path / "quarantine")).read(), "raw_text") == [("[1]",)]
+
+
 def test_resuming_copies_only_the_deliveries_that_the_release_lacks(spark, awkward_data, monkeypatch):
     copied = []
     monkeypatch.setattr(TrainingReplay, "release", lambda replay: copied.extend(replay.pending))
