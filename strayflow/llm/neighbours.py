@@ -4,69 +4,114 @@ Gaussians are 2-stable: the squared distance of two vectors after ``m`` projecti
 times a chi-square variable with ``m`` degrees of freedom. Candidates are taken from a kd-tree in the order of their
 projected distance and measured exactly. The search ends when anything nearer than the ``k``-th best would almost
 surely have come up already.
+
+The tree's upper levels cut the projected space into *cells*, and a full cell is dealt by id into *shards* of bounded
+size. A query first searches one shard of its own cell. The stopping test then tells which other cells it must still
+be sent to, and those return only what is as near as its ``k``-th best.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from strayflow.llm.vectorized import bounds_of, ranges
-from strayflow.operators.bounded import fetch
+from strayflow.llm.frames import Workbench, draw_sample, stored
+from strayflow.llm.kd_trees import Cells, KdTree, squared_norms
+from strayflow.operators.bounded import fetch, lookup_join
+
+TILE_VALUES = 1 << 22
+_SAMPLE_ROWS_PER_CELL = 32
+_CELL = ["width", "cell"]
+_SHARD = [*_CELL, "shard"]
+
 
-TILE_VALUES = 1 << 20
-_MAX_WIDTHS = 10_000
-_LEAF_POINTS = 32
+@dataclass(frozen=True)
+class Projection:
+    """``count`` Gaussian directions. ``reach`` is the quantile of chi-square at which a search stops."""
+
+    count: int
+    reach: float
+    seed: int = 0
+
+    def directions(self, width: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((width, self.count))
+
+    def of(self, embeddings: pa.Array) -> np.ndarray:
+        """One projected point for each of some vectors, whose lengths may differ."""
+        widths, points = embeddings.value_lengths().to_numpy(), np.empty((len(embeddings), self.count))
+        for width in np.unique(widths):
+            values = embeddings.filter(widths == width).flatten().to_numpy()
+            points[widths == width] = values.reshape(-1, width) @ self.directions(width)
+        return points
+
+    def squared_radius(self, point: np.ndarray, distance: float) -> float:
+        """How far around a query's ``point`` to look for the vectors that truly lie within ``distance``."""
+        # Copies of the query must all be met, although rounding can set their projections slightly apart.
+        return self.reach * (distance + 1e-9 * math.hypot(*point)) ** 2
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, projections: int = 12, confidence: float = 0.97, seed: int = 0
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    projections: int = 12,
+    confidence: float = 0.97,
+    seed: int = 0,
+    max_sample_rows: int = 1 << 17,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean ``score``.
 
-    Both tables have a ``vec_id`` and an ``embedding``; repeated rows count once. A true neighbour is found with
-    probability ``confidence`` at least. Ties go to the smaller id, and a query is not its own neighbour. Rows without
-    an id, and vectors that are null, zero or hold a null or non-finite value, take no part. Vectors are compared only
-    with those of their length.
+    Both tables have a ``vec_id`` and an ``embedding``; rows that repeat an id must be copies, and count once. A true
+    neighbour is found with probability ``confidence`` at least. Ties go to the smaller id, and a query is not its own
+    neighbour. Rows without an id, and vectors that are null, zero or hold a null or non-finite value, take no part.
+    Vectors are compared only with those of their length. If either table is empty, so is the result.
 
-    Every vector is indexed, in shards of bounded size, and each shard answers the queries block by block.
+    The borders of the cells are fitted on at most ``max_sample_rows``. They only divide the work: all vectors are
+    searched wherever they lie.
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and projections must be positive, and confidence must lie between 0 and 1")
-    spark = vectors.sparkSession
-    vectors, queries = _usable(vectors), _usable(queries)
-    reach = chi_square_quantile(confidence, projections)
+    vectors, queries = _usable(vectors), _usable(queries).dropDuplicates(["vec_id"])
+    projection = Projection(projections, chi_square_quantile(confidence, projections), seed)
+    cells = _fit_cells(vectors, projection, max_sample_rows)
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("width").agg(F.ceil(F.sum("width") / TILE_VALUES).alias(name))
+    def cell_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(cells.holding(projection.of(embeddings)))
 
-    grid = parts(vectors, "shards").join(parts(queries, "blocks"), "width")
-    grid = F.broadcast(spark.createDataFrame(fetch(grid, _MAX_WIDTHS, "vector lengths")))
+    def cells_in_reach(embeddings: pa.Array, bounds: pa.Array) -> pa.Array:
+        balls = zip(projection.of(embeddings), bounds.to_numpy())
+        reached = (cells.around(point, projection.squared_radius(point, bound)) for point, bound in balls)
+        return pa.array([each.astype(np.int16) for each in reached], pa.list_(pa.int16()))
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        dealt = rows.join(grid, "width").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
-        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
-        names = ["width", "shard", "block", "vec_id", "embedding"]
-        return dealt.select(*(F.col(name).alias(name) for name in names)).groupBy("width", "shard", "block")
+    cell, own_shard = F.arrow_udf(cell_of, "long")("embedding"), F.pmod(F.xxhash64("vec_id"), "shards")
+    with Workbench(vectors.sparkSession, "neighbours") as bench:
+        vectors = bench.table(_leading_copies(vectors, k + 1).withColumn("cell", cell))
+        queries = bench.table(queries.withColumn("home", cell))
+        shards = bench.table(vectors.groupBy(_CELL).agg(_tiles_needed().alias("shards")))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(shard) and len(block):
-            index = ProjectedIndex(*_ids_and_vectors(shard), projections, seed)
-            for query_id, query in zip(*_ids_and_vectors(block)):
-                ids, distances = index.search(query, query_id, k, reach)
-                found.append((np.full(len(ids), query_id), ids, distances))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+        def in_shards(rows: DataFrame, shard: Column) -> DataFrame:
+            return lookup_join(rows, shards, _CELL, "inner", "vec_id").withColumn("shard", shard)
+
+        vectors = in_shards(vectors, own_shard)
+        at_home = in_shards(queries.withColumns({"cell": F.col("home"), "bound": F.lit(math.inf)}), own_shard)
+        near = bench.table(_search(vectors, at_home, k, projection, bench))
 
-    tiles = tiled(vectors, "shard", "block").cogroup(tiled(queries, "block", "shard"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = tiles.applyInArrow(search, "query_id long, vec_id long, score double").withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        bounds = near.groupBy(F.col("query_id").alias("vec_id"))
+        bounds = bounds.agg(F.when(F.count("*") == k, F.max("score")).alias("bound"))
+        routed = queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound")
+        router = F.arrow_udf(cells_in_reach, "array<short>")
+        routed = bench.table(routed.withColumn("cells", router("embedding", "bound")))
+        abroad = in_shards(routed.withColumn("cell", F.explode(F.col("cells").cast("array<long>"))), _each_of("shards"))
+        abroad = abroad.where((F.col("cell") != F.col("home")) | (F.col("shard") != own_shard))
+
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        ranked = near.union(_search(vectors, abroad, k, projection, bench)).withColumn("rank", rank)
+        return stored(ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"), "neighbours")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -78,10 +123,66 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.forall("embedding", finite) & F.exists("embedding", lambda value: value != 0))
 
 
+def _leading_copies(vectors: DataFrame, places: int) -> DataFrame:
+    """Let the least ids stand for a group of equal vectors. They win every tie, so no other can be in an answer.
+
+    Spark applies the limit in each task before it shuffles, so even a huge group sends on only a few rows.
+    """
+    equal = Window.partitionBy("fingerprint", "embedding").orderBy("vec_id")
+    ranked = vectors.withColumn("fingerprint", F.xxhash64("embedding")).withColumn("place", F.dense_rank().over(equal))
+    leading = ranked.where(F.col("place") <= places).withColumn("before", F.lag("place", default=0).over(equal))
+    return leading.where(F.col("place") > F.col("before")).select(vectors.columns)
+
+
+def _fit_cells(vectors: DataFrame, projection: Projection, max_sample_rows: int) -> Cells:
+    """As many cells as give each one shard and every core one at least, or as the sample allows."""
+
+    def project(embeddings: pa.Array) -> pa.Array:
+        return pa.array(list(projection.of(embeddings)), pa.list_(pa.float64()))
+
+    rows, tiles = vectors.agg(F.count("*"), F.zeroifnull(_tiles_needed())).first()
+    wanted = max(tiles, vectors.sparkSession.sparkContext.defaultParallelism)
+    affordable = min(max(max_sample_rows // _SAMPLE_ROWS_PER_CELL, 1), np.iinfo(np.int16).max)
+    depth = min((wanted - 1).bit_length(), affordable.bit_length() - 1)
+    size = min(_SAMPLE_ROWS_PER_CELL << depth, max_sample_rows)
+    drawn = draw_sample(vectors, "vec_id", size, rows, projection.seed)
+    [points] = fetch(drawn.select(F.arrow_udf(project, "array<double>")("embedding")), size, "points").columns
+    return Cells(np.unique(points.combine_chunks().flatten().to_numpy().reshape(-1, projection.count), axis=0), depth)
+
+
+def _search(vectors: DataFrame, visits: DataFrame, k: int, projection: Projection, bench: Workbench) -> DataFrame:
+    """What each shard has within the ``bound`` of each query that visits it. Many visits are served in blocks."""
+    blocks = bench.table(visits.groupBy(_SHARD).agg(_tiles_needed().alias("blocks")))
+
+    def tiled(rows: DataFrame, block: Column, *carried: str) -> GroupedData:
+        dealt = lookup_join(rows, blocks, _SHARD, "inner", "vec_id").withColumn("block", block)
+        names = [*_SHARD, "block", "vec_id", "embedding", *carried]
+        return dealt.select(*(F.col(name).alias(name) for name in names)).groupBy(*_SHARD, "block")
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(shard) and len(block):
+            index = ProjectedIndex(*_ids_and_vectors(shard), projection)
+            for query_id, query, bound in zip(*_ids_and_vectors(block), block["bound"].to_numpy()):
+                ids, distances = index.search(query, query_id, k, bound)
+                found.append((np.full(len(ids), query_id), ids, distances))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+    tiles = tiled(vectors, _each_of("blocks")).cogroup(tiled(visits, F.pmod(F.hash("vec_id"), "blocks"), "bound"))
+    return tiles.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _tiles_needed() -> Column:
+    return F.ceil(F.sum("width") / TILE_VALUES)
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return ids, values.reshape(len(rows), -1)[firsts].astype(np.float64)
+    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1).astype(np.float64)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -98,69 +199,25 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-class KdTree:
-    """Points split at the median of their widest coordinate, down to small leaves with bounding boxes."""
-
-    def __init__(self, points: np.ndarray) -> None:
-        leaves, pending = [], [np.arange(len(points))]
-        while pending:
-            rows = pending.pop()
-            if len(rows) <= _LEAF_POINTS:
-                leaves.append(rows)
-            else:
-                axis, half = np.ptp(points[rows], axis=0).argmax(), len(rows) // 2
-                pending += np.split(rows[np.argpartition(points[rows, axis], half)], [half])
-        self._rows, self._sizes = np.concatenate(leaves), np.array([len(leaf) for leaf in leaves])
-        self._points, self._starts = points[self._rows], bounds_of(self._sizes)[:-1]
-        self._lows = np.minimum.reduceat(self._points, self._starts)
-        self._highs = np.maximum.reduceat(self._points, self._starts)
-
-    def outward(self, centre: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and their squared distances from ``centre``, nearest first, in growing batches.
-
-        Leaves are opened in the order of their boxes' distances. A point is due once no closed leaf can be nearer.
-        """
-        nearest = _squared_norms(np.clip(centre, self._lows, self._highs) - centre)
-        leaves = np.argsort(nearest)
-        waiting, distances, opened, batch = np.empty(0, np.int64), np.empty(0), 0, _LEAF_POINTS
-        while opened < len(leaves):
-            fresh, opened = leaves[opened : 4 * opened + 1], 4 * opened + 1
-            points = ranges(self._starts[fresh], self._sizes[fresh])
-            waiting = np.concatenate([waiting, points])
-            distances = np.concatenate([distances, _squared_norms(self._points.take(points, axis=0) - centre)])
-            later = distances > (nearest[leaves[opened]] if opened < len(leaves) else np.inf)
-            due = np.flatnonzero(~later)
-            due = due[np.argsort(distances[due])]
-            while len(due):
-                yield self._rows[waiting[due[:batch]]], distances[due[:batch]]
-                due, batch = due[batch:], min(2 * batch, 1024)
-            waiting, distances = waiting[later], distances[later]
-
-
 class ProjectedIndex:
     """One shard's vectors, and a kd-tree over their projections."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
-        self._ids, self._vectors = ids, vectors
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection) -> None:
+        self._ids, self._vectors, self._projection = ids, vectors, projection
+        self._directions = projection.directions(vectors.shape[1])
         self._tree = KdTree(vectors @ self._directions)
 
-    def search(self, query: np.ndarray, own_id: int, k: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids and distances, once projected squared distances exceed ``reach`` times that of the last."""
-        ids, distances = np.empty(0, np.int64), np.empty(0)
-        # Copies of the query must all be met, although rounding can set their projections slightly apart.
-        rounding = 1e-9 * np.linalg.norm(query)
-        for rows, projected in self._tree.outward(query @ self._directions):
-            worst = distances[-1] if len(ids) == k else np.inf
-            if projected[0] > reach * (worst + rounding) ** 2:
+    def search(self, query: np.ndarray, own_id: int, k: int, bound: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
+        """The best ids and distances up to ``bound``, once the stopping test holds for the last of them."""
+        ids, distances, point = np.empty(0, np.int64), np.empty(0), query @ self._directions
+        for rows, projected in self._tree.outward(point):
+            worst = distances[-1] if len(ids) == k else bound
+            if projected[0] > self._projection.squared_radius(point, worst):
                 break
-            measured = np.sqrt(_squared_norms(self._vectors.take(rows, axis=0) - query))
-            better = (measured <= worst) & (self._ids[rows] != own_id)
-            ids, distances = np.append(ids, self._ids[rows[better]]), np.append(distances, measured[better])
-            best = np.lexsort((ids, distances))[:k]
-            ids, distances = ids[best], distances[best]
+            measured = np.sqrt(squared_norms(self._vectors.take(rows, axis=0) - query))
+            better = np.flatnonzero((measured <= worst) & (self._ids[rows] != own_id))
+            if len(better):
+                ids, distances = np.append(ids, self._ids[rows[better]]), np.append(distances, measured[better])
+                best = np.lexsort((ids, distances))[:k]
+                ids, distances = ids[best], distances[best]
         return ids, distances
-
-
-def _squared_norms(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)

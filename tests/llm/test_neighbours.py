@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from strayflow.llm import neighbours
-from strayflow.llm.neighbours import KdTree, ProjectedIndex, chi_square_quantile, nearest_neighbours
+from strayflow.llm.kd_trees import Cells, KdTree
+from strayflow.llm.neighbours import ProjectedIndex, Projection, chi_square_quantile, nearest_neighbours
 from strayflow.llm.queries import embedding_neighbours, read_table
 
 
@@ -29,7 +30,7 @@ def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     draw, met, outward = np.random.default_rng(1), [], KdTree.outward
     data = draw.normal(size=(200, 64)).repeat(40, axis=0) + draw.normal(scale=0.2, size=(8000, 64))
     monkeypatch.setattr(KdTree, "outward", lambda *given: (met.append(len(due[0])) or due for due in outward(*given)))
-    ids, _ = ProjectedIndex(np.arange(8000), data, 12, seed=0).search(data[0], 0, 10, chi_square_quantile(0.97, 12))
+    ids, _ = ProjectedIndex(np.arange(8000), data, Projection(12, chi_square_quantile(0.97, 12))).search(data[0], 0, 10)
     assert list(ids) == list(np.argsort(np.linalg.norm(data - data[0], axis=1))[1:11]) and sum(met) < 400
 
 
@@ -62,3 +63,49 @@ def test_repeated_rows_count_once(spark):
     table = vectors(spark, [(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [5.0])])
     found = nearest_neighbours(table, table.where("vec_id = 0"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1), (0, 2, 2, 4)]
+
+
+@pytest.mark.parametrize("sampled", [0, 1, 5, 500])
+def test_a_ball_touches_the_cells_of_all_its_points_whatever_the_sample(sampled):
+    points = np.random.default_rng(2).integers(-5, 6, (2000, 3)).astype(float)
+    cells = Cells(points[:sampled], depth=5)
+    for centre in points[:50]:
+        inside = points[((points - centre) ** 2).sum(axis=1) <= 9]
+        assert set(cells.holding(inside)) <= set(cells.around(centre, 9))
+
+
+def test_clustered_queries_visit_few_shards_although_a_third_of_the_rows_are_copies(spark, monkeypatch):
+    def counted(indexed, visits, *rest):
+        shards.append(indexed.groupBy("cell", "shard").count().toArrow()["count"].to_numpy())
+        visited.append(visits.count())
+        return search(indexed, visits, *rest)
+
+    draw, search, shards, visited = np.random.default_rng(3), neighbours._search, [], []
+    data = draw.normal(size=(150, 16)).repeat(40, axis=0) + draw.normal(scale=0.02, size=(6000, 16))
+    data = draw.permutation(data).astype(np.float32).astype(float)
+    data[::3] = data[0]
+    monkeypatch.setattr(neighbours, "TILE_VALUES", 16 * 200)
+    monkeypatch.setattr(neighbours, "_search", counted)
+    table = vectors(spark, enumerate(data.tolist()))
+    found, recalled = nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect(), []
+    for query in range(0, len(data), 20):
+        ids = [row.vec_id for row in sorted(found) if row.query_id == query]
+        order = np.argsort(np.linalg.norm(data - data[query], axis=1), kind="stable")
+        nearest = order[order != query][:10].tolist()
+        assert len(set(ids)) == 10 and (query % 3 or ids == nearest)
+        recalled += [other in ids for other in nearest]
+    assert np.mean(recalled) >= 0.95
+    assert shards[0].max() <= 250 and sum(visited) < 0.25 * 300 * len(shards[0])
+
+
+def test_copies_are_ranked_before_the_shuffle(spark):
+    leading = neighbours._leading_copies(vectors(spark, [(number // 2, [1.0]) for number in range(40)]), 3)
+    assert "Partial" in leading._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.vec_id for row in leading.collect()) == [0, 1, 2]
+
+
+def test_cells_that_the_sample_cannot_divide_are_searched_shard_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_VALUES", 10)
+    table = vectors(spark, [(number, [1.0 + number]) for number in range(100)])
+    found = nearest_neighbours(table, table.where("vec_id = 50"), k=4, max_sample_rows=1)
+    assert sorted(map(tuple, found.collect())) == [(50, 1, 49, 1), (50, 2, 51, 1), (50, 3, 48, 2), (50, 4, 52, 2)]
