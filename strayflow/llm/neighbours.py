@@ -13,6 +13,7 @@ be sent to, and those return only what is as near as its ``k``-th best.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strayflow.llm.frames import Workbench, draw_sample, stored
 from strayflow.llm.kd_trees import Cells, KdTree, squared_norms
-from strayflow.operators.bounded import fetch, lookup_join
+from strayflow.operators.bounded import lookup_join
 
 TILE_VALUES = 1 << 22
 _SAMPLE_ROWS_PER_CELL = 32
@@ -137,8 +138,9 @@ def _leading_copies(vectors: DataFrame, places: int) -> DataFrame:
 def _fit_cells(vectors: DataFrame, projection: Projection, max_sample_rows: int) -> Cells:
     """As many cells as give each one shard and every core one at least, or as the sample allows."""
 
-    def project(embeddings: pa.Array) -> pa.Array:
-        return pa.array(list(projection.of(embeddings)), pa.list_(pa.float64()))
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"point": pa.array(list(projection.of(batch["embedding"])), pa.list_(pa.float64()))})
 
     rows, tiles = vectors.agg(F.count("*"), F.zeroifnull(_tiles_needed())).first()
     wanted = max(tiles, vectors.sparkSession.sparkContext.defaultParallelism)
@@ -146,7 +148,7 @@ def _fit_cells(vectors: DataFrame, projection: Projection, max_sample_rows: int)
     depth = min((wanted - 1).bit_length(), affordable.bit_length() - 1)
     size = min(_SAMPLE_ROWS_PER_CELL << depth, max_sample_rows)
     drawn = draw_sample(vectors, "vec_id", size, rows, projection.seed)
-    [points] = fetch(drawn.select(F.arrow_udf(project, "array<double>")("embedding")), size, "points").columns
+    [points] = drawn.mapInArrow(project, "point array<double>").toArrow().columns
     return Cells(np.unique(points.combine_chunks().flatten().to_numpy().reshape(-1, projection.count), axis=0), depth)
 
 
