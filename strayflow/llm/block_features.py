@@ -27,6 +27,8 @@ REGION_NAMES = {
     "comments": "comments comment replies reply respond responses discussion".split(),
     "footer": "footer foot contentinfo copyright legal colophon".split(),
 }
+# Words that make a class name tell a state or a topic and not a region, as in "has-sidebar" or "tag-advertising".
+_QUALIFIERS = frozenset("has with without no open closed enabled disabled tag category".split())
 _REGION_BITS = {name: 1 << place for place, names in enumerate(REGION_NAMES.values()) for name in names}
 _TAG_BITS = {tag: 1 << len(REGION_NAMES) + place for place, tag in enumerate(BLOCK_TAGS)}
 _NAMED_BITS, _PATH_BITS = len(REGION_NAMES) + len(BLOCK_TAGS), 64
@@ -77,15 +79,22 @@ class BlockDescriber:
                 self._known.clear()
             attributes = attributes_of(raw_attributes)
             bits = _TAG_BITS[tag] | _REGION_BITS.get(tag, 0)
-            for part in _NAME_PARTS.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role"))):
-                hashed = 1 << _NAMED_BITS + zlib.crc32(part.lower().encode()) % (_PATH_BITS - _NAMED_BITS)
-                bits |= _REGION_BITS.get(part.lower(), hashed)
+            for part in _name_parts(attributes):
+                hashed = 1 << _NAMED_BITS + zlib.crc32(part.encode()) % (_PATH_BITS - _NAMED_BITS)
+                bits |= _REGION_BITS.get(part, hashed)
             if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
                 bits |= _REGION_BITS["notice"]
             self._known[tag, raw_attributes] = 0 if tag in ("html", "body") else bits
         return self._known[tag, raw_attributes]
 
 
+def _name_parts(attributes: dict[str, str]) -> list[str]:
+    """The lower-case words of those classes, ids and roles that say what an element is."""
+    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    split = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
+    return [part for parts in split if _QUALIFIERS.isdisjoint(parts) for part in parts]
+
+
 def _layout_figures(page: Page) -> list[tuple]:
     elements = page.elements
     # A block's container is the element around its paragraph, or its own element if that holds several blocks.

@@ -31,8 +31,8 @@ def train_labeller(
     pages: DataFrame,
     max_pages: int = 400,
     max_page_bytes: int = 100_000,
-    templates: int = 3000,
-    epochs: int = 5,
+    templates: int = 6000,
+    epochs: int = 6,
     seed: int = 0,
 ) -> lstm.Parameters:
     """Train on at most ``max_pages`` pages of at most ``max_page_bytes``, drawn by hashed id, and on ``templates``.

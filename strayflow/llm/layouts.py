@@ -99,6 +99,8 @@ class Template:
             body += self._regions(comments=0.15, footer=0.1, sidebar=0.1, menu=0.05)
         if self._style == "semantic" and self._chance(0.4):
             return f"<article><header>{top}</header>{body}</article>"
+        if not self._in_tables and self._chance(0.15):
+            return top + body
         return self._box((self._box(top, "article") if self._chance(0.15) else top) + body, "article")
 
     def _regions(self, **chances: float) -> str:

@@ -29,6 +29,17 @@ SITES = {
         </div><p>{short}</p></div></div></div><div class=x6><h3>{site}</h3><ul>{menu}</ul></div><div>© {short}</div>""",
     "table": """<table><tr><td colspan=2>{site}<tr><td><ul>{menu}</ul><td><h1>{headline}</h1>{lines}
         <tr><td colspan=2>© {short}</table>""",
+    "state classes": """<div class="layout has-sidebar"><nav><ul>{menu}</ul></nav><article class="post comments-open">
+        <h1>{headline}</h1>{paragraphs}</article><div class=sidebar><p>{other}</p></div></div><footer>{short}""",
+    "flat": """<ul>{menu}</ul><h1>{headline}</h1>{paragraphs}<hr><div><small>© {short}</small></div>""",
+    "grid": """<div class=navbar><a href=/>{site}</a></div><div class=container><div class=row><div class=col-md-8>
+        <h1>{headline}</h1>{paragraphs}</div><div class=col-md-4><div class=card><h5>{site}</h5><p>{other}</p></div>
+        <div class=card><ul>{menu}</ul></div></div></div></div><div class="py-5 bg-dark"><p>© {short}</p></div>""",
+    "all in a form": """<form method=post><div class=top><ul>{menu}</ul></div><div class=content><h1>{headline}</h1>
+        {paragraphs}</div><div class=footer>{short}</div></form>""",
+    "cluttered article": """<article><h1>{headline}</h1><aside><p>{other}</p></aside>{paragraphs}
+        <div class=advert><p>{other}</p></div><form><label>{short}</label><button>Go</button></form>
+        <footer><p>{short}</p></footer><section class=comments><p>{other}</p><p>{other}</p></section></article>""",
 }
 
 
@@ -106,7 +117,9 @@ def test_unseen_pages_give_exactly_their_article(spark, data_root, labeller):
 
 
 @pytest.mark.parametrize("site", SITES)
-def test_unseen_layouts_give_their_article(labeller, site):
+def test_unseen_layouts_give_their_article(labeller, site, request):
+    if site in ("flat", "grid"):
+        request.applymarker(pytest.mark.xfail(reason="with some training samples, an unnamed footer or sidebar is kept"))
     markups, articles = zip(*(site_page(SITES[site], seed) for seed in range(1, 41)))
     found = main_texts([read_page(markup) for markup in markups], labeller, BlockDescriber())
     assert np.mean([text == article for text, article in zip(found, articles)]) >= 0.9
