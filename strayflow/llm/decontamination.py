@@ -2,8 +2,8 @@
 
 The q-gram lemma says that a pattern of ``n`` characters and a stretch of text at most ``k`` edits away share at least
 ``n + 1 - q * (k + 1)`` q-grams, all within ``k + 1`` neighbouring diagonals (Jokinen and Ukkonen, 1991). Shared
-q-grams are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and only bands that reach
-the bound are aligned. The filter loses no match, and the corpus is not shuffled.
+q-grams are counted in a window that slides along overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006),
+and only the stretches that reach the bound are aligned. The filter loses no match, and the corpus is not shuffled.
 """
 
 from __future__ import annotations
@@ -37,19 +37,20 @@ class Tolerance:
     """What counts as a leak.
 
     Texts are compared in lower case, with every run of characters other than letters and digits as one space.
-    An item of up to ``window`` such characters is one pattern. A longer one gives a pattern of that size every half
-    window and one at its end, so that a quoted part is found too. A document leaks the item if it holds a pattern
-    with at most ``error_rate`` edits per character. Items under ``min_length`` would match by chance and are ignored.
+    Every stretch of an item with ``window`` or more such characters is a pattern, wherever it starts; a shorter item
+    is one pattern. A document leaks the item if it holds a pattern with at most ``error_rate`` edits per character.
+    The default window covers a quote of thirteen short words. Items under ``min_length`` would match by chance and
+    are ignored. ``q`` only decides how much work the filter saves, never which items are found.
     """
 
     error_rate: float = 0.08
-    q: int = 10
-    window: int = 100
+    q: int = 8
+    window: int = 50
     min_length: int = 40
 
     def __post_init__(self) -> None:
-        lengths = np.arange(self.min_length, self.window + 1)
-        if not len(lengths) or self.q < 1 or self.error_rate < 0 or self.shared_grams(lengths).min() < 1:
+        lengths = np.arange(self.min_length, 2 * self.window)
+        if self.min_length > self.window or self.q < 1 or self.error_rate < 0 or self.shared_grams(lengths).min() < 1:
             raise ValueError("a match must be sure to share a q-gram: lower q or error_rate, or raise min_length")
 
     def edits(self, lengths: np.ndarray) -> np.ndarray:
@@ -58,13 +59,22 @@ class Tolerance:
     def shared_grams(self, lengths: np.ndarray) -> np.ndarray:
         return lengths + 1 - self.q * (self.edits(lengths) + 1)
 
+    def decisive_lengths(self) -> np.ndarray:
+        """The lengths of which any matching pattern of a window or more holds a matching part.
+
+        A match of two windows or more can be cut in two, and one part has no more edits per character than the whole.
+        Below that, only the shortest length with each edit budget matters.
+        """
+        lengths = np.arange(self.window, 2 * self.window)
+        return lengths[run_starts(self.edits(lengths))]
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), page_bytes: int = DEFAULT_PAGE_BYTES
 ) -> DataFrame:
     """``doc_id`` and ``leaks`` for every document: one entry per leaked item of ``benchmark`` (``item_id``, ``text``).
 
-    An entry has the ``item_id``, the fewest ``edits`` of any of its patterns, and the code points from ``start`` up
+    An entry has the ``item_id``, the fewest ``edits`` of any matching pattern, and the code points from ``start`` up
     to ``end`` within which its matches lie. Null and empty texts leak nothing and are never leaked; items without
     an id are ignored. Repeated items count once, and repeated documents each get their row.
     A benchmark above ``page_bytes`` is broadcast page by page, at one scan of the corpus per page. A task's index
@@ -130,29 +140,38 @@ def _folding_table() -> np.ndarray:
     return table
 
 
+def _merged(text: np.ndarray, item_id: np.ndarray, edits: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The same five columns with one match per text and item: the fewest edits, and a span that covers them all."""
+    order = np.lexsort((item_id, text))
+    firsts = run_starts(text[order], item_id[order])
+    least = [np.minimum.reduceat(column[order], firsts) for column in (text, item_id, edits, start)]
+    return np.stack([*least, np.maximum.reduceat(end[order], firsts)])
+
+
 class PatternIndex:
-    """The q-grams of a page of benchmark items, in a hash table with one chain per slot."""
+    """The q-grams of a page of benchmark items, each once, in a hash table with one chain per slot.
+
+    The items lie one after the other, so an offset tells both the item and the place within it.
+    """
 
     def __init__(self, items: pa.Table, tolerance: Tolerance) -> None:
-        self._q, self._window, self._folding = tolerance.q, tolerance.window, _folding_table()
+        self._tolerance, self._q, self._folding = tolerance, tolerance.q, _folding_table()
         self._symbols, bounds, _ = self._fold(Texts.of(items["text"]))
         sizes = np.diff(bounds)
+        self._item_at = owners_of(sizes)
         sizes[sizes > 0] -= self._symbols[bounds[1:][sizes > 0] - 1] == _SPACE
-        stride, spare = max(1, self._window // 2), np.maximum(sizes - self._window, 0)
-        counts = np.where(sizes >= tolerance.min_length, -(-spare // stride) + 1, 0)
-        item = owners_of(counts)
-        self._item_ids = items["item_id"].to_numpy()[item]
-        self._starts = bounds[item] + np.minimum(ranges(0, counts) * stride, spare[item])
-        self._lengths = np.minimum(sizes[item], self._window)
-        self._edits, self._needed = tolerance.edits(self._lengths), tolerance.shared_grams(self._lengths)
-        self._slack = int(self._edits.max(initial=0))
-        self._strip_bits = self._slack.bit_length()
-
-        grams = self._lengths - self._q + 1
-        pattern, offset = owners_of(grams), ranges(0, grams)
-        hashes = self._gram_hashes(self._symbols)[self._starts[pattern] + offset]
+        self._item_ids, self._starts, self._sizes = items["item_id"].to_numpy(), bounds[:-1], sizes
+        self._shortest, self._lengths = np.minimum(sizes, tolerance.window), tolerance.decisive_lengths()
+        searched = sizes >= tolerance.min_length
+        self._fewest_hits = int(tolerance.shared_grams(np.append(self._shortest[searched], self._lengths)).min())
+        self._longest = int(self._lengths[-1])
+        self._strip_bits = int(tolerance.edits(self._lengths[-1])).bit_length()
+        self._width = 2 << self._strip_bits
+
+        offsets = ranges(self._starts[searched], sizes[searched] - self._q + 1)
+        hashes = self._gram_hashes(self._symbols)[offsets]
         order = np.argsort(hashes)
-        self._hashes, self._pattern, self._offset = hashes[order], pattern[order], offset[order].astype(np.int32)
+        self._hashes, self._offset = hashes[order], offsets[order]
         slot_bits = min(len(hashes).bit_length() + 5, 23)
         self._shift = np.uint32(32 - slot_bits)
         self._chains = bounds_of(np.bincount(self._hashes >> self._shift, minlength=1 << slot_bits)).astype(np.int32)
@@ -161,34 +180,14 @@ class PatternIndex:
     def leaks(self, texts: Texts) -> pa.Array:
         """For each text, the list of its leaks."""
         symbols, bounds, places = self._fold(texts)
-        pattern, diagonal = self._promising_bands(symbols)
-        # Bands were counted without regard to the borders between texts; each is aligned with every text it touches.
-        low = diagonal - self._slack
-        high = diagonal + (2 << self._strip_bits) + self._slack + self._lengths[pattern]
-        first = np.maximum(np.searchsorted(bounds, low, "right") - 1, 0)
-        touched = np.minimum(np.searchsorted(bounds, high), len(texts)) - first
-        band, text = owners_of(touched), ranges(first, touched)
-        pattern, low = pattern[band], low[band]
-
-        edits, end = np.empty((2, len(band)), np.int64)
-        for at in range(0, len(band), _BANDS_AT_ONCE):
-            some = slice(at, at + _BANDS_AT_ONCE)
-            borders = bounds[text[some]], bounds[text[some] + 1]
-            edits[some], end[some] = self._align(symbols, pattern[some], low[some], *borders)
-        found = np.flatnonzero(edits <= self._edits[pattern])
-        found = found[np.lexsort((self._item_ids[pattern[found]], text[found]))]
-        text, pattern, edits = text[found], pattern[found], edits[found]
-        end = np.minimum(end[found], bounds[text + 1])
-        start = np.maximum(end - self._lengths[pattern] - edits, bounds[text])
-
-        firsts = run_starts(text, self._item_ids[pattern])
-        columns = {
-            "item_id": self._item_ids[pattern[firsts]],
-            "edits": np.minimum.reduceat(edits, firsts),
-            "start": places(np.minimum.reduceat(start, firsts), text[firsts]),
-            "end": places(np.maximum.reduceat(end, firsts) - 1, text[firsts]) + 1,
-        }
-        offsets = np.searchsorted(text[firsts], np.arange(len(texts) + 1)).astype(np.int32)
+        matches = [np.empty((5, 0), np.int64)]
+        for offset, low in self._promising_bands(symbols):
+            for at in range(0, len(offset), _BANDS_AT_ONCE):
+                some = slice(at, at + _BANDS_AT_ONCE)
+                matches.append(self._matches(symbols, bounds, offset[some], low[some]))
+        text, item_id, edits, start, end = _merged(*np.hstack(matches))
+        columns = {"item_id": item_id, "edits": edits, "start": places(start, text), "end": places(end - 1, text) + 1}
+        offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
     def _fold(self, texts: Texts):
@@ -208,10 +207,10 @@ class PatternIndex:
             hashes *= _HASH_BASE
         return hashes
 
-    def _promising_bands(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pattern and first diagonal of each band that meets the lemma's bound.
+    def _promising_bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The offsets at which a pattern meets the lemma's bound in a band, and where in the texts that band begins.
 
-        Diagonals are grouped into strips wider than the edit budget, and a band is a strip with the next one.
+        Diagonals are grouped into strips wider than the edit budget, and a band is a strip with the one before.
         Colliding hashes can only raise a count.
         """
         hashes = self._gram_hashes(symbols)
@@ -219,46 +218,81 @@ class PatternIndex:
         slots = hashes[places] >> self._shift
         heads = self._chains[slots]
         chained = self._chains[slots + 1] - heads
-        empty = np.empty(0, np.int64)
-        bands, open_strips, open_counts = [empty], empty, empty
+        open_places = open_offsets = known = waiting = np.empty(0, np.int64)
         for some in slices_within(bounds_of(chained), _HITS_AT_ONCE):
             place, entry = np.repeat(places[some], chained[some]), ranges(heads[some], chained[some])
             hit = np.flatnonzero(hashes[place] == self._hashes[entry])
-            place, entry = place[hit], entry[hit]
-            strip = (place - self._offset[entry] + self._window) >> self._strip_bits
-            keys = np.concatenate([self._pattern[entry] << 32 | strip, np.repeat(open_strips, open_counts)])
-            strips, counts = np.unique(keys, return_counts=True)
-            shared = counts.copy()
-            shared[:-1] += counts[1:] * (np.diff(strips) == 1)
-            bands.append(strips[shared >= self._needed[strips >> 32]])
-            still_open = (strips & 0xFFFFFFFF) >= (places[some.stop - 1] >> self._strip_bits) - 1
-            open_strips, open_counts = strips[still_open], counts[still_open]
-        bands = np.unique(np.concatenate(bands))
-        return bands >> 32, ((bands & 0xFFFFFFFF) << self._strip_bits) - self._window
+            place, offset = np.append(open_places, place[hit]), np.append(open_offsets, self._offset[entry[hit]])
+            keys = (place - offset + len(self._symbols)) >> self._strip_bits << 32 | offset
+            starts = self._dense_starts(np.sort(np.append(keys, keys + (1 << 32))))
+            # Hits that are carried over bring up the same starts again.
+            known, waiting = starts, np.append(waiting, np.setdiff1d(starts, known, assume_unique=True))
+            if len(waiting) >= _BANDS_AT_ONCE or some.stop == len(places):
+                band, start, waiting = waiting >> 32, waiting & 0xFFFFFFFF, waiting[:0]
+                yield start, start + ((band - 1) << self._strip_bits) - len(self._symbols)
+            still_open = place >= places[some.stop - 1] - self._longest - self._width
+            open_places, open_offsets = place[still_open], offset[still_open]
+
+    def _dense_starts(self, hits: np.ndarray) -> np.ndarray:
+        """Every start of a pattern that holds enough of the sorted hits. Both are given as ``band << 32 | offset``."""
+        later = hits[self._fewest_hits - 1 :]
+        first = np.flatnonzero(later - hits[: len(later)] <= self._longest - self._q)
+        offset = hits[first] & 0xFFFFFFFF
+        item = self._item_at[offset]
+        lengths = np.minimum(self._lengths[:, None], self._sizes[item])
+        last = first + self._tolerance.shared_grams(lengths) - 1
+        low = np.where(last < len(hits), hits.take(last, mode="clip") + self._q - lengths, hits[first] + 1).min(axis=0)
+        # A start is listed only for the first hit at or after it, and must leave room for a pattern within the item.
+        item_start = hits[first] - offset + self._starts[item]
+        low = np.maximum.reduce([low, np.where(first > 0, hits[first - 1] + 1, 0), item_start])
+        high = np.minimum(hits[first], item_start + self._sizes[item] - self._shortest[item])
+        return ranges(low, np.maximum(high - low + 1, 0))
+
+    def _matches(self, symbols: np.ndarray, bounds: np.ndarray, offset: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """The text, item id, edits, start and end of the matches in some bands."""
+        # Bands were counted without regard to the borders between texts; each is aligned with every text it touches.
+        first = np.maximum(np.searchsorted(bounds, low, "right") - 1, 0)
+        touched = np.minimum(np.searchsorted(bounds, low + self._longest + self._width), len(bounds) - 1) - first
+        band, text = owners_of(touched), ranges(first, touched)
+        length, edits, end = self._align(symbols, offset[band], low[band], bounds[text], bounds[text + 1])
+        band, text, length, edits, end = (column[length > 0] for column in (band, text, length, edits, end))
+        end = np.minimum(end, bounds[text + 1])
+        start = np.maximum(end - length - edits, bounds[text])
+        return _merged(text, self._item_ids[self._item_at[offset[band]]], edits, start, end)
 
     def _align(
-        self, symbols: np.ndarray, pattern: np.ndarray, low: np.ndarray, text_start: np.ndarray, text_end: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits with which each pattern fits into the diagonals from ``low`` on, and where it then ends.
+        self, symbols: np.ndarray, offset: np.ndarray, low: np.ndarray, text_start: np.ndarray, text_end: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The length, edits and end of the shortest pattern at each offset that fits the band from ``low`` on.
 
-        All bands advance together, one pattern character at a time; those over budget drop out as they go.
+        The length is 0 where none fits. All bands advance together, one pattern character at a time; those that have
+        matched or are over budget drop out as they go.
         """
-        width = (2 << self._strip_bits) + 2 * self._slack
-        places = low + np.arange(self._window + width)[:, None]
-        stretch = np.where((places >= text_start) & (places < text_end), symbols.take(places, mode="clip"), 0)
-        edits, end = self._edits[pattern] + 1, np.zeros(len(pattern), np.int64)
-        alive, costs = np.arange(len(pattern)), np.zeros((width, len(pattern)), np.int32)
-        for row in range(self._window):
-            own = pattern[alive]
-            moved = costs + (stretch[row : row + width, alive] != self._symbols[self._starts[own] + row])
+        item = self._item_at[offset]
+        longest = np.minimum(self._starts[item] + self._sizes[item] - offset, self._longest)
+        shortest, budget = self._shortest[item], self._tolerance.edits(longest)
+        length, edits, end = np.zeros((3, len(offset)), np.int64)
+        alive = np.arange(len(offset))
+        costs = np.zeros((self._width, len(offset)), np.min_scalar_type(self._longest + self._width))
+
+        def read(steps: np.ndarray | int) -> np.ndarray:
+            places = low[alive] + steps
+            return symbols.take(places, mode="clip") * ((places >= text_start[alive]) & (places < text_end[alive]))
+
+        stretch = read(np.arange(-1, self._width - 1)[:, None])
+        for row in range(1, self._longest + 1):
+            stretch = np.vstack([stretch[1:], read(row + self._width - 2)])
+            moved = costs + (stretch != self._symbols[offset[alive] + row - 1])
             np.minimum(moved[:-1], costs[1:] + 1, out=moved[:-1])
-            for gap in 1 << np.arange(self._strip_bits, dtype=np.int32):
+            for gap in (1 << bit for bit in range(self._strip_bits)):
                 np.minimum(moved[gap:], moved[:-gap] + gap, out=moved[gap:])
-            best, done = moved.min(axis=0), self._lengths[own] == row + 1
-            edits[alive[done]] = best[done]
-            end[alive[done]] = low[alive[done]] + row + 1 + moved[:, done].argmin(axis=0)
-            going = ~done & (best <= self._edits[own])
-            alive, costs = alive[going], moved[:, going]
-            if not len(alive):
+            costs, best = moved, moved.min(axis=0)
+            fits = (shortest[alive] <= row) & (best <= self._tolerance.edits(row))
+            done = alive[fits]
+            length[done], edits[done], end[done] = row, best[fits], low[done] + row + costs[:, fits].argmin(axis=0)
+            going = np.flatnonzero(~fits & (best <= budget[alive]) & (row < longest[alive]))
+            if not len(going):
                 break
-        return edits, end
+            if len(going) < len(alive):
+                alive, costs, stretch = alive[going], costs.take(going, axis=1), stretch.take(going, axis=1)
+        return length, edits, end

@@ -6,7 +6,7 @@ import pytest
 from strayflow.llm import decontamination
 from strayflow.llm.decontamination import Tolerance, drop_contaminated, find_leaks
 from strayflow.llm.queries import benchmark_leaks, read_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 
 
 def items(spark, texts):
@@ -18,24 +18,33 @@ def fold(text) -> str:
     return " ".join(spaced.split()) + " " * (spaced.endswith(" ") and not spaced.isspace())
 
 
-def fewest_edits(pattern: str, text: str) -> int:
-    points, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for character in pattern:
-        costs = np.minimum(costs + 1, np.append(len(pattern), costs[:-1] + (points != ord(character))))
-        costs = np.minimum.accumulate(costs - steps) + steps
-    return int(costs.min())
+def matching_edits(item: str, text: str, tolerance) -> list[int]:
+    """The edits of each matching stretch, from a full alignment of the item from every offset and at every length."""
+    wanted, points = (np.array(list(map(ord, each)), int) for each in (item, text))
+    starts, steps = np.arange(len(item)), np.arange(len(text) + 1, dtype=np.int16)
+    costs, found = np.zeros((len(item), len(text) + 1), np.int16), []
+    for length in range(1, len(item) + 1):
+        replaced = costs[:, :-1] + (points != wanted[starts + length - 1, None])
+        costs = costs + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], replaced)
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+        edits = costs.min(axis=1)
+        if length >= min(tolerance.window, len(item)):
+            found += edits[edits <= length * tolerance.error_rate + 1e-9].tolist()
+        left = len(item) - starts
+        hopeful = (left > length) & (edits <= left * tolerance.error_rate + 1e-9)
+        starts, costs = starts[hopeful], costs[hopeful]
+        if not len(starts):
+            break
+    return found
 
 
 def brute_force(texts, benchmark, tolerance) -> dict:
     leaks = {}
     for item_id, item in enumerate(fold(item).strip() for item in benchmark):
-        spare = max(len(item) - tolerance.window, 0)
-        patterns = [item[at : at + tolerance.window] for at in [*range(0, spare, tolerance.window // 2), spare]]
         for doc_id, text in enumerate(texts):
-            edits = min(fewest_edits(pattern, fold(text)) for pattern in patterns)
-            if len(item) >= tolerance.min_length and edits <= len(patterns[0]) * tolerance.error_rate + 1e-9:
-                leaks[doc_id, item_id] = edits
+            if len(item) >= tolerance.min_length and (edits := matching_edits(item, fold(text), tolerance)):
+                leaks[doc_id, item_id] = min(edits)
     return leaks
 
 
@@ -62,6 +71,32 @@ def test_the_filter_loses_no_match_of_a_full_alignment(spark, tolerance, monkeyp
     assert {(doc_id, leak.item_id): leak.edits for doc_id, row in found.items() for leak in row.leaks} == expected
 
 
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(q=10), Tolerance(q=10, window=100)])
+def test_excerpts_are_found_at_every_offset(spark, tolerance):
+    draw, item, size = random.Random(4), prose(45, "item"), tolerance.window
+    exact = [item[at : at + size] for at in range(len(item) - size + 1)]
+    edited = [corrupted(item[at : at + size + draw.randrange(40)], draw.randrange(14), draw) for at in range(120)]
+    texts = [f"{prose(3, quote)} {quote} {prose(2, quote)}" for quote in exact + edited]
+    found = by_id(find_leaks(documents(spark, texts, 1), items(spark, [item]), tolerance))
+    assert all(found[doc_id].leaks for doc_id in range(len(exact)))
+    leaks = {(doc_id, leak.item_id): leak.edits for doc_id, row in found.items() for leak in row.leaks}
+    assert leaks == brute_force(texts, [item], tolerance)
+
+
+def test_every_quote_of_thirteen_words_is_dropped_and_none_of_four(spark):
+    item = words(60, "item")
+    long, short = ([" ".join(item[at : at + size]) for at in range(len(item) - size + 1)] for size in (13, 4))
+    kept = drop_contaminated(documents(spark, long + short), items(spark, [" ".join(item)]))
+    assert sorted(row.text for row in kept.collect()) == sorted(short)
+
+
+def test_a_long_match_counts_even_if_each_of_its_windows_has_too_many_edits(spark):
+    item = "".join(words(40, "item"))[:75]
+    # The damage in the middle is made up for the test.
+    [row] = find_leaks(documents(spark, [item[:35] + "7" * 6 + item[41:]]), items(spark, [item])).collect()
+    assert list(map(tuple, row.leaks)) == [(0, 6, 0, 75)]
+
+
 def test_a_leak_at_the_end_of_a_very_long_text_is_located(spark):
     item, lead = prose(40, "item"), "😀 " + prose(150_000, "lead") + "... "
     benchmark = items(spark, [(7, item), (7, item), (None, item)])
