@@ -10,8 +10,10 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +36,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is random if ``window`` consecutive characters have ``min_bits`` of entropy each."""
+    """A run of ``alphabet`` is random if ``window`` consecutive characters have ``min_bits`` of entropy each.
+
+    The run must also hold a match of the regular expression ``requires``.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    requires: str = ""
 
     @property
     def candidates(self) -> Rule:
@@ -47,6 +53,31 @@ class CharacterClass:
         return Rule(self.kind, f"{member}{{{self.window},}}")
 
 
+def entropy_floor(symbols: int, window: int, miss_rate: float = 0.001) -> float:
+    """The bits per character that all but ``miss_rate`` of the random windows over so many symbols reach."""
+
+    def splits(total: int, most: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        for count in range(1, min(total, most) + 1):
+            yield from ((count, *rest) for rest in splits(total - count, count))
+
+    def bits(counts: tuple[int, ...]) -> float:
+        return sum(count / window * math.log2(window / count) for count in counts)
+
+    def chance(counts: tuple[int, ...]) -> float:
+        alike = math.prod(map(math.factorial, [*counts, *Counter(counts).values()]))
+        return math.perm(symbols, len(counts)) * math.factorial(window) / (alike * symbols**window)
+
+    ranked = sorted(splits(window, window), key=bits)
+    return next(bits(counts) for counts, share in zip(ranked, accumulate(map(chance, ranked))) if share > miss_rate)
+
+
+def _key_class(kind: str, alphabet: str, window: int = 16) -> CharacterClass:
+    """At this length words are as varied as keys, so only a digit among the letters tells the two apart."""
+    return CharacterClass(kind, alphabet, window, entropy_floor(len(alphabet), window), requires="[0-9][A-Za-z]")
+
+
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
     Rule("assign", _ASSIGNMENT, group=2, min_length=6),
@@ -56,12 +87,17 @@ RULES = (
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, min_bits=4.0),
+    _key_class("entropy_lower", string.ascii_lowercase + string.digits),
+    _key_class("entropy_base32", string.ascii_uppercase + "234567"),
+    _key_class("entropy_upper", string.ascii_uppercase + string.digits),
+    _key_class("entropy_mixed", string.ascii_letters + string.digits),
 )
 # Strings that look random but are harmless.
 ALLOW_LIST = (
     r"^[0-9_/+-]+$",
     r"^[A-Z_/-]+$",
-    r"^[_/-]*+(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+[_/-]*+)++$",
+    # Words with numbers, unless digits break up the small letters of one part again and again.
+    r"^(?!.*[0-9][a-z]++[0-9]++[a-z])[_/-]*+(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+[_/-]*+)++$",
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"(?i)example|placeholder|changeme|redacted",
     r"(?i)abcdefgh|01234567",
@@ -80,7 +116,7 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """An array of ``(kind, start, end)`` in code points from 0, end exclusive, by start and then detector.
 
-        Spans of different rules may overlap. One of the entropy scan that lies within the span before is left out.
+        Spans of different rules may overlap. One of the entropy scan that lies within an earlier one is left out.
         """
         text = F.coalesce(text, F.lit(""))
         detectors = [(rule, _long_enough(rule)) for rule in self.rules]
@@ -88,18 +124,24 @@ class SecretScanner:
         found = [_find(text, rule, order, accept) for order, (rule, accept) in enumerate(detectors)]
 
         def without_covered(spans: Column) -> Column:
-            def is_new(span: Column, place: Column) -> Column:
-                reach = F.coalesce(F.get(spans, place - 1)["end"], F.lit(0))
-                return (span["order"] < len(self.rules)) | (span["end"] > reach)
+            def beyond(reaches: Column) -> Column:
+                def is_new(span: Column, place: Column) -> Column:
+                    reach = F.coalesce(F.get(reaches, place - 1), F.lit(0))
+                    return (span["order"] < len(self.rules)) | (span["end"] > reach)
+
+                return F.filter(spans, is_new)
 
-            return F.filter(spans, is_new)
+            return F.when(F.size(spans) > 1, let(_running(spans["end"], F.greatest), beyond)).otherwise(spans)
 
         spans = let(F.sort_array(F.concat(*found)), without_covered)
         return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
     def _looks_random(self, characters: CharacterClass) -> Callable[[Column], Column]:
         allowed = "|".join(f"(?:{pattern})" for pattern in self.allow_list) or "(?!)"
-        return lambda run: ~run.rlike(allowed) & (peak_entropy(run, characters) >= characters.min_bits - 1e-9)
+        least = characters.min_bits - 1e-9
+        return lambda run: (
+            run.rlike(characters.requires) & ~run.rlike(allowed) & (peak_entropy(run, characters) >= least)
+        )
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> DataFrame:

@@ -2,6 +2,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -63,6 +64,24 @@ def test_the_entropy_scan_adds_random_strings_and_spares_allowed_ones(spark):
     assert unguarded[2].secrets and unguarded[3].secrets
 
 
+def test_random_keys_of_each_alphabet_are_masked_whole(spark):
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = [lower + digits, upper + "234567", upper + digits, lower + upper + digits]
+    draw, least = random.Random(7), {16: 0.88, 20: 0.95, 24: 0.98, 32: 0.99}
+    cases = [(alphabet, size) for alphabet in alphabets for size in least]
+    keys = ["".join(draw.choices(alphabet, k=size)) for alphabet, size in cases for _ in range(1000)]
+    masked = mask_secrets(documents(spark, [f"use {key} here" for key in keys]), mask="§").collect()
+    hidden = Counter(cases[row.doc_id // 1000] for row in masked if row.text == "use § here")
+    assert not {case: hidden[case] for case in cases if hidden[case] < 1000 * least[case[1]]}
+
+
+def test_long_words_are_spared_and_a_key_of_several_parts_is_reported_once(spark):
+    harmless = "uncopyrightablewords UNCOPYRIGHTABLEWORDS XMLHttpRequestHandler base64encodedstring INVOICE2024061795"
+    key = "k3x9q7m2w5z8r4t6b1-J5QX7MZ2WK4TB6RD3H-p8d2v6n4c9g3y7s5f1"
+    found = by_id(scan_secrets(documents(spark, [harmless, key])))
+    assert not found[0].secrets and list(map(tuple, found[1].secrets)) == [("entropy_base64", 0, len(key))]
+
+
 def test_masking_replaces_exactly_the_spans_and_keeps_other_columns(spark):
     texts = [*ODD_TEXTS, *jumbles(100), "é secret=abcdef " * 600, RANDOM_KEY]
     docs = documents(spark, texts)
