@@ -40,7 +40,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 4,096 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 4,096 tokens. Each piece keeps its ``ids``."""
     return packing_manifest(docs)
 
 

@@ -11,11 +11,10 @@ from strayflow.llm.decontamination import find_leaks
 from strayflow.llm.extraction import extract_main_text, train_labeller
 from strayflow.llm.near_duplicates import similarity_classes
 from strayflow.llm.neighbours import nearest_neighbours
-from strayflow.llm.packing import pack_pieces
+from strayflow.llm.packing import pack_documents
 from strayflow.llm.repeats import remove_repeats
 from strayflow.llm.scoring import score_documents
 from strayflow.llm.secrets import RULES, scan_secrets
-from strayflow.llm.tokenizing import token_pieces
 from strayflow.llm.toxicity import fit_severity, rate_severity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -28,16 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def packing_manifest(
     docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096, end_id: int = 2
 ) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+    """Where each piece of each document goes, with its token ``ids`` and their checksum."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, capacity, end_id)
+    packed = pack_documents(docs, tokenizer_file, capacity, end_id)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity)
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of 4,096 tokens. One row per piece."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Pack all documents into training sequences of 4,096 tokens. One row per piece, with a checksum of its ids."""
+    return packing_manifest(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:

@@ -1,9 +1,15 @@
+import os
+import zlib
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from strayflow.llm.frames import stored
-from strayflow.llm.queries import read_table
+from strayflow.llm.packing import assemble_sequences
+from strayflow.llm.queries import TOKENIZER_FILE, read_table
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, by_id, prose
 
 ITEM = prose(35, "item")
@@ -44,5 +50,16 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     assert {piece.doc_id for piece in packing(spark, docs, folder).collect()} == set(by_id(docs))
 
 
+def test_sequences_of_the_masked_texts_can_be_built_from_the_result_alone(spark, tmp_path):
+    labelled = {number: prose(100, number) + " scoundrel" * 4 * (number < 30) for number in range(200)}
+    packed = corpus_pipeline.run(spark, write_folder(tmp_path, {**labelled, **PLANTED}))
+    piece = by_id(packed)[1004]
+    sequence = by_id(assemble_sequences(packed), "sequence_id")[piece.sequence_id]
+    ids = np.frombuffer(sequence.ids, "<u4")[piece.offset : piece.offset + piece.length]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    assert ids.tolist() == [*tokenizer.encode("é password = [SECRET] end", add_special_tokens=False).ids, 2]
+    assert zlib.crc32(ids.tobytes()) == piece.ids_crc32
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, {})).count() == 0
