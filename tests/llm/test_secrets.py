@@ -22,9 +22,9 @@ KINDS = {
 }
 
 
-def rule_spans(text) -> list[tuple]:
+def rule_spans(text, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -106,7 +106,7 @@ def test_the_query_digests_the_rule_spans_without_python_or_a_shuffle(spark, dat
     assert not re.search("Python|Arrow|Exchange", plan_of(findings))
     found = by_id(findings)
     for doc in read_table(spark, folder, "documents").collect():
-        spans, row = rule_spans(doc.text), found[doc.doc_id]
+        spans, row = rule_spans(doc.text, whole_matches=True), found[doc.doc_id]
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(span[0] == kind for span in spans) for kind in KINDS]
@@ -114,6 +114,19 @@ def test_the_query_digests_the_rule_spans_without_python_or_a_shuffle(spark, dat
     assert any(row.spans for row in found.values())
 
 
+def test_the_query_reports_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    expected = {
+        '😀 Token = "abcdef"': "assign:2:17",
+        "password=abcde": "",
+        "secret:" + "ab" * 12: "assign:0:31,hex:7:31",
+        "b" * 23 + "apikey=AKIA" + "Z" * 16: "hex:0:24,assign:23:50,access:30:50",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(expected.values()):
+        assert (found[doc_id].spans, found[doc_id].base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+
+
 def test_empty_tables_and_repeated_rows(spark):
     assert scan_secrets(documents(spark, [])).count() == mask_secrets(documents(spark, [])).count() == 0
     assert scan_secrets(documents(spark, [(1, RANDOM_KEY), (1, RANDOM_KEY), (None, RANDOM_KEY)])).count() == 2
