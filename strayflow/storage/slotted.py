@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from strayflow.functions.clock import DAY, HOUR, micros, slot_start
 from strayflow.operators.bounded import fetch
-from strayflow.operators.partitions import cached
+from strayflow.operators.partitions import cached, tasks_for
 from strayflow.storage.folders import NumberedFolders
 from strayflow.storage.paths import StoragePath
 from strayflow.storage.tables import UpsertTable
@@ -56,12 +56,19 @@ class DistinctLog:
             by_hour = rows.groupBy(_slot(self._time, HOUR)).agg(F.min(instant), F.max(instant))
             spans = list(zip(*fetch(by_hour, _MAX_SLOTS_PER_BATCH, "hours in one batch").to_pydict().values()))
             earlier = sorted({number for span in spans for number in self._overlapping(*span)})
-            new = rows.join(self._batches.read(self._schema, earlier), self._keys, "left_anti") if earlier else rows
+            new = self._unseen(rows, earlier) if earlier else rows
             for hour, first, last in spans:
                 (self._index / f"{hour}/{batch_id}_{first}_{last}").make_folder()
             ordered = new.select(rows.columns).sortWithinPartitions(self._keys)
             self._batches.save(batch_id, ordered.write.format("parquet"))
 
+    def _unseen(self, rows: DataFrame, earlier: Sequence[int]) -> DataFrame:
+        """The ``rows`` that none of the ``earlier`` batches holds. Those may be far larger than the new one."""
+        seen = self._batches.read(self._schema, earlier).select(self._keys)
+        tasks = tasks_for(rows, seen)
+        rows, seen = (side.repartition(tasks, *self._keys) for side in (rows, seen))
+        return rows.join(seen.hint("merge"), self._keys, "left_anti")
+
     def _overlapping(self, hour: int, first: int, last: int) -> list[int]:
         entries = (map(int, name.split("_")) for name in (self._index / str(hour)).names())
         overlapping = (number for number, start, end in entries if start <= last and first <= end)

@@ -1,10 +1,12 @@
 """Monitors across batches. Every batch is worked off by a newly started query, so each tests a restart too."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strayflow.functions.clock import HOUR
+from strayflow.operators import bounded, partitions
 from strayflow.operators.scoring import classify, score_lines
 from strayflow.sources.brokers import FolderBroker
 from strayflow.sources.tables import SCHEMAS
@@ -146,6 +148,18 @@ def test_subscribers_get_each_message_once_and_may_join_later(spark, feed):
     assert rows_of(table, "subscriber_id", "message_id") == [(7, 2), (7, 3), (7, 4), (8, 2)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 2], ids=["broadcast", "shuffled"])
+def test_a_feed_takes_more_tasks_for_more_deliveries(spark, feed, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = [(number, number % 10, None, None, at(0), None) for number in range(15)]
+    options = {"subscriptions": lambda: frame(spark, SCHEMAS["subscriptions"], rows)}
+    feed(monitors.start_subscriber_feed, *map(message, range(400)), **options)
+    table = feed(monitors.start_subscriber_feed, *map(message, range(300, 800)), **options)
+    assert rows_of(table, "subscriber_id", "message_id") == [(who, what) for who in range(10) for what in range(800)]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("table/rows/*/*.parquet")) <= 300
+
+
 def test_landing_resumes_without_losing_or_doubling_rows(spark, tmp_path):
     broker = FolderBroker(str(tmp_path / "broker"))
     for batch in ([message(1, topic="a"), message(2, topic="A")], [message(1, topic="a"), message(3, topic="b")]):
