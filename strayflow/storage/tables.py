@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from strayflow.operators.partitions import tasks_for
 from strayflow.storage.folders import NumberedFolders, as_schema
 from strayflow.storage.paths import OwnedPath
 
@@ -107,6 +108,8 @@ class UpsertTable:
             return base
         latest = self._changes.read(StructType([*self._schema, StructField("_deleted", BooleanType())]), changes)
         if len(changes) > 1:
+            # Dealt out first: otherwise each task sorts all that it scans, and small files hold very many rows.
+            latest = latest.repartition(tasks_for(latest), *self._keys)
             newest_first = Window.partitionBy(self._keys).orderBy(F.desc("version"))
             latest = latest.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         state = latest.where(~F.col("_deleted")).select(self._schema.names)

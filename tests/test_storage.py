@@ -5,6 +5,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from strayflow.jobs.export import deliver_training_set
 from strayflow.jobs.models import bootstrap_model, refresh_statistics
 from strayflow.jobs.verdicts import VerdictTable
 from strayflow.model import ClusterModel, Scaling
+from strayflow.operators import partitions
 from strayflow.operators.parsing import parse_vectors
 from strayflow.operators.statistics import parse_statistics
 from strayflow.sinks.text import SlotArchive
@@ -70,6 +72,18 @@ def test_upserts_deletes_replays_and_snapshots(spark, tmp_path):
     assert (tmp_path / "changes/version=0").exists() and not (tmp_path / "changes/version=1").exists()
 
 
+def test_changes_are_sorted_only_in_parts_of_bounded_size(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    for value in (1, 2):
+        table.upsert(spark.range(3000).withColumn("value", F.lit(value)))
+    table.read().explain()
+    assert "Sort" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    table.compact()
+    assert rows_of(table.read()) == [(number, 2) for number in range(3000)]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("snapshots/*/*.parquet")) <= 200
+
+
 def test_a_model_comes_back_from_the_store_exactly(spark, tmp_path):
     model = replace(duration_model(), scaling=Scaling(np.linspace(0, 1, 38), np.full(38, 1 / 3)))
     writer, reader = ModelStore(spark, str(tmp_path)), ModelStore(spark, str(tmp_path))
